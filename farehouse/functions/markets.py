@@ -43,7 +43,7 @@ def to_euros(price: Column, rate: Column) -> Column:
         F.abs(price) < _ORDINARY_PRICE_LIMIT,
         (price.try_cast("decimal(31,16)") * rate).try_cast("decimal(18,0)"),
     ).when(
-        ~F.isnan(price),
+        F.abs(price) < float("inf"),
         (_shortest_text(price).try_cast("decimal(31,2)") * rate).try_cast("decimal(18,0)"),
     )
     return (cents * F.expr("0.01")).try_cast(AMOUNT)

@@ -52,19 +52,31 @@ def rebuild(warehouse: Warehouse, entities: Sequence[Entity]) -> None:
     """
     require_dimensions(warehouse, entities)
 
-    def rebuild_alone(entity: Entity) -> None:
-        raw, staging = warehouse.raw(entity).read(), warehouse.staging(entity)
-        if entity == TRIPS:
-            _replace_checked(staging, stage_trips(raw), entity)
-        else:
-            _replace_checked(staging, stage_versions(raw, entity), entity)
-            dimension = dimension_from_staging(staging.read(), entity)
-            _replace_checked(warehouse.core(entity), dimension, entity)
-
-    concurrently(warehouse.spark, [partial(rebuild_alone, entity) for entity in entities])
+    def rebuild_without_fact(entity: Entity) -> None:
+        rebuild_staging(warehouse, entity)
+        if entity != TRIPS:
+            rebuild_core(warehouse, entity)
+
+    concurrently(warehouse.spark, [partial(rebuild_without_fact, entity) for entity in entities])
     if TRIPS in entities:
-        kept = staged_timeline(warehouse.staging(TRIPS).read())
-        _replace_checked(warehouse.core(TRIPS), build_fact(kept, *warehouse.dimensions()), TRIPS)
+        rebuild_core(warehouse, TRIPS)
+
+
+def rebuild_staging(warehouse: Warehouse, entity: Entity) -> None:
+    """Replace one staging table from its raw table."""
+    raw = warehouse.raw(entity).read()
+    staged = stage_trips(raw) if entity == TRIPS else stage_versions(raw, entity)
+    _replace_checked(warehouse.staging(entity), staged, entity)
+
+
+def rebuild_core(warehouse: Warehouse, entity: Entity) -> None:
+    """Replace one core table from its staging table and, for the fact, the stored dimensions."""
+    staged = warehouse.staging(entity).read()
+    if entity == TRIPS:
+        rows = build_fact(staged_timeline(staged), *warehouse.dimensions())
+    else:
+        rows = dimension_from_staging(staged, entity)
+    _replace_checked(warehouse.core(entity), rows, entity)
 
 
 def store_star(warehouse: Warehouse, received: Mapping[Entity, DataFrame]) -> None:

@@ -7,15 +7,10 @@ from farehouse.analytics.queries import TENURE_AS_OF
 from farehouse.entities import ENTITIES, TRIPS, USERS, Entity
 from farehouse.operators.frames import union_all
 from farehouse.plans import audits, elt, layers, reporting, upserts
-from farehouse.plans.warehouse import Warehouse
+from farehouse.plans.warehouse import Warehouse, scratch_warehouse
 from farehouse.sources.received import read_all_received, read_export_lines, read_received
 from farehouse.sources.records import LINE_ORDER, accepted_records, check_files
-from farehouse.storage.scratch import materialize, scratch_folder
-
-
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse that lasts no longer than the application."""
-    return Warehouse(spark, str(scratch_folder(spark)), TENURE_AS_OF)
+from farehouse.storage.scratch import materialize
 
 
 def fact_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +68,7 @@ def fact_trips_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_star(spark: SparkSession, folder: str) -> Warehouse:
-    warehouse = scratch_warehouse(spark)
+    warehouse = scratch_warehouse(spark, TENURE_AS_OF)
     layers.store_star(warehouse, read_all_received(spark, folder))
     return warehouse
 

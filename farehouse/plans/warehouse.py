@@ -10,6 +10,7 @@ from farehouse.entities import CARS, DRIVERS, ENTITIES, TRIPS, USERS, Entity
 from farehouse.operators.frames import summary_frame
 from farehouse.sources.quarantine import Quarantine
 from farehouse.storage.filesystem import Location
+from farehouse.storage.scratch import scratch_folder
 from farehouse.storage.table import Table
 
 LAYERS = ("raw", "staging", "core", "analytics")
@@ -70,6 +71,15 @@ class Warehouse:
             view.createOrReplaceGlobalTempView(name)
         return views
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL over the views and the stored tables. Raw tables are `raw_<name>`."""
+        for (layer, name), table in self.tables().items():
+            if table.exists():
+                table.read().createOrReplaceTempView(f"raw_{name}" if layer == "raw" else name)
+        if self.core(TRIPS).exists():
+            self.publish_views()
+        return self.spark.sql(statement)
+
     def inventory(self) -> DataFrame:
         """The number of rows in every table and view."""
         contents = {place: table.read() for place, table in self.tables().items()}
@@ -80,3 +90,8 @@ class Warehouse:
             [(*place, count) for place, count in zip(contents, counts)],
             "layer string, name string, row_count bigint",
         )
+
+
+def scratch_warehouse(spark: SparkSession, as_of: datetime | None = None) -> Warehouse:
+    """An empty warehouse for a dry run, which lasts no longer than the application."""
+    return Warehouse(spark, str(scratch_folder(spark)), as_of)

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # The placeholder driver and business accounts make some join partitions far too large.
@@ -13,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Published views answer to `analytics.<name>` as well as to their bare name.
     "spark.sql.globalTempDatabase": "analytics",
+    # A full load has several hundred generated classes; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,7 @@
 """Where lines that could not be loaded are kept for study, as CSV per export file."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from farehouse.sources import records
 from farehouse.storage.filesystem import Location
 from farehouse.storage.table import Table
 
+logger = logging.getLogger(__name__)
+
 _FILE = ("delivery", "file_name")
 # Standard CSV quoting and no trimming, so that any text reads back unchanged.
 _CSV = {
@@ -30,7 +34,7 @@ class Quarantine:
         self._counts = Table(location / "load_counts")
 
     def store(self, checked: DataFrame) -> None:
-        """Record everything about the files whose checked lines these are."""
+        """Store and log what became of the lines of some files."""
         counts = records.load_counts(checked)
         files = checked.select(*_FILE)
         concurrently(
@@ -39,6 +43,7 @@ class Quarantine:
                 lambda: self.store_invalid(files, records.invalid_lines(checked)),
                 lambda: self.store_refused(files, records.refused_lines(checked)),
                 lambda: self._counts.upsert(files.distinct(), counts),
+                lambda: _log_totals(checked),
             ],
         )
 
@@ -64,3 +69,10 @@ class Quarantine:
         # One CSV per export file, unless a file is so broken that Spark splits its share.
         rows = lines.select(*_FILE, F.col("file_name").alias("file"), "line_number", detail)
         table.upsert(files.select(*_FILE).distinct(), rows.hint("rebalance", *_FILE))
+
+
+def _log_totals(checked: DataFrame) -> None:
+    if logger.isEnabledFor(logging.INFO):
+        outcome = F.coalesce("cause", "status")
+        for entity, name, lines in sorted(checked.groupBy("entity", outcome).count().collect()):
+            logger.info("Lines of %s, %s: %d", entity, name, lines)

@@ -31,7 +31,7 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, folder: str, entity: Entity, query: Query):
         self._spark = spark
         self._folder = Location(spark, folder)
-        self._entity = entity
+        self.entity = entity
         self._query = query
         self._records = Table(self._folder / "records")
         self._result = Table(self._folder / "result")
@@ -44,7 +44,7 @@ class LiveTable(ABC):
         """The result as of the last batch."""
         if self._result.exists():
             return self._result.read()
-        return self._query(self._spark.createDataFrame([], self._entity.raw_schema))
+        return self._query(self._spark.createDataFrame([], self.entity.raw_schema))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. Offering the latest batch again changes nothing."""
@@ -58,7 +58,7 @@ class LiveTable(ABC):
 
     def _history_of_ids(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The winning records of the batch's ids up to this batch, each with its `batch_id`."""
-        entity = self._entity
+        entity = self.entity
         arrivals = batch.dropna(subset=entity.raw_key).withColumn("batch_id", F.lit(batch_id))
         if self._records.exists():
             earlier = self._records.read().where(F.col("batch_id") < batch_id)
@@ -76,7 +76,7 @@ class LiveRows(LiveTable):
     """For a query whose every row belongs to one id. The rows of a batch's ids are replaced."""
 
     def _update(self, history: DataFrame, batch_id: int) -> None:
-        ids = history.select(F.col(self._entity.raw_id).alias(self._entity.model_id)).distinct()
+        ids = history.select(F.col(self.entity.raw_id).alias(self.entity.model_id)).distinct()
         self._result.upsert(ids, self._query(history))
 
 
