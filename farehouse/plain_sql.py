@@ -13,6 +13,10 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def names() -> list[str]:
+    return sorted(_FILES)
+
+
 def statement(name: str) -> str:
     """The named statement over the received tables, with all that it uses."""
     return complete(_FILES[name].read_text())
