@@ -40,16 +40,20 @@ def array_length(text: Column) -> Column:
     return F.coalesce(F.array_size(parse_array(text)), F.lit(0))
 
 
-def member(members: Column, name: str) -> Column:
+def names_from_last(members: Column) -> Column:
+    """The tagged names of a parsed object, last first, as `member` needs them."""
+    return F.reverse(F.map_keys(members))
+
+
+def member(members: Column, names: Column, name: str) -> Column:
     """The token under `name` in a parsed object. A repeated name has its last value."""
-    from_end = F.array_position(F.reverse(F.map_keys(members)), TAG + name).cast("int")
+    from_end = F.array_position(names, TAG + name).cast("int")
     return F.get(F.map_values(members), F.size(members) - from_end)
 
 
-def has_other_members(members: Column, names: list[str]) -> Column:
-    """Whether a parsed object has a member that is not among `names`."""
-    others = F.array_except(F.map_keys(members), F.lit([TAG + name for name in names]))
-    return F.size(others) > 0
+def has_other_names(names: Column, allowed: list[str]) -> Column:
+    """Whether any of the tagged `names` is not among the `allowed` ones."""
+    return F.size(F.array_except(names, F.lit([TAG + name for name in allowed]))) > 0
 
 
 def nested_array(token: Column, name: str) -> Column:

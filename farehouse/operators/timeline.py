@@ -174,10 +174,12 @@ def _heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> dict[int, i
     """Row counts of the heavy keys by hash. A key that shares a hash is merely sliced as well."""
     if input_bytes(rows) <= limit * _BYTES_PER_ROW:
         return {}
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    threshold = max(limit, rows.count() // min(partitions, MAX_RANGES))
-    counts = rows.groupBy(F.xxhash64(*keys)).count()
-    return dict(counts.where(F.col("count") > threshold).collect())
+    counts = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
+    largest = dict(counts.orderBy(F.desc("count")).take(MAX_RANGES))
+    if not largest:
+        return {}
+    partition_rows = rows.count() / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {key: count for key, count in largest.items() if count > partition_rows}
 
 
 def _drop_repeats(

@@ -17,16 +17,18 @@ LAYERS = ("raw", "staging", "core", "analytics")
 
 
 class Warehouse:
-    """Names the tables below `root`. It keeps no state in memory, so any run can pick it up.
+    """Names the tables below `root`. All state is in that folder, so any run can pick it up.
 
     `as_of` is the moment at which the views measure tenure; by default the start of today.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: datetime | None = None):
         self.spark = spark
-        self.as_of = as_of
         self.root = Location(spark, root)
         self.quarantine = Quarantine(self.root / "quarantine")
+        self._as_of = as_of
+        self._views: dict[str, DataFrame] = {}
+        self._viewed_versions: list[int] = []
 
     def create_layers(self) -> None:
         for layer in LAYERS:
@@ -58,7 +60,11 @@ class Warehouse:
 
     def views(self) -> dict[str, DataFrame]:
         """The analytics views over the core as it is stored now."""
-        return build_views(self.core(TRIPS).read(), *self.dimensions(), self.as_of)
+        versions = [self.core(entity).version() for entity in ENTITIES]
+        if versions != self._viewed_versions:
+            self._views = build_views(self.core(TRIPS).read(), *self.dimensions(), self._as_of)
+            self._viewed_versions = versions
+        return dict(self._views)
 
     def publish_views(self) -> dict[str, DataFrame]:
         """Make `views` readable by name in SQL.

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farehouse.entities import Entity
-from farehouse.operators.frames import union_all
-from farehouse.sources.records import check_lines
+from farehouse.sources.records import check_lines, entity_of
 from farehouse.storage.filesystem import Location
 from farehouse.storage.scratch import materialize
 
@@ -33,21 +32,24 @@ class MissingExportError(FileNotFoundError):
 
 def has_exports(spark: SparkSession, folder: str, entity: Entity) -> bool:
     """Whether any delivery has a file for the entity."""
-    return bool(_globs_with_files(spark, folder, entity))
+    return bool(_paths(spark, folder, entity))
 
 
 def read_exports(
     spark: SparkSession, folder: str, entities: Sequence[Entity], require_files: bool = True
 ) -> DataFrame:
     """The checked lines of all files of `entities`. The text is read and parsed once."""
-    checked = []
+    paths = []
     for entity in entities:
-        globs = _globs_with_files(spark, folder, entity)
-        if require_files and not globs:
+        found = _paths(spark, folder, entity)
+        if require_files and not found:
             raise MissingExportError(f"No delivery in {folder} has a {entity.file_name}")
-        text = spark.read.load(globs, "text", _SCHEMA, **_OPTIONS)
-        checked.append(_check_in_place(_located(text, folder), entity))
-    return _numbered(union_all(checked, fill_missing=True))
+        paths += found
+    lines = _placed(_located(spark.read.load(paths, "text", _SCHEMA, **_OPTIONS), folder), entities)
+    if any(path.endswith(".gz") for path in paths):
+        # One task has to unpack such a file, but need not parse all of it.
+        lines = lines.hint("rebalance")
+    return _numbered(check_lines(lines, entities))
 
 
 def stream_exports(
@@ -55,23 +57,23 @@ def stream_exports(
 ) -> DataFrame:
     """The lines of an entity's files as they land in delivery folders, for `check_batch`."""
     limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
-    glob = f"{folder}/*/{_name_pattern(entity)}"
+    glob = f"{folder}/*/{_name_glob(entity)}"
     return _located(spark.readStream.load(glob, "text", _SCHEMA, **_OPTIONS, **limit), folder)
 
 
 def check_batch(batch: DataFrame, entity: Entity) -> DataFrame:
     """The checked lines of one batch of `stream_exports`."""
-    return _numbered(_check_in_place(batch, entity))
+    return _numbered(check_lines(_placed(batch, [entity]), [entity]))
 
 
-def _name_pattern(entity: Entity) -> str:
+def _name_glob(entity: Entity) -> str:
     name = entity.file_name
     return f"{{{name},{name}.gz,{name}.bz2,file_name={name}}}"
 
 
-def _globs_with_files(spark: SparkSession, folder: str, entity: Entity) -> list[str]:
-    globs = [f"{folder}/{parent}{_name_pattern(entity)}" for parent in ("", "*/")]
-    return [glob for glob in globs if Location(spark, glob).matches_anything()]
+def _paths(spark: SparkSession, folder: str, entity: Entity) -> list[str]:
+    root, name = Location(spark, folder), _name_glob(entity)
+    return (root / name).matches() + (root / "*" / name).matches()
 
 
 def _located(text: DataFrame, folder: str) -> DataFrame:
@@ -84,20 +86,21 @@ def _located(text: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _check_in_place(located: DataFrame, entity: Entity) -> DataFrame:
-    in_delivery = ~F.col("_path").startswith(entity.file_name)
-    folder_name = F.substring_index("_path", "/", 1)
+def _placed(located: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """Each line with its delivery, file, entity and position in the scan."""
+    path = F.col("_path")
+    is_flat = entity_of(path, entities).isNotNull()
+    folder_name = F.substring_index(path, "/", 1)
     number = F.substring_index(folder_name, "=", -1).try_cast("bigint")
     unnumbered = F.raise_error(F.concat(F.lit("Not a delivery number: "), folder_name))
-    below_delivery = F.substr("_path", F.instr("_path", entity.file_name))
-    lines = located.select(
-        F.when(in_delivery, F.coalesce(number, unnumbered)).otherwise(0).alias("delivery"),
-        below_delivery.alias("file_name"),
+    below_folder = F.regexp_replace(path, "^[^/]*/(file_name=)?", "")
+    return located.select(
+        F.when(is_flat, 0).otherwise(F.coalesce(number, unnumbered)).alias("delivery"),
+        F.when(is_flat, path).otherwise(below_folder).alias("file_name"),
         "_split_start",
         F.monotonically_increasing_id().alias("_position"),
         "line_text",
-    )
-    return check_lines(lines, entity)
+    ).withColumn("entity", entity_of(F.col("file_name"), entities))
 
 
 def _numbered(checked: DataFrame) -> DataFrame:

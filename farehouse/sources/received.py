@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.entities import ENTITIES, Entity
+from farehouse.storage.filesystem import input_bytes
 
 LINE_SCHEMA = "delivery bigint, file_name string, line_number bigint, line_text string"
 
+_SPLIT_BYTES = 32 << 20
+
 
 def read_received(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     """An entity's typed records in `load_seq` order of arrival, with repeats and missing keys."""
@@ -19,5 +22,11 @@ def read_all_received(spark: SparkSession, folder: str) -> dict[Entity, DataFram
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """An archive of export files with one row per line."""
-    return spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/export_lines.parquet")
+    """An archive of export files with one row per line.
+
+    Text packs so well that an archive of a few row groups is minutes of parsing, so a small one is
+    dealt out to all cores first.
+    """
+    lines = spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/export_lines.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    return lines.repartition(cores) if input_bytes(lines) < cores * _SPLIT_BYTES else lines

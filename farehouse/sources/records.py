@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farehouse.entities import Entity, Kind
 from farehouse.functions import strict_json
-from farehouse.operators.frames import union_all, with_computed
+from farehouse.operators.frames import with_computed
 
 # The known fault of the exporter, a brace too many after a trip's last stop, and its repair.
 FAULTY_ENDING = "]}}]}"
@@ -60,33 +60,46 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ).drop("line_text", "_text", "_as_sent", "_mended")
 
 
-def check_lines(lines: DataFrame, entity: Entity) -> DataFrame:
-    """Parse an entity's lines and hold each record against its declared fields.
+def check_lines(lines: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """Parse the lines and hold each record against the fields declared for its `entity` column.
 
-    Adds `entity`, `cause` and the typed fields, which are null where the line has no value.
+    Adds `cause` and the typed fields of all `entities`, null where the line has no value.
     """
-    members = F.col("members")
-    tokens = {f"_token_{f.column}": strict_json.member(members, f.export_name) for f in entity.fields}
-    rows = with_computed(parse_lines(lines), **tokens)
-
-    pairs = [(field, F.col(name)) for field, name in zip(entity.fields, tokens)]
-    rows = with_computed(rows, **{f.column: _typed(token, f.kind) for f, token in pairs})
-
-    misfits = [token.isNotNull() & F.isnull(f.column) for f, token in pairs if f.kind != Kind.NESTED]
-    unknown = strict_json.has_other_members(members, [f.export_name for f in entity.fields])
-    cause = (
-        F.when(members.isNull(), None)
-        .when(unknown, "unknown_field")
-        .when(_any(misfits), "bad_value")
-        .when(_any([F.isnull(column) for column in entity.raw_key]), "missing_key")
+    fields = list(dict.fromkeys(field for entity in entities for field in entity.fields))
+    members, names = F.col("members"), F.col("_names")
+    tokens = {field: f"_token_{field.column}" for field in fields}
+
+    rows = with_computed(parse_lines(lines), _names=strict_json.names_from_last(members))
+    rows = with_computed(
+        rows, **{tokens[f]: strict_json.member(members, names, f.export_name) for f in fields}
     )
-    return rows.withColumns({"entity": F.lit(entity.name), "cause": cause}).drop("members", *tokens)
+    rows = with_computed(rows, **{f.column: _typed(F.col(tokens[f]), f.kind) for f in fields})
+
+    scalars = [field for field in fields if field.kind != Kind.NESTED]
+    misfit = F.expr(" OR ".join(f"({tokens[f]} IS NOT NULL AND {f.column} IS NULL)" for f in scalars))
+
+    def cause(entity: Entity) -> Column:
+        unknown = strict_json.has_other_names(names, [f.export_name for f in entity.fields])
+        first_found = (
+            F.when(unknown, "unknown_field")
+            .when(misfit, "bad_value")
+            .when(F.isnull(entity.raw_id) | F.isnull("updated_at"), "missing_key")
+        )
+        return F.when(members.isNotNull() & (F.col("entity") == entity.name), first_found)
+
+    checked = rows.withColumn("cause", F.coalesce(*map(cause, entities)))
+    return checked.drop("members", "_names", *tokens.values())
 
 
 def check_files(lines: DataFrame, entities: Sequence[Entity]) -> DataFrame:
-    """`check_lines` for lines of mixed files. Files of other names are left out."""
-    by_entity = [check_lines(lines.where(F.col("file_name") == e.file_name), e) for e in entities]
-    return union_all(by_entity, fill_missing=True)
+    """`check_lines` for the lines whose `file_name` is that of one of `entities`."""
+    own = lines.where(F.col("file_name").isin([entity.file_name for entity in entities]))
+    return check_lines(own.withColumn("entity", entity_of(F.col("file_name"), entities)), entities)
+
+
+def entity_of(file_name: Column, entities: Sequence[Entity]) -> Column:
+    """The name of the entity whose export a file is, or is a part of."""
+    return F.coalesce(*[F.when(file_name.startswith(e.file_name), e.name) for e in entities])
 
 
 def is_accepted() -> Column:
@@ -140,10 +153,6 @@ def _is_record() -> Column:
     return F.col("status").isin("sound", "repaired")
 
 
-def _any(conditions: Sequence[Column]) -> Column:
-    return F.greatest(*conditions)
-
-
 def _typed(token: Column, kind: Kind) -> Column:
     """The token as a value of `kind`, or null if it is none."""
     match kind:

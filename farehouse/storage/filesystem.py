@@ -25,7 +25,7 @@ class Location:
         """The absolute, encoded form in which Spark reports the paths of files."""
         filesystem, path = self._resolve()
         qualified = filesystem.makeQualified(path).toString()
-        return self._hadoop_path(qualified).toUri().toString()
+        return self._hadoop_path(qualified).toUri().toString().rstrip("/")
 
     def make_folder(self) -> None:
         filesystem, path = self._resolve()
@@ -38,10 +38,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path))
 
-    def matches_anything(self) -> bool:
-        """Whether this path, read as a glob, names at least one file or folder."""
+    def matches(self) -> list[str]:
+        """The files and folders that this path names when it is read as a glob."""
         filesystem, path = self._resolve()
-        return bool(filesystem.globStatus(path))
+        return [entry.getPath().toString() for entry in filesystem.globStatus(path) or []]
 
     def read_text(self) -> str:
         filesystem, path = self._resolve()

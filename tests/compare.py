@@ -15,6 +15,8 @@ TABLES = (*(entity.received_table for entity in ENTITIES), "export_lines")
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the received tables of a folder as views."""
     connection = duckdb.connect()
+    # With this optimizer, DuckDB misorders by `isnan` on Parquet columns that have NaN but no null.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation'")
     for table in TABLES:
         path = Path(folder) / f"{table}.parquet"
         files = path / "*.parquet" if path.is_dir() else path

@@ -28,6 +28,7 @@ ODD_MEMBERS = [
     '"price":"n/a","price":3',
     '"id":null',
     '"Price":1',
+    '"licensed":true',
     '"user_id":"u1"',
     '"":null',
     '"\\u0070rice":7',
@@ -86,7 +87,7 @@ def lines_of(spark, file_name: str, texts: list[str]):
     ids=["trips", "cars"],
 )
 def test_lines_are_judged_and_typed_as_by_a_strict_json_parser(spark, entity, texts):
-    checked = records.check_lines(lines_of(spark, entity.file_name, texts), entity)
+    checked = records.check_files(lines_of(spark, entity.file_name, texts), ENTITIES)
     verdicts = {row.line_number: (row.status, row.cause) for row in checked.collect()}
     accepted = {row.line_number: row for row in records.accepted_records(checked, entity).collect()}
     nested = {"stops", "product_ids"}
@@ -116,7 +117,7 @@ def test_an_invalid_line_is_kept_stripped_unrepaired_and_cut_by_code_points(spar
 def test_a_long_line_is_read_whole(spark):
     reason = '\\"é' * 100_000
     lines = lines_of(spark, "trip.json", [f'{{{KEY},"reason":"{reason}+I"}}', f'{{"a":"{reason}'])
-    (record,) = records.accepted_records(records.check_lines(lines, TRIPS), TRIPS).collect()
+    (record,) = records.accepted_records(records.check_files(lines, [TRIPS]), TRIPS).collect()
     assert record.reason == '"é' * 100_000 + "+I"
 
 
@@ -126,6 +127,6 @@ def test_files_of_other_names_are_ignored(spark):
 
 def test_records_as_sent_keep_their_gaps(spark):
     texts = [f"{{{KEY}}}", f'{{{KEY},"stops":NaN}}', f'{{{KEY},"stops":"none"}}']
-    checked = records.check_lines(lines_of(spark, "trip.json", texts), TRIPS)
+    checked = records.check_files(lines_of(spark, "trip.json", texts), [TRIPS])
     as_sent = records.records_as_sent(checked, TRIPS).select("line_number", "stops", "price")
     assert_same_rows(as_sent, [(0, None, None), (1, None, None), (2, "[]", None)])
