@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from farehouse.functions import strict_json
 from farehouse.functions.strict_json import NUMBER, TAG
 
-_PLAIN_STOP = rf'\{{"loc": ?\[{NUMBER}, ?{NUMBER}\]\}}'
-_PLAIN_ROUTE = rf"^\[{_PLAIN_STOP}, ?{_PLAIN_STOP}\]\z"
+PLAIN_STOP = rf'\{{"loc": ?\[{NUMBER}, ?{NUMBER}\]\}}'
+_PLAIN_ROUTE = rf"^\[{PLAIN_STOP}, ?{PLAIN_STOP}\]\z"
 _NUMBER_OR_NUMERIC_STRING = rf"^{TAG}?({NUMBER})\z"
 
 

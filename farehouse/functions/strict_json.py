@@ -12,6 +12,8 @@ is parsed, every string in it is tagged with a leading `TAG`.
 Bare NaN, Infinity and -Infinity count as numbers.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,53 +42,21 @@ def array_length(text: Column) -> Column:
     return F.coalesce(F.array_size(parse_array(text)), F.lit(0))
 
 
-def names_from_last(members: Column) -> Column:
-    """The tagged names of a parsed object, last first, as `member` needs them."""
-    return F.reverse(F.map_keys(members))
-
-
-def member(members: Column, names: Column, name: str) -> Column:
-    """The token under `name` in a parsed object. A repeated name has its last value."""
-    from_end = F.array_position(names, TAG + name).cast("int")
-    return F.get(F.map_values(members), F.size(members) - from_end)
-
-
-def has_other_names(names: Column, allowed: list[str]) -> Column:
-    """Whether any of the tagged `names` is not among the `allowed` ones."""
-    return F.size(F.array_except(names, F.lit([TAG + name for name in allowed]))) > 0
-
-
 def nested_array(token: Column, name: str) -> Column:
     """The tokens of the array under `name` in an object token; null for any other shape."""
     value = F.from_json(token, f"`{TAG}{name}` string", _OPTIONS)[TAG + name]
     return F.from_json(value, "array<string>")
 
 
-def as_string(token: Column) -> Column:
-    """The decoded string, or null if the token is something else."""
-    return F.when(token.startswith(TAG), F.substr(token, F.lit(len(TAG) + 1)))
-
-
-def as_number(token: Column) -> Column:
-    """The number as a double, or null if the token is something else."""
-    return F.btrim(token, F.lit('"')).try_cast("double")
-
-
-def as_boolean(token: Column) -> Column:
-    """The boolean, or null if the token is something else."""
-    return F.when(token.isin("true", "false"), token == "true")
-
-
-def as_nested(token: Column) -> Column:
-    """The JSON text of an array or object, or null if the token is something else."""
+def untagged(token: Column) -> Column:
+    """The JSON text of a token that is not a string."""
     # The only untagged strings are the quotes that the parser puts around NaN and the infinities.
-    untagged = F.regexp_replace(token, f'("){TAG}({_STRING_BODY}")|"([^"]*)"', "$1$2$3")
-    return F.when(token.startswith("[") | token.startswith("{"), untagged)
+    return F.regexp_replace(token, f'("){TAG}({_STRING_BODY}")|"([^"]*)"', "$1$2$3")
 
 
-def is_missing(token: Column) -> Column:
-    """Whether the token is absent, null or the number NaN."""
-    return token.isNull() | token.isin("NaN", '"NaN"')
+def using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _parse_followed_by(text: Column, end: str, value_type: str) -> Column:
@@ -98,9 +68,9 @@ def _parse_followed_by(text: Column, end: str, value_type: str) -> Column:
 
 
 def _value_before_end(parsed: Column, end_key: Column) -> Column:
-    def is_complete(document: Column) -> Column:
-        second = F.get(document["values"], 1)
-        return document["error"].isNull() & (F.try_element_at(second, end_key) == "end")
+    def first_value(document: Column) -> Column:
+        values = document["values"]
+        ends_there = F.try_element_at(F.get(values, 1), end_key) == "end"
+        return F.when(document["error"].isNull() & ends_there, values[0])
 
-    # Going through a one-element array names the parse result, so that it is computed once.
-    return F.get(F.get(F.filter(F.array(parsed), is_complete), 0)["values"], 0)
+    return using(parsed, first_value)

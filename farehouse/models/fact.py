@@ -7,6 +7,7 @@ query that needs no driver or car attribute should stop at `rider_fact`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.entities import CARS, DRIVERS, USERS, Entity
 from farehouse.functions.markets import exchange_rate, to_euros, utc_offset_hours
 from farehouse.functions.stops import route_points
 from farehouse.functions.times import hours, iso_weekday
@@ -119,6 +120,21 @@ def build_fact(kept: Timeline, users: DataFrame, drivers: DataFrame, cars: DataF
     return with_fleet.drop("driver_version_at", "car_version_at")
 
 
+def outdated_trips(fact: DataFrame, entity: Entity, versions: DataFrame) -> DataFrame:
+    """The `trip_id` of stored rows for which a dimension's `versions` now say something else."""
+    start = F.col("start_at")
+    utc_start = start - hours(utc_offset_hours(F.col("user_country")))
+    look_up, attribute, moment = {
+        USERS: (with_user_version, "user_country", utc_start),
+        DRIVERS: (with_driver_version, "driver_state", start),
+        CARS: (with_car_version, "car_type", start),
+    }[entity]
+    stored = fact.select(
+        "trip_id", entity.model_id, moment.alias("start_at"), F.col(attribute).alias("stored")
+    )
+    return look_up(stored, versions).where(f"NOT stored <=> {attribute}").select("trip_id")
+
+
 def ended_rows(fact: DataFrame) -> DataFrame:
     """The fact rows that close a trip. A trip has several if more than one kept event does."""
     return fact.where(F.col("reason").isNotNull())

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.operators.joins import thin_out
+from farehouse.operators.skew import split_heavy_keys
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in `order`.
@@ -16,18 +19,36 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def since_earliest(stored: DataFrame, batch: DataFrame, time: str) -> DataFrame:
-    """The stored rows no older than the oldest in `batch`, so that old files are skipped."""
-    return stored.where(F.col(time) >= batch.select(F.min(time)).scalar())
+def first_per_position(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], arrival: Sequence[str]
+) -> DataFrame:
+    """The first arrival of each key and place in `order`, for keys that are known not to be heavy.
+
+    The result is partitioned by key and sorted, so windows over it need no shuffle or sort.
+    """
+    position = F.struct(*order)
+    before = F.lag(position).over(Window.partitionBy(*keys).orderBy(*order, *arrival))
+    return rows.withColumn("_repeat", position.eqNullSafe(before)).where("!_repeat").drop("_repeat")
+
+
+def first_arrivals(records: DataFrame, key: Sequence[str], arrival: Sequence[str]) -> DataFrame:
+    """The first arrival of each id and time. An id's records end up together, and compress well."""
+    id_column, time = key
+    split = split_heavy_keys(records, [id_column])
+    firsts = first_per_position(split.ordinary, [id_column], [time], arrival)
+    if split.heavy is None:
+        return firsts
+    return firsts.unionByName(first_per_key(split.heavy, key, arrival))
 
 
 def unseen_records(
     offered: DataFrame, stored: DataFrame, key: Sequence[str], arrival: Sequence[str]
 ) -> DataFrame:
-    """What an insert that ignores known keys adds: the first arrival of each new key.
+    """What an insert that ignores known keys adds: the first arrival of each new id and time.
 
-    `key` is an id and a time. The result has the columns of `stored`.
+    Only the key columns of `stored` are read, and not from files that predate all offered records.
     """
-    _, time = key
-    known = since_earliest(stored, offered, time).select(*key)
+    id_column, time = key
+    recent = stored.select(*key).where(F.col(time) >= offered.select(F.min(time)).scalar())
+    known = thin_out(recent, offered.select(id_column))
     return first_per_key(offered, key, arrival).join(known, key, "anti").select(*stored.columns)

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
-    """Stack frames by column name. With `fill_missing`, a column that one lacks is null there."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, fill_missing), frames)
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name."""
+    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
 def summary_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -22,7 +22,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are evaluated once per row.
 
     A filter on an ordinary derived column is pushed below the projection with the column's whole
-    expression copied into it. Filters are not pushed through a generator.
+    expression copied into it. Filters are not pushed through a generator. Each call also becomes a
+    method of its own in the generated code, which keeps it small enough for the JVM to compile.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     return rows.select("*", F.inline(F.array(values)))

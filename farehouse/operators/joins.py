@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from farehouse.storage.filesystem import input_bytes
 
-# A history above this size is thinned out before it is shuffled.
-PREFILTER_FROM_BYTES = 1 << 30
-# The filter has at most this many rows of two longs, whatever the number of ids.
-_FILTER_WORDS = 1 << 22
+# A history below this size is cheaper to shuffle than to thin out.
+THIN_OUT_FROM_BYTES = 1 << 30
+# The bit set has at most this many rows of two longs, whatever the number of ids.
+_BIT_SET_WORDS = 1 << 22
+_SALTS = 256
 
 
 def splittable_equality(left: Column, right: Column) -> Column:
@@ -21,20 +22,40 @@ def splittable_equality(left: Column, right: Column) -> Column:
     return (left == right) & (F.xxhash64(left) == F.xxhash64(right))
 
 
-def rows_with_ids(
-    history: DataFrame, ids: DataFrame, prefilter_from_bytes: int = PREFILTER_FROM_BYTES
-) -> DataFrame:
-    """The rows of `history` that match the single column of `ids`.
+def thin_out(history: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, most rows of a large `history` that match no value in `ids`.
 
-    Once the ids are too many to broadcast, a plain semi join shuffles the whole history to find a
-    day's worth of rows. So a large history first passes a bit set of the ids' hashes, which has a
-    fixed size. The exact join then removes what passed by chance.
+    Once ids are too many to broadcast, a join shuffles the whole history to find a day's worth of
+    rows. A bit set of the ids' hashes has a fixed size and can always be broadcast. Some rows pass
+    it by chance, so an exact join must follow.
     """
+    if input_bytes(history) < THIN_OUT_FROM_BYTES:
+        return history
     (column,) = ids.columns
-    if input_bytes(history) >= prefilter_from_bytes:
-        word = F.pmod(F.shiftright(F.xxhash64(column), 6), _FILTER_WORDS)
-        bit = F.expr(f"shiftleft(1L, int(xxhash64(`{column}`) & 63))")
-        bit_set = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-        history = history.join(F.broadcast(bit_set), passes, "semi")
-    return history.join(ids.distinct(), column, "semi").select(*history.columns)
+    word = F.pmod(F.shiftright(F.xxhash64(column), 6), _BIT_SET_WORDS)
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{column}`) & 63))")
+    bit_set = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return history.join(F.broadcast(bit_set), passes, "semi")
+
+
+def rows_with_ids(history: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `history` that match the single column of `ids`."""
+    (column,) = ids.columns
+    is_wanted = splittable_equality(F.col(column), F.col("_wanted"))
+    return thin_out(history, ids).join(ids.toDF("_wanted").distinct(), is_wanted, "semi")
+
+
+def salted_left_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join whose *right* side may have a hot key, which adaptive execution cannot split.
+
+    The right rows are salted by `spread_by`. A left row is repeated only for the salts that its key
+    really has, so ordinary keys are not multiplied.
+    """
+    salted = right.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _SALTS))
+    salts = salted.select(F.col(key).alias("_salted_key"), "_salt").distinct()
+    return (
+        left.join(salts, splittable_equality(F.col(key), F.col("_salted_key")), "left")
+        .join(salted, [key, "_salt"], "left")
+        .drop("_salted_key", "_salt")
+    )

@@ -18,22 +18,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from farehouse.operators.dedupe import first_per_key
-from farehouse.storage.filesystem import input_bytes
+from farehouse.operators.dedupe import first_per_key, first_per_position
+from farehouse.operators.skew import split_heavy_keys
 from farehouse.storage.scratch import materialize
 
-# A key is heavy if it has more rows than this setting and more than an average shuffle partition.
-HEAVY_KEY_SETTING = "spark.farehouse.heavyKeyRows"
-DEFAULT_HEAVY_KEY_ROWS = 200_000
-# Bounds both the number of heavy keys and the ranges that they are cut into. A carry table
-# therefore has at most twice as many rows, whatever the size of the input, and may be broadcast.
+# A carry table has at most one row per range and one more per heavy key. Both numbers are capped
+# whatever the size of the input, so it may be broadcast.
 MAX_RANGES = 20_000
 
-# Slices are a fraction of the limit, because a shuffle may send several of them to one task.
-_SLICES_PER_LIMIT = 4
-# An input is too small to be searched for heavy keys if it has under this many bytes per row of
-# the limit.
-_BYTES_PER_ROW = 80
+# A slice is a fraction of what a task can take, because a shuffle may send it several.
+_SLICES_PER_TASK = 4
 _SLICE = "_slice"
 
 
@@ -110,20 +104,20 @@ class Timeline:
 
         With `arrival`, rows may repeat their key and order, and the first to arrive is kept.
         """
-        limit = int(rows.sparkSession.conf.get(HEAVY_KEY_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
-        heavy = _heavy_keys(rows, keys, limit)
-        if not heavy:
-            return cls(keys, order, _drop_repeats(rows, keys, order, arrival))
+        split = split_heavy_keys(rows, keys)
+        ordinary, heavy = split.ordinary, split.heavy
+        if arrival:
+            ordinary = first_per_position(ordinary, keys, order, arrival)
+        if heavy is None:
+            return cls(keys, order, ordinary)
 
-        is_heavy = F.xxhash64(*keys).isin(list(heavy))
-        crowded = rows.where(is_heavy)
         if arrival:
-            crowded = first_per_key(crowded, [*keys, *order], arrival)
-        ranges = min(math.ceil(sum(heavy.values()) * _SLICES_PER_LIMIT / limit), MAX_RANGES)
-        in_ranges = crowded.repartitionByRange(ranges, *keys, *order)
+            heavy = first_per_key(heavy, [*keys, *order], arrival)
+        ranges = min(math.ceil(split.heavy_tasks * _SLICES_PER_TASK), MAX_RANGES)
+        in_ranges = heavy.repartitionByRange(ranges, *keys, *order)
         # Range bounds differ from one evaluation to the next, so the slices are stored.
         sliced = materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(keys, order, _drop_repeats(rows.where(~is_heavy), keys, order, arrival), sliced)
+        return cls(keys, order, ordinary, sliced)
 
     @property
     def rows(self) -> DataFrame:
@@ -168,26 +162,3 @@ class Timeline:
             .withColumns(merged)
             .drop("_carried_to", "_carried")
         )
-
-
-def _heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> dict[int, int]:
-    """Row counts of the heavy keys by hash. A key that shares a hash is merely sliced as well."""
-    if input_bytes(rows) <= limit * _BYTES_PER_ROW:
-        return {}
-    counts = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
-    largest = dict(counts.orderBy(F.desc("count")).take(MAX_RANGES))
-    if not largest:
-        return {}
-    partition_rows = rows.count() / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {key: count for key, count in largest.items() if count > partition_rows}
-
-
-def _drop_repeats(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], arrival: Sequence[str]
-) -> DataFrame:
-    """Deduplicate with the partitioning and the sort that the measures need anyway."""
-    if not arrival:
-        return rows
-    position = F.struct(*order)
-    before = F.lag(position).over(Window.partitionBy(*keys).orderBy(*order, *arrival))
-    return rows.withColumn("_repeat", position.eqNullSafe(before)).where("!_repeat").drop("_repeat")

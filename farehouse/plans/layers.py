@@ -11,7 +11,7 @@ from farehouse.models.dimensions import build_dimension, dimension_from_staging,
 from farehouse.models.fact import build_fact
 from farehouse.models.trips import reduce_events, stage_trips, staged_timeline
 from farehouse.operators.constraints import require_key
-from farehouse.operators.dedupe import first_per_key, unseen_records
+from farehouse.operators.dedupe import first_arrivals, unseen_records
 from farehouse.plans.warehouse import Warehouse
 from farehouse.storage.table import MissingTableError, Table
 
@@ -22,7 +22,7 @@ def append_unseen(raw: Table, entity: Entity, records: DataFrame, arrival: Seque
     if raw.exists():
         raw.append(unseen_records(keyed, raw.read(), entity.raw_key, arrival))
     else:
-        raw.append(first_per_key(keyed, entity.raw_key, arrival).select(*entity.columns))
+        raw.append(first_arrivals(keyed, entity.raw_key, arrival).select(*entity.columns))
 
 
 def seed_raw(warehouse: Warehouse, received: Mapping[Entity, DataFrame]) -> None:

@@ -10,6 +10,7 @@ from farehouse.functions.locales import locale_country
 from farehouse.functions.stops import stop_count
 from farehouse.functions.trips import has_price, has_reason
 from farehouse.operators.dedupe import first_per_key
+from farehouse.operators.joins import salted_left_join
 from farehouse.storage.scratch import materialize
 
 # The reasons with which a trip fails.
@@ -71,7 +72,7 @@ def first_priced_trip_by_driver(events: DataFrame, users: DataFrame) -> DataFram
         F.col("load_seq").alias("user_load_seq"),
         locale_country(F.col("locale")).alias("locale_country"),
     )
-    return first_fares.join(riders, "user_id", "left").select(
+    return salted_left_join(first_fares, riders, "user_id", spread_by="user_load_seq").select(
         "driver", F.col("id").alias("trip_id"), "price", "user_load_seq", "locale_country"
     )
 

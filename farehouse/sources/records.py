@@ -5,13 +5,15 @@ line is a record, which is either accepted or refused with a `cause`. The other
 of that one result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.entities import Entity, Kind
-from farehouse.functions import strict_json
+from farehouse.entities import ENTITIES, Entity, Field, Kind
+from farehouse.functions import json_objects
 from farehouse.operators.frames import with_computed
 
 # The known fault of the exporter, a brace too many after a trip's last stop, and its repair.
@@ -27,37 +29,41 @@ _WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-_TIMESTAMP = r"^(?!0000)(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?)(?: UTC)?\z"
+_TIMESTAMP = r'^"(?!0000)(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?)(?: UTC)?"\z'
 _NO_ITEMS = "[]"
 
+# The fields of all entities, in the order in which a parsed line holds their values.
+_FIELDS = list(dict.fromkeys(field for entity in ENTITIES for field in entity.fields))
+_NAMES = [field.export_name for field in _FIELDS]
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace `line_text` by its `status`, its `members` and, if it is invalid, an `excerpt`.
 
-    The repair is only tried on lines that do not parse, since sound lines may end the same way.
+    The repair only counts for lines that do not parse, since sound lines may end the same way.
     """
-    text, as_sent, mended = F.col("_text"), F.col("_as_sent"), F.col("_mended")
-    repairable = as_sent.isNull() & text.contains(FAULTY_ENDING)
-    repaired_text = F.replace(text, F.lit(FAULTY_ENDING), F.lit(REPAIRED_ENDING))
-
-    parsed = lines.withColumn("_text", F.btrim("line_text", F.lit(_WHITE_SPACE)))
-    parsed = with_computed(parsed, _as_sent=strict_json.parse_object(text))
-    parsed = with_computed(
-        parsed, _mended=F.when(repairable, strict_json.parse_object(repaired_text))
-    )
+    plain = F.col("_plain")
+    is_plain = plain[len(_NAMES)] == json_objects.ALL_KNOWN
+    text = F.btrim("line_text", F.lit(_WHITE_SPACE))
+    readings = F.array(text, F.replace(text, F.lit(FAULTY_ENDING), F.lit(REPAIRED_ENDING)))
+    strictly = F.transform(readings, lambda reading: json_objects.strict_values(reading, _NAMES))
+
+    rows = with_computed(lines, _plain=json_objects.plain_values(F.col("line_text"), _NAMES))
+    rows = with_computed(rows, _readings=F.when(~is_plain, strictly))
+
+    as_sent, repaired = F.col("_readings")[0], F.col("_readings")[1]
     status = (
-        F.when(as_sent.isNotNull(), "sound")
-        .when(mended.isNotNull(), "repaired")
+        F.when(is_plain | as_sent.isNotNull(), "sound")
+        .when(repaired.isNotNull(), "repaired")
         .when(text == "", "blank")
         .otherwise("invalid")
     )
-    return parsed.withColumns(
-        {
-            "status": status,
-            "members": F.coalesce(as_sent, mended),
-            "excerpt": F.when(status == "invalid", F.left(text, F.lit(EXCERPT_LENGTH))),
-        }
-    ).drop("line_text", "_text", "_as_sent", "_mended")
+    members = F.coalesce(F.when(is_plain, plain), as_sent, repaired)
+    return (
+        with_computed(rows, status=status, members=members)
+        .withColumn("excerpt", F.when(_is_invalid(), F.left(text, F.lit(EXCERPT_LENGTH))))
+        .drop("line_text", "_plain", "_readings")
+    )
 
 
 def check_lines(lines: DataFrame, entities: Sequence[Entity]) -> DataFrame:
@@ -65,30 +71,12 @@ def check_lines(lines: DataFrame, entities: Sequence[Entity]) -> DataFrame:
 
     Adds `cause` and the typed fields of all `entities`, null where the line has no value.
     """
-    fields = list(dict.fromkeys(field for entity in entities for field in entity.fields))
-    members, names = F.col("members"), F.col("_names")
-    tokens = {field: f"_token_{field.column}" for field in fields}
-
-    rows = with_computed(parse_lines(lines), _names=strict_json.names_from_last(members))
-    rows = with_computed(
-        rows, **{tokens[f]: strict_json.member(members, names, f.export_name) for f in fields}
-    )
-    rows = with_computed(rows, **{f.column: _typed(F.col(tokens[f]), f.kind) for f in fields})
-
-    scalars = [field for field in fields if field.kind != Kind.NESTED]
-    misfit = F.expr(" OR ".join(f"({tokens[f]} IS NOT NULL AND {f.column} IS NULL)" for f in scalars))
-
-    def cause(entity: Entity) -> Column:
-        unknown = strict_json.has_other_names(names, [f.export_name for f in entity.fields])
-        first_found = (
-            F.when(unknown, "unknown_field")
-            .when(misfit, "bad_value")
-            .when(F.isnull(entity.raw_id) | F.isnull("updated_at"), "missing_key")
-        )
-        return F.when(members.isNotNull() & (F.col("entity") == entity.name), first_found)
-
-    checked = rows.withColumn("cause", F.coalesce(*map(cause, entities)))
-    return checked.drop("members", "_names", *tokens.values())
+    fields = [field for field in _FIELDS if any(field in entity.fields for entity in entities)]
+    sent = [*map(_sent, _FIELDS), "_others"]
+    rows = parse_lines(lines)
+    rows = with_computed(rows, **{name: F.expr(f"members[{i}]") for i, name in enumerate(sent)})
+    rows = with_computed(rows, **{field.column: _typed(field) for field in fields})
+    return with_computed(rows, cause=_cause(entities, fields)).drop("members", *sent)
 
 
 def check_files(lines: DataFrame, entities: Sequence[Entity]) -> DataFrame:
@@ -139,9 +127,7 @@ def load_counts(parsed: DataFrame) -> DataFrame:
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:
     """The lines that are no JSON object even after the repair, with their place and beginning."""
-    return parsed.where("status = 'invalid'").select(
-        *LINE_ORDER, F.col("excerpt").alias("raw_text")
-    )
+    return parsed.where(_is_invalid()).select(*LINE_ORDER, F.col("excerpt").alias("raw_text"))
 
 
 def refused_lines(checked: DataFrame) -> DataFrame:
@@ -153,18 +139,49 @@ def _is_record() -> Column:
     return F.col("status").isin("sound", "repaired")
 
 
-def _typed(token: Column, kind: Kind) -> Column:
-    """The token as a value of `kind`, or null if it is none."""
-    match kind:
+def _is_invalid() -> Column:
+    return F.col("status") == "invalid"
+
+
+def _sent(field: Field) -> str:
+    """The column that holds a field's value before it is typed."""
+    return f"_sent_{field.column}"
+
+
+def _cause(entities: Sequence[Entity], fields: Sequence[Field]) -> Column:
+    def for_own_entity(test: Callable[[Entity], Column]) -> Column:
+        return F.coalesce(*[F.when(F.col("entity") == e.name, test(e)) for e in entities])
+
+    def has_foreign_field(entity: Entity) -> Column:
+        return F.concat(*[_sent(field) for field in _FIELDS if field not in entity.fields]) != ""
+
+    unknown = (F.col("_others") == json_objects.HAS_OTHERS) | for_own_entity(has_foreign_field)
+    misfits = [
+        F.isnull(field.column) & ~json_objects.is_null(F.col(_sent(field)))
+        for field in fields
+        if field.kind != Kind.NESTED
+    ]
+    keyless = for_own_entity(lambda entity: F.isnull(entity.raw_id)) | F.isnull("updated_at")
+    return (
+        F.when(~_is_record(), None)
+        .when(unknown, "unknown_field")
+        .when(reduce(or_, misfits), "bad_value")
+        .when(keyless, "missing_key")
+    )
+
+
+def _typed(field: Field) -> Column:
+    """The field's value, or null if it has none of the right kind."""
+    value = F.col(_sent(field))
+    match field.kind:
         case Kind.TEXT:
-            return strict_json.as_string(token)
+            return json_objects.as_string(value)
         case Kind.TIME:
-            reading = F.regexp_extract(strict_json.as_string(token), _TIMESTAMP, 1)
-            return reading.try_cast("timestamp_ntz")
+            return F.regexp_extract(value, _TIMESTAMP, 1).try_cast("timestamp_ntz")
         case Kind.NUMBER:
-            return strict_json.as_number(token)
+            return json_objects.as_number(value)
         case Kind.FLAG:
-            return strict_json.as_boolean(token)
+            return json_objects.as_boolean(value)
         case Kind.NESTED:
-            anything_else = F.when(~strict_json.is_missing(token), _NO_ITEMS)
-            return F.coalesce(strict_json.as_nested(token), anything_else)
+            is_missing = json_objects.is_null(value) | (value == "NaN")
+            return F.coalesce(json_objects.as_nested(value), F.when(~is_missing, _NO_ITEMS))

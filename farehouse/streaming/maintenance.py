@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.concurrency import concurrently
 from farehouse.entities import Entity
-from farehouse.operators.dedupe import first_per_key
+from farehouse.operators.dedupe import first_arrivals
 from farehouse.operators.frames import union_all
 from farehouse.operators.joins import rows_with_ids
 from farehouse.storage.filesystem import Location
@@ -64,7 +64,7 @@ class LiveTable(ABC):
             earlier = self._records.read().where(F.col("batch_id") < batch_id)
             known = rows_with_ids(earlier, arrivals.select(entity.raw_id))
             arrivals = known.unionByName(arrivals, allowMissingColumns=True)
-        winners = first_per_key(arrivals, entity.raw_key, ["batch_id", "load_seq"])
+        winners = first_arrivals(arrivals, entity.raw_key, ["batch_id", "load_seq"])
         return materialize(winners.select(*entity.columns, F.col("batch_id").cast("bigint")))
 
     @abstractmethod

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from farehouse.operators.timeline import HEAVY_KEY_SETTING
+from farehouse.operators.skew import HEAVY_KEY_SETTING
 from farehouse.session import build_session
 
 

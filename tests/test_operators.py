@@ -6,19 +6,25 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from farehouse.operators import timeline
+from farehouse.operators import joins, timeline
 from farehouse.operators.asof import join_as_of
 from farehouse.operators.changes import net_changes
 from farehouse.operators.components import connected_components
 from farehouse.operators.constraints import KeyViolationError, check_key, require_key
-from farehouse.operators.dedupe import unseen_records
-from farehouse.operators.joins import rows_with_ids
+from farehouse.operators.dedupe import first_arrivals, unseen_records
 from farehouse.operators.quantiles import FIVE_NUMBERS, exact_quantiles
-from farehouse.operators.timeline import HEAVY_KEY_SETTING, Timeline
+from farehouse.operators.skew import HEAVY_KEY_SETTING
+from farehouse.operators.timeline import Timeline
 from tests.compare import assert_same_rows
 from tests.rows import NAN, frame
 
 
+@pytest.fixture(params=["plain", "thinned out"])
+def thinning(request, monkeypatch) -> None:
+    if request.param == "thinned out":
+        monkeypatch.setattr(joins, "THIN_OUT_FROM_BYTES", 0)
+
+
 def test_timeline_measures_equal_plain_windows(spark, slicing):
     choose = random.Random(3).choice
     keys = ["heavy"] * 10 + [None] * 8 + list("abcd")
@@ -126,7 +132,14 @@ def test_components_of_long_chains_in_any_order(spark):
     assert_same_rows(connected_components(frame(spark, "a bigint, b bigint", edges)), expected)
 
 
-def test_only_the_first_arrival_of_an_unseen_key_is_new(spark):
+def test_first_arrivals_of_a_key_with_many_copies(spark, slicing):
+    values = [("copied" if n % 2 else f"id {n % 40}", n % 3, -n) for n in range(300)]
+    records = frame(spark, "id string, time int, line int", values)
+    expected = {row[:2]: row for row in values}.values()
+    assert_same_rows(first_arrivals(records, ["id", "time"], ["line"]), expected)
+
+
+def test_only_the_first_arrival_of_an_unseen_key_is_new(spark, thinning):
     stored = frame(spark, "id string, time int, value string", [("a", 0, "old"), ("a", 1, "old")])
     offered = frame(
         spark,
@@ -145,11 +158,17 @@ def test_net_changes_take_null_and_nan_as_values(spark):
     assert_same_rows(net_changes(old, new, ["id"]), expected)
 
 
-@pytest.mark.parametrize("prefilter_from_bytes", [0, 1 << 40])
-def test_rows_with_ids_is_exact_with_and_without_its_filter(spark, prefilter_from_bytes):
+def test_a_salted_join_equals_a_plain_one(spark):
+    left = frame(spark, "key int, side string", [(0, "a"), (0, "b"), (7, "c"), (-1, "d"), (None, "e")])
+    right = spark.range(2000).selectExpr("id", "int(if(id % 3 = 0, 0, nullif(id, 1))) AS key")
+    salted = joins.salted_left_join(left, right, "key", spread_by="id")
+    assert_same_rows(salted, left.join(right, "key", "left"))
+
+
+def test_rows_with_ids_is_exact(spark, thinning):
     history = spark.range(20_000).selectExpr("id AS number", "string(id div 2) AS id")
     ids = frame(spark, "id string", [(str(n),) for n in [7, *range(0, 12_000, 7)]] + [(None,)])
-    found = rows_with_ids(history, ids, prefilter_from_bytes)
+    found = joins.rows_with_ids(history, ids)
     assert_same_rows(found, [(n, str(n // 2)) for n in range(20_000) if n // 2 % 7 == 0])
 
 

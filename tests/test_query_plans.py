@@ -54,10 +54,9 @@ def test_the_rank_limit_applies_before_routes_are_shuffled_by_country(spark, fol
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_a_line_is_parsed_once_and_once_more_for_its_repair(spark, folder, plan_of):
-    plan = plan_of(sources.parse_trips(spark, folder).drop("num_stops"))
-    assert plan.count("from_json") == 2
-    assert "Exchange" not in plan and "Python" not in plan
+def test_filters_do_not_make_a_line_be_parsed_again(spark, folder, plan_of):
+    plan = plan_of(sources.parse_trips(spark, folder).drop("num_stops").where("price > 0"))
+    assert plan.count("from_json") == 1 and "Python" not in plan
 
 
 def test_the_partition_of_a_hot_driver_is_split_when_nothing_can_be_broadcast(

@@ -14,6 +14,8 @@ from tests.rows import frame
 KEY = '"id":"t1","updated_at":"2024-02-27 03:15:31.79 UTC"'
 TRIP = f'{{{KEY},"user":"u\\"1","price":-12.5e1,"stops":[{{"loc":[1,2]}},{{"loc":[3.25,4]}}]}}'
 CAR = '{"_id":"c1","licensed":true,"updated_at":"2024-02-29 23:59:59","product_ids":["~p",null]}'
+PLAIN_TRIP = TRIP.replace('u\\"1', "u1").replace('"price"', '"car":null,"price"')
+PLAIN_CAR = CAR.replace("02-29", "01-31").replace(",null", ', "q"')
 
 ODD_MEMBERS = [
     '"price":NaN',
@@ -27,6 +29,10 @@ ODD_MEMBERS = [
     '"price":012',
     '"price":"n/a","price":3',
     '"id":null',
+    '"id":"again","car":"c1","car":null',
+    '"reason":"null","car":"$1 ñ 🚗"',
+    '"stops":["a",]',
+    '"stops":["a", ]',
     '"Price":1',
     '"licensed":true',
     '"user_id":"u1"',
@@ -60,6 +66,12 @@ ODD_MEMBERS = [
 ]
 ODD_LINES = [
     *(f"{{{KEY},{members}}}" for members in ODD_MEMBERS),
+    *(
+        f'{{{KEY},"start_at":"{year}-{month:02}-{day:02} 00:00:00"}}'
+        for year in (2023, 2024)
+        for month in range(14)
+        for day in (0, 1, 28, 29, 30, 31, 32)
+    ),
     *["", " \t", "\u3000\xa0", "null", "{}", "12", '"text"', f"[{TRIP}]", f"\u2003{TRIP}\x85"],
     *[TRIP + tail for tail in (TRIP, f",{TRIP}", " junk", "]}", ',{"end":"end"}]}', '],"x":[1')],
     TRIP.replace('"', "'"),
@@ -83,7 +95,10 @@ def lines_of(spark, file_name: str, texts: list[str]):
 
 @pytest.mark.parametrize(
     ("entity", "texts"),
-    [(TRIPS, ODD_LINES + mutations(TRIP, 4000)), (CARS, [CAR, *mutations(CAR, 2000)])],
+    [
+        (TRIPS, ODD_LINES + mutations(TRIP, 4000) + mutations(PLAIN_TRIP, 6000)),
+        (CARS, mutations(CAR, 2000) + mutations(PLAIN_CAR, 4000)),
+    ],
     ids=["trips", "cars"],
 )
 def test_lines_are_judged_and_typed_as_by_a_strict_json_parser(spark, entity, texts):
