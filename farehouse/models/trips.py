@@ -71,22 +71,22 @@ def with_durations(kept: Timeline) -> DataFrame:
     The total runs from ordering to the last kept event. The stretch between the last two events is
     taken as the ride, and the rest as waiting.
     """
+    updated_at, ordered_at, last_at = F.col("updated_at"), F.col("_ordered_at"), F.col("_last_at")
     rows = (
-        kept.annotate(_previous_at=previous("updated_at"))
+        kept.settled()
         .annotate(
             _ordered_at=total(F.min, "created_at"),
-            _last_but_one_at=total(F.max, "_previous_at"),
-            _last_at=total(F.max, "updated_at"),
+            _last_at=total(F.max, updated_at),
             kept_events=row_count(),
         )
+        .annotate(_last_but_one_at=total(F.max, F.when(updated_at < last_at, updated_at)))
         .rows
     )
-    ordered_at, last_at = F.col("_ordered_at"), F.col("_last_at")
     boarded_at = F.coalesce("_last_but_one_at", ordered_at)
     waiting = F.greatest(minutes_between(ordered_at, boarded_at), F.lit(0).cast(MINUTES))
     return rows.withColumns(
         {
-            "is_last_event": F.col("updated_at") == last_at,
+            "is_last_event": updated_at == last_at,
             "trip_duration_minutes": minutes_between(ordered_at, last_at),
             "effective_trip_duration_minutes": minutes_between(boarded_at, last_at),
             "waiting_time_minutes": waiting,

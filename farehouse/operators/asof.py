@@ -3,7 +3,7 @@
 A join on the key with the interval as a further condition compares every event of a key with every
 version of it. That is the cheapest plan while histories are short, and quadratic when one is long.
 Long histories are therefore grouped into blocks, and those into larger blocks. An event finds its
-version by descending through them, and meets at most `fan_out` candidates in each join.
+version by descending through them, and meets at most `FAN_OUT` candidates in each join.
 
 No side is forced to be broadcast: Spark does that when it measures a side as small, and otherwise
 splits the partitions of hot event keys.
@@ -19,19 +19,16 @@ from farehouse.operators.timeline import Timeline, row_count, rows_before
 from farehouse.storage.filesystem import input_bytes
 from farehouse.storage.scratch import materialize
 
-FAN_OUT = 256
+# Histories up to this length are searched by a single join.
+SHORT_HISTORY = 256
+# The number of versions in a block, and of blocks in a larger one.
+FAN_OUT = 48
 # With inputs whose sizes multiply to less than this, the worst case costs less than looking for it.
 NEGLIGIBLE_BYTE_PAIRS = (16 << 20) * (1 << 20)
 
 
 def join_as_of(
-    events: DataFrame,
-    versions: DataFrame,
-    key: str,
-    at: str,
-    take: Mapping[str, str],
-    fan_out: int = FAN_OUT,
-    negligible_byte_pairs: int = NEGLIGIBLE_BYTE_PAIRS,
+    events: DataFrame, versions: DataFrame, key: str, at: str, take: Mapping[str, str]
 ) -> DataFrame:
     """Add the columns in `take` (new name: column of `versions`), null where no version holds.
 
@@ -52,24 +49,22 @@ def join_as_of(
     )
 
     longest = 0
-    if input_bytes(events) * input_bytes(versions) > negligible_byte_pairs:
+    if input_bytes(events) * input_bytes(versions) > NEGLIGIBLE_BYTE_PAIRS:
         longest = versions.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if longest <= fan_out:
+    if longest <= SHORT_HISTORY:
         return events.join(intervals, holds, "left").drop("_key", "_from", "_to")
-    return _descend(events, intervals, holds, longest, fan_out)
+    return _descend(events, intervals, holds, longest)
 
 
-def _descend(
-    events: DataFrame, intervals: DataFrame, holds: Column, longest: int, fan_out: int
-) -> DataFrame:
+def _descend(events: DataFrame, intervals: DataFrame, holds: Column, longest: int) -> DataFrame:
     numbered = materialize(
         Timeline.of(intervals, ["_key"], ["_from"])
         .annotate(_number=rows_before(), _versions=row_count())
         .rows
     )
-    block_sizes = [fan_out]
-    while block_sizes[0] * fan_out < longest:
-        block_sizes.insert(0, block_sizes[0] * fan_out)
+    block_sizes = [FAN_OUT]
+    while block_sizes[0] * FAN_OUT < longest:
+        block_sizes.insert(0, block_sizes[0] * FAN_OUT)
 
     def block(size: int) -> Column:
         return F.expr(f"_number div {size}")
@@ -81,7 +76,7 @@ def _descend(
     for size in block_sizes:
         blocks = (
             numbered.where(F.col("_versions") > size)
-            .groupBy("_key", block(size * fan_out).alias("_parent"), block(size).alias("_block"))
+            .groupBy("_key", block(size * FAN_OUT).alias("_parent"), block(size).alias("_block"))
             .agg(F.min("_from").alias("_from"), F.max_by("_to", "_number").alias("_to"))
         )
         events = (
@@ -89,6 +84,6 @@ def _descend(
             .withColumn("_found", F.coalesce("_block", F.lit(0)))
             .drop(*blocks.columns)
         )
-    leaves = numbered.withColumn("_parent", block(fan_out)).drop("_number", "_versions")
+    leaves = numbered.withColumn("_parent", block(FAN_OUT)).drop("_number", "_versions")
     matched = events.join(leaves, in_found_block, "left")
     return matched.drop("_key", "_from", "_to", "_parent", "_found")

@@ -130,6 +130,10 @@ class Timeline:
         sliced = None if self.sliced is None else self.sliced.where(condition)
         return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
 
+    def settled(self) -> Timeline:
+        """Store the sliced rows as they are now, so that further measures do not recompute them."""
+        return self if self.sliced is None else replace(self, sliced=materialize(self.sliced))
+
     def annotate(self, **measures: Measure) -> Timeline:
         """Add one column per measure."""
         window = Window.partitionBy(*self.keys).orderBy(*self.order)

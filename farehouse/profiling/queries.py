@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.entities import DRIVERS, TRIPS, USERS
+from farehouse.entities import CARS, DRIVERS, TRIPS, USERS, Entity
 from farehouse.profiling import history, tables, trips
 from farehouse.sources.received import read_all_received, read_received
 
@@ -43,10 +43,24 @@ def state_and_locale_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_history_lookup(spark: SparkSession, folder: str, trip_id: str | None = None) -> DataFrame:
     """The received events of one trip; by default of the trip with the most different drivers."""
-    events = read_received(spark, folder, TRIPS)
-    if trip_id is None:
-        trip_id = history.most_varied_id(events, TRIPS, "driver")
-    return history.history_of(events, TRIPS, trip_id)
+    return _history(spark, folder, TRIPS, trip_id, most_varied="driver")
+
+
+def user_history_lookup(spark: SparkSession, folder: str, user_id: str | None = None) -> DataFrame:
+    """The received versions of one user; by default of the user with the most locales."""
+    return _history(spark, folder, USERS, user_id, most_varied="locale")
+
+
+def driver_history_lookup(
+    spark: SparkSession, folder: str, driver_id: str | None = None
+) -> DataFrame:
+    """The received versions of one driver; by default of the driver with the most states."""
+    return _history(spark, folder, DRIVERS, driver_id, most_varied="state")
+
+
+def car_history_lookup(spark: SparkSession, folder: str, car_id: str | None = None) -> DataFrame:
+    """The received versions of one car; by default of the car with the most product lists."""
+    return _history(spark, folder, CARS, car_id, most_varied="product_ids")
 
 
 def reason_examples(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +88,12 @@ def first_priced_trip_by_driver(spark: SparkSession, folder: str) -> DataFrame:
     return trips.first_priced_trip_by_driver(
         read_received(spark, folder, TRIPS), read_received(spark, folder, USERS)
     )
+
+
+def _history(
+    spark: SparkSession, folder: str, entity: Entity, wanted_id: str | None, most_varied: str
+) -> DataFrame:
+    records = read_received(spark, folder, entity)
+    if wanted_id is None:
+        wanted_id = history.most_varied_id(records, entity, most_varied)
+    return history.history_of(records, entity, wanted_id)

@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from farehouse.operators import joins, timeline
-from farehouse.operators.asof import join_as_of
+from farehouse.operators import asof, joins, timeline
 from farehouse.operators.changes import net_changes
 from farehouse.operators.components import connected_components
 from farehouse.operators.constraints import KeyViolationError, check_key, require_key
@@ -70,7 +69,10 @@ def test_a_heavy_key_is_spread_over_tasks(spark, configure):
 
 
 @pytest.mark.parametrize("fan_out", [3, 8, 1000])
-def test_as_of_join_finds_the_version_that_holds(spark, fan_out):
+def test_as_of_join_finds_the_version_that_holds(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(asof, "NEGLIGIBLE_BYTE_PAIRS", 0)
+    monkeypatch.setattr(asof, "SHORT_HISTORY", fan_out)
+    monkeypatch.setattr(asof, "FAN_OUT", fan_out)
     rng = random.Random(fan_out)
     versions = [("odd", None, 3, -1), ("odd", 9, 5, -2), ("odd", 5, 5, -3), ("odd", 5, 7, -4)]
     for key, length in {"long": 70, "nine": 9, "four": 4, "one": 1}.items():
@@ -86,14 +88,12 @@ def test_as_of_join_finds_the_version_that_holds(spark, fan_out):
                 return label
         return None
 
-    joined = join_as_of(
+    joined = asof.join_as_of(
         frame(spark, "key string, time int", events),
         frame(spark, "key string, valid_from int, valid_to int, label int", versions),
         key="key",
         at="time",
         take={"found": "label"},
-        fan_out=fan_out,
-        negligible_byte_pairs=0,
     )
     assert_same_rows(joined, [(key, time, holding(key, time)) for key, time in events])
 
