@@ -77,7 +77,7 @@ def hotspot_zones(cells: DataFrame) -> DataFrame:
 
 
 def _busy_cells(cells: DataFrame) -> DataFrame:
-    located = materialize(cells.dropna(subset=["lat", "lon"]))
+    located = materialize(cells).dropna(subset=["lat", "lon"])
     countries = located.groupBy(F.col("user_country").alias("country")).agg(
         F.count("*").alias("country_cells"), F.sum("num_trips").alias("country_trips")
     )

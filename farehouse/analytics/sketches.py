@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from farehouse.analytics.geography import HOTSPOT_PLACES, hotspot_cell
 from farehouse.functions.stops import grid_cell
 from farehouse.models.fact import ended_rows, priced_rows
+from farehouse.operators.frames import select_once
 
 PRICE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
 # A quantile's rank is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 2000
-# 2^14 registers give distinct counts a standard error of 0.8%.
-DISTINCT_REGISTER_BITS = 14
+# Keeping the 2^14 lowest hashes gives distinct counts a standard error of 0.8%.
+KEPT_HASHES_LOG2 = 14
 # A cell's count is off by under 0.1% of its country's trips when this many cells are tracked.
 TRACKED_CELLS = 4096
 _CELL_COUNT_ERROR = 0.001
@@ -38,7 +39,8 @@ def price_quantiles(fact: DataFrame) -> DataFrame:
 def active_counts(events: DataFrame) -> DataFrame:
     """Estimated distinct trips, users, drivers and cars per UTC day, per month and overall.
 
-    Events are sketched per day only; the longer periods are unions of those sketches.
+    Events are sketched per day only; the longer periods are unions of those sketches. A union of
+    theta sketches depends only on the set of ids, not on their order, repeats or partitioning.
     """
     # The sketch would skip an empty string, so ids go in as hashes.
     hashes = {
@@ -50,7 +52,7 @@ def active_counts(events: DataFrame) -> DataFrame:
         .groupBy(F.col("updated_at").cast("date").alias("day"))
         .agg(
             F.count("*").alias("num_rows"),
-            *[F.hll_sketch_agg(ids, DISTINCT_REGISTER_BITS).alias(n) for n, ids in hashes.items()],
+            *[F.theta_sketch_agg(ids, KEPT_HASHES_LOG2).alias(n) for n, ids in hashes.items()],
         )
     )
     periods = days.selectExpr(
@@ -63,8 +65,9 @@ def active_counts(events: DataFrame) -> DataFrame:
         .groupBy("grain", "period_start")
         .agg(
             F.sum("num_rows").alias("num_rows"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _ACTIVE_IDS],
+            *[F.theta_union_agg(name, KEPT_HASHES_LOG2).alias(name) for name in _ACTIVE_IDS],
         )
+        .withColumns({name: F.theta_sketch_estimate(name) for name in _ACTIVE_IDS})
     )
 
 
@@ -78,7 +81,7 @@ def heavy_hotspots(fact: DataFrame, share: float = 0.01) -> DataFrame:
     )
     cell = F.split("item", " ")
     return (
-        priced_rows(fact)
+        select_once(priced_rows(fact), "user_country", "start_lat", "start_lon")
         .select("user_country", *hotspot_cell("start"))
         .dropna(subset=["lat", "lon"])
         .groupBy("user_country")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.models.fact import priced_rows
-from farehouse.operators.frames import union_all
+from farehouse.operators.frames import select_once, union_all
 from farehouse.operators.timeline import Timeline, sum_before, total
 from farehouse.storage.scratch import materialize
 
@@ -25,7 +25,7 @@ def pickup_clusters(fact: DataFrame, count: int = CENTERS_PER_COUNTRY) -> DataFr
     """
     on_earth = F.col("start_lat").between(-90, 90) & F.col("start_lon").between(-180, 180)
     points = materialize(
-        priced_rows(fact)
+        select_once(priced_rows(fact), "user_country", "start_lat", "start_lon")
         .where(on_earth)
         .groupBy("user_country", F.col("start_lat").alias("lat"), F.col("start_lon").alias("lon"))
         .agg(F.count("*").alias("weight"))

@@ -19,7 +19,7 @@ from farehouse.storage.scratch import materialize
 Features = Mapping[str, Column]
 
 HASH_SLOTS = 1 << 15
-_SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 60, "tol": 1e-5}
+_SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 30, "tol": 1e-4}
 
 
 def estimate_mean(

@@ -31,12 +31,10 @@ def quote_fares(fact: DataFrame, score_from: date) -> DataFrame:
     A tariff scales with distance, car type and hour, so the model is additive in the logarithm of
     the fare. That also keeps the rare absurd price from distorting it.
     """
-    paid = (F.col("reason") == DROP_OFF) & (F.col("price_eur") > 0)
-    rides = (
-        fact.where(paid)
-        .dropna(subset=["start_at", *ROUTE_COLUMNS])
-        .select("trip_id", "updated_at", "price_eur", "car_type", *_KNOWN_AT_ORDERING)
-    )
+    paid = fact.where((F.col("reason") == DROP_OFF) & (F.col("price_eur") > 0))
+    rides = materialize(
+        paid.select("trip_id", "updated_at", "price_eur", "car_type", *_KNOWN_AT_ORDERING)
+    ).dropna(subset=ROUTE_COLUMNS)
     features = {**_place_and_time(), "distance": _distance_band(6), "car": F.col("car_type")}
     quotes = estimate_mean(*_split(rides, score_from), features, F.log("price_eur"), FARE_SHRINKAGE)
     predicted = F.exp("estimate").alias("predicted_eur")
@@ -57,16 +55,15 @@ def predict_completion(fact: DataFrame, score_from: date) -> DataFrame:
     )
     features = {**_place_and_time(), "distance": _distance_band(2), "reserved": F.col("reserved")}
     chances = estimate_chance(
-        *_split(trips, score_from), features, F.col("completed"), COMPLETION_SHRINKAGE
+        *_split(materialize(trips), score_from), features, F.col("completed"), COMPLETION_SHRINKAGE
     )
     return chances.select("trip_id", "completed", F.col("estimate").alias("p_completed"))
 
 
 def _split(rows: DataFrame, score_from: date) -> tuple[DataFrame, DataFrame]:
     """The rows before the day and from it on. Rows without a start are in neither."""
-    stored = materialize(rows)
     is_earlier = F.col("start_day") < score_from
-    return stored.where(is_earlier), stored.where(~is_earlier)
+    return rows.where(is_earlier), rows.where(~is_earlier)
 
 
 def _place_and_time() -> Features:

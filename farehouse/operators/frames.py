@@ -18,6 +18,11 @@ def summary_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
+def select_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Only these columns, evaluated once even if they are filtered on. See `with_computed`."""
+    return rows.select(F.inline(F.array(F.struct(*columns))))
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are evaluated once per row.
 

@@ -12,6 +12,8 @@ from farehouse.functions.trips import has_price, has_reason, is_unassigned
 from farehouse.models.dimensions import build_dimension
 from farehouse.models.fact import priced_rows, rider_fact
 from farehouse.models.trips import reduce_events, stage_trips
+from farehouse.operators.dedupe import first_arrivals
+from farehouse.storage.filesystem import Location
 from farehouse.streaming.maintenance import LiveRows, LiveTable, LiveTotals
 
 
@@ -27,22 +29,24 @@ def stream_records(
 
 def live_staging_trips(spark: SparkSession, folder: str) -> LiveTable:
     """The kept trip events. A late event may withdraw a kept row or bring back a dropped one."""
-    return LiveRows(spark, folder, TRIPS, stage_trips)
+    return LiveRows(Location(spark, folder), TRIPS, stage_trips)
 
 
 def live_dimension(spark: SparkSession, folder: str, entity: Entity) -> LiveTable:
     """The history of users, drivers or cars. A late version corrects the validity of the next."""
-    return LiveRows(spark, folder, entity, partial(build_dimension, entity=entity))
+    return LiveRows(Location(spark, folder), entity, partial(build_dimension, entity=entity))
 
 
 def live_trip_status(spark: SparkSession, folder: str) -> LiveTable:
     """One row per trip with its latest driver, reason and price, and whether it has ended."""
-    return LiveRows(spark, folder, TRIPS, trip_status)
+    reads = ["driver", "car", "reason", "price"]
+    return LiveRows(Location(spark, folder), TRIPS, trip_status, reads)
 
 
 def live_hourly_activity(spark: SparkSession, folder: str) -> LiveTable:
     """Updates, active trips and trips waiting for a driver, per UTC hour of event time."""
-    return LiveTotals(spark, folder, TRIPS, hourly_activity, groups=["hour_start"])
+    location = Location(spark, folder)
+    return LiveTotals(location, TRIPS, hourly_activity, reads=["driver"], groups=["hour_start"])
 
 
 class LiveDailyRevenue(LiveTotals):
@@ -56,7 +60,7 @@ class LiveDailyRevenue(LiveTotals):
             amounts = F.count("price_eur").alias("amounts")
             return by_day.agg(measures.trips(), measures.revenue(), amounts)
 
-        super().__init__(spark, folder, TRIPS, daily_totals, groups)
+        super().__init__(Location(spark, folder), TRIPS, daily_totals, groups=groups)
 
     def read(self) -> DataFrame:
         """A day whose amounts have all been taken back has no revenue, rather than zero."""
@@ -65,9 +69,10 @@ class LiveDailyRevenue(LiveTotals):
 
 
 def trip_status(events: DataFrame) -> DataFrame:
-    """Where each trip stands, from raw events."""
+    """Where each trip stands, from received events."""
     latest = F.max_by(F.struct("driver", "car", "reason", "price"), "updated_at")
-    return events.groupBy(F.col("id").alias("trip_id")).agg(
+    updates = first_arrivals(events, TRIPS.raw_key, ["load_seq"])
+    return updates.groupBy(F.col("id").alias("trip_id")).agg(
         F.max("updated_at").alias("last_updated_at"),
         latest["driver"].alias("driver_id"),
         latest["car"].alias("car_id"),
@@ -79,10 +84,11 @@ def trip_status(events: DataFrame) -> DataFrame:
 
 
 def hourly_activity(events: DataFrame) -> DataFrame:
-    """Traffic per hour, from raw events. A trip counts in every hour in which it has an event."""
+    """Traffic per hour, from received events. A trip counts in every hour in which it has an event."""
     waiting = F.bool_or(is_unassigned(F.col("driver")))
     return (
-        events.groupBy(hour_start(F.col("updated_at")).alias("hour_start"), "id")
+        first_arrivals(events, TRIPS.raw_key, ["load_seq"])
+        .groupBy(hour_start(F.col("updated_at")).alias("hour_start"), "id")
         .agg(F.count("*").alias("events"), waiting.alias("waiting"))
         .groupBy("hour_start")
         .agg(

@@ -2,84 +2,77 @@
 
 A record may arrive weeks late and change anything about its id, so no watermark is safe and the
 state is the whole history. That history is kept as a table rather than in the state store: each
-batch reads back the records of the ids that it names, and applies the ordinary batch query to them.
+batch is appended to it, and the ordinary batch query is applied to the ids that the batch names.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.concurrency import concurrently
 from farehouse.entities import Entity
-from farehouse.operators.dedupe import first_arrivals
 from farehouse.operators.frames import union_all
 from farehouse.operators.joins import rows_with_ids
 from farehouse.storage.filesystem import Location
-from farehouse.storage.scratch import materialize
 from farehouse.storage.table import Table
 from farehouse.streaming.batches import for_each_batch
 
-Query = Callable[[DataFrame], DataFrame]
-
 
+@dataclass(frozen=True)
 class LiveTable(ABC):
-    """The result of `query` over an entity's records, stored in `folder` with its own progress."""
+    """The result of `query` over an entity's typed records, stored in `folder` with its progress.
+
+    If the query reads only some fields besides the key and `load_seq`, `reads` keeps the rest out
+    of the history.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, entity: Entity, query: Query):
-        self._spark = spark
-        self._folder = Location(spark, folder)
-        self.entity = entity
-        self._query = query
-        self._records = Table(self._folder / "records")
-        self._result = Table(self._folder / "result")
+    folder: Location
+    entity: Entity
+    query: Callable[[DataFrame], DataFrame]
+    reads: Sequence[str] = ()
 
     def follow(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume following a stream of typed records that arrive in `load_seq` order."""
-        return for_each_batch(records, self._folder / "progress", self.apply_batch, every)
+        """Start or resume following a stream of typed records, which may come in any order."""
+        return for_each_batch(records, self.folder / "progress", self.apply_batch, every)
 
     def read(self) -> DataFrame:
         """The result as of the last batch."""
         if self._result.exists():
             return self._result.read()
-        return self._query(self._spark.createDataFrame([], self.entity.raw_schema))
+        return self.query(self.folder.spark.createDataFrame([], self.entity.received_schema))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. Offering the latest batch again changes nothing."""
-        history = self._history_of_ids(batch, batch_id)
-
-        def remember() -> None:
-            if not self._records.includes_batch(batch_id):
-                self._records.append(history.where(F.col("batch_id") == batch_id), batch_id)
+        key, log = self.entity.raw_key, Table(self.folder / "records")
+        if not log.includes_batch(batch_id):
+            needed = batch.select("load_seq", *key, *self.reads) if self.reads else batch
+            number = F.lit(batch_id).cast("bigint")
+            log.append(needed.dropna(subset=key).withColumn("batch_id", number), batch_id)
 
-        concurrently(self._spark, [remember, lambda: self._update(history, batch_id)])
+        records = log.read()
+        ids = records.where(F.col("batch_id") == batch_id).select(self.entity.raw_id)
+        self._update(ids, rows_with_ids(records, ids), batch_id)
 
-    def _history_of_ids(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The winning records of the batch's ids up to this batch, each with its `batch_id`."""
-        entity = self.entity
-        arrivals = batch.dropna(subset=entity.raw_key).withColumn("batch_id", F.lit(batch_id))
-        if self._records.exists():
-            earlier = self._records.read().where(F.col("batch_id") < batch_id)
-            known = rows_with_ids(earlier, arrivals.select(entity.raw_id))
-            arrivals = known.unionByName(arrivals, allowMissingColumns=True)
-        winners = first_arrivals(arrivals, entity.raw_key, ["batch_id", "load_seq"])
-        return materialize(winners.select(*entity.columns, F.col("batch_id").cast("bigint")))
+    @property
+    def _result(self) -> Table:
+        return Table(self.folder / "result")
 
     @abstractmethod
-    def _update(self, history: DataFrame, batch_id: int) -> None:
-        """Bring the result in line with the history of some ids."""
+    def _update(self, ids: DataFrame, history: DataFrame, batch_id: int) -> None:
+        """Bring the result in line with the whole history of some ids."""
 
 
 class LiveRows(LiveTable):
     """For a query whose every row belongs to one id. The rows of a batch's ids are replaced."""
 
-    def _update(self, history: DataFrame, batch_id: int) -> None:
-        ids = history.select(F.col(self.entity.raw_id).alias(self.entity.model_id)).distinct()
-        self._result.upsert(ids, self._query(history))
+    def _update(self, ids: DataFrame, history: DataFrame, batch_id: int) -> None:
+        self._result.upsert(ids.toDF(self.entity.model_id).distinct(), self.query(history))
 
 
+@dataclass(frozen=True, kw_only=True)
 class LiveTotals(LiveTable):
     """For a query whose figures per group add up over ids.
 
@@ -87,25 +80,21 @@ class LiveTotals(LiveTable):
     first figure must count something, and a group disappears when that falls to zero.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, entity: Entity, query: Query, groups: Sequence[str]
-    ):
-        super().__init__(spark, folder, entity, query)
-        self._groups = groups
+    groups: Sequence[str]
 
-    def _update(self, history: DataFrame, batch_id: int) -> None:
+    def _update(self, ids: DataFrame, history: DataFrame, batch_id: int) -> None:
         if self._result.includes_batch(batch_id):
             return
-        now = self._query(history)
-        figures = [field for field in now.schema if field.name not in self._groups]
+        now = self.query(history)
+        figures = [field for field in now.schema if field.name not in self.groups]
         terms = [now]
         if self._result.exists():
-            before = self._query(history.where(F.col("batch_id") < batch_id))
+            before = self.query(history.where(F.col("batch_id") < batch_id))
             taken_back = before.withColumns({f.name: -F.col(f.name) for f in figures})
             terms += [taken_back, self._result.read()]
         totals = (
             union_all(terms)
-            .groupBy(*self._groups)
+            .groupBy(*self.groups)
             .agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in figures])
         )
         self._result.replace(totals.where(F.col(figures[0].name) != 0), batch_id=batch_id)

@@ -38,10 +38,13 @@ def frame(spark: SparkSession, schema: str | T.StructType, rows: Iterable) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(dicts, to_arrow_schema(schema)), schema)
 
 
+def numbered(records: Iterable[dict]) -> list[dict]:
+    """Give records without a `load_seq` their place in the order given."""
+    return [{"load_seq": number, **record} for number, record in enumerate(records)]
+
+
 def received(spark: SparkSession, entity: Entity, records: Iterable[dict]) -> DataFrame:
-    """Typed records that arrived in the order given."""
-    rows = [{"load_seq": number, **record} for number, record in enumerate(records)]
-    return frame(spark, entity.received_schema, rows)
+    return frame(spark, entity.received_schema, numbered(records))
 
 
 def event(minute: float, trip: str | None = "t1", **fields) -> dict:

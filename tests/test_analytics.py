@@ -159,13 +159,18 @@ def test_estimated_distinct_counts_are_close_and_ignore_repeats(spark):
     days = [datetime(2024, 1, 30), datetime(2024, 1, 31, 23, 59), datetime(2024, 2, 1)]
     events = [
         event(0, f"t{n // 2}", updated_at=days[n % 3], user_id=f"u{n % 50}", driver="", car=None)
-        for n in range(30_000)
+        for n in range(120_000)
     ]
-    counts = sketches.active_counts(received(spark, TRIPS, events * 2)).collect()
-    expected_trips = {("month", date(2024, 1, 1)): 15_000, ("all", None): 15_000}
-    assert len(counts) == 6 and max(row.num_rows for row in counts) == 60_000
+    once = received(spark, TRIPS, events)
+    estimates = sketches.active_counts(once)
+    with_repeats = sketches.active_counts(once.union(once).repartition(5))
+    assert_same_rows(with_repeats.drop("num_rows"), estimates.drop("num_rows"))
+
+    counts = estimates.collect()
+    expected_trips = {("month", date(2024, 1, 1)): 60_000, ("all", None): 60_000}
+    assert len(counts) == 6 and max(row.num_rows for row in counts) == 120_000
     for row in counts:
-        assert row.trips == pytest.approx(expected_trips.get(row[:2], 10_000), rel=0.05)
+        assert row.trips == pytest.approx(expected_trips.get(row[:2], 40_000), rel=0.05)
         assert (row.users, row.drivers, row.cars) == (50, 1, 0)
 
 

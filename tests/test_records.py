@@ -136,6 +136,12 @@ def test_a_long_line_is_read_whole(spark):
     assert record.reason == '"é' * 100_000 + "+I"
 
 
+def test_a_long_list_is_read_whole(spark):
+    stops = "[" + ",".join(['{"loc":[1,2]}'] * 50_000) + "]"
+    checked = records.check_files(lines_of(spark, "trip.json", [f'{{{KEY},"stops":{stops}}}']), [TRIPS])
+    assert records.accepted_records(checked, TRIPS).first().stops == stops
+
+
 def test_files_of_other_names_are_ignored(spark):
     assert records.check_files(lines_of(spark, "notes.json", [TRIP]), ENTITIES).isEmpty()
 

@@ -15,7 +15,7 @@ from farehouse.streaming import live_tables
 from farehouse.streaming.ingest import ingest_exports
 from tests import by_hand
 from tests.compare import assert_same_rows
-from tests.rows import NOON, at, deliver, event, random_events, received, version
+from tests.rows import NOON, at, deliver, event, numbered, random_events, received, version
 
 
 @pytest.fixture
@@ -36,7 +36,7 @@ def feed(spark, tmp_path):
 
 
 def in_batches(records: list, *cuts: int) -> list[list]:
-    return [records[start:end] for start, end in zip((0, *cuts), (*cuts, None))]
+    return [numbered(records)[start:end] for start, end in zip((0, *cuts), (*cuts, None))]
 
 
 def test_staged_trips_are_current_after_every_batch(spark, store, feed):
@@ -48,7 +48,7 @@ def test_staged_trips_are_current_after_every_batch(spark, store, feed):
         assert_same_rows(table.read(), stage_trips(received(spark, TRIPS, seen)))
 
 
-def test_a_late_version_takes_its_place_in_the_history(spark, store, feed):
+def test_versions_take_their_place_in_whatever_order_they_come(spark, store, feed):
     choose = random.Random(14).choice
     versions = [
         version(CARS, choose([None, "a", "b", "c"]), choose(range(12)), icon=f"icon {number}")
@@ -56,7 +56,7 @@ def test_a_late_version_takes_its_place_in_the_history(spark, store, feed):
     ]
     table = live_tables.live_dimension(spark, store, CARS)
     assert table.read().isEmpty()
-    for batch in in_batches(versions, 15, 16):
+    for batch in reversed(in_batches(versions, 15, 16)):
         feed(table, batch)
     assert_same_rows(table.read(), build_dimension(received(spark, CARS, versions), CARS))
 
@@ -116,7 +116,8 @@ def test_revenue_is_taken_back_when_a_closing_row_is_displaced(spark, store, fee
     assert_same_rows(table.read(), [("ES", today, 2, Decimal(10))])
 
     endless = event(5, "b", reason="drop_off", price=float("inf"))
-    feed(table, [event(5, "a", start_at=at(1440), **paid), event(9, "a", **paid), endless])
+    altered = event(0, "b", load_seq=99, **paid)
+    feed(table, [event(5, "a", start_at=at(1440), **paid), altered, endless])
     assert_same_rows(table.read(), [("ES", today, 1, None), ("ES", tomorrow, 1, Decimal(5))])
 
     feed(table, [event(3, "b", user_id=None, **paid)])
