@@ -134,10 +134,11 @@ def _period_starts(day: Column) -> list[Column]:
 def _daily_totals(priced: DataFrame) -> DataFrame:
     """Per day its fares, their sum, and for each depth the trips first seen in their period."""
     day, earlier = F.col("start_day"), F.col("earlier")
+    days_of_trip = Window.partitionBy("trip_id").orderBy(day)
     trip_days = (
         priced.groupBy("trip_id", day)
         .agg(F.sum("price_eur").alias("euros"), F.count("price_eur").alias("fares"))
-        .withColumn("earlier", F.lag(F.struct(day)).over(Window.partitionBy("trip_id").orderBy(day)))
+        .withColumn("earlier", F.lag(F.struct(day)).over(days_of_trip))
     )
     new_trip = earlier.isNull()
     new_in_period = [

@@ -1,4 +1,4 @@
-"""What the analytics layer offers: its views, the chapters of the report, and the dashboard feeds."""
+"""What the analytics layer offers: views, the chapters of the report, and the dashboard's feeds."""
 
 from collections.abc import Callable
 from datetime import datetime

@@ -195,5 +195,6 @@ def approx_heavy_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_endings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """A few columns of the closing rows, stored for a view that would otherwise build them twice."""
-    return materialize(fact.ended_rows(rider_fact(spark, folder)).select("reason", "price", *columns))
+    """A few columns of the closing rows, stored for a view that reads them twice."""
+    endings = fact.ended_rows(rider_fact(spark, folder))
+    return materialize(endings.select("reason", "price", *columns))

@@ -34,8 +34,8 @@ def pickup_clusters(fact: DataFrame, count: int = CENTERS_PER_COUNTRY) -> DataFr
     centers = materialize(_strip_means(points, count))
     settled = []
     for passes_left in reversed(range(MAX_PASSES)):
-        countries = _assign(points, centers, count)
-        countries = materialize(countries.withColumn("settled", _is_settled(count) | (not passes_left)))
+        is_settled = _is_settled(count) if passes_left else F.lit(True)
+        countries = materialize(_assign(points, centers, count).withColumn("settled", is_settled))
         settled.append(countries.where("settled"))
         centers = countries.where("NOT settled").select("user_country", _moved_centers(count))
         if centers.isEmpty():

@@ -30,7 +30,9 @@ def estimate_mean(
     A category with `shrinkage` rows gets about half the effect that its rows suggest.
     """
     by_categories = training.groupBy(*_categories(features))
-    cells = materialize(by_categories.agg(F.avg(target).alias("label"), F.count("*").alias("weight")))
+    cells = materialize(
+        by_categories.agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
+    )
     rows = _total_weight(cells)
     if not rows:
         return _without_estimate(scored)

@@ -43,6 +43,10 @@ def daily_snapshot(cars: DataFrame, first_day: date, last_day: date) -> DataFram
         "licensed_cars": F.col("licensed"),
         "disabled_cars": F.col("disabled"),
     }
+    net_steps = [
+        F.sum(F.when(counts, F.col("step")).otherwise(0)).alias(name)
+        for name, counts in counted.items()
+    ]
     steps = (
         cars.where(F.col("valid_from").isNotNull())
         .withColumn("enters", F.greatest(_first_midnight_from("valid_from"), F.lit(first_day)))
@@ -50,7 +54,7 @@ def daily_snapshot(cars: DataFrame, first_day: date, last_day: date) -> DataFram
         .where("enters < leaves")
         .selectExpr("*", "stack(2, enters, 1, leaves, -1) AS (day, step)")
         .groupBy(F.col("icon").alias("car_type"), "day")
-        .agg(*[F.sum(F.when(is_, F.col("step")).otherwise(0)).alias(n) for n, is_ in counted.items()])
+        .agg(*net_steps)
     )
     by_day = Window.partitionBy("car_type").orderBy("day")
     levels = steps.select(

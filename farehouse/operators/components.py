@@ -48,5 +48,7 @@ def _with_lowest_neighbour(edges: DataFrame, of: str) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other neighbour."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, has_lower)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.bool_or("has_lower").alias("leaf"))
-    return degrees.where("leaf AND edges > 1").isEmpty()
+    nodes = ends.groupBy("node").agg(
+        F.count("*").alias("neighbours"), F.bool_or("has_lower").alias("has_lower")
+    )
+    return nodes.where("has_lower AND neighbours > 1").isEmpty()

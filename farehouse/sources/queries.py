@@ -35,6 +35,5 @@ def refused_records(spark: SparkSession, folder: str) -> DataFrame:
 def parse_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every accepted trip line as a typed record, with its number of stops if they are a list."""
     checked = records.check_files(read_export_lines(spark, folder), [TRIPS])
-    stops = F.col("stops")
-    num_stops = F.when(stops.startswith("["), stop_count(stops))
-    return records.accepted_records(checked, TRIPS).drop("file_name").withColumn("num_stops", num_stops)
+    trips, stops = records.accepted_records(checked, TRIPS).drop("file_name"), F.col("stops")
+    return trips.withColumn("num_stops", F.when(stops.startswith("["), stop_count(stops)))

@@ -90,20 +90,15 @@ def entity_of(file_name: Column, entities: Sequence[Entity]) -> Column:
     return F.coalesce(*[F.when(file_name.startswith(e.file_name), e.name) for e in entities])
 
 
-def is_accepted() -> Column:
-    """Whether a checked line is a record that may be loaded."""
-    return _is_record() & F.col("cause").isNull()
-
-
 def records_as_sent(checked: DataFrame, entity: Entity) -> DataFrame:
     """An entity's accepted records, with the values that their lines lack left null."""
     repaired = (F.col("status") == "repaired").alias("repaired")
-    accepted = checked.where((F.col("entity") == entity.name) & is_accepted())
+    accepted = checked.where((F.col("entity") == entity.name) & _is_record() & F.isnull("cause"))
     return accepted.select(*LINE_ORDER, repaired, *entity.columns)
 
 
 def accepted_records(checked: DataFrame, entity: Entity) -> DataFrame:
-    """An entity's accepted records as they are stored: no number is NaN, no list is `[]`."""
+    """An entity's accepted records as stored: a missing number is NaN, a missing list `[]`."""
     fillers = {Kind.NUMBER: float("nan"), Kind.NESTED: _NO_ITEMS}
     return records_as_sent(checked, entity).withColumns(
         {

@@ -84,7 +84,7 @@ def trip_status(events: DataFrame) -> DataFrame:
 
 
 def hourly_activity(events: DataFrame) -> DataFrame:
-    """Traffic per hour, from received events. A trip counts in every hour in which it has an event."""
+    """Traffic per hour, from received events. A trip counts in each hour in which it has one."""
     waiting = F.bool_or(is_unassigned(F.col("driver")))
     return (
         first_arrivals(events, TRIPS.raw_key, ["load_seq"])

@@ -106,7 +106,7 @@ def test_a_first_run_fills_every_layer(after_first):
     assert_same_rows(trip_counts, [(9, "trip.json", 8, 1, 1, 1)])
 
 
-def test_a_later_run_absorbs_late_and_repeated_records(spark, warehouse, both_deliveries, after_both):
+def test_a_rerun_absorbs_late_and_repeated_records(spark, warehouse, both_deliveries, after_both):
     elt.run(warehouse, both_deliveries)
     assert_same_contents(warehouse, after_both)
     assert_same_rows(
@@ -186,7 +186,7 @@ def test_an_upsert_ends_like_a_rebuild_and_is_idempotent(warehouse, after_both,
 
 def test_the_merge_audit_accounts_for_every_record(spark):
     stored = received(spark, TRIPS, [event(1), event(5), event(5), event(9, None)])
-    offered = received(spark, TRIPS, [event(5), event(5), event(3), event(3), event(7), event(0, "b")])
+    offered = received(spark, TRIPS, [*map(event, (5, 5, 3, 3, 7)), event(0, "b")])
     assert_same_rows(audits.merge_audit(TRIPS, stored, offered), [("trips", 2, 6, 3, 2, 1, 1, 5)])
 
 

@@ -27,7 +27,8 @@ def market(count: int) -> list[dict]:
         start = MONDAY + timedelta(hours=rng.uniform(0, 28 * 24))
         country, car, km = rng.choice(["ES", None]), rng.choice(["van", "cab"]), rng.uniform(1, 15)
         rush = 16 <= start.hour < 22
-        fare = (2 + km) * (2 if country else 1) * (1.4 if car == "van" else 1) * (1.3 if rush else 1)
+        tariff = (2 if country else 1) * (1.4 if car == "van" else 1) * (1.3 if rush else 1)
+        fare = (2 + km) * tariff
         return {
             "created_at": start,
             "start_at": start,
@@ -67,7 +68,8 @@ def test_completion_is_ranked_and_calibrated(spark):
         {"trip_id": "bare", "start_at": LATER, "updated_at": LATER + timedelta(minutes=1)},
         {"trip_id": "unstarted", "start_at": None},
     ]
-    scored = {row.trip_id: row for row in predict_completion(fact(spark, trips), SCORE_FROM).collect()}
+    predictions = predict_completion(fact(spark, trips), SCORE_FROM)
+    scored = {row.trip_id: row for row in predictions.collect()}
     completed = np.array([row.completed for row in scored.values()])
     chances = np.array([row.p_completed for row in scored.values()])
     area_under_curve = (chances[completed, None] > chances[~completed]).mean()
@@ -82,7 +84,8 @@ def test_models_with_one_training_trip_or_none(spark):
     earlier, later = trip | {"start_at": MONDAY}, trip | {"start_at": LATER}
     for trips, estimate in [([later], None), ([earlier, later], 1.0)]:
         for model in (quote_fares, predict_completion):
-            assert [row[-1] for row in model(fact(spark, trips), SCORE_FROM).collect()] == [estimate]
+            (scored,) = model(fact(spark, trips), SCORE_FROM).collect()
+            assert scored[-1] == estimate
 
 
 def test_the_forecast_follows_the_week_and_does_not_see_the_future(spark):

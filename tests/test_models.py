@@ -211,7 +211,8 @@ def test_users_are_matched_in_utc_but_drivers_and_cars_in_local_time(spark):
     drivers = [version(DRIVERS, "d1", -60, state="then"), version(DRIVERS, "d1", 5, state="now")]
     cars = [version(CARS, "c1", -180, icon="then"), version(CARS, "c1", 5, icon="now")]
     rows = fact_of(spark, [event(1)], users, drivers, cars)
-    assert_same_rows(rows.select("user_country", "driver_state", "car_type"), [("AR", "then", "now")])
+    matched = rows.select("user_country", "driver_state", "car_type")
+    assert_same_rows(matched, [("AR", "then", "now")])
 
 
 def test_a_blank_reason_carries_durations_but_no_price(spark):

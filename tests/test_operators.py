@@ -27,7 +27,8 @@ def thinning(request, monkeypatch) -> None:
 def test_timeline_measures_equal_plain_windows(spark, slicing):
     choose = random.Random(3).choice
     keys = ["heavy"] * 10 + [None] * 8 + list("abcd")
-    values = [(choose(keys), choose([None, *range(90)]), i, choose([None, 1, 5])) for i in range(400)]
+    times = [None, *range(90)]
+    values = [(choose(keys), choose(times), i, choose([None, 1, 5])) for i in range(400)]
     schema = "key string, time int, arrival int, value int"
     first_arrivals = {row[:2]: row for row in reversed(values)}.values()
     # Dropping a stretch of time leaves whole slices empty.
@@ -159,7 +160,7 @@ def test_net_changes_take_null_and_nan_as_values(spark):
 
 
 def test_a_salted_join_equals_a_plain_one(spark):
-    left = frame(spark, "key int, side string", [(0, "a"), (0, "b"), (7, "c"), (-1, "d"), (None, "e")])
+    left = frame(spark, "key int, side string", zip([0, 0, 7, -1, None], "abcde"))
     right = spark.range(2000).selectExpr("id", "int(if(id % 3 = 0, 0, nullif(id, 1))) AS key")
     salted = joins.salted_left_join(left, right, "key", spread_by="id")
     assert_same_rows(salted, left.join(right, "key", "left"))

@@ -64,7 +64,8 @@ def test_the_latest_update_decides_the_number_of_stops(spark):
         event(5, "a"),
         event(0, "b", updated_at=None, stops="{}"),
     ]
-    assert_same_rows(trips.stop_count_distribution(received(spark, TRIPS, events)), [(3, 1), (0, 1)])
+    distribution = trips.stop_count_distribution(received(spark, TRIPS, events))
+    assert_same_rows(distribution, [(3, 1), (0, 1)])
 
 
 def test_a_first_fare_appears_once_per_record_of_its_rider(spark):
@@ -81,7 +82,11 @@ def test_a_first_fare_appears_once_per_record_of_its_rider(spark):
         trips.first_priced_trip_by_driver(
             received(spark, TRIPS, events), received(spark, USERS, users)
         ),
-        [("d1", "first", 9.0, 0, "CL"), ("d1", "first", 9.0, 1, ""), (None, "nobody's", 9.0, None, None)],
+        [
+            ("d1", "first", 9.0, 0, "CL"),
+            ("d1", "first", 9.0, 1, ""),
+            (None, "nobody's", 9.0, None, None),
+        ],
     )
 
 

@@ -113,7 +113,10 @@ def test_lines_are_judged_and_typed_as_by_a_strict_json_parser(spark, entity, te
         assert verdicts[number] == (status, cause), text
         assert (number in accepted) == (members is not None and cause is None), text
         if row := accepted.get(number):
-            values = [json.dumps(json.loads(row[c])) if c in nested else row[c] for c in entity.columns]
+            values = [
+                json.dumps(json.loads(row[column])) if column in nested else row[column]
+                for column in entity.columns
+            ]
             assert_same_rows([values], [by_hand.typed_record(members, entity).values()])
 
 
@@ -138,7 +141,8 @@ def test_a_long_line_is_read_whole(spark):
 
 def test_a_long_list_is_read_whole(spark):
     stops = "[" + ",".join(['{"loc":[1,2]}'] * 50_000) + "]"
-    checked = records.check_files(lines_of(spark, "trip.json", [f'{{{KEY},"stops":{stops}}}']), [TRIPS])
+    lines = lines_of(spark, "trip.json", [f'{{{KEY},"stops":{stops}}}'])
+    checked = records.check_files(lines, [TRIPS])
     assert records.accepted_records(checked, TRIPS).first().stops == stops
 
 
