@@ -8,10 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.analytics import business, dashboard, demand, geography, operations, sketches
-from farehouse.entities import TRIPS
+from farehouse.entities import CARS, DRIVERS, TRIPS
 from farehouse.models import fact
-from farehouse.models.queries import dim_cars, dim_drivers, dim_users, rider_fact, staging_trips
-from farehouse.models.trips import DURATION_COLUMNS, reduce_events
+from farehouse.models.queries import dim_cars, dim_drivers, dim_users, staging_trips, trip_fact
+from farehouse.models.trips import DURATION_COLUMNS
 from farehouse.sources.received import read_received
 from farehouse.storage.scratch import materialize
 
@@ -20,24 +20,22 @@ TENURE_AS_OF = datetime(2025, 2, 28)
 
 def trips_with_reason(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows that close a trip, with all their columns."""
-    kept = reduce_events(read_received(spark, folder, TRIPS))
-    dimensions = dim_users(spark, folder), dim_drivers(spark, folder), dim_cars(spark, folder)
-    return fact.ended_rows(fact.build_fact(kept, *dimensions))
+    return fact.ended_rows(trip_fact(spark, folder, DRIVERS, CARS))
 
 
 def business_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, revenue, durations and countries in one row."""
-    return business.business_overview(rider_fact(spark, folder))
+    return business.business_overview(trip_fact(spark, folder))
 
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, revenue and revenue per minute by the users' country."""
-    return business.revenue_by_country(rider_fact(spark, folder))
+    return business.revenue_by_country(trip_fact(spark, folder))
 
 
 def revenue_over_time(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and revenue by local day, month and year, and overall."""
-    return business.revenue_over_time(rider_fact(spark, folder))
+    return business.revenue_over_time(trip_fact(spark, folder))
 
 
 def price_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,13 +47,12 @@ def price_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def country_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Users, drivers, trips, revenue and durations side by side for each country."""
     dimensions = dim_users(spark, folder), dim_drivers(spark, folder)
-    return business.country_summary(rider_fact(spark, folder), *dimensions)
+    return business.country_summary(trip_fact(spark, folder), *dimensions)
 
 
 def driver_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, revenue and revenue per minute by driver and state."""
-    rows = fact.with_driver_version(rider_fact(spark, folder), dim_drivers(spark, folder))
-    return operations.driver_performance(rows)
+    return operations.driver_performance(trip_fact(spark, folder, DRIVERS))
 
 
 def driver_changes_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,8 +62,7 @@ def driver_changes_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def car_type_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, revenue and ride time by car type."""
-    rows = fact.with_car_version(rider_fact(spark, folder), dim_cars(spark, folder))
-    return operations.car_type_performance(rows)
+    return operations.car_type_performance(trip_fact(spark, folder, CARS))
 
 
 def trip_completion_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,27 +72,27 @@ def trip_completion_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def effective_duration_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and their mean price in five bands of ride time."""
-    return operations.effective_duration_distribution(rider_fact(spark, folder))
+    return operations.effective_duration_distribution(trip_fact(spark, folder))
 
 
 def user_behavior(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's trips, spending, and first and last activity."""
-    return demand.user_behavior(rider_fact(spark, folder))
+    return demand.user_behavior(trip_fact(spark, folder))
 
 
 def user_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Users per country with their mean trips and spending."""
-    return demand.user_distribution(rider_fact(spark, folder), dim_users(spark, folder))
+    return demand.user_distribution(trip_fact(spark, folder), dim_users(spark, folder))
 
 
 def trips_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Demand, price, ride time and waiting time by local hour."""
-    return demand.trips_by_hour(rider_fact(spark, folder))
+    return demand.trips_by_hour(trip_fact(spark, folder))
 
 
 def trips_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Demand, price, ride time and waiting time by local weekday."""
-    return demand.trips_by_weekday(rider_fact(spark, folder))
+    return demand.trips_by_weekday(trip_fact(spark, folder))
 
 
 def tenure_distribution(
@@ -109,17 +105,17 @@ def tenure_distribution(
 
 def top_routes_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """The most travelled routes of each country."""
-    return geography.top_routes_by_country(rider_fact(spark, folder))
+    return geography.top_routes_by_country(trip_fact(spark, folder))
 
 
 def hotspots_start(spark: SparkSession, folder: str) -> DataFrame:
     """Pickups per country on a grid of about 100 metres."""
-    return geography.hotspots(rider_fact(spark, folder), "start")
+    return geography.hotspots(trip_fact(spark, folder), "start")
 
 
 def hotspots_end(spark: SparkSession, folder: str) -> DataFrame:
     """Destinations per country on a grid of about 100 metres."""
-    return geography.hotspots(rider_fact(spark, folder), "end")
+    return geography.hotspots(trip_fact(spark, folder), "end")
 
 
 def hotspot_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +125,7 @@ def hotspot_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and trips per local day."""
-    return dashboard.daily_revenue(rider_fact(spark, folder))
+    return dashboard.daily_revenue(trip_fact(spark, folder))
 
 
 def top_drivers(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,17 +140,17 @@ def trips_per_driver_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def waiting_by_hour_boxplot(spark: SparkSession, folder: str) -> DataFrame:
     """The spread of waiting times per local hour, without reservations."""
-    return dashboard.waiting_by_hour_boxplot(rider_fact(spark, folder))
+    return dashboard.waiting_by_hour_boxplot(trip_fact(spark, folder))
 
 
 def reservations_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """At which local hours reserved trips start."""
-    return dashboard.reservations_by_hour(rider_fact(spark, folder))
+    return dashboard.reservations_by_hour(trip_fact(spark, folder))
 
 
 def demand_intensity(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly and weekday trip counts, scaled from quietest to busiest."""
-    return dashboard.demand_intensity(rider_fact(spark, folder))
+    return dashboard.demand_intensity(trip_fact(spark, folder))
 
 
 def route_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +160,7 @@ def route_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def hotspot_map_points(spark: SparkSession, folder: str) -> DataFrame:
     """The weighted pickup and destination points behind the maps."""
-    return dashboard.hotspot_map_points(rider_fact(spark, folder))
+    return dashboard.hotspot_map_points(trip_fact(spark, folder))
 
 
 def map_centers(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,12 +172,12 @@ def map_centers(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_boxplots(spark: SparkSession, folder: str) -> DataFrame:
     """The spread of positive fares per country, in local money and in euros."""
-    return dashboard.price_boxplots(rider_fact(spark, folder))
+    return dashboard.price_boxplots(trip_fact(spark, folder))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quantiles of euro fares per country."""
-    return sketches.price_quantiles(rider_fact(spark, folder))
+    return sketches.price_quantiles(trip_fact(spark, folder))
 
 
 def approx_active_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,10 +187,10 @@ def approx_active_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_heavy_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     """The pickup cells that hold about one percent or more of their country's trips."""
-    return sketches.heavy_hotspots(rider_fact(spark, folder))
+    return sketches.heavy_hotspots(trip_fact(spark, folder))
 
 
 def _stored_endings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """A few columns of the closing rows, stored for a view that reads them twice."""
-    endings = fact.ended_rows(rider_fact(spark, folder))
+    endings = fact.ended_rows(trip_fact(spark, folder))
     return materialize(endings.select("reason", "price", *columns))

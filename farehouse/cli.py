@@ -139,11 +139,17 @@ def inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     return Warehouse(spark, args.warehouse).inventory()
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the tables that have grown by many small writes."""
+    for table in Warehouse(spark, args.warehouse).tables().values():
+        table.compact()
+
+
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of old table versions, which a retention job may expire."""
+    """List the paths of old table versions, which a retention job may expire."""
     for table in Warehouse(spark, args.warehouse).tables().values():
-        for folder in table.superseded_folders():
-            print(folder)
+        for path in table.superseded_paths():
+            print(path)
 
 
 _COMMANDS = {
@@ -159,6 +165,7 @@ _COMMANDS = {
     sql: ("warehouse", "statement", "--output"),
     query: ("name", "received", "--output"),
     inventory: ("warehouse",),
+    compact: ("warehouse",),
     superseded: ("warehouse",),
 }
 

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.entities import CARS
 from farehouse.learning import clusters, forecast, trip_models
-from farehouse.models.fact import with_car_version
-from farehouse.models.queries import dim_cars, rider_fact
+from farehouse.models.queries import trip_fact
 
 SCORE_FROM = date(2024, 2, 12)
 TRAINING_WEEKS = 9
@@ -14,24 +14,23 @@ TRAINING_WEEKS = 9
 
 def pickup_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Up to eight demand centres per country."""
-    return clusters.pickup_clusters(rider_fact(spark, folder))
+    return clusters.pickup_clusters(trip_fact(spark, folder))
 
 
 def fare_model(spark: SparkSession, folder: str, score_from: date = SCORE_FROM) -> DataFrame:
     """Later trips with the euro fare that earlier ones suggest."""
-    fact = with_car_version(rider_fact(spark, folder), dim_cars(spark, folder))
-    return trip_models.quote_fares(fact, score_from)
+    return trip_models.quote_fares(trip_fact(spark, folder, CARS), score_from)
 
 
 def trip_completion_model(
     spark: SparkSession, folder: str, score_from: date = SCORE_FROM
 ) -> DataFrame:
     """Later trips with the chance of a drop-off that earlier ones suggest."""
-    return trip_models.predict_completion(rider_fact(spark, folder), score_from)
+    return trip_models.predict_completion(trip_fact(spark, folder), score_from)
 
 
 def hourly_demand_forecast(
     spark: SparkSession, folder: str, first_day: date = SCORE_FROM, weeks: int = TRAINING_WEEKS
 ) -> DataFrame:
     """A week's trips per country and hour, beside the forecast from the weeks before."""
-    return forecast.forecast_week(rider_fact(spark, folder), first_day, weeks)
+    return forecast.forecast_week(trip_fact(spark, folder), first_day, weeks)

@@ -1,13 +1,14 @@
 """The trip fact: one row per kept event, in local time and euros, with the versions then valid.
 
-Each step is a function of its own. Spark cannot drop an unused interval join from a plan, so a
-query that needs no driver or car attribute should stop at `rider_fact`.
+Each step is a function of its own, so that it can be inspected and tested alone.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.entities import CARS, DRIVERS, USERS, Entity
+from farehouse.entities import CARS, DRIVERS, TRIPS, USERS, Entity
 from farehouse.functions.markets import exchange_rate, to_euros, utc_offset_hours
 from farehouse.functions.stops import route_points
 from farehouse.functions.times import hours, iso_weekday
@@ -28,26 +29,29 @@ CALENDAR_COLUMNS = (
 ROUTE_COLUMNS = ("start_lat", "start_lon", "end_lat", "end_lon")
 PRICE_COLUMNS = ("price", "exchange_rate", "price_eur")
 
-
-def with_user_version(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Add `user_version_at` and `user_country` from the version valid at the UTC start."""
-    take = {"user_version_at": "updated_at", "user_country": "locale_country"}
-    return join_as_of(events, users, "user_id", "start_at", take)
+# What the fact takes from each dimension: its name in the fact, and in the dimension.
+ATTRIBUTES = {
+    USERS: ("user_country", "locale_country"),
+    DRIVERS: ("driver_state", "state"),
+    CARS: ("car_type", "icon"),
+}
 
 
-def with_driver_version(local_events: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Add `driver_version_at` and `driver_state`.
+def with_version(
+    events: DataFrame,
+    entity: Entity,
+    versions: DataFrame,
+    key_source: DataFrame | None = None,
+    version_as: str | None = None,
+) -> DataFrame:
+    """Add the attribute of the user, driver or car version that is valid at `start_at`.
 
-    The local start is compared with the UTC validity as it stands, without shifting it back.
+    `version_as` also adds that version's `updated_at`. For `key_source`, see `join_as_of`.
     """
-    take = {"driver_version_at": "updated_at", "driver_state": "state"}
-    return join_as_of(local_events, drivers, "driver_id", "start_at", take)
-
-
-def with_car_version(local_events: DataFrame, cars: DataFrame) -> DataFrame:
-    """Add `car_version_at` and `car_type`, by the local start like `with_driver_version`."""
-    take = {"car_version_at": "updated_at", "car_type": "icon"}
-    return join_as_of(local_events, cars, "car_id", "start_at", take)
+    take = dict([ATTRIBUTES[entity]]) | ({version_as: "updated_at"} if version_as else {})
+    return join_as_of(
+        events, versions, entity.model_id, "start_at", take, TRIPS.model_key, key_source
+    )
 
 
 def with_local_time(events: DataFrame) -> DataFrame:
@@ -92,14 +96,19 @@ def with_route(events: DataFrame) -> DataFrame:
     )
 
 
-def rider_fact(kept: Timeline, users: DataFrame) -> DataFrame:
-    """The fact without `driver_state` and `car_type`.
+def build_fact(kept: Timeline, dimensions: Mapping[Entity, DataFrame]) -> DataFrame:
+    """One row per kept event. An event without a matching user, driver or car stays, with nulls.
+
+    The user is matched at the UTC start. Driver and car are matched at the local start, compared
+    with their UTC validity as it stands. Durations stand on every event whose reason was sent at
+    all, even as a blank.
 
-    Durations stand on every event whose reason was sent at all, even as a blank.
+    Spark cannot drop an unused interval join from a plan, so a query that needs no driver or car
+    attribute should leave that dimension out.
     """
-    events = with_user_version(with_durations(kept), users)
+    events = with_version(with_durations(kept), USERS, dimensions[USERS], kept.source)
     reason_was_sent = F.col("reason").isNotNull()
-    return with_route(with_euro_price(with_local_time(events))).select(
+    fact = with_route(with_euro_price(with_local_time(events))).select(
         "trip_id",
         *TIME_COLUMNS,
         *CALENDAR_COLUMNS,
@@ -112,27 +121,23 @@ def rider_fact(kept: Timeline, users: DataFrame) -> DataFrame:
         *PRICE_COLUMNS,
         "user_country",
     )
-
-
-def build_fact(kept: Timeline, users: DataFrame, drivers: DataFrame, cars: DataFrame) -> DataFrame:
-    """The whole fact. An event without a matching user, driver or car stays, with nulls."""
-    with_fleet = with_car_version(with_driver_version(rider_fact(kept, users), drivers), cars)
-    return with_fleet.drop("driver_version_at", "car_version_at")
+    for entity in (DRIVERS, CARS):
+        if entity in dimensions:
+            fact = with_version(fact, entity, dimensions[entity], kept.source)
+    return fact
 
 
 def outdated_trips(fact: DataFrame, entity: Entity, versions: DataFrame) -> DataFrame:
     """The `trip_id` of stored rows for which a dimension's `versions` now say something else."""
+    attribute, _ = ATTRIBUTES[entity]
     start = F.col("start_at")
-    utc_start = start - hours(utc_offset_hours(F.col("user_country")))
-    look_up, attribute, moment = {
-        USERS: (with_user_version, "user_country", utc_start),
-        DRIVERS: (with_driver_version, "driver_state", start),
-        CARS: (with_car_version, "car_type", start),
-    }[entity]
+    if entity == USERS:
+        start -= hours(utc_offset_hours(F.col("user_country")))
     stored = fact.select(
-        "trip_id", entity.model_id, moment.alias("start_at"), F.col(attribute).alias("stored")
+        *TRIPS.model_key, entity.model_id, start.alias("start_at"), F.col(attribute).alias("stored")
     )
-    return look_up(stored, versions).where(f"NOT stored <=> {attribute}").select("trip_id")
+    current = with_version(stored, entity, versions)
+    return current.where(~F.col("stored").eqNullSafe(F.col(attribute))).select("trip_id")
 
 
 def ended_rows(fact: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.entities import CARS, DRIVERS, TRIPS, USERS
+from farehouse.entities import CARS, DRIVERS, TRIPS, USERS, Entity
 from farehouse.models import dimensions, fact, fleet, trips
+from farehouse.operators.timeline import Timeline
 from farehouse.sources.received import read_received
 
 
@@ -57,7 +58,7 @@ def driver_assignment_spells(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Each trip's total, effective and waiting minutes."""
-    return trips.durations(trips.reduce_events(read_received(spark, folder, TRIPS)))
+    return trips.durations(_kept_events(spark, folder))
 
 
 def trip_route_coordinates(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,14 +69,14 @@ def trip_route_coordinates(spark: SparkSession, folder: str) -> DataFrame:
 
 def trips_user_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Each kept event with the user version that was valid when the trip started."""
-    return _events_with_user(spark, folder).select(
-        *TRIPS.model_key, "user_id", "start_at", "user_version_at", "user_country"
-    )
+    events = _with_user(_kept_events(spark, folder), dim_users(spark, folder))
+    return events.select(*TRIPS.model_key, "user_id", "start_at", "user_version_at", "user_country")
 
 
 def trips_local_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each kept event in the user's local time, with the calendar of its start."""
-    return fact.with_local_time(_events_with_user(spark, folder)).select(
+    events = _with_user(_kept_events(spark, folder), dim_users(spark, folder))
+    return fact.with_local_time(events).select(
         "trip_id",
         "updated_at_utc",
         "user_country",
@@ -87,9 +88,11 @@ def trips_local_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def trips_fleet_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Each kept event with the driver state and car type that were valid at the local start."""
-    events = fact.with_local_time(_events_with_user(spark, folder))
-    events = fact.with_driver_version(events, dim_drivers(spark, folder))
-    events = fact.with_car_version(events, dim_cars(spark, folder))
+    kept = _kept_events(spark, folder)
+    drivers, cars = dim_drivers(spark, folder), dim_cars(spark, folder)
+    events = fact.with_local_time(_with_user(kept, dim_users(spark, folder)))
+    events = fact.with_version(events, DRIVERS, drivers, kept.source, "driver_version_at")
+    events = fact.with_version(events, CARS, cars, kept.source, "car_version_at")
     return events.select(
         "trip_id",
         F.col("updated_at_utc").alias("updated_at"),
@@ -105,15 +108,22 @@ def trips_fleet_asof(spark: SparkSession, folder: str) -> DataFrame:
 
 def trips_price_eur(spark: SparkSession, folder: str) -> DataFrame:
     """Each kept event's fare in euros, at the fixed rate of the user's country."""
-    events = fact.with_euro_price(_events_with_user(spark, folder))
+    events = fact.with_euro_price(_with_user(_kept_events(spark, folder), dim_users(spark, folder)))
     return events.select(*TRIPS.model_key, "user_country", *fact.PRICE_COLUMNS)
 
 
-def rider_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The trip fact without driver state and car type, which is all that most reports need."""
-    kept = trips.reduce_events(read_received(spark, folder, TRIPS))
-    return fact.rider_fact(kept, dim_users(spark, folder))
+def trip_fact(spark: SparkSession, folder: str, *fleet_entities: Entity) -> DataFrame:
+    """The trip fact, unstored, with the driver's or the car's attribute only if asked for."""
+    versions = {
+        entity: dimensions.build_dimension(read_received(spark, folder, entity), entity)
+        for entity in (USERS, *fleet_entities)
+    }
+    return fact.build_fact(_kept_events(spark, folder), versions)
+
+
+def _kept_events(spark: SparkSession, folder: str) -> Timeline:
+    return trips.reduce_events(read_received(spark, folder, TRIPS))
 
 
-def _events_with_user(spark: SparkSession, folder: str) -> DataFrame:
-    return fact.with_user_version(staging_trips(spark, folder), dim_users(spark, folder))
+def _with_user(kept: Timeline, users: DataFrame) -> DataFrame:
+    return fact.with_version(kept.rows, USERS, users, kept.source, "user_version_at")

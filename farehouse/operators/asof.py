@@ -1,22 +1,23 @@
 """Attach to each event the version of its key that was valid at the event's time.
 
-A join on the key with the interval as a further condition compares every event of a key with every
-version of it. That is the cheapest plan while histories are short, and quadratic when one is long.
-Long histories are therefore grouped into blocks, and those into larger blocks. An event finds its
-version by descending through them, and meets at most `FAN_OUT` candidates in each join.
+This is a join on the key with the interval as a further condition. Two things can make that slow:
 
-No side is forced to be broadcast: Spark does that when it measures a side as small, and otherwise
-splits the partitions of hot event keys.
+* A key with very many events fills one task. Unless the versions are small enough for Spark to
+  broadcast, such keys are salted, and only their versions are copied.
+* Every event of a key is compared with every version of it. Long histories are therefore grouped
+  into blocks, and those into larger blocks. An event finds its version by descending through them,
+  and meets at most `FAN_OUT` candidates in each join.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import splittable_equality
+from farehouse.operators.joins import SALTS, splittable_equality
+from farehouse.operators.skew import HeavyKeys, find_heavy_keys
 from farehouse.operators.timeline import Timeline, row_count, rows_before
-from farehouse.storage.filesystem import input_bytes
+from farehouse.storage.filesystem import broadcast_limit, input_bytes
 from farehouse.storage.scratch import materialize
 
 # Histories up to this length are searched by a single join.
@@ -26,14 +27,26 @@ FAN_OUT = 48
 # With inputs whose sizes multiply to less than this, the worst case costs less than looking for it.
 NEGLIGIBLE_BYTE_PAIRS = (16 << 20) * (1 << 20)
 
+# Salting costs little, so it starts well before a key fills a partition by itself.
+_SALT_FROM_PARTITION_SHARE = 0.25
+
 
 def join_as_of(
-    events: DataFrame, versions: DataFrame, key: str, at: str, take: Mapping[str, str]
+    events: DataFrame,
+    versions: DataFrame,
+    key: str,
+    at: str,
+    take: Mapping[str, str],
+    spread_by: Sequence[str],
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns in `take` (new name: column of `versions`), null where no version holds.
 
     A version holds from `valid_from` up to but excluding `valid_to`; for ever if `valid_to` is
     null, and never if `valid_from` is. The versions of a key must not overlap.
+
+    `spread_by` are columns that tell the events of a key apart. If `events` is costly to compute,
+    `key_source` should be cheaper rows in which the same keys are frequent.
     """
     never_empty = F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to"))
     intervals = versions.where(F.col("valid_from").isNotNull() & never_empty).select(
@@ -42,48 +55,64 @@ def join_as_of(
         F.col("valid_to").alias("_to"),
         *[F.col(source).alias(name) for name, source in take.items()],
     )
+
+    version_bytes, longest, busy = input_bytes(versions), 0, None
+    if version_bytes * input_bytes(events) > NEGLIGIBLE_BYTE_PAIRS:
+        longest = versions.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if version_bytes > broadcast_limit(versions.sparkSession):
+        counted = events if key_source is None else key_source
+        busy = find_heavy_keys(counted, [key], _SALT_FROM_PARTITION_SHARE)
+
+    # An event starts in the root, whose number is 0, or for a busy key in one of its copies, which
+    # have negative numbers. It stays there through the levels that its key has no blocks in.
+    root = F.lit(0).cast("bigint")
+    if busy:
+        root = F.when(busy.include(key), -F.pmod(F.xxhash64(*spread_by), SALTS)).otherwise(root)
     holds = (
         splittable_equality(F.col(key), F.col("_key"))
+        & (F.col("_reached") == F.col("_parent"))
         & (F.col(at) >= F.col("_from"))
         & (F.col("_to").isNull() | (F.col(at) < F.col("_to")))
     )
 
-    longest = 0
-    if input_bytes(events) * input_bytes(versions) > NEGLIGIBLE_BYTE_PAIRS:
-        longest = versions.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if longest <= SHORT_HISTORY:
-        return events.join(intervals, holds, "left").drop("_key", "_from", "_to")
-    return _descend(events, intervals, holds, longest)
+    def step_down(rows: DataFrame, level: DataFrame) -> DataFrame:
+        candidates = _with_root_copies(level, busy) if busy else level
+        matched = rows.join(candidates, holds, "left")
+        return matched.drop("_key", "_from", "_to", "_parent", "_reached")
 
+    *block_levels, version_level = _levels(intervals, longest)
+    events = events.withColumn("_reached", root)
+    for blocks in block_levels:
+        reached = F.coalesce("_block", root)
+        events = step_down(events, blocks).withColumn("_reached", reached).drop("_block")
+    return step_down(events, version_level)
 
-def _descend(events: DataFrame, intervals: DataFrame, holds: Column, longest: int) -> DataFrame:
-    numbered = materialize(
-        Timeline.of(intervals, ["_key"], ["_from"])
-        .annotate(_number=rows_before(), _versions=row_count())
-        .rows
-    )
-    block_sizes = [FAN_OUT]
-    while block_sizes[0] * FAN_OUT < longest:
-        block_sizes.insert(0, block_sizes[0] * FAN_OUT)
+
+def _levels(intervals: DataFrame, longest: int) -> list[DataFrame]:
+    """The largest blocks first and the versions last, each with the `_parent` block it lies in."""
+    if longest <= SHORT_HISTORY:
+        return [intervals.withColumn("_parent", F.lit(0).cast("bigint"))]
+
+    timeline = Timeline.of(intervals, ["_key"], ["_from"])
+    numbered = materialize(timeline.annotate(_number=rows_before(), _versions=row_count()).rows)
 
     def block(size: int) -> Column:
         return F.expr(f"_number div {size}")
 
-    # A history that fits in one block is left out of that level, and its events stay in block 0.
-    # So do events that no version covers; the last join finds nothing for them.
-    in_found_block = holds & (F.col("_found") == F.col("_parent"))
-    events = events.withColumn("_found", F.lit(0).cast("bigint"))
-    for size in block_sizes:
+    levels = [numbered.withColumn("_parent", block(FAN_OUT)).drop("_number", "_versions")]
+    size = FAN_OUT
+    while size < longest:
         blocks = (
             numbered.where(F.col("_versions") > size)
             .groupBy("_key", block(size * FAN_OUT).alias("_parent"), block(size).alias("_block"))
             .agg(F.min("_from").alias("_from"), F.max_by("_to", "_number").alias("_to"))
         )
-        events = (
-            events.join(materialize(blocks), in_found_block, "left")
-            .withColumn("_found", F.coalesce("_block", F.lit(0)))
-            .drop(*blocks.columns)
-        )
-    leaves = numbered.withColumn("_parent", block(FAN_OUT)).drop("_number", "_versions")
-    matched = events.join(leaves, in_found_block, "left")
-    return matched.drop("_key", "_from", "_to", "_parent", "_found")
+        levels.insert(0, materialize(blocks))
+        size *= FAN_OUT
+    return levels
+
+
+def _with_root_copies(level: DataFrame, busy: HeavyKeys) -> DataFrame:
+    in_busy_root = busy.include("_key") & (F.col("_parent") == 0)
+    copies = F.when(in_busy_root, F.sequence(F.lit(1 - SALTS), F.col("_parent")))
+    return level.withColumn("_parent", F.explode(copies.otherwise(F.array("_parent"))))

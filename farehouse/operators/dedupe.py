@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import thin_out
-from farehouse.operators.skew import split_heavy_keys
+from farehouse.operators.skew import find_heavy_keys
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -34,11 +34,12 @@ def first_per_position(
 def first_arrivals(records: DataFrame, key: Sequence[str], arrival: Sequence[str]) -> DataFrame:
     """The first arrival of each id and time. An id's records end up together, and compress well."""
     id_column, time = key
-    split = split_heavy_keys(records, [id_column])
-    firsts = first_per_position(split.ordinary, [id_column], [time], arrival)
-    if split.heavy is None:
-        return firsts
-    return firsts.unionByName(first_per_key(split.heavy, key, arrival))
+    heavy = find_heavy_keys(records, [id_column])
+    if not heavy:
+        return first_per_position(records, [id_column], [time], arrival)
+    is_heavy = heavy.include(id_column)
+    ordinary = first_per_position(records.where(~is_heavy), [id_column], [time], arrival)
+    return ordinary.unionByName(first_per_key(records.where(is_heavy), key, arrival))
 
 
 def unseen_records(

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from farehouse.storage.filesystem import input_bytes
 
+# The number of ways in which a hot join key is split.
+SALTS = 256
 # A history below this size is cheaper to shuffle than to thin out.
 THIN_OUT_FROM_BYTES = 1 << 30
 # The bit set has at most this many rows of two longs, whatever the number of ids.
 _BIT_SET_WORDS = 1 << 22
-_SALTS = 256
 
 
 def splittable_equality(left: Column, right: Column) -> Column:
@@ -52,7 +53,7 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str, spread_by: str
     The right rows are salted by `spread_by`. A left row is repeated only for the salts that its key
     really has, so ordinary keys are not multiplied.
     """
-    salted = right.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _SALTS))
+    salted = right.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
     salts = salted.select(F.col(key).alias("_salted_key"), "_salt").distinct()
     return (
         left.join(salts, splittable_equality(F.col(key), F.col("_salted_key")), "left")

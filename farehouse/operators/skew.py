@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.storage.filesystem import input_bytes
 
-# A key is heavy if it has more rows than this setting and more than an average shuffle partition.
+# No key with fewer rows than this setting is heavy.
 HEAVY_KEY_SETTING = "spark.farehouse.heavyKeyRows"
 DEFAULT_HEAVY_KEY_ROWS = 200_000
 # A key outside the heaviest 20,000 has under a 20,000th of the rows, and takes the ordinary route.
@@ -18,29 +18,32 @@ MAX_HEAVY_KEYS = 20_000
 _BYTES_PER_ROW = 80
 
 
-class KeySplit(NamedTuple):
-    """The rows of ordinary keys, those of heavy keys, and how many tasks the latter would fill."""
+class HeavyKeys(NamedTuple):
+    """The hashes of the heavy keys, and how many tasks their rows would fill."""
 
-    ordinary: DataFrame
-    heavy: DataFrame | None = None
-    heavy_tasks: float = 0
+    hashes: list[int]
+    tasks: float
 
+    def include(self, *keys: str) -> Column:
+        """Whether the key in these columns is heavy. Never null."""
+        return F.xxhash64(*keys).isin(self.hashes)
 
-def split_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> KeySplit:
-    """Count the keys, in one pass that reads only them and shuffles only their hashes."""
+
+def find_heavy_keys(
+    rows: DataFrame, keys: Sequence[str], partition_share: float = 1.0
+) -> HeavyKeys | None:
+    """The keys with more rows than that share of an average shuffle partition, if there are any.
+
+    This takes one pass, which reads only the keys and shuffles only their counted hashes.
+    """
     settings = rows.sparkSession.conf
     limit = int(settings.get(HEAVY_KEY_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
     if input_bytes(rows) <= limit * _BYTES_PER_ROW:
-        return KeySplit(rows)
+        return None
 
-    key_hash = F.xxhash64(*keys)
-    large = rows.groupBy(key_hash).count().where(F.col("count") > limit)
+    large = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
     counts = dict(large.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS))
     if counts:
         partition_rows = rows.count() / int(settings.get("spark.sql.shuffle.partitions"))
-        counts = {key: count for key, count in counts.items() if count > partition_rows}
-    if not counts:
-        return KeySplit(rows)
-
-    is_heavy = key_hash.isin(list(counts))
-    return KeySplit(rows.where(~is_heavy), rows.where(is_heavy), sum(counts.values()) / limit)
+        counts = {key: n for key, n in counts.items() if n > partition_rows * partition_share}
+    return HeavyKeys(list(counts), sum(counts.values()) / limit) if counts else None

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farehouse.operators.dedupe import first_per_key, first_per_position
-from farehouse.operators.skew import split_heavy_keys
+from farehouse.operators.skew import find_heavy_keys
 from farehouse.storage.scratch import materialize
 
 # A carry table has at most one row per range and one more per heavy key. Both numbers are capped
@@ -89,12 +89,16 @@ def row_count() -> Measure:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in order within each key. `order` is unique within a key and sorts nulls first."""
+    """Rows in order within each key. `order` is unique within a key and sorts nulls first.
 
+    `source` stays the rows as they were given, which can be scanned without a shuffle.
+    """
+
+    source: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     ordinary: DataFrame
-    sliced: DataFrame | None = None
+    sliced: DataFrame | None
 
     @classmethod
     def of(
@@ -104,20 +108,18 @@ class Timeline:
 
         With `arrival`, rows may repeat their key and order, and the first to arrive is kept.
         """
-        split = split_heavy_keys(rows, keys)
-        ordinary, heavy = split.ordinary, split.heavy
+        heavy, ordinary, sliced = find_heavy_keys(rows, keys), rows, None
+        if heavy:
+            ordinary, crowded = rows.where(~heavy.include(*keys)), rows.where(heavy.include(*keys))
+            if arrival:
+                crowded = first_per_key(crowded, [*keys, *order], arrival)
+            ranges = min(math.ceil(heavy.tasks * _SLICES_PER_TASK), MAX_RANGES)
+            in_ranges = crowded.repartitionByRange(ranges, *keys, *order)
+            # Range bounds differ from one evaluation to the next, so the slices are stored.
+            sliced = materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
         if arrival:
             ordinary = first_per_position(ordinary, keys, order, arrival)
-        if heavy is None:
-            return cls(keys, order, ordinary)
-
-        if arrival:
-            heavy = first_per_key(heavy, [*keys, *order], arrival)
-        ranges = min(math.ceil(split.heavy_tasks * _SLICES_PER_TASK), MAX_RANGES)
-        in_ranges = heavy.repartitionByRange(ranges, *keys, *order)
-        # Range bounds differ from one evaluation to the next, so the slices are stored.
-        sliced = materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(keys, order, ordinary, sliced)
+        return cls(rows, keys, order, ordinary, sliced)
 
     @property
     def rows(self) -> DataFrame:

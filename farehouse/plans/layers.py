@@ -73,7 +73,7 @@ def rebuild_core(warehouse: Warehouse, entity: Entity) -> None:
     """Replace one core table from its staging table and, for the fact, the stored dimensions."""
     staged = warehouse.staging(entity).read()
     if entity == TRIPS:
-        rows = build_fact(staged_timeline(staged), *warehouse.dimensions())
+        rows = build_fact(staged_timeline(staged), warehouse.dimensions())
     else:
         rows = dimension_from_staging(staged, entity)
     _replace_checked(warehouse.core(entity), rows, entity)
@@ -86,7 +86,7 @@ def store_star(warehouse: Warehouse, received: Mapping[Entity, DataFrame]) -> No
         _replace_checked(warehouse.core(entity), build_dimension(received[entity], entity), entity)
 
     concurrently(warehouse.spark, [partial(store_dimension, entity) for entity in DIMENSIONS])
-    fact = build_fact(reduce_events(received[TRIPS]), *warehouse.dimensions())
+    fact = build_fact(reduce_events(received[TRIPS]), warehouse.dimensions())
     _replace_checked(warehouse.core(TRIPS), fact, TRIPS)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.analytics.catalog import build_views
 from farehouse.concurrency import concurrently
-from farehouse.entities import CARS, DRIVERS, ENTITIES, TRIPS, USERS, Entity
+from farehouse.entities import CARS, DIMENSIONS, DRIVERS, ENTITIES, TRIPS, USERS, Entity
 from farehouse.operators.frames import summary_frame
 from farehouse.sources.quarantine import Quarantine
 from farehouse.storage.filesystem import Location
@@ -43,8 +43,9 @@ class Warehouse:
         return Table(self.root / "staging" / entity.staging_table)
 
     def core(self, entity: Entity) -> Table:
-        """A dimension, or the trip fact."""
-        return Table(self.root / "core" / entity.core_table)
+        """A dimension, or the trip fact, which has a folder per local month of the start."""
+        partitions = ("start_year", "start_month") if entity == TRIPS else ()
+        return Table(self.root / "core" / entity.core_table, partition_by=partitions)
 
     def tables(self) -> dict[tuple[str, str], Table]:
         """All tables by layer and name, whether or not they have been stored yet."""
@@ -54,15 +55,16 @@ class Warehouse:
             | {("core", entity.core_table): self.core(entity) for entity in ENTITIES}
         )
 
-    def dimensions(self) -> list[DataFrame]:
+    def dimensions(self) -> dict[Entity, DataFrame]:
         """The stored users, drivers and cars."""
-        return [self.core(entity).read() for entity in (USERS, DRIVERS, CARS)]
+        return {entity: self.core(entity).read() for entity in DIMENSIONS}
 
     def views(self) -> dict[str, DataFrame]:
         """The analytics views over the core as it is stored now."""
         versions = [self.core(entity).version() for entity in ENTITIES]
         if versions != self._viewed_versions:
-            self._views = build_views(self.core(TRIPS).read(), *self.dimensions(), self._as_of)
+            star = [self.core(entity).read() for entity in (TRIPS, USERS, DRIVERS, CARS)]
+            self._views = build_views(*star, self._as_of)
             self._viewed_versions = versions
         return dict(self._views)
 

@@ -89,6 +89,11 @@ class OwnedFolder(Location):
         filesystem.cancelDeleteOnExit(path)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which Spark broadcasts a side of a join by itself; negative if never."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that `rows` reads, without running a job. Huge when unknown."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

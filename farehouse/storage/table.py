@@ -135,21 +135,28 @@ class Table:
         )
         self._publish(commit, rows=rows.schema, replaced=keys.schema)
         if 1 + sum(earlier.kind == "upsert" for earlier in live) >= UPSERTS_BEFORE_REWRITE:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the appends and upserts since the last full write into a new one."""
+        if len(self._live_commits()) > 1:
             self.replace(self.read())
 
     def includes_batch(self, batch_id: int) -> bool:
         """Whether a write has recorded this streaming batch."""
         return any(commit.batch_id == batch_id for commit in self._commits())
 
-    def superseded_folders(self) -> list[str]:
-        """Folders older than the last full write, for a retention job to expire."""
-        live = self._live_commits()
-        return [
-            str(self._folder(part, number))
+    def superseded_paths(self) -> list[str]:
+        """Markers and folders from before the last full write, for a retention job to expire."""
+        oldest_needed = min((commit.number for commit in self._live_commits()), default=0)
+        markers = [self._marker(c) for c in self._commits() if c.number < oldest_needed]
+        folders = [
+            self._folder(part, number)
             for part in ("rows", "replaced")
             for number in self._attempts(part)
-            if live and number < live[0].number
+            if number < oldest_needed
         ]
+        return list(map(str, markers + folders))
 
     def _commits(self) -> list[_Commit]:
         markers = map(_MARKER.fullmatch, (self.location / "commits").names())
@@ -169,6 +176,9 @@ class Table:
         taken = self._attempts("rows") + self._attempts("replaced")
         return _Commit(max(taken, default=0) + 1, kind, batch_id)
 
+    def _marker(self, commit: _Commit) -> Location:
+        return self.location / "commits" / commit.marker
+
     def _folder(self, part: str, number: int) -> Location:
         return self.location / part / f"commit={number}"
 
@@ -192,8 +202,8 @@ class Table:
 
     def _publish(self, commit: _Commit, **schemas: T.StructType) -> None:
         content = json.dumps({part: schema.jsonValue() for part, schema in schemas.items()})
-        (self.location / "commits" / commit.marker).publish_text(content)
+        self._marker(commit).publish_text(content)
 
     def _schemas(self, commit: _Commit) -> dict[str, T.StructType]:
-        content = json.loads((self.location / "commits" / commit.marker).read_text())
+        content = json.loads(self._marker(commit).read_text())
         return {part: T.StructType.fromJson(schema) for part, schema in content.items()}

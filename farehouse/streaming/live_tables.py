@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.analytics import measures
-from farehouse.entities import TRIPS, Entity
+from farehouse.entities import TRIPS, USERS, Entity
 from farehouse.functions.times import hour_start
 from farehouse.functions.trips import has_price, has_reason, is_unassigned
 from farehouse.models.dimensions import build_dimension
-from farehouse.models.fact import priced_rows, rider_fact
+from farehouse.models.fact import build_fact, priced_rows
 from farehouse.models.trips import reduce_events, stage_trips
 from farehouse.operators.dedupe import first_arrivals
 from farehouse.storage.filesystem import Location
@@ -56,7 +56,8 @@ class LiveDailyRevenue(LiveTotals):
         groups = ["user_country", "start_day"]
 
         def daily_totals(events: DataFrame) -> DataFrame:
-            by_day = priced_rows(rider_fact(reduce_events(events), users)).groupBy(*groups)
+            fact = build_fact(reduce_events(events), {USERS: users})
+            by_day = priced_rows(fact).groupBy(*groups)
             amounts = F.count("price_eur").alias("amounts")
             return by_day.agg(measures.trips(), measures.revenue(), amounts)
 

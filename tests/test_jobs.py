@@ -244,3 +244,18 @@ def test_the_command_line_loads_and_answers_sql(spark, warehouse, both_deliverie
     cli.main(["superseded", root], spark)
     printed = capsys.readouterr().out
     assert "late" in printed and "dim_drivers/rows/commit=1" in printed
+
+
+def test_the_command_line_works_from_received_tables(spark, data_dir, tmp_path):
+    folder, root, output = str(data_dir / "sf0.001"), str(tmp_path / "dw"), str(tmp_path / "out")
+    cli.main(["bootstrap", root, folder], spark)
+    cli.main(["query", "country_summary", folder, "--output", output], spark)
+    deliver(tmp_path / "exports", 1, CARS, FIRST[CARS])
+    cli.main(["ingest", root, str(tmp_path / "exports"), "cars"], spark)
+    cli.main(["compact", root], spark)
+    cli.main(["rebuild", root, "--target", "cars"], spark)
+
+    warehouse = Warehouse(spark, root)
+    assert_same_rows(warehouse.views()["country_summary"], Table(Location(spark, output)).read())
+    assert_same_rows(warehouse.sql("SELECT icon FROM dim_cars WHERE car_id = 'c1'"), [("van",)])
+    assert warehouse.raw(CARS).superseded_paths() and not warehouse.raw(USERS).superseded_paths()

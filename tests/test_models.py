@@ -15,11 +15,11 @@ from tests.rows import NAN, at, event, random_events, received, version
 
 
 def fact_of(spark, events, users=(), drivers=(), cars=()):
-    dimensions = [
-        build_dimension(received(spark, entity, versions), entity)
+    dimensions = {
+        entity: build_dimension(received(spark, entity, versions), entity)
         for entity, versions in [(USERS, users), (DRIVERS, drivers), (CARS, cars)]
-    ]
-    return build_fact(trips.reduce_events(received(spark, TRIPS, events)), *dimensions)
+    }
+    return build_fact(trips.reduce_events(received(spark, TRIPS, events)), dimensions)
 
 
 def test_a_version_covers_the_time_before_its_own_update(spark):

@@ -70,7 +70,8 @@ def test_a_heavy_key_is_spread_over_tasks(spark, configure):
 
 
 @pytest.mark.parametrize("fan_out", [3, 8, 1000])
-def test_as_of_join_finds_the_version_that_holds(spark, monkeypatch, fan_out):
+def test_as_of_join_finds_the_version_that_holds(spark, monkeypatch, configure, slicing, fan_out):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     monkeypatch.setattr(asof, "NEGLIGIBLE_BYTE_PAIRS", 0)
     monkeypatch.setattr(asof, "SHORT_HISTORY", fan_out)
     monkeypatch.setattr(asof, "FAN_OUT", fan_out)
@@ -95,6 +96,7 @@ def test_as_of_join_finds_the_version_that_holds(spark, monkeypatch, fan_out):
         key="key",
         at="time",
         take={"found": "label"},
+        spread_by=["time"],
     )
     assert_same_rows(joined, [(key, time, holding(key, time)) for key, time in events])
 

@@ -4,13 +4,16 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.analytics import business
 from farehouse.analytics import queries as analytics
 from farehouse.entities import DRIVERS
 from farehouse.models import queries as models
 from farehouse.models.dimensions import build_dimension
-from farehouse.models.fact import with_driver_version
+from farehouse.models.fact import with_version
+from farehouse.operators.skew import HEAVY_KEY_SETTING
+from farehouse.plans import queries as jobs
 from farehouse.sources import queries as sources
 from farehouse.storage.scratch import materialize
 from tests.rows import received, version
@@ -43,7 +46,7 @@ def test_a_report_reads_only_what_it_needs(spark, folder, plan_of):
     from_events = plan_of(analytics.revenue_by_country(spark, folder), "formatted")
     assert "email" not in from_events and "driver_versions" not in from_events
 
-    stored = materialize(models.rider_fact(spark, folder))
+    stored = materialize(models.trip_fact(spark, folder))
     from_fact = plan_of(business.revenue_by_country(stored), "formatted")
     assert re.search(r"PushedFilters: \[IsNotNull\(reason\), IsNotNull\(price\)", from_fact)
     assert "start_lat" not in from_fact
@@ -59,23 +62,41 @@ def test_filters_do_not_make_a_line_be_parsed_again(spark, folder, plan_of):
     assert plan.count("from_json") == 1 and "Python" not in plan
 
 
-def test_the_partition_of_a_hot_driver_is_split_when_nothing_can_be_broadcast(
-    spark, configure, plan_of
-):
+def test_a_month_of_the_stored_fact_is_read_alone(spark, folder, plan_of):
+    january = jobs.fact_trips(spark, folder).where("start_year = 2024 AND start_month = 1")
+    assert re.search(r"PartitionFilters: .*start_month#\d+ = 1", plan_of(january, "formatted"))
+
+
+@pytest.fixture
+def match_hot_driver(spark, configure):
+    """Join 50,000 events, nine in ten of them of driver 0, when nothing can be broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    events = spark.range(0, 50_000, numPartitions=8).selectExpr(
+        "string(id) AS trip_id",
+        "string(if(id % 10 > 0, 0, id)) AS driver_id",
+        "timestamp_ntz'2024-01-10' + make_dt_interval(0, 0, 0, id) AS start_at",
+        "start_at AS updated_at",
+    )
+    versions = [version(DRIVERS, str(number), 0, state="active") for number in range(50)]
+    drivers = build_dimension(received(spark, DRIVERS, versions), DRIVERS)
+    return lambda: with_version(events, DRIVERS, drivers)
+
+
+def test_a_hot_driver_is_salted(configure, match_hot_driver):
+    configure({HEAVY_KEY_SETTING: 1000, "spark.sql.adaptive.enabled": False})
+    tasks = match_hot_driver().groupBy(F.spark_partition_id()).agg(F.count("driver_state"))
+    matches = [count for _, count in tasks.collect()]
+    assert sum(matches) == 45_005 and max(matches) < 10_000
+
+
+def test_adaptive_execution_can_split_what_was_not_salted(configure, match_hot_driver, plan_of):
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    events = spark.range(0, 50_000, numPartitions=8).selectExpr(
-        "string(if(id % 10 > 0, 0, id)) AS driver_id",
-        "timestamp_ntz'2024-01-10' + make_dt_interval(0, 0, 0, id) AS start_at",
-    )
-    versions = [version(DRIVERS, str(number), 0, state="active") for number in range(50)]
-    drivers = build_dimension(received(spark, DRIVERS, versions), DRIVERS)
-    counts = with_driver_version(events, drivers).groupBy("driver_id", "driver_state").count()
+    counts = match_hot_driver().groupBy("driver_id", "driver_state").count()
     assert ("0", "active", 45_001) in counts.collect()
     assert "skew=true" in plan_of(counts)

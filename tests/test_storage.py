@@ -39,7 +39,7 @@ def test_writes_apply_in_order(table, rows):
     table.append(rows(("b", 4)))
     table.create_if_absent(rows().schema)
     assert_same_rows(table.read(version_as="version"), [("a", 3, 3), ("b", 4, 4), ("c", 1, 2)])
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["commit=1"]
+    assert [Path(path).name for path in table.superseded_paths()] == ["1.append.json", "commit=1"]
 
 
 def test_a_table_can_be_replaced_by_a_query_on_itself(table, rows):
