@@ -3,7 +3,7 @@
 -- uses: trips_with_reason
 SELECT
     *,
-    (price_eur * 100)::HUGEINT * 10000 AS fare,
+    (price_eur::DECIMAL(28, 2) * 1000000)::HUGEINT AS fare,
     (effective_trip_duration_minutes * 1000000)::HUGEINT AS ride,
     (waiting_time_minutes * 1000000)::HUGEINT AS wait
 FROM trips_with_reason

@@ -152,11 +152,9 @@ class Timeline:
         summaries = sliced.groupBy(*slice_key).agg(
             *[m.summary(m.value, position).alias(name) for name, m in measures.items()]
         )
+        carried = [m.over(name, across).alias(name) for name, m in measures.items()]
         carry = summaries.select(
-            F.struct(*slice_key).alias("_carried_to"),
-            F.struct(*[m.over(name, across).alias(name) for name, m in measures.items()]).alias(
-                "_carried"
-            ),
+            F.struct(*slice_key).alias("_carried_to"), F.struct(*carried).alias("_carried")
         )
         merged = {
             name: m.merge(m.over(m.value, within), F.col("_carried")[name])

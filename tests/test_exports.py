@@ -69,7 +69,7 @@ def test_a_delivery_without_a_number_cannot_be_put_in_order(spark, tmp_path):
 def test_the_quarantine_reads_back_any_text(spark, tmp_path):
     # Made-up garbage with everything that CSV treats specially.
     texts = ['a,"b",c', '""', '"', "\\", '\\"', 'end\\",', "#x", "a\rb", "a\0b", "null", "ñ 🚗"]
-    texts.append("x" * 499 + " cut after a space")
+    texts += ['\0{"zeroed":\0', "x" * 499 + " cut after a space"]
     deliver(tmp_path / "in", 1, TRIPS, texts)
     deliver(tmp_path / "in", 2, TRIPS, [event(1), '{"debug":1}'])
     quarantine = Quarantine(Location(spark, str(tmp_path / "out")))
