@@ -16,18 +16,22 @@ def trips(name: str = "num_trips", where: Column | None = None) -> Column:
 
 
 def revenue(name: str = "total_revenue_eur") -> Column:
+    """The sum of the euro fares, null if there are none."""
     return F.sum("price_eur").alias(name)
 
 
 def mean_price(name: str = "avg_trip_price_eur") -> Column:
+    """The mean euro fare."""
     return mean("price_eur").alias(name)
 
 
 def mean_ride_minutes() -> Column:
+    """The mean time between a trip's last two kept events."""
     return mean("effective_trip_duration_minutes").alias("avg_effective_trip_duration_min")
 
 
 def mean_waiting_minutes() -> Column:
+    """The mean time from ordering until the ride."""
     return mean("waiting_time_minutes").alias("avg_waiting_time_min")
 
 

@@ -11,14 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farehouse.functions.stops import PLAIN_STOP
-from farehouse.functions.strict_json import NUMBER, TAG, parse_object, untagged, using
+from farehouse.functions.strict_json import NUMBER, PLAIN_STRING, TAG, parse_object, untagged, using
 
 ALL_KNOWN = "}"
 HAS_OTHERS = "+"
 
-_PLAIN_STRING = r'"[^"\\\p{Cntrl}]*+"'
-_PLAIN_LIST = rf"\[(?:(?:{PLAIN_STOP}|{_PLAIN_STRING})(?:, ?+(?!\])|(?=\])))*+\]"
-_PLAIN_VALUE = f"{_PLAIN_STRING}|null|{_PLAIN_LIST}|{NUMBER}|true|false"
+_PLAIN_LIST = rf"\[(?:(?:{PLAIN_STOP}|{PLAIN_STRING})(?:, ?+(?!\])|(?=\])))*+\]"
+_PLAIN_VALUE = f"{PLAIN_STRING}|null|{_PLAIN_LIST}|{NUMBER}|true|false"
 
 
 def plain_values(text: Column, names: Sequence[str]) -> Column:

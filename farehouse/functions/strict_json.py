@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 TAG = "~"
 NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# A string without escapes, whose JSON text is therefore its value in quotes.
+PLAIN_STRING = r'"[^"\\\p{Cntrl}]*+"'
 
+_PLAIN_STRINGS = rf"^\[{PLAIN_STRING}(?:, ?{PLAIN_STRING})*+\]\z"
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _OTHER_INFINITY = rf'^(?:[^"+-]++|"{_STRING_BODY}"|\+(?!I)|-(?!INF))*+[+-]'
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
@@ -39,7 +42,8 @@ def parse_array(text: Column) -> Column:
 
 def array_length(text: Column) -> Column:
     """The number of top-level elements; 0 if `text` is null or no JSON array."""
-    return F.coalesce(F.array_size(parse_array(text)), F.lit(0))
+    counted = F.when(text.rlike(_PLAIN_STRINGS), F.json_array_length(text))
+    return F.coalesce(counted, F.array_size(parse_array(text)), F.lit(0))
 
 
 def nested_array(token: Column, name: str) -> Column:

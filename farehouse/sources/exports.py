@@ -52,13 +52,14 @@ def read_exports(
     return _numbered(check_lines(lines, entities))
 
 
-def stream_exports(
-    spark: SparkSession, folder: str, entity: Entity, files_per_batch: int | None = None
-) -> DataFrame:
-    """The lines of an entity's files as they land in delivery folders, for `check_batch`."""
-    limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+def stream_exports(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
+    """The lines of an entity's files as they land in delivery folders, for `check_batch`.
+
+    A batch takes all files that have landed. With a limit Spark would choose them by modification
+    time, which for a backlog or the parts of one export need not be their order.
+    """
     glob = f"{folder}/*/{_name_glob(entity)}"
-    return _located(spark.readStream.load(glob, "text", _SCHEMA, **_OPTIONS, **limit), folder)
+    return _located(spark.readStream.load(glob, "text", _SCHEMA, **_OPTIONS), folder)
 
 
 def check_batch(batch: DataFrame, entity: Entity) -> DataFrame:

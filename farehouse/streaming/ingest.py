@@ -13,13 +13,9 @@ from farehouse.streaming.batches import for_each_batch
 
 
 def ingest_exports(
-    warehouse: Warehouse,
-    exports: str,
-    entity: Entity,
-    every: str | None = None,
-    files_per_batch: int | None = None,
+    warehouse: Warehouse, exports: str, entity: Entity, every: str | None = None
 ) -> StreamingQuery:
-    """Repair, quarantine and append the entity's files. Deliveries must land in their order.
+    """Repair, quarantine and append the entity's files. Deliveries must land whole and in order.
 
     The checkpoint skips files that were seen and the raw table itself skips keys that were seen, so
     there is no state that could expire, and a batch that is offered again adds nothing.
@@ -39,5 +35,5 @@ def ingest_exports(
 
     warehouse.create_layers()
     warehouse.raw(entity).create_if_absent(entity.raw_schema)
-    lines = stream_exports(spark, exports, entity, files_per_batch)
+    lines = stream_exports(spark, exports, entity)
     return for_each_batch(lines, warehouse.root / "progress" / entity.name, load, every)

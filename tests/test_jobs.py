@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from farehouse import cli
+from farehouse.concurrency import concurrently
 from farehouse.entities import CARS, DRIVERS, ENTITIES, TRIPS, USERS
 from farehouse.operators.constraints import KeyViolationError
 from farehouse.plans import audits, elt, exploration, reporting, upserts
@@ -80,10 +81,14 @@ def warehouse(spark, after_first, tmp_path) -> Warehouse:
 
 
 def assert_same_contents(actual: Warehouse, expected: Warehouse) -> None:
-    for place, table in expected.tables().items():
-        assert_same_rows(actual.tables()[place].read(), table.read())
-    for part in ("invalid_lines", "refused_lines", "load_counts"):
-        assert_same_rows(getattr(actual.quarantine, part)(), getattr(expected.quarantine, part)())
+    def contents(warehouse: Warehouse) -> list[list]:
+        set_aside = warehouse.quarantine
+        frames = [table.read() for table in warehouse.tables().values()]
+        frames += [set_aside.invalid_lines(), set_aside.refused_lines(), set_aside.load_counts()]
+        return concurrently(warehouse.spark, [rows.collect for rows in frames])
+
+    for got, wanted in zip(contents(actual), contents(expected)):
+        assert_same_rows(got, wanted)
 
 
 def versions(warehouse: Warehouse) -> dict:

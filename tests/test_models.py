@@ -54,7 +54,8 @@ def test_a_version_covers_the_time_before_its_own_update(spark):
 
 
 def test_products_are_counted_only_in_a_list(spark):
-    counts = {'["a", "a", null]': 3, "[]": 0, '{"main": "a"}': 0, None: 0}
+    counts = {'["a", "a", null]': 3, '["a,b","c"]': 2, '["a",]': 0, '{"main": "a"}': 0, None: 0}
+    counts |= {"[]": 0, '["a"] and more': 0}
     versions = [version(CARS, "c1", i, product_ids=ids) for i, ids in enumerate(counts)]
     cars = build_dimension(received(spark, CARS, versions), CARS)
     assert_same_rows(cars.select("product_ids", "num_products"), counts.items())

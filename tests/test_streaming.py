@@ -124,23 +124,27 @@ def test_revenue_is_taken_back_when_a_closing_row_is_displaced(spark, store, fee
     assert_same_rows(table.read(), [(None, today, 1, Decimal(5)), ("ES", tomorrow, 1, Decimal(5))])
 
 
-@pytest.mark.parametrize("files_per_batch", [None, 1])
-def test_ingest_keeps_the_first_record_of_a_key_across_restarts(spark, tmp_path, files_per_batch):
+@pytest.mark.parametrize("one_by_one", [True, False])
+def test_ingest_keeps_the_first_record_of_a_key_across_restarts(spark, tmp_path, one_by_one):
     warehouse, exports = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "exports"
 
     def drain() -> None:
-        ingest_exports(warehouse, str(exports), TRIPS, None, files_per_batch).awaitTermination()
+        ingest_exports(warehouse, str(exports), TRIPS).awaitTermination()
 
     deliver(exports, 1, USERS, [version(USERS, "u1", 0)])
     drain()
     assert warehouse.raw(TRIPS).read().isEmpty()
 
     # The literal lines are deliberately corrupted.
-    deliver(exports, 2, TRIPS, [event(5, reason="first"), "{", event(5, reason="second")])
-    drain()
-    deliver(exports, 3, TRIPS, [event(5, reason="third"), "{}"])
-    deliver(exports, 10, TRIPS, [event(-100_000, reason="very late")])
-    drain()
+    deliveries = {
+        2: [event(5, reason="first"), "{", event(5, reason="second")],
+        3: [event(5, reason="third"), "{}"],
+        10: [event(5, reason="fourth"), event(-100_000, reason="very late")],
+    }
+    for number, lines in deliveries.items():
+        deliver(exports, number, TRIPS, lines)
+        if one_by_one:
+            drain()
     drain()
 
     assert_same_rows(warehouse.raw(TRIPS).read().select("reason"), [("first",), ("very late",)])
