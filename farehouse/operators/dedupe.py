@@ -47,7 +47,7 @@ def unseen_records(
 ) -> DataFrame:
     """What an insert that ignores known keys adds: the first arrival of each new id and time.
 
-    Only the key columns of `stored` are read, and not from files that predate all offered records.
+    Only the key columns of `stored` are read, and only keys that might match are shuffled.
     """
     id_column, time = key
     recent = stored.select(*key).where(F.col(time) >= offered.select(F.min(time)).scalar())

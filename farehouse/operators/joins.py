@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.storage.filesystem import input_bytes
+from farehouse.storage.scratch import materialize
 
 # The number of ways in which a hot join key is split.
 SALTS = 256
@@ -40,9 +41,16 @@ def thin_out(history: DataFrame, ids: DataFrame) -> DataFrame:
     return history.join(F.broadcast(bit_set), passes, "semi")
 
 
-def rows_with_ids(history: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of `history` that match the single column of `ids`."""
+def rows_with_ids(history: DataFrame, ids: DataFrame, stored_by: str | None = None) -> DataFrame:
+    """The rows of `history` that match the single column of `ids`.
+
+    `stored_by` names an integer column that numbers the writes of the history. If that is large, a
+    first pass over just the ids finds how far back the matches go, and older files are skipped.
+    """
     (column,) = ids.columns
+    if stored_by and input_bytes(history) >= THIN_OUT_FROM_BYTES:
+        earliest = materialize(rows_with_ids(history, ids).agg(F.min(stored_by).alias("earliest")))
+        history = history.where(F.col(stored_by) >= earliest.scalar())
     is_wanted = splittable_equality(F.col(column), F.col("_wanted"))
     return thin_out(history, ids).join(ids.toDF("_wanted").distinct(), is_wanted, "semi")
 

@@ -54,7 +54,7 @@ class LiveTable(ABC):
 
         records = log.read()
         ids = records.where(F.col("batch_id") == batch_id).select(self.entity.raw_id)
-        self._update(ids, rows_with_ids(records, ids), batch_id)
+        self._update(ids, rows_with_ids(records, ids, stored_by="batch_id"), batch_id)
 
     @property
     def _result(self) -> Table:

@@ -170,9 +170,9 @@ def test_a_salted_join_equals_a_plain_one(spark):
 
 def test_rows_with_ids_is_exact(spark, thinning):
     history = spark.range(20_000).selectExpr("id AS number", "string(id div 2) AS id")
-    ids = frame(spark, "id string", [(str(n),) for n in [7, *range(0, 12_000, 7)]] + [(None,)])
-    found = joins.rows_with_ids(history, ids)
-    assert_same_rows(found, [(n, str(n // 2)) for n in range(20_000) if n // 2 % 7 == 0])
+    ids = frame(spark, "id string", [(str(n),) for n in [700, *range(700, 12_000, 7)]] + [(None,)])
+    found = joins.rows_with_ids(history, ids, stored_by="number")
+    assert_same_rows(found, [(n, str(n // 2)) for n in range(1400, 20_000) if n // 2 % 7 == 0])
 
 
 def test_key_checks_count_each_kind_of_breach(spark):
