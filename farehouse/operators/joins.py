@@ -9,7 +9,7 @@ from farehouse.storage.scratch import materialize
 # The number of ways in which a hot join key is split.
 SALTS = 256
 # A history below this size is cheaper to shuffle than to thin out.
-THIN_OUT_FROM_BYTES = 1 << 30
+THIN_OUT_FROM_BYTES = 128 << 20
 # The bit set has at most this many rows of two longs, whatever the number of ids.
 _BIT_SET_WORDS = 1 << 22
 
