@@ -8,6 +8,9 @@ from farehouse.storage.scratch import materialize
 
 # The number of ways in which a hot join key is split.
 SALTS = 256
+# Tables of fixed-width rows are broadcast up to this many rows, and shuffled beyond.
+BROADCAST_ROWS_SETTING = "spark.farehouse.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
 # A history below this size is cheaper to shuffle than to thin out.
 THIN_OUT_FROM_BYTES = 128 << 20
 # The bit set has at most this many rows of two longs, whatever the number of ids.
@@ -24,6 +27,17 @@ def splittable_equality(left: Column, right: Column) -> Column:
     return (left == right) & (F.xxhash64(left) == F.xxhash64(right))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a stored table of narrow rows may be broadcast. This counts its rows."""
+    limit = rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
+    return rows.count() <= int(limit)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Spare the other side of a join its shuffle, if these narrow, stored rows are few enough."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
 def thin_out(history: DataFrame, ids: DataFrame) -> DataFrame:
     """Drop, without a shuffle, most rows of a large `history` that match no value in `ids`.
 

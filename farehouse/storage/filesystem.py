@@ -51,6 +51,15 @@ class Location:
         finally:
             stream.close()
 
+    def create_file(self, content: bytes) -> None:
+        """Write a small file, which must be new."""
+        filesystem, path = self._resolve()
+        stream = filesystem.create(path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def publish_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         filesystem, path = self._resolve()

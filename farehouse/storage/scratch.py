@@ -19,9 +19,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[OwnedFolder | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession) -> OwnedFolder:
+def scratch_folder(spark: SparkSession, scoped: bool = True) -> OwnedFolder:
     """A new empty folder that lasts as long as the enclosing `scratch_scope` or the application."""
-    parent = _scope.get() or Location(spark, _checkpoint_folder(spark))
+    parent = (scoped and _scope.get()) or Location(spark, _checkpoint_folder(spark))
     return (parent / f"farehouse-{uuid.uuid4().hex}").create_owned_folder()
 
 
