@@ -3,7 +3,8 @@
 Waiting pieces are range-sorted by length and the gaps of open sequences by room, which gives each a
 rank among its equals. Every superstep then
 
-1. opens as many sequences as are certainly still needed;
+1. calls up the pieces of at least a third of the longest, so that short ones are left to fill up,
+   and opens as many sequences as these certainly need;
 2. sweeps from the longest pieces down, matching them to their successors: the tightest gaps that
    hold them. Only the number of rows in each range crosses between ranges;
 3. settles the claims on equal gaps by rank: every gap works out the ranks of its own pieces;
@@ -105,12 +106,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     while waiting.any():
         gaps = gaps.where(F.col("room") >= int(np.flatnonzero(waiting)[0]))
         rooms = _histogram(gaps, "room", capacity)
-        needed = sequences_needed(waiting, rooms)
+        called = waiting * (3 * np.arange(capacity + 1) >= np.flatnonzero(waiting)[-1])
+        needed = sequences_needed(called, rooms)
         rooms[capacity] += needed
         gaps = gaps.union(_empty_sequences(spark, opened, needed, capacity))
         opened += needed
 
-        matches = sweep(waiting, placed, rooms)
+        matches = sweep(called, placed, rooms)
         for match in matches:
             count = (match.stop_gap - match.first_gap) * match.each
             waiting[match.length] -= count
