@@ -44,7 +44,7 @@ class Mixture:
     """What to mix.
 
     `weights` maps sources to weights, with 0 for the others, or is a pattern that repeats over the
-    sources in code point order, null last. The sources share `volume` times the words of the corpus.
+    sources in code point order, null last. They share `volume` times the words of the corpus.
     None gives more than `max_epochs` times its own words; what it cannot give, the others share.
 
     Blocks have `block_words` words, or as many fewer as it takes for one block to be at most

@@ -92,7 +92,8 @@ def near_duplicate_groups(
     rows.
     """
     texts = docs.select(
-        F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")
+        F.col(id_column).cast("long").alias("doc_id"),
+        F.col(text_column).cast("string").alias("text"),
     )
     sketches = materialize(_sketch(texts, similarity))
     takes_part = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
@@ -314,7 +315,7 @@ def _confirm_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _sets_of(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """`node` and `shingles` of just these documents. Sets are larger than texts, so few are kept."""
+    """`node` and `shingles` of just these documents. Sets outweigh texts, so few are kept."""
 
     def full_sets(batch: pa.Array) -> pa.Array:
         sets = shingle_sets(batch, similarity.shingle_words)

@@ -154,7 +154,8 @@ class Layout:
     def _choose_articles(self, declared: list[int]) -> set[int]:
         """The best declared element and its like siblings. Teasers beside the text do not count."""
         elements = self.elements
-        prose = sum(len(b.text) - b.linked for b in self.blocks if not elements[b.element].furniture)
+        candidates = [block for block in self.blocks if not elements[block.element].furniture]
+        prose = sum(len(block.text) - block.linked for block in candidates)
 
         def merit(number: int) -> tuple:
             element = elements[number]

@@ -23,7 +23,7 @@ MIXTURE = Mixture(weights=(3, 1, 2), volume=1.5, max_epochs=2, shards=SHARDS)
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's place in 24 shards of near-equal bytes, cut by language, source and length."""
+    """Each document's place in 24 shards of even bytes, cut by language, source and length."""
     dimensions = ["lang", "source", F.log1p(F.octet_length("text"))]
     placed = assign_shards(_table(spark, sf_dir, "documents"), dimensions, shards=SHARDS)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")

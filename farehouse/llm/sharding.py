@@ -175,7 +175,8 @@ def _find_splits(
             first, stop = node.shard, nodes[node.shard]
             widest = max(range(dimensions), key=lambda d: node.highs[d] - node.lows[d])
             wanted = node.size * ((stop - first) // 2) / (stop - first)
-            splits.append(_Split(first, stop, widest, node.lows[widest], node.highs[widest], wanted))
+            low, high = node.lows[widest], node.highs[widest]
+            splits.append(_Split(first, stop, widest, low, high, wanted))
     while searching := [split for split in splits if split.cut is None]:
         cells = {split.first: [] for split in searching}
         for cell in _histograms(placed, searching, shards).collect():

@@ -158,7 +158,8 @@ class _Page:
             for block in self.layout.blocks
             if (node := self.nodes[block.element]) not in noise or node in self.articles
         ]
-        return "\n".join(block.text for block in (blocks if self.articles else self._titled(blocks)))
+        main = blocks if self.articles else self._titled(blocks)
+        return "\n".join(block.text for block in main)
 
     def _describe(self, number: int, described: dict, children: dict) -> dict:
         node, element = self.nodes[number], self.layout.elements[number]
@@ -236,7 +237,8 @@ def _merge(outlines: DataFrame) -> DataFrame:
     nodes = layouts.withColumn("node", F.col("lineage")[0]).join(texts, "node", "left")
 
     def variety(concentration: Column) -> Column:
-        return F.when(pages > 1, F.greatest(1 - concentration / F.log(pages), F.lit(0))).otherwise(1)
+        entropy = F.greatest(1 - concentration / F.log(pages), F.lit(0))
+        return F.when(pages > 1, entropy).otherwise(1)
 
     chars, branch_chars = F.zeroifnull("chars"), F.col("branch_chars")
     prior = F.try_divide("prior_chars", chars)
@@ -250,15 +252,13 @@ def _merge(outlines: DataFrame) -> DataFrame:
     facts = F.struct(
         "host", F.get("lineage", 1).alias("parent"), "label", "pages", "presentation", "content"
     )
-    at_home = F.col("pos") == 0
+    at_home, received = F.col("pos") == 0, F.sum(F.col("own") * F.pow(ATTENUATION, "pos"))
     return (
         nodes.select(facts.alias("facts"), own.alias("own"), branch_chars, F.posexplode("lineage"))
         .groupBy(F.col("col").alias("node"))
         .agg(
             F.max(F.when(at_home, F.col("facts"))).alias("facts"),
-            F.try_divide(
-                F.sum(F.col("own") * F.pow(ATTENUATION, "pos")), F.max(F.when(at_home, branch_chars))
-            ).alias("blend"),
+            F.try_divide(received, F.max(F.when(at_home, branch_chars))).alias("blend"),
         )
         .select("node", "facts.*", F.round(F.zeroifnull("blend"), 9).alias("importance"))
     )
