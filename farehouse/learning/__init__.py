@@ -1 +1,5 @@
 """Models learned from the trip fact: demand centres, fares, completion and hourly demand."""
+
+
+class NotConvergedError(RuntimeError):
+    """A fit reached its limit of passes. No result is given for a model that is not finished."""

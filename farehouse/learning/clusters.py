@@ -7,6 +7,7 @@ are merged into one weighted point, and a pass shuffles only a few sums per cent
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.learning import NotConvergedError
 from farehouse.models.fact import priced_rows
 from farehouse.operators.frames import select_once, union_all
 from farehouse.operators.timeline import Timeline, sum_before, total
@@ -15,7 +16,8 @@ from farehouse.storage.scratch import materialize
 CENTERS_PER_COUNTRY = 8
 # A country is settled once moving its centres would lower its error by less than this share.
 SETTLED_GAIN = 0.02
-MAX_PASSES = 100
+# A country that is not settled after this many passes raises an error.
+MAX_PASSES = 1000
 
 
 def pickup_clusters(fact: DataFrame, count: int = CENTERS_PER_COUNTRY) -> DataFrame:
@@ -32,14 +34,15 @@ def pickup_clusters(fact: DataFrame, count: int = CENTERS_PER_COUNTRY) -> DataFr
     )
 
     centers = materialize(_strip_means(points, count))
-    settled = []
-    for passes_left in reversed(range(MAX_PASSES)):
-        is_settled = _is_settled(count) if passes_left else F.lit(True)
+    settled, is_settled = [], _is_settled(count)
+    for _ in range(MAX_PASSES):
         countries = materialize(_assign(points, centers, count).withColumn("settled", is_settled))
         settled.append(countries.where("settled"))
         centers = countries.where("NOT settled").select("user_country", _moved_centers(count))
         if centers.isEmpty():
             break
+    else:
+        raise NotConvergedError(f"The centres are still moving after {MAX_PASSES} passes")
 
     return (
         union_all(settled)

@@ -1,89 +1,114 @@
 """Additive models with one effect per category of each feature, fitted with Spark ML.
 
 Rows with the same categories are merged into one weighted row before fitting. That gives the same
-model, and the solver's many passes then go over the combinations rather than over all trips.
-Categories are hashed, so no list of them is gathered and an unseen one simply has no effect.
+model, and the solver's many passes then go over the combinations rather than over all trips. A
+category that training did not see has no effect. Features that also have a trend follow it there.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+from pyspark.ml import Pipeline, PipelineModel, Predictor
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.learning import NotConvergedError
 from farehouse.storage.scratch import materialize
 
 Features = Mapping[str, Column]
 
-HASH_SLOTS = 1 << 15
-_SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 30, "tol": 1e-4}
+# A fit that needs this many iterations raises an error.
+MAX_ITERATIONS = 1000
+_SOLVER = {"weightCol": "weight", "standardization": False, "tol": 1e-6}
 
 
 def estimate_mean(
-    training: DataFrame, scored: DataFrame, features: Features, target: Column, shrinkage: float
+    training: DataFrame,
+    scored: DataFrame,
+    features: Features,
+    target: Column,
+    shrinkage: float,
+    trends: Sequence[str] = (),
 ) -> DataFrame:
     """`scored` with `estimate`, by ridge regression of `target`. Null without training rows.
 
-    A category with `shrinkage` rows gets about half the effect that its rows suggest.
+    A category with `shrinkage` rows gets about half the effect that its rows suggest. `trends`
+    names numeric features that get a slope as well.
     """
-    by_categories = training.groupBy(*_categories(features))
-    cells = materialize(
-        by_categories.agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
-    )
-    rows = _total_weight(cells)
-    if not rows:
-        return _without_estimate(scored)
-    solver = LinearRegression(regParam=shrinkage / rows, solver="l-bfgs", **_SOLVER)
-    predictions = solver.fit(_hashed(cells, features)).transform(_featurized(scored, features))
-    return predictions.select(*scored.columns, F.col("prediction").alias("estimate"))
+    by_categories = training.groupBy(*_inputs(features, trends))
+    cells = by_categories.agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
+    solver = LinearRegression(**_SOLVER)
+    return _estimate(cells, scored, features, trends, solver, shrinkage, F.col("prediction"))
 
 
 def estimate_chance(
-    training: DataFrame, scored: DataFrame, features: Features, outcome: Column, shrinkage: float
+    training: DataFrame,
+    scored: DataFrame,
+    features: Features,
+    outcome: Column,
+    shrinkage: float,
+    trends: Sequence[str] = (),
 ) -> DataFrame:
     """`scored` with `estimate`, by logistic regression of `outcome`. Null without training rows.
 
     `shrinkage` is the inverse of the variance expected of an effect on the log odds.
     """
-    by_categories = training.groupBy(*_categories(features), outcome.cast("double").alias("label"))
-    cells = materialize(by_categories.agg(F.count("*").alias("weight")))
-    rows = _total_weight(cells)
-    if not rows:
-        return _without_estimate(scored)
-    solver = LogisticRegression(regParam=shrinkage / rows, family="binomial", **_SOLVER)
-    predictions = solver.fit(_hashed(cells, features)).transform(_featurized(scored, features))
+    label = outcome.cast("double").alias("label")
+    cells = training.groupBy(*_inputs(features, trends), label).agg(F.count("*").alias("weight"))
+    solver = LogisticRegression(family="binomial", **_SOLVER)
     chance = vector_to_array(F.col("probability"))[1]
-    return predictions.select(*scored.columns, chance.alias("estimate"))
+    return _estimate(cells, scored, features, trends, solver, shrinkage, chance)
 
 
-def _category_column(feature: str) -> str:
-    return f"category_{feature}"
+def _inputs(features: Features, trends: Sequence[str]) -> list[Column]:
+    """Each feature as text, with null as a category of its own, and each trend as a number."""
+    categories = [F.array(v).cast("string").alias(f"category_{n}") for n, v in features.items()]
+    return categories + [features[name].cast("double").alias(f"trend_{name}") for name in trends]
 
 
-def _categories(features: Features) -> list[Column]:
-    """Each feature as text, with null as a category of its own."""
-    return [
-        F.array(value).cast("string").alias(_category_column(name))
-        for name, value in features.items()
+def _estimate(
+    cells: DataFrame,
+    scored: DataFrame,
+    features: Features,
+    trends: Sequence[str],
+    solver: Predictor,
+    shrinkage: float,
+    estimate: Column,
+) -> DataFrame:
+    cells, weight = materialize(cells), F.col("weight")
+    slopes = [f"trend_{name}" for name in trends]
+    means = [
+        F.try_divide(F.sum(weight * F.col(name)), F.sum(F.when(F.isnotnull(name), weight)))
+        for name in slopes
     ]
+    rows, *usual = cells.agg(F.sum(weight), *map(F.zeroifnull, means)).first()
+    if not rows:
+        return scored.withColumn("estimate", F.lit(None).cast("double"))
 
+    def filled(inputs: DataFrame) -> DataFrame:
+        return inputs.withColumns({n: F.coalesce(n, F.lit(mean)) for n, mean in zip(slopes, usual)})
 
-def _hashed(rows: DataFrame, features: Features) -> DataFrame:
-    columns = [_category_column(name) for name in features]
-    hasher = FeatureHasher(numFeatures=HASH_SLOTS, inputCols=columns, outputCol="features")
-    return hasher.transform(rows)
-
-
-def _featurized(rows: DataFrame, features: Features) -> DataFrame:
-    return _hashed(rows.select("*", *_categories(features)), features)
-
-
-def _total_weight(cells: DataFrame) -> int | None:
-    return cells.agg(F.sum("weight")).first()[0]
+    solver.setParams(regParam=shrinkage / rows, maxIter=MAX_ITERATIONS)
+    model = _fit(filled(cells), list(features), slopes, solver)
+    predictions = model.transform(filled(scored.select("*", *_inputs(features, trends))))
+    return predictions.select(*scored.columns, estimate.alias("estimate"))
 
 
-def _without_estimate(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("estimate", F.lit(None).cast("double"))
+def _fit(cells: DataFrame, names: list[str], slopes: list[str], solver: Predictor) -> PipelineModel:
+    categories, numbers, flags = (
+        [f"{form}_{name}" for name in names] for form in ("category", "number", "flags")
+    )
+    stages = [
+        # Unseen categories get the last number, which is the one that has no flag.
+        StringIndexer(inputCols=categories, outputCols=numbers, handleInvalid="keep"),
+        OneHotEncoder(inputCols=numbers, outputCols=flags, dropLast=True),
+        VectorAssembler(inputCols=flags + slopes, outputCol="features"),
+        solver,
+    ]
+    model = Pipeline(stages=stages).fit(cells)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise NotConvergedError(f"The fit has not converged in {MAX_ITERATIONS} iterations")
+    return model

@@ -16,8 +16,6 @@ from farehouse.operators.dedupe import first_per_key
 from farehouse.storage.scratch import materialize
 
 KM_PER_DEGREE = 111.2
-# Shorter and longer routes are too rare to tell apart, and mostly have faulty coordinates.
-SHORTEST_KM, LONGEST_KM = 0.5, 32.0
 
 FARE_SHRINKAGE = 0.25
 COMPLETION_SHRINKAGE = 10.0
@@ -29,14 +27,17 @@ def quote_fares(fact: DataFrame, score_from: date) -> DataFrame:
     """The paid drop-offs from `score_from` on, each with the fare that the model would quote.
 
     A tariff scales with distance, car type and hour, so the model is additive in the logarithm of
-    the fare. That also keeps the rare absurd price from distorting it.
+    the fare. That also keeps the rare absurd price from distorting it. Lengths that no training
+    ride had follow the power law that fits the others.
     """
     paid = fact.where((F.col("reason") == DROP_OFF) & (F.col("price_eur") > 0))
     rides = materialize(
         paid.select("trip_id", "updated_at", "price_eur", "car_type", *_KNOWN_AT_ORDERING)
     ).dropna(subset=ROUTE_COLUMNS)
     features = {**_place_and_time(), "distance": _distance_band(6), "car": F.col("car_type")}
-    quotes = estimate_mean(*_split(rides, score_from), features, F.log("price_eur"), FARE_SHRINKAGE)
+    quotes = estimate_mean(
+        *_split(rides, score_from), features, F.log("price_eur"), FARE_SHRINKAGE, ["distance"]
+    )
     predicted = F.exp("estimate").alias("predicted_eur")
     return quotes.select("trip_id", "updated_at", "user_country", "price_eur", predicted)
 
@@ -54,8 +55,9 @@ def predict_completion(fact: DataFrame, score_from: date) -> DataFrame:
         *_KNOWN_AT_ORDERING,
     )
     features = {**_place_and_time(), "distance": _distance_band(2), "reserved": F.col("reserved")}
+    training, scored = _split(materialize(trips), score_from)
     chances = estimate_chance(
-        *_split(materialize(trips), score_from), features, F.col("completed"), COMPLETION_SHRINKAGE
+        training, scored, features, F.col("completed"), COMPLETION_SHRINKAGE, ["distance"]
     )
     return chances.select("trip_id", "completed", F.col("estimate").alias("p_completed"))
 
@@ -68,13 +70,17 @@ def _split(rows: DataFrame, score_from: date) -> tuple[DataFrame, DataFrame]:
 
 def _place_and_time() -> Features:
     whole_degrees = F.array(F.rint("start_lat"), F.rint("start_lon")).try_cast("array<int>")
-    return {"country": F.col("user_country"), "area": whole_degrees, "hour": F.col("start_hour")}
+    area = F.when(_is_on_earth("start"), whole_degrees)
+    return {"country": F.col("user_country"), "area": area, "hour": F.col("start_hour")}
+
+
+def _is_on_earth(side: str) -> Column:
+    return F.col(f"{side}_lat").between(-90, 90) & F.col(f"{side}_lon").between(-180, 180)
 
 
 def _distance_band(bands_per_doubling: int) -> Column:
     """The straight-line length of the route on a logarithmic scale, null if it is unknown."""
     north = F.col("end_lat") - F.col("start_lat")
     east = (F.col("end_lon") - F.col("start_lon")) * F.cos(F.radians("start_lat"))
-    km = F.hypot(north, east) * KM_PER_DEGREE
-    clipped = F.when(km < SHORTEST_KM, SHORTEST_KM).when(km > LONGEST_KM, LONGEST_KM).otherwise(km)
-    return F.floor(F.log2(clipped) * bands_per_doubling)
+    km = F.when(_is_on_earth("start") & _is_on_earth("end"), F.hypot(north, east) * KM_PER_DEGREE)
+    return F.floor(F.log2(1 + km) * bands_per_doubling)

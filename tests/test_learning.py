@@ -8,6 +8,7 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
+from farehouse.learning import NotConvergedError, clusters, effects
 from farehouse.learning.clusters import pickup_clusters
 from farehouse.learning.forecast import forecast_week
 from farehouse.learning.trip_models import KM_PER_DEGREE, predict_completion, quote_fares
@@ -19,13 +20,14 @@ SCORE_FROM = date(2024, 1, 22)
 LATER = datetime(2024, 1, 25, 9)
 
 
-def market(count: int) -> list[dict]:
+def market(count: int, lengths: tuple[float, float] = (1, 15)) -> list[dict]:
     """Fares rise with distance, for vans and at rush hour, when trips also fail more often."""
     rng = random.Random(17)
 
     def trip() -> dict:
         start = MONDAY + timedelta(hours=rng.uniform(0, 28 * 24))
-        country, car, km = rng.choice(["ES", None]), rng.choice(["van", "cab"]), rng.uniform(1, 15)
+        country, car = rng.choice(["ES", None]), rng.choice(["van", "cab"])
+        km = rng.uniform(*lengths)
         rush = 16 <= start.hour < 22
         tariff = (2 if country else 1) * (1.4 if car == "van" else 1) * (1.3 if rush else 1)
         fare = (2 + km) * tariff
@@ -61,6 +63,29 @@ def test_fares_are_quoted_within_a_few_percent_whatever_they_turn_out_to_be(spar
     assert 1 < quotes["unseen"].predicted_eur < 100
 
 
+def test_long_routes_are_quoted_by_their_length_even_beyond_those_seen(spark):
+    trips = market(2000, lengths=(33, 200))
+    cab = trips[0] | {"start_at": LATER, "reason": "drop_off"}
+    cab |= {"user_country": None, "car_type": "cab"}
+    lengths = (40, 100, 190, 600)
+    trips += [cab | {"trip_id": f"{km} km", "end_lat": 40 + km / KM_PER_DEGREE} for km in lengths]
+    quotes = {row.trip_id: row for row in quote_fares(fact(spark, trips), SCORE_FROM).collect()}
+    errors = [abs(row.predicted_eur / float(row.price_eur) - 1) for row in quotes.values()]
+    assert median(errors) < 0.05
+    for km in lengths:
+        assert quotes[f"{km} km"].predicted_eur == pytest.approx(2 + km, rel=0.15)
+
+
+def test_a_fit_that_has_not_converged_gives_no_result(spark, monkeypatch):
+    monkeypatch.setattr(effects, "MAX_ITERATIONS", 2)
+    with pytest.raises(NotConvergedError):
+        predict_completion(fact(spark, market(300)), SCORE_FROM)
+    monkeypatch.setattr(clusters, "MAX_PASSES", 1)
+    pickups = [{"start_lat": 0.0, "start_lon": 1.3**number / 1000} for number in range(40)]
+    with pytest.raises(NotConvergedError):
+        pickup_clusters(fact(spark, pickups), count=3)
+
+
 def test_completion_is_ranked_and_calibrated(spark):
     trips = market(8000)
     trips += [
