@@ -1,48 +1,79 @@
 """Revenue and prices: overall, by country and over time."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from farehouse.analytics import measures
-from farehouse.functions.decimals import AMOUNT, LARGE_AMOUNT, mean, quotient
-from farehouse.functions.trips import has_price
-from farehouse.models.fact import ended_rows, priced_rows
-from farehouse.operators.quantiles import exact_quantiles
-
-# The periods of `revenue_over_time`, coarsest first, and what a row of each is called.
-_PERIODS = {"trip_year": "yearly", "trip_month": "monthly", "trip_date": "daily"}
-
-
-def business_overview(fact: DataFrame) -> DataFrame:
-    """The headline figures in one row. Trips that ended without a price count in the durations."""
-    return ended_rows(fact).agg(
-        measures.trips("total_trips"),
-        measures.trips("valid_trips", where=has_price()),
-        measures.revenue(),
-        measures.mean_price(),
-        measures.mean_ride_minutes(),
-        measures.mean_waiting_minutes(),
-        measures.revenue_per_minute(),
-        F.count_distinct("user_country").alias("num_countries"),
-    )
+from farehouse.analytics.measures import (
+    ENDED,
+    HAS_PRICE,
+    MEAN_RIDE,
+    MEAN_TRIP_PRICE,
+    MEAN_WAITING,
+    PRICED,
+    REVENUE,
+    REVENUE_PER_MINUTE,
+    TRIPS,
+)
+from farehouse.analytics.views import View
+from farehouse.functions.decimals import AMOUNT, LARGE_AMOUNT, mean_sql, quotient_sql
+
+_EUROS = f"CAST(sum(euros) AS {LARGE_AMOUNT})"
+
+
+@View
+def trips_with_reason(fact: str) -> str:
+    """The fact rows that close a trip, with all their columns."""
+    return f"SELECT * FROM {fact} WHERE {ENDED}"
+
+
+@View
+def business_overview(fact: str) -> str:
+    """The headline figures in one row. Trips that ended without a price count in the durations.
+
+    Rows are first reduced to one per trip, since several distinct counts would copy each of them.
+    """
+    ride, waiting = (f"CAST(sum({name}) AS decimal(30,6))" for name in ("ride", "waiting"))
+    return f"""
+        WITH trips AS (
+            SELECT
+                collect_set(user_country) AS countries,
+                struct(
+                    bool_or({HAS_PRICE}) AS priced,
+                    sum(price_eur) AS euros,
+                    count(price_eur) AS fares,
+                    sum(effective_trip_duration_minutes) AS ride,
+                    count(effective_trip_duration_minutes) AS rides,
+                    sum(waiting_time_minutes) AS waiting,
+                    count(waiting_time_minutes) AS waits
+                ) AS figures
+            FROM {fact} WHERE {ENDED} GROUP BY trip_id
+        ),
+        by_country AS (
+            SELECT country, if(place > 0, NULL, figures) AS once
+            FROM trips LATERAL VIEW OUTER posexplode(countries) AS place, country
+        )
+        SELECT
+            count(priced) AS total_trips,
+            count_if(priced) AS valid_trips,
+            {_EUROS} AS total_revenue_eur,
+            {quotient_sql(_EUROS, "sum(fares)")} AS avg_trip_price_eur,
+            {quotient_sql(ride, "sum(rides)")} AS avg_effective_trip_duration_min,
+            {quotient_sql(waiting, "sum(waits)")} AS avg_waiting_time_min,
+            {quotient_sql(_EUROS, ride, LARGE_AMOUNT)} AS revenue_per_minute_eur,
+            count(DISTINCT country) AS num_countries
+        FROM (SELECT country, once.* FROM by_country)
+    """
 
 
-def revenue_by_country(fact: DataFrame) -> DataFrame:
+@View
+def revenue_by_country(fact: str) -> str:
     """Trips, revenue and revenue per minute by the users' country."""
-    return (
-        priced_rows(fact)
-        .groupBy("user_country")
-        .agg(
-            measures.trips(),
-            measures.revenue(),
-            measures.mean_price(),
-            measures.mean_ride_minutes(),
-            measures.revenue_per_minute(),
-        )
-    )
+    return f"""
+        SELECT
+            user_country, {TRIPS}, {REVENUE}, {MEAN_TRIP_PRICE}, {MEAN_RIDE}, {REVENUE_PER_MINUTE}
+        FROM {fact} WHERE {PRICED} GROUP BY user_country
+    """
 
 
-def revenue_over_time(fact: DataFrame) -> DataFrame:
+@View
+def revenue_over_time(fact: str) -> str:
     """Trips and revenue overall (depth 0) and by local year (1), month (2) and day (3).
 
     `aggregation_level` names the finest date that a row has, so trips without a start are called
@@ -51,102 +82,129 @@ def revenue_over_time(fact: DataFrame) -> DataFrame:
     A rollup with a distinct count would shuffle every trip once per depth. Instead, each trip is
     credited to its first day within a period, which lets all depths be summed from the days.
     """
-    depth = F.col("depth")
-    days_by_depth = _daily_totals(priced_rows(fact)).select(
-        "*", F.posexplode("trips_by_depth").alias("depth", "trips")
+    first_in_period = ", ".join(
+        f"count_if(earlier IS NULL OR NOT {period % 'start_day'} <=> {period % 'earlier.day'})"
+        for period in ("trunc(%s, 'year')", "trunc(%s, 'month')", "%s")
     )
-    grand_total = fact.sparkSession.sql("SELECT 0 AS depth, 0L AS trips")
-    periods = [
-        F.when(depth > level, start).alias(name)
-        for level, (name, start) in enumerate(zip(_PERIODS, _period_starts(F.col("start_day"))))
-    ]
-    labels = [F.when(F.col(name).isNotNull(), label) for name, label in _PERIODS.items()]
-    return (
-        days_by_depth.unionByName(grand_total, allowMissingColumns=True)
-        .groupBy(depth, *periods)
-        .agg(
-            F.sum("trips").alias("num_trips"),
-            F.sum("euros").cast(LARGE_AMOUNT).alias("total_revenue_eur"),
-            quotient(F.sum("euros").cast(LARGE_AMOUNT), F.sum("fares")).alias("avg_trip_price_eur"),
+    return f"""
+        WITH trip_days AS (
+            SELECT
+                start_day, sum(price_eur) AS euros, count(price_eur) AS fares,
+                lag(struct(start_day AS day))
+                    OVER (PARTITION BY trip_id ORDER BY start_day) AS earlier
+            FROM {fact} WHERE {PRICED} GROUP BY trip_id, start_day
+        ),
+        days AS (
+            SELECT
+                start_day, sum(euros) AS euros, sum(fares) AS fares,
+                array(count_if(earlier IS NULL), {first_in_period}) AS trips_by_depth
+            FROM trip_days GROUP BY start_day
+        ),
+        periods AS (
+            SELECT
+                depth, trips, euros, fares,
+                if(depth > 0, trunc(start_day, 'year'), NULL) AS trip_year,
+                if(depth > 1, trunc(start_day, 'month'), NULL) AS trip_month,
+                if(depth > 2, start_day, NULL) AS trip_date
+            FROM days LATERAL VIEW posexplode(trips_by_depth) AS depth, trips
+            UNION ALL
+            SELECT 0, 0, NULL, NULL, NULL, NULL, NULL
         )
-        .withColumn("aggregation_level", F.coalesce(*reversed(labels), F.lit("total")))
-    )
+        SELECT
+            depth, trip_year, trip_month, trip_date,
+            sum(trips) AS num_trips,
+            {_EUROS} AS total_revenue_eur,
+            {quotient_sql(_EUROS, "sum(fares)")} AS avg_trip_price_eur,
+            CASE
+                WHEN trip_date IS NOT NULL THEN 'daily'
+                WHEN trip_month IS NOT NULL THEN 'monthly'
+                WHEN trip_year IS NOT NULL THEN 'yearly'
+                ELSE 'total'
+            END AS aggregation_level
+        FROM periods GROUP BY depth, trip_year, trip_month, trip_date
+    """
 
 
-def price_distribution(fact: DataFrame) -> DataFrame:
-    """Per country, how many trips are priced or free, and the spread of the positive fares."""
-    ended = ended_rows(fact).withColumn("fare", F.when(F.col("price_eur") > 0, F.col("price_eur")))
-    # The first rounding removes floating-point noise that could tip an exact half the wrong way.
-    deviation = F.round(F.stddev_samp("fare"), 9).try_cast(AMOUNT)
-    figures = ended.groupBy("user_country").agg(
-        measures.trips("total_trips"),
-        measures.trips("trips_with_price", where=has_price()),
-        measures.trips("trips_with_price_zero", where=F.col("price_eur") == 0),
-        measures.trips("trips_with_price_positive", where=F.col("price_eur") > 0),
-        mean("fare").alias("avg_price_eur"),
-        F.min("fare").alias("min_price_eur"),
-        F.max("fare").alias("max_price_eur"),
-        deviation.alias("stddev_price_eur"),
-    )
-    medians = exact_quantiles(ended, ["user_country"], "fare", {"median": 0.5}).select(
-        F.col("user_country").alias("country"),
-        F.col("median").cast(AMOUNT).alias("median_price_eur"),
-    )
-    return figures.join(medians, F.expr("user_country <=> country"), "left").select(
-        *figures.columns[:-1], "median_price_eur", "stddev_price_eur"
-    )
+@View
+def price_distribution(fact: str) -> str:
+    """Per country, how many trips are priced or free, and the spread of the positive fares.
+
+    Trips are counted from one row of flags each. The median is found among a country's distinct
+    amounts, by their counts. The deviation is first rounded to nine places, because floating-point
+    noise could tip an exact half the wrong way.
+    """
+    return f"""
+        WITH trips AS (
+            SELECT
+                user_country, bool_or({HAS_PRICE}) AS priced,
+                bool_or(price_eur = 0) AS free, bool_or(price_eur > 0) AS paid
+            FROM {fact} WHERE {ENDED} GROUP BY user_country, trip_id
+        ),
+        counts AS (
+            SELECT
+                user_country, count(*) AS total_trips, count_if(priced) AS trips_with_price,
+                count_if(free) AS trips_with_price_zero, count_if(paid) AS trips_with_price_positive
+            FROM trips GROUP BY user_country
+        ),
+        fares AS (
+            SELECT user_country, price_eur AS fare FROM {fact} WHERE {ENDED} AND price_eur > 0
+        ),
+        spread AS (
+            SELECT
+                user_country, {mean_sql("fare")} AS avg_price_eur,
+                min(fare) AS min_price_eur, max(fare) AS max_price_eur,
+                try_cast(round(stddev_samp(fare), 9) AS {AMOUNT}) AS stddev_price_eur
+            FROM fares GROUP BY user_country
+        ),
+        amounts AS (
+            SELECT
+                user_country, fare,
+                sum(count(*)) OVER (PARTITION BY user_country ORDER BY fare) AS so_far,
+                sum(count(*)) OVER (PARTITION BY user_country) AS in_all
+            FROM fares GROUP BY user_country, fare
+        ),
+        middles AS (
+            SELECT
+                user_country,
+                min(fare) FILTER (WHERE 2 * so_far >= in_all) AS below,
+                min(fare) FILTER (WHERE 2 * so_far > in_all) AS above
+            FROM amounts GROUP BY user_country
+        )
+        SELECT
+            counts.*, avg_price_eur, min_price_eur, max_price_eur,
+            CAST((below + above) / 2 AS {AMOUNT}) AS median_price_eur, stddev_price_eur
+        FROM counts
+        LEFT JOIN spread ON counts.user_country <=> spread.user_country
+        LEFT JOIN middles ON counts.user_country <=> middles.user_country
+    """
 
 
-def country_summary(fact: DataFrame, users: DataFrame, drivers: DataFrame) -> DataFrame:
+@View
+def country_summary(fact: str, users: str, drivers: str) -> str:
     """Users, drivers, trips, revenue and durations for each country that has a priced trip.
 
     Users count in every country that any of their versions names. Drivers have no country of their
     own, and count where their state is a country code.
     """
-    trip_figures = (
-        priced_rows(fact)
-        .groupBy(F.col("user_country").alias("country"))
-        .agg(
-            measures.trips(),
-            measures.revenue(),
-            measures.mean_price(),
-            measures.mean_ride_minutes(),
-            measures.mean_waiting_minutes(),
+    return f"""
+        WITH figures AS (
+            SELECT
+                user_country AS country,
+                {TRIPS}, {REVENUE}, {MEAN_TRIP_PRICE}, {MEAN_RIDE}, {MEAN_WAITING}
+            FROM {fact} WHERE {PRICED} GROUP BY user_country
+        ),
+        riding AS (
+            SELECT locale_country AS country, count(DISTINCT user_id) AS heads
+            FROM {users} GROUP BY locale_country
+        ),
+        driving AS (
+            SELECT state AS country, count(DISTINCT driver_id) AS heads
+            FROM {drivers} GROUP BY state
         )
-    )
-
-    def head_count(versions: DataFrame, country: str, person: str) -> DataFrame:
-        by_country = versions.groupBy(F.col(country).alias("country"))
-        return by_country.agg(F.count_distinct(f"{person}_id").alias(f"num_{person}s"))
-
-    return (
-        trip_figures.join(head_count(users, "locale_country", "user"), "country", "left")
-        .join(head_count(drivers, "state", "driver"), "country", "left")
-        .fillna(0, ["num_users", "num_drivers"])
-        .select("country", "num_users", "num_drivers", *trip_figures.columns[1:])
-    )
-
-
-def _period_starts(day: Column) -> list[Column]:
-    return [F.trunc(day, "year"), F.trunc(day, "month"), day]
-
-
-def _daily_totals(priced: DataFrame) -> DataFrame:
-    """Per day its fares, their sum, and for each depth the trips first seen in their period."""
-    day, earlier = F.col("start_day"), F.col("earlier")
-    days_of_trip = Window.partitionBy("trip_id").orderBy(day)
-    trip_days = (
-        priced.groupBy("trip_id", day)
-        .agg(F.sum("price_eur").alias("euros"), F.count("price_eur").alias("fares"))
-        .withColumn("earlier", F.lag(F.struct(day)).over(days_of_trip))
-    )
-    new_trip = earlier.isNull()
-    new_in_period = [
-        new_trip | ~start.eqNullSafe(earlier_start)
-        for start, earlier_start in zip(_period_starts(day), _period_starts(earlier["start_day"]))
-    ]
-    return trip_days.groupBy(day).agg(
-        F.array(*map(F.count_if, [new_trip, *new_in_period])).alias("trips_by_depth"),
-        F.sum("euros").alias("euros"),
-        F.sum("fares").alias("fares"),
-    )
+        SELECT
+            country,
+            coalesce(riding.heads, 0) AS num_users,
+            coalesce(driving.heads, 0) AS num_drivers,
+            figures.* EXCEPT (country)
+        FROM figures LEFT JOIN riding USING (country) LEFT JOIN driving USING (country)
+    """

@@ -7,33 +7,32 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from farehouse.analytics import business, dashboard, demand, geography, operations
-from farehouse.models.fact import ended_rows
 
 
-def build_views(
-    fact: DataFrame, users: DataFrame, drivers: DataFrame, cars: DataFrame, as_of: datetime | None
-) -> dict[str, DataFrame]:
-    """Every analytics view by name. Nothing is computed until a view is read."""
+def view_definitions(
+    fact: str, users: str, drivers: str, cars: str, as_of: datetime | None
+) -> dict[str, str]:
+    """The query of every analytics view, over the tables with these names."""
     return {
-        "trips_with_reason": ended_rows(fact),
-        "business_overview": business.business_overview(fact),
-        "revenue_by_country": business.revenue_by_country(fact),
-        "revenue_over_time": business.revenue_over_time(fact),
-        "price_distribution": business.price_distribution(fact),
-        "country_summary": business.country_summary(fact, users, drivers),
-        "driver_performance": operations.driver_performance(fact),
-        "driver_changes_summary": operations.driver_changes_summary(fact),
-        "car_type_performance": operations.car_type_performance(fact),
-        "trip_completion_stats": operations.trip_completion_stats(fact),
-        "effective_duration_distribution": operations.effective_duration_distribution(fact),
-        "user_behavior": demand.user_behavior(fact),
-        "user_distribution": demand.user_distribution(fact, users),
-        "trips_by_hour": demand.trips_by_hour(fact),
-        "trips_by_weekday": demand.trips_by_weekday(fact),
-        "tenure_distribution": demand.tenure_distribution(users, drivers, cars, as_of),
-        "top_routes_by_country": geography.top_routes_by_country(fact),
-        "hotspots_start": geography.hotspots(fact, "start"),
-        "hotspots_end": geography.hotspots(fact, "end"),
+        "trips_with_reason": business.trips_with_reason.sql(fact),
+        "business_overview": business.business_overview.sql(fact),
+        "revenue_by_country": business.revenue_by_country.sql(fact),
+        "revenue_over_time": business.revenue_over_time.sql(fact),
+        "price_distribution": business.price_distribution.sql(fact),
+        "country_summary": business.country_summary.sql(fact, users, drivers),
+        "driver_performance": operations.driver_performance.sql(fact),
+        "driver_changes_summary": operations.driver_changes_summary.sql(fact),
+        "car_type_performance": operations.car_type_performance.sql(fact),
+        "trip_completion_stats": operations.trip_completion_stats.sql(fact),
+        "effective_duration_distribution": operations.effective_duration_distribution.sql(fact),
+        "user_behavior": demand.user_behavior.sql(fact),
+        "user_distribution": demand.user_distribution.sql(fact, users),
+        "trips_by_hour": demand.trips_by_hour.sql(fact),
+        "trips_by_weekday": demand.trips_by_weekday.sql(fact),
+        "tenure_distribution": demand.tenure_distribution.sql(users, drivers, cars, as_of),
+        "top_routes_by_country": geography.top_routes_by_country.sql(fact),
+        "hotspots_start": geography.hotspots.sql(fact, "start"),
+        "hotspots_end": geography.hotspots.sql(fact, "end"),
     }
 
 

@@ -2,88 +2,80 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from farehouse.analytics.measures import MEAN_PRICE, MEAN_RIDE, MEAN_WAITING, PRICED, REVENUE, TRIPS
+from farehouse.analytics.views import View
+from farehouse.functions.decimals import LARGE_AMOUNT, mean_sql, quotient_sql
+from farehouse.functions.times import weekday_name_sql, whole_years_sql
 
-from farehouse.analytics import measures
-from farehouse.functions.decimals import LARGE_AMOUNT, mean, quotient
-from farehouse.functions.times import clock_time, midnight, weekday_name, whole_years_between
-from farehouse.models.fact import priced_rows
-from farehouse.operators.frames import union_all
+_DEMAND = f"{TRIPS}, {MEAN_PRICE}, {MEAN_RIDE}, {MEAN_WAITING}"
 
 
-def user_behavior(fact: DataFrame) -> DataFrame:
+@View
+def user_behavior(fact: str) -> str:
     """Trips, spending, and first and last activity per user and the country they rode from."""
-    return (
-        priced_rows(fact)
-        .groupBy("user_id", "user_country")
-        .agg(
-            measures.trips("total_trips"),
-            measures.revenue("total_spent_eur"),
-            measures.mean_price("avg_spent_per_trip_eur"),
-            F.min("created_at").alias("first_trip_date"),
-            F.max("updated_at").alias("last_trip_date"),
-        )
-    )
+    return f"""
+        SELECT
+            user_id, user_country,
+            count(DISTINCT trip_id) AS total_trips,
+            sum(price_eur) AS total_spent_eur,
+            {mean_sql("price_eur")} AS avg_spent_per_trip_eur,
+            min(created_at) AS first_trip_date,
+            max(updated_at) AS last_trip_date
+        FROM {fact} WHERE {PRICED} GROUP BY user_id, user_country
+    """
 
 
-def user_distribution(fact: DataFrame, users: DataFrame) -> DataFrame:
+@View
+def user_distribution(fact: str, users: str) -> str:
     """Users per country with their mean trips and spending, including those who never rode.
 
     A user counts, with all their trips, in each country that a version of theirs names, and their
     spending counts once per such version. Both sides are reduced per user before they meet, so the
     multiplication costs nothing.
     """
-    residences = users.groupBy("user_id", "locale_country").agg(F.count("*").alias("versions"))
-    activity = (
-        priced_rows(fact).groupBy("user_id").agg(measures.trips("trips"), measures.revenue("spent"))
-    )
-    spent = F.sum(F.col("spent") * F.col("versions")).cast(LARGE_AMOUNT)
-    return (
-        residences.join(activity, "user_id", "left")
-        .groupBy("locale_country")
-        .agg(
-            F.count("*").alias("num_users"),
-            mean(F.coalesce("trips", F.lit(0))).alias("avg_trips_per_user"),
-            quotient(spent, F.count("spent"), LARGE_AMOUNT).alias("avg_spent_per_user_eur"),
-        )
-    )
+    spent = f"CAST(sum(total_revenue_eur * versions) AS {LARGE_AMOUNT})"
+    return f"""
+        WITH residences AS (
+            SELECT user_id, locale_country, count(*) AS versions
+            FROM {users} GROUP BY user_id, locale_country
+        ),
+        activity AS (SELECT user_id, {TRIPS}, {REVENUE} FROM {fact} WHERE {PRICED} GROUP BY user_id)
+        SELECT
+            locale_country,
+            count(*) AS num_users,
+            {mean_sql("coalesce(num_trips, 0)")} AS avg_trips_per_user,
+            {quotient_sql(spent, "count(total_revenue_eur)", LARGE_AMOUNT)}
+                AS avg_spent_per_user_eur
+        FROM residences LEFT JOIN activity USING (user_id) GROUP BY locale_country
+    """
 
 
-def trips_by_hour(fact: DataFrame) -> DataFrame:
+@View
+def trips_by_hour(fact: str) -> str:
     """Demand, price, ride time and waiting time by local hour of the start."""
-    return _demand_by(fact, "start_hour")
+    return f"SELECT start_hour, {_DEMAND} FROM {fact} WHERE {PRICED} GROUP BY start_hour"
 
 
-def trips_by_weekday(fact: DataFrame) -> DataFrame:
+@View
+def trips_by_weekday(fact: str) -> str:
     """Demand, price, ride time and waiting time by local weekday of the start."""
-    by_number = _demand_by(fact, "week_day").withColumnRenamed("week_day", "weekday_number")
-    return by_number.select(weekday_name(F.col("weekday_number")).alias("weekday"), "*")
+    return f"""
+        SELECT {weekday_name_sql("week_day")} AS weekday, week_day AS weekday_number, {_DEMAND}
+        FROM {fact} WHERE {PRICED} GROUP BY week_day
+    """
 
 
-def tenure_distribution(
-    users: DataFrame, drivers: DataFrame, cars: DataFrame, as_of: datetime | None = None
-) -> DataFrame:
+@View
+def tenure_distribution(users: str, drivers: str, cars: str, as_of: datetime | None = None) -> str:
     """Versions (not ids) by whole years since registration, at `as_of` or the start of today."""
-    moment = clock_time(as_of) if as_of else midnight(F.current_date())
-    years = whole_years_between(F.col("created_at"), moment)
-    registrations = union_all(
-        versions.select(F.lit(entity_type).alias("entity_type"), "created_at")
-        for entity_type, versions in {"user": users, "driver": drivers, "car": cars}.items()
-    )
-    return registrations.groupBy("entity_type", years.alias("years_registered")).agg(
-        F.count("*").alias("num_entities")
-    )
-
-
-def _demand_by(fact: DataFrame, slot: str) -> DataFrame:
-    return (
-        priced_rows(fact)
-        .groupBy(slot)
-        .agg(
-            measures.trips(),
-            measures.mean_price("avg_price_eur"),
-            measures.mean_ride_minutes(),
-            measures.mean_waiting_minutes(),
+    moment = f"'{as_of.isoformat()}'" if as_of else "current_date()"
+    years = whole_years_sql("created_at", f"CAST({moment} AS timestamp_ntz)")
+    return f"""
+        SELECT entity_type, {years} AS years_registered, count(*) AS num_entities
+        FROM (
+            SELECT 'user' AS entity_type, created_at FROM {users}
+            UNION ALL SELECT 'driver', created_at FROM {drivers}
+            UNION ALL SELECT 'car', created_at FROM {cars}
         )
-    )
+        GROUP BY entity_type, years_registered
+    """

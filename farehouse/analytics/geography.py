@@ -2,12 +2,13 @@
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.analytics import measures
-from farehouse.functions.stops import grid_cell
-from farehouse.models.fact import ROUTE_COLUMNS, priced_rows
+from farehouse.analytics.measures import MEAN_RIDE, MEAN_WAITING, PRICED
+from farehouse.analytics.views import View
+from farehouse.functions.stops import grid_type
+from farehouse.models.fact import ROUTE_COLUMNS
 from farehouse.operators.components import connected_components
 from farehouse.storage.scratch import materialize
 
@@ -22,36 +23,39 @@ Side = Literal["start", "end"]
 _NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
-def top_routes_by_country(fact: DataFrame, routes: int = ROUTES_PER_COUNTRY) -> DataFrame:
-    """Each country's most travelled routes. Ties go to the lower coordinates, nulls last."""
-    ends = [grid_cell(F.col(name), ROUTE_PLACES).alias(name) for name in ROUTE_COLUMNS]
-    busiest_first = Window.partitionBy("user_country").orderBy(
-        F.desc("num_trips"), *map(F.asc_nulls_last, ROUTE_COLUMNS)
-    )
-    # Spark applies the rank limit before the shuffle, so a large country does not fill one task.
-    return (
-        priced_rows(fact)
-        .groupBy("user_country", *ends)
-        .agg(
-            F.count("*").alias("num_trips"),
-            measures.mean_ride_minutes(),
-            measures.mean_waiting_minutes(),
+@View
+def top_routes_by_country(fact: str, routes: int = ROUTES_PER_COUNTRY) -> str:
+    """Each country's most travelled routes. Ties go to the lower coordinates, nulls last.
+
+    Spark applies the rank limit before the shuffle, so a large country does not fill one task.
+    """
+    ends = ", ".join(_cell_sql(name, ROUTE_PLACES, name) for name in ROUTE_COLUMNS)
+    ties = ", ".join(f"{name} NULLS LAST" for name in ROUTE_COLUMNS)
+    return f"""
+        WITH routes AS (
+            SELECT user_country, {ends}, count(*) AS num_trips, {MEAN_RIDE}, {MEAN_WAITING}
+            FROM {fact} WHERE {PRICED} GROUP BY ALL
         )
-        .withColumn("route_rank", F.row_number().over(busiest_first))
-        .where(F.col("route_rank") <= routes)
-    )
+        SELECT * FROM (
+            SELECT *, row_number() OVER busiest_first AS route_rank FROM routes
+            WINDOW busiest_first AS (PARTITION BY user_country ORDER BY num_trips DESC, {ties})
+        )
+        WHERE route_rank <= {routes:d}
+    """
 
 
 def hotspot_cell(side: Side) -> list[Column]:
     """`lat` and `lon` of the grid cell in which a fact row starts or ends."""
-    axes = ("lat", "lon")
-    return [grid_cell(F.col(f"{side}_{axis}"), HOTSPOT_PLACES).alias(axis) for axis in axes]
+    return [F.expr(axis) for axis in _hotspot_cell_sql(side)]
 
 
-def hotspots(fact: DataFrame, side: Side) -> DataFrame:
+@View
+def hotspots(fact: str, side: Side) -> str:
     """Pickups or destinations per country and grid cell."""
-    by_cell = priced_rows(fact).groupBy("user_country", *hotspot_cell(side))
-    return by_cell.agg(F.count("*").alias("num_trips"))
+    return f"""
+        SELECT user_country, {", ".join(_hotspot_cell_sql(side))}, count(*) AS num_trips
+        FROM {fact} WHERE {PRICED} GROUP BY ALL
+    """
 
 
 def hotspot_zones(cells: DataFrame) -> DataFrame:
@@ -76,6 +80,14 @@ def hotspot_zones(cells: DataFrame) -> DataFrame:
     )
 
 
+def _cell_sql(degrees: str, places: int, name: str) -> str:
+    return f"try_cast({degrees} AS {grid_type(places)}) AS {name}"
+
+
+def _hotspot_cell_sql(side: Side) -> list[str]:
+    return [_cell_sql(f"{side}_{axis}", HOTSPOT_PLACES, axis) for axis in ("lat", "lon")]
+
+
 def _busy_cells(cells: DataFrame) -> DataFrame:
     located = materialize(cells).dropna(subset=["lat", "lon"])
     countries = located.groupBy(F.col("user_country").alias("country")).agg(

@@ -1,41 +1,24 @@
-"""The aggregates over fact rows that reports share, so that each is defined once.
+"""The SQL aggregates over fact rows that reports share, so that each is defined once.
 
 Trips are counted once however many closing rows they have; sums and means go over rows.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from farehouse.functions.decimals import LARGE_AMOUNT, mean, quotient
-
-
-def trips(name: str = "num_trips", where: Column | None = None) -> Column:
-    """Distinct trips, or those with a row that satisfies `where`."""
-    trip_id = F.col("trip_id")
-    return F.count_distinct(trip_id if where is None else F.when(where, trip_id)).alias(name)
-
-
-def revenue(name: str = "total_revenue_eur") -> Column:
-    """The sum of the euro fares, null if there are none."""
-    return F.sum("price_eur").alias(name)
-
-
-def mean_price(name: str = "avg_trip_price_eur") -> Column:
-    """The mean euro fare."""
-    return mean("price_eur").alias(name)
-
-
-def mean_ride_minutes() -> Column:
-    """The mean time between a trip's last two kept events."""
-    return mean("effective_trip_duration_minutes").alias("avg_effective_trip_duration_min")
-
-
-def mean_waiting_minutes() -> Column:
-    """The mean time from ordering until the ride."""
-    return mean("waiting_time_minutes").alias("avg_waiting_time_min")
-
-
-def revenue_per_minute() -> Column:
-    """Euros per minute of riding, null if the minutes add up to zero."""
-    minutes = F.sum("effective_trip_duration_minutes")
-    return quotient(F.sum("price_eur"), minutes, LARGE_AMOUNT).alias("revenue_per_minute_eur")
+from farehouse.functions.decimals import LARGE_AMOUNT, mean_sql, quotient_sql
+
+ENDED = "reason IS NOT NULL"
+HAS_PRICE = "price IS NOT NULL AND NOT isnan(price)"
+PRICED = f"{ENDED} AND {HAS_PRICE}"
+
+TRIPS = "count(DISTINCT trip_id) AS num_trips"
+# Null if there are no fares.
+REVENUE = "sum(price_eur) AS total_revenue_eur"
+MEAN_PRICE = f"{mean_sql('price_eur')} AS avg_price_eur"
+MEAN_TRIP_PRICE = f"{mean_sql('price_eur')} AS avg_trip_price_eur"
+# The ride is the time between a trip's last two kept events; waiting is from ordering until then.
+MEAN_RIDE = f"{mean_sql('effective_trip_duration_minutes')} AS avg_effective_trip_duration_min"
+MEAN_WAITING = f"{mean_sql('waiting_time_minutes')} AS avg_waiting_time_min"
+# Null if the minutes of riding add up to zero.
+REVENUE_PER_MINUTE = (
+    quotient_sql("sum(price_eur)", "sum(effective_trip_duration_minutes)", LARGE_AMOUNT)
+    + " AS revenue_per_minute_eur"
+)

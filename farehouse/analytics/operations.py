@@ -1,83 +1,87 @@
 """How drivers and cars perform, and how trips turn out."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from farehouse.analytics import measures
-from farehouse.functions.decimals import mean, percentage
-from farehouse.models.fact import priced_rows
+from farehouse.analytics.measures import (
+    MEAN_PRICE,
+    MEAN_RIDE,
+    MEAN_TRIP_PRICE,
+    PRICED,
+    REVENUE,
+    REVENUE_PER_MINUTE,
+    TRIPS,
+)
+from farehouse.analytics.views import View
+from farehouse.functions.decimals import PERCENTAGE, mean_sql, quotient_sql
 
 # Bands of ride time: the label, and the minutes below which it applies.
 DURATION_BANDS = {"<5 min": 5, "5-10 min": 10, "10-20 min": 20, "20-40 min": 40}
 LAST_DURATION_BAND = "40+ min"
 
 
-def driver_performance(fact: DataFrame) -> DataFrame:
+@View
+def driver_performance(fact: str) -> str:
     """Trips and revenue per driver and the state that they were in at the start of the trip."""
-    return (
-        priced_rows(fact)
-        .groupBy("driver_id", "driver_state")
-        .agg(
-            measures.trips(),
-            measures.revenue(),
-            measures.mean_price(),
-            measures.mean_ride_minutes(),
-            measures.revenue_per_minute(),
-        )
-    )
+    return f"""
+        SELECT
+            driver_id, driver_state,
+            {TRIPS}, {REVENUE}, {MEAN_TRIP_PRICE}, {MEAN_RIDE}, {REVENUE_PER_MINUTE}
+        FROM {fact} WHERE {PRICED} GROUP BY driver_id, driver_state
+    """
 
 
-def driver_changes_summary(events: DataFrame) -> DataFrame:
+@View
+def driver_changes_summary(events: str) -> str:
     """The mean, lowest and highest number of different drivers that a trip passes through.
 
     Takes staged or fact rows. The placeholder counts as a driver.
     """
-    per_trip = events.groupBy("trip_id").agg(F.count_distinct("driver_id").alias("drivers"))
-    return per_trip.agg(
-        mean("drivers").alias("avg_driver_changes"),
-        F.min("drivers").alias("min_driver_changes"),
-        F.max("drivers").alias("max_driver_changes"),
-    )
+    return f"""
+        SELECT
+            {mean_sql("drivers")} AS avg_driver_changes,
+            min(drivers) AS min_driver_changes,
+            max(drivers) AS max_driver_changes
+        FROM (SELECT count(DISTINCT driver_id) AS drivers FROM {events} GROUP BY trip_id)
+    """
 
 
-def car_type_performance(fact: DataFrame) -> DataFrame:
+@View
+def car_type_performance(fact: str) -> str:
     """Trips, revenue and ride time per car type; null holds the cars without a record."""
-    return (
-        priced_rows(fact)
-        .groupBy("car_type")
-        .agg(
-            measures.trips(),
-            measures.revenue(),
-            measures.mean_price("avg_price_eur"),
-            measures.mean_ride_minutes(),
-        )
-    )
+    return f"""
+        SELECT car_type, {TRIPS}, {REVENUE}, {MEAN_PRICE}, {MEAN_RIDE}
+        FROM {fact} WHERE {PRICED} GROUP BY car_type
+    """
 
 
-def trip_completion_stats(fact: DataFrame) -> DataFrame:
+@View
+def trip_completion_stats(fact: str) -> str:
     """Per closing reason its trips, mean price and share of the rows.
 
     Rows whose price is NaN take part, and turn their reason's mean into NaN to show it.
     """
-    rows = fact.where(F.col("price").isNotNull())
-    all_rows = rows.agg(F.count("*")).scalar()
-    mean_price = F.when(F.bool_or(F.isnan("price")), float("nan")).otherwise(
-        mean("price_eur").cast("double")
-    )
-    return (
-        rows.groupBy("reason")
-        .agg(measures.trips(), mean_price.alias("avg_price_eur"), F.count("*").alias("rows"))
-        .withColumn("pct_total", percentage(F.col("rows"), all_rows))
-        .drop("rows")
-    )
+    return f"""
+        WITH reasons AS (
+            SELECT
+                reason, {TRIPS}, count(*) AS part,
+                if(bool_or(isnan(price)), double('NaN'), double({mean_sql("price_eur")}))
+                    AS avg_price_eur
+            FROM {fact} WHERE price IS NOT NULL GROUP BY reason
+        )
+        SELECT
+            reason, num_trips, avg_price_eur,
+            {quotient_sql("part * 100", "whole", PERCENTAGE)} AS pct_total
+        FROM (SELECT *, (SELECT count(price) FROM {fact}) AS whole FROM reasons)
+    """
 
 
-def effective_duration_distribution(fact: DataFrame) -> DataFrame:
+@View
+def effective_duration_distribution(fact: str) -> str:
     """Trips and their mean price per band of ride time. An unknown time falls in the last band."""
-    minutes = F.col("effective_trip_duration_minutes")
-    bands = [F.when(minutes < limit, label) for label, limit in DURATION_BANDS.items()]
-    return (
-        priced_rows(fact)
-        .groupBy(F.coalesce(*bands, F.lit(LAST_DURATION_BAND)).alias("duration_bucket"))
-        .agg(measures.trips(), measures.mean_price("avg_price_eur"))
+    bands = " ".join(
+        f"WHEN effective_trip_duration_minutes < {limit} THEN '{label}'"
+        for label, limit in DURATION_BANDS.items()
     )
+    return f"""
+        SELECT
+            CASE {bands} ELSE '{LAST_DURATION_BAND}' END AS duration_bucket, {TRIPS}, {MEAN_PRICE}
+        FROM {fact} WHERE {PRICED} GROUP BY duration_bucket
+    """

@@ -20,7 +20,7 @@ TENURE_AS_OF = datetime(2025, 2, 28)
 
 def trips_with_reason(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows that close a trip, with all their columns."""
-    return fact.ended_rows(trip_fact(spark, folder, DRIVERS, CARS))
+    return business.trips_with_reason(trip_fact(spark, folder, DRIVERS, CARS))
 
 
 def business_overview(spark: SparkSession, folder: str) -> DataFrame:

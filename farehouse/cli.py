@@ -5,12 +5,13 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.analytics import queries as analytics_queries
-from farehouse.entities import DIMENSIONS, ENTITIES, USERS
+from farehouse.entities import DIMENSIONS, ENTITIES, ENTITIES_BY_NAME, USERS
 from farehouse.learning import queries as learning_queries
 from farehouse.models import queries as model_queries
 from farehouse.plans import elt, exploration, layers, reporting, upserts
@@ -21,9 +22,10 @@ from farehouse.session import build_session
 from farehouse.sources import queries as source_queries
 from farehouse.sources.received import read_all_received
 from farehouse.storage.filesystem import Location
-from farehouse.storage.table import Table
+from farehouse.storage.table import Table, tables_below
 from farehouse.streaming import live_tables
 from farehouse.streaming.ingest import ingest_exports
+from farehouse.streaming.live_warehouse import follow_records
 
 # The public functions of the `queries` modules, all of which take a session and a folder.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -40,7 +42,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-_ENTITIES = {entity.name: entity for entity in ENTITIES}
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int}
 _LIVE_DIMENSIONS = {entity.core_table: entity for entity in DIMENSIONS}
 _LIVE_TRIP_TABLES = {
     "staging_trips": live_tables.live_staging_trips,
@@ -54,43 +56,60 @@ _ARGUMENTS = {
     "landing": {"help": "the folder in which typed records land as Parquet files"},
     "output": {"help": "the folder to write to"},
     "statement": {"help": "a Spark SQL statement"},
-    "entity": {"choices": _ENTITIES},
+    "entity": {"choices": ENTITIES_BY_NAME},
+    "layer": {"choices": ("staging", "core")},
+    "folder": {"help": "a warehouse, or the output folder of another command"},
     "name": {"choices": QUERIES, "metavar": "name", "help": ", ".join(QUERIES)},
     "table": {"choices": [*_LIVE_TRIP_TABLES, *_LIVE_DIMENSIONS, "daily_revenue"]},
     "--target": {"choices": elt.TARGETS, "default": elt.EVERYTHING},
     "--every": {"help": "keep running with this interval, such as '10 minutes'"},
     "--as-of": {"type": datetime.fromisoformat, "help": "when to measure tenure (default: today)"},
     "--output": {"help": "store the result as a table in this folder"},
+    "--set": {"action": "append", "default": [], "metavar": "PARAMETER=VALUE", "dest": "settings"},
     "--warehouse": {"help": "for daily_revenue, the warehouse that holds the users"},
 }
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load export files and rebuild the layers above them."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     elt.run(warehouse, args.exports, args.target)
     return warehouse.quarantine.load_counts().orderBy("delivery", "file_name", ascending=False)
 
 
 def bootstrap(spark: SparkSession, args: Namespace) -> None:
     """Fill a warehouse from typed tables of records that were received earlier."""
-    elt.bootstrap(Warehouse(spark, args.warehouse), read_all_received(spark, args.received))
+    elt.bootstrap(_warehouse(spark, args), read_all_received(spark, args.received))
 
 
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Load export files and update only the rows that they affect."""
-    upserts.upsert_exports(Warehouse(spark, args.warehouse), args.exports)
+    upserts.upsert_exports(_warehouse(spark, args), args.exports)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream one entity's export files into its raw table."""
-    warehouse = Warehouse(spark, args.warehouse)
-    ingest_exports(warehouse, args.exports, _ENTITIES[args.entity], args.every).awaitTermination()
+    warehouse, entity = _warehouse(spark, args), ENTITIES_BY_NAME[args.entity]
+    ingest_exports(warehouse, args.exports, entity, args.every).awaitTermination()
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep the whole warehouse current from typed records that land in a folder per entity."""
+    streams = {
+        entity: live_tables.stream_records(spark, f"{args.landing}/{entity.name}", entity)
+        for entity in ENTITIES
+    }
+    follow_records(_warehouse(spark, args), streams, args.every).awaitTermination()
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild staging and core from the raw tables."""
-    layers.rebuild(Warehouse(spark, args.warehouse), elt.entities_of(args.target))
+    layers.rebuild(_warehouse(spark, args), elt.entities_of(args.target))
+
+
+def rebuild_layer(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild one entity's staging or core table, and no other."""
+    layers.rebuild_layer(_warehouse(spark, args), args.layer, args.entity)
 
 
 def follow(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -100,7 +119,7 @@ def follow(spark: SparkSession, args: Namespace) -> DataFrame:
     elif args.table in _LIVE_DIMENSIONS:
         table = live_tables.live_dimension(spark, args.output, _LIVE_DIMENSIONS[args.table])
     elif args.warehouse:
-        users = Warehouse(spark, args.warehouse).core(USERS).read()
+        users = _warehouse(spark, args).core(USERS).read()
         table = live_tables.LiveDailyRevenue(spark, args.output, users)
     else:
         raise SystemExit(f"{args.table} needs --warehouse")
@@ -116,38 +135,40 @@ def explore(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the business report."""
-    return reporting.write_report(Warehouse(spark, args.warehouse, args.as_of), args.output)
+    return reporting.write_report(_warehouse(spark, args), args.output)
 
 
 def feeds(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the tables behind the dashboard."""
-    return reporting.write_feeds(Warehouse(spark, args.warehouse), args.output)
+    return reporting.write_feeds(_warehouse(spark, args), args.output)
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL over a warehouse's tables and views."""
-    return _stored_if_asked(Warehouse(spark, args.warehouse).sql(args.statement), args.output)
+    return _stored_if_asked(_warehouse(spark, args).sql(args.statement), args.output)
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute one query straight from received tables."""
-    return _stored_if_asked(QUERIES[args.name](spark, args.received), args.output)
+    function = QUERIES[args.name]
+    result = function(spark, args.received, **_parameters(function, args.settings))
+    return _stored_if_asked(result, args.output)
 
 
 def inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the rows of every table and view."""
-    return Warehouse(spark, args.warehouse).inventory()
+    return _warehouse(spark, args).inventory()
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the tables that have grown by many small writes."""
-    for table in Warehouse(spark, args.warehouse).tables().values():
+    for table in tables_below(Location(spark, args.folder)):
         table.compact()
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
     """List the paths of old table versions, which a retention job may expire."""
-    for table in Warehouse(spark, args.warehouse).tables().values():
+    for table in tables_below(Location(spark, args.folder)):
         for path in table.superseded_paths():
             print(path)
 
@@ -158,15 +179,17 @@ _COMMANDS = {
     upsert: ("warehouse", "exports"),
     ingest: ("warehouse", "exports", "entity", "--every"),
     rebuild: ("warehouse", "--target"),
+    rebuild_layer: ("warehouse", "layer", "entity"),
+    stream: ("warehouse", "landing", "--every"),
     follow: ("table", "landing", "output", "--every", "--warehouse"),
     explore: ("exports", "output"),
     report: ("warehouse", "output", "--as-of"),
     feeds: ("warehouse", "output"),
     sql: ("warehouse", "statement", "--output"),
-    query: ("name", "received", "--output"),
+    query: ("name", "received", "--set", "--output"),
     inventory: ("warehouse",),
-    compact: ("warehouse",),
-    superseded: ("warehouse",),
+    compact: ("folder",),
+    superseded: ("folder",),
 }
 
 
@@ -174,9 +197,11 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farehouse", description="A ride-hailing warehouse.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--show", type=int, default=40, help="how many result rows to print")
+    parser.add_argument("--prefix", default="", help="put before the SQL names of the layers")
+    parser.set_defaults(as_of=None)
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, arguments in _COMMANDS.items():
-        subparser = commands.add_parser(command.__name__, help=command.__doc__)
+        subparser = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         subparser.set_defaults(command=command)
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
@@ -192,9 +217,23 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.show(args.show, truncate=60)
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.as_of, args.prefix)
+
+
+def _parameters(function: Callable, settings: Sequence[str]) -> dict[str, object]:
+    """Turn texts such as `first_day=2024-01-01` into the optional arguments of a query."""
+    types, known = get_type_hints(function), list(inspect.signature(function).parameters)[2:]
+    values = dict(setting.partition("=")[::2] for setting in settings)
+    if unknown := values.keys() - set(known):
+        raise SystemExit(f"Unknown parameter {min(unknown)}; it takes {', '.join(known) or 'none'}")
+    return {name: _PARSERS.get(types[name], str)(value) for name, value in values.items()}
+
+
 def _stored_if_asked(rows: DataFrame, output: str | None) -> DataFrame:
     if not output:
         return rows
-    table = Table(Location(rows.sparkSession, output))
+    folder = Location(rows.sparkSession, output)
+    table = Table(folder / "result", f"{folder.identifier()}.result")
     table.replace(rows)
     return table.read()

@@ -51,6 +51,13 @@ class Entity:
     raw_id: str
     model_id: str
     fields: tuple[Field, ...]
+    daily: bool = False
+
+    def period(self, time: str = "updated_at") -> dict[str, str]:
+        """The partition column of the entity's tables, and its SQL: a day, or else a month."""
+        if self.daily:
+            return {"updated_day": f"date({time})"}
+        return {"updated_month": f"trunc(date({time}), 'month')"}
 
     @property
     def columns(self) -> list[str]:
@@ -113,6 +120,7 @@ TRIPS = Entity(
         Field("stops", Kind.NESTED),
         Field("price", Kind.NUMBER),
     ),
+    daily=True,
 )
 
 CARS = Entity(
@@ -159,3 +167,4 @@ USERS = Entity(
 # In the order in which a full run loads them.
 ENTITIES = (DRIVERS, TRIPS, CARS, USERS)
 DIMENSIONS = (DRIVERS, CARS, USERS)
+ENTITIES_BY_NAME = {entity.name: entity for entity in ENTITIES}

@@ -20,9 +20,15 @@ def quotient(dividend: Column, divisor: Column, result_type: str = AMOUNT) -> Co
     return F.try_divide(dividend - remainder, divisor).try_cast(result_type)
 
 
-def mean(values: Column | str, result_type: str = AMOUNT) -> Column:
+def quotient_sql(dividend: str, divisor: str, result_type: str = AMOUNT) -> str:
+    """`quotient` for the text of a view."""
+    remainder = f"try_mod({dividend}, ({divisor}) * 0.001)"
+    return f"try_cast(try_divide(({dividend}) - {remainder}, {divisor}) AS {result_type})"
+
+
+def mean_sql(values: str) -> str:
     """Aggregate: the mean of the non-null values to two places, null if there are none."""
-    return quotient(F.sum(values), F.count(values), result_type)
+    return quotient_sql(f"sum({values})", f"count({values})")
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -41,4 +41,8 @@ def route_points(stops: Column) -> Column:
 
 def grid_cell(degrees: Column, places: int) -> Column:
     """A coordinate rounded half away from zero as it is written; null if it is too large."""
-    return degrees.try_cast(f"decimal(18,{places})")
+    return degrees.try_cast(grid_type(places))
+
+
+def grid_type(places: int) -> str:
+    return f"decimal(18,{places})"

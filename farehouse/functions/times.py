@@ -1,7 +1,5 @@
 """Arithmetic on timestamps without a zone. None of it depends on the session's time zone."""
 
-from datetime import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,11 +7,6 @@ MINUTES = "decimal(20,6)"
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
-def clock_time(moment: datetime) -> Column:
-    """A literal with the clock reading of `moment`; `F.lit` would apply a time zone to it."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
 def midnight(day: Column) -> Column:
     """The first moment of a date, or of a timestamp's day."""
     return day.cast("date").cast("timestamp_ntz")
@@ -40,22 +33,23 @@ def iso_weekday(moment: Column) -> Column:
     return F.weekday(moment) + 1
 
 
-def weekday_name(number: Column) -> Column:
+def weekday_name_sql(number: str) -> str:
     """The English name of an ISO weekday number."""
-    return F.get(F.lit(list(WEEKDAY_NAMES)), number - 1)
+    return f"get(array{WEEKDAY_NAMES}, {number} - 1)"
 
 
-def whole_years_between(start: Column, end: Column) -> Column:
+def whole_years_sql(start: str, end: str) -> str:
     """Completed calendar years, negative if `end` comes first.
 
     A year that began on 29 February is not complete on 28 February.
     """
 
-    def place_in_year(moment: Column) -> Column:
-        return F.struct(F.month(moment), F.dayofmonth(moment), moment - midnight(moment))
+    def place_in_year(moment: str) -> str:
+        time_of_day = f"{moment} - CAST(date({moment}) AS timestamp_ntz)"
+        return f"struct(month({moment}), day({moment}), {time_of_day})"
 
-    def years(earlier: Column, later: Column) -> Column:
-        unfinished = place_in_year(later) < place_in_year(earlier)
-        return F.year(later) - F.year(earlier) - unfinished.cast("int")
+    def years(earlier: str, later: str) -> str:
+        unfinished = f"int({place_in_year(later)} < {place_in_year(earlier)})"
+        return f"(year({later}) - year({earlier}) - {unfinished})"
 
-    return F.when(start <= end, years(start, end)).otherwise(-years(end, start))
+    return f"if({start} <= {end}, {years(start, end)}, -{years(end, start)})"

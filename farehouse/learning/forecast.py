@@ -29,7 +29,7 @@ def forecast_week(fact: DataFrame, first_day: date, training_weeks: int) -> Data
         .withColumns({"week": F.floor(hour / HOURS_PER_WEEK), "slot": F.pmod(hour, HOURS_PER_WEEK)})
         .where(week.between(-training_weeks, 0))
         .groupBy("user_country", "week", "slot")
-        .agg(measures.trips())
+        .agg(F.expr(measures.TRIPS))
     )
 
     all_weights = sum(WEEKLY_DECAY**age for age in range(1, training_weeks + 1))

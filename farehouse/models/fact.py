@@ -15,6 +15,7 @@ from farehouse.functions.times import hours, iso_weekday
 from farehouse.functions.trips import closing_reason, has_price, has_reason
 from farehouse.models.trips import DURATION_COLUMNS, with_durations
 from farehouse.operators.asof import join_as_of
+from farehouse.operators.skew import KeyCensus
 from farehouse.operators.timeline import Timeline
 
 TIME_COLUMNS = ("created_at", "updated_at", "start_at")
@@ -41,17 +42,15 @@ def with_version(
     events: DataFrame,
     entity: Entity,
     versions: DataFrame,
-    key_source: DataFrame | None = None,
+    census: KeyCensus | None = None,
     version_as: str | None = None,
 ) -> DataFrame:
     """Add the attribute of the user, driver or car version that is valid at `start_at`.
 
-    `version_as` also adds that version's `updated_at`. For `key_source`, see `join_as_of`.
+    `version_as` also adds that version's `updated_at`. For `census`, see `join_as_of`.
     """
     take = dict([ATTRIBUTES[entity]]) | ({version_as: "updated_at"} if version_as else {})
-    return join_as_of(
-        events, versions, entity.model_id, "start_at", take, TRIPS.model_key, key_source
-    )
+    return join_as_of(events, versions, entity.model_id, "start_at", take, TRIPS.model_key, census)
 
 
 def with_local_time(events: DataFrame) -> DataFrame:
@@ -106,7 +105,7 @@ def build_fact(kept: Timeline, dimensions: Mapping[Entity, DataFrame]) -> DataFr
     Spark cannot drop an unused interval join from a plan, so a query that needs no driver or car
     attribute should leave that dimension out.
     """
-    events = with_version(with_durations(kept), USERS, dimensions[USERS], kept.source)
+    events = with_version(with_durations(kept), USERS, dimensions[USERS], kept.census)
     reason_was_sent = F.col("reason").isNotNull()
     fact = with_route(with_euro_price(with_local_time(events))).select(
         "trip_id",
@@ -123,7 +122,7 @@ def build_fact(kept: Timeline, dimensions: Mapping[Entity, DataFrame]) -> DataFr
     )
     for entity in (DRIVERS, CARS):
         if entity in dimensions:
-            fact = with_version(fact, entity, dimensions[entity], kept.source)
+            fact = with_version(fact, entity, dimensions[entity], kept.census)
     return fact
 
 

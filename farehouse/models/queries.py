@@ -56,6 +56,11 @@ def driver_assignment_spells(spark: SparkSession, folder: str) -> DataFrame:
     return trips.assignment_spells(read_received(spark, folder, TRIPS))
 
 
+def trip_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each received trip is counted in the revenue once, repeatedly, or not, and why."""
+    return trips.reconciliation(read_received(spark, folder, TRIPS))
+
+
 def trip_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Each trip's total, effective and waiting minutes."""
     return trips.durations(_kept_events(spark, folder))
@@ -91,8 +96,8 @@ def trips_fleet_asof(spark: SparkSession, folder: str) -> DataFrame:
     kept = _kept_events(spark, folder)
     drivers, cars = dim_drivers(spark, folder), dim_cars(spark, folder)
     events = fact.with_local_time(_with_user(kept, dim_users(spark, folder)))
-    events = fact.with_version(events, DRIVERS, drivers, kept.source, "driver_version_at")
-    events = fact.with_version(events, CARS, cars, kept.source, "car_version_at")
+    events = fact.with_version(events, DRIVERS, drivers, kept.census, "driver_version_at")
+    events = fact.with_version(events, CARS, cars, kept.census, "car_version_at")
     return events.select(
         "trip_id",
         F.col("updated_at_utc").alias("updated_at"),
@@ -126,4 +131,4 @@ def _kept_events(spark: SparkSession, folder: str) -> Timeline:
 
 
 def _with_user(kept: Timeline, users: DataFrame) -> DataFrame:
-    return fact.with_version(kept.rows, USERS, users, kept.source, "user_version_at")
+    return fact.with_version(kept.rows, USERS, users, kept.census, "user_version_at")

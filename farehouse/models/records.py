@@ -1,8 +1,10 @@
 """The step that every model starts with: an entity's records in time order per id."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from farehouse.entities import Entity
+from farehouse.entities import DIMENSIONS, TRIPS, Entity
 from farehouse.operators.timeline import Timeline
 
 _FOREIGN_KEYS = {"driver": "driver_id", "car": "car_id"}
@@ -18,4 +20,10 @@ def record_timeline(records: DataFrame, entity: Entity) -> Timeline:
     id_column, time_column = (records[column] for column in entity.raw_key)
     keyed = records.where(id_column.isNotNull() & time_column.isNotNull())
     renamed = keyed.withColumnsRenamed({entity.raw_id: entity.model_id, **_FOREIGN_KEYS})
-    return Timeline.of(renamed, [entity.model_id], ["updated_at"], arrival)
+    return model_timeline(renamed, entity, arrival)
+
+
+def model_timeline(rows: DataFrame, entity: Entity, arrival: Sequence[str] = ()) -> Timeline:
+    """For trips, the search for heavy ids also counts the users, drivers and cars to be joined."""
+    join_keys = [dimension.model_id for dimension in DIMENSIONS if entity == TRIPS]
+    return Timeline.of(rows, [entity.model_id], ["updated_at"], arrival, join_keys)

@@ -1,13 +1,13 @@
 """A trip's status updates: which of them matter, how long the trip took and who held it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.entities import TRIPS
 from farehouse.functions.stops import stop_count
 from farehouse.functions.times import MINUTES, minutes_between
 from farehouse.functions.trips import has_price, has_reason, is_unassigned
-from farehouse.models.records import record_timeline
+from farehouse.models.records import model_timeline, record_timeline
 from farehouse.operators.timeline import (
     Timeline,
     following,
@@ -43,16 +43,7 @@ def reduce_events(records: DataFrame) -> Timeline:
     reason and a price or, if the trip never gets one, the earliest with a reason. Updates that do
     not have exactly two stops take part in all this and are only dropped at the end.
     """
-    updated_at, before = F.col("updated_at"), F.col("_assigned_before")
-    assigned = F.struct("driver_id", "car_id")
-    events = record_timeline(records, TRIPS).annotate(
-        _assigned_before=previous(assigned),
-        _ended_at=total(F.min, F.when(has_reason(), updated_at)),
-        _billed_at=total(F.min, F.when(has_reason() & has_price(), updated_at)),
-    )
-    reassigns = before["driver_id"].isNull() | ~before.eqNullSafe(assigned)
-    closes = updated_at == F.coalesce("_billed_at", "_ended_at")
-    return events.where((reassigns | closes) & (stop_count(F.col("stops")) == 2))
+    return _in_context(records).where(_matters() & F.col("_two_stops"))
 
 
 def stage_trips(records: DataFrame) -> DataFrame:
@@ -62,7 +53,7 @@ def stage_trips(records: DataFrame) -> DataFrame:
 
 def staged_timeline(staged: DataFrame) -> Timeline:
     """Stored staging rows in the form that `reduce_events` returns."""
-    return Timeline.of(staged, ["trip_id"], ["updated_at"])
+    return model_timeline(staged, TRIPS)
 
 
 def with_durations(kept: Timeline) -> DataFrame:
@@ -123,3 +114,58 @@ def assignment_spells(records: DataFrame) -> DataFrame:
         "ended_at",
         (F.coalesce("next_position", "trip_events") - F.col("position")).alias("num_events"),
     )
+
+
+def reconciliation(received: DataFrame) -> DataFrame:
+    """Per received trip, its rows after each step towards the revenue reports, and the `outcome`.
+
+    Rows without an id form one trip. A trip that is not counted lacks a key, never ended, never got
+    a price, or lost its closing row for not having two stops.
+    """
+    staged, billed = _matters() & F.col("_two_stops"), has_reason() & has_price()
+    steps = {
+        "raw_rows": F.lit(True),
+        "reduced_rows": _matters(),
+        "staged_rows": staged,
+        "revenue_rows": staged & billed,
+        "ended_rows": has_reason(),
+        "billed_rows": billed,
+    }
+    counts = [F.count_if(passes).alias(name) for name, passes in steps.items()]
+    stored = _in_context(received).rows.groupBy("trip_id").agg(*counts)
+    outcome = (
+        F.when(F.col("revenue_rows") > 1, "counted_repeatedly")
+        .when(F.col("revenue_rows") == 1, "counted")
+        .when(F.col("raw_rows") == 0, "missing_key")
+        .when(F.col("ended_rows") == 0, "never_ended")
+        .when(F.col("billed_rows") == 0, "never_priced")
+        .otherwise("bad_stops")
+    )
+    return (
+        received.groupBy(F.col("id").alias("trip_id"))
+        .agg(F.count("*").alias("received_rows"))
+        .join(stored, "trip_id", "left")
+        .fillna(0, list(steps))
+        .withColumn("outcome", outcome)
+        .drop("ended_rows", "billed_rows")
+    )
+
+
+def _in_context(records: DataFrame) -> Timeline:
+    """Each update with what `_matters` needs to know about the rest of its trip.
+
+    The stops are counted before the shuffle, so a query that needs no route does not carry them.
+    """
+    updated_at = F.col("updated_at")
+    counted = records.withColumn("_two_stops", stop_count(F.col("stops")) == 2)
+    return record_timeline(counted, TRIPS).annotate(
+        _assigned_before=previous(F.struct("driver_id", "car_id")),
+        _ended_at=total(F.min, F.when(has_reason(), updated_at)),
+        _billed_at=total(F.min, F.when(has_reason() & has_price(), updated_at)),
+    )
+
+
+def _matters() -> Column:
+    before = F.col("_assigned_before")
+    reassigns = before["driver_id"].isNull() | ~before.eqNullSafe(F.struct("driver_id", "car_id"))
+    return reassigns | (F.col("updated_at") == F.coalesce("_billed_at", "_ended_at"))

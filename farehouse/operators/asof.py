@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import SALTS, splittable_equality
-from farehouse.operators.skew import HeavyKeys, find_heavy_keys
+from farehouse.operators.skew import HeavyKeys, KeyCensus
 from farehouse.operators.timeline import Timeline, row_count, rows_before
 from farehouse.storage.filesystem import broadcast_limit, input_bytes
 from farehouse.storage.scratch import materialize
@@ -38,7 +38,7 @@ def join_as_of(
     at: str,
     take: Mapping[str, str],
     spread_by: Sequence[str],
-    key_source: DataFrame | None = None,
+    census: KeyCensus | None = None,
 ) -> DataFrame:
     """Add the columns in `take` (new name: column of `versions`), null where no version holds.
 
@@ -46,7 +46,7 @@ def join_as_of(
     null, and never if `valid_from` is. The versions of a key must not overlap.
 
     `spread_by` are columns that tell the events of a key apart. If `events` is costly to compute,
-    `key_source` should be cheaper rows in which the same keys are frequent.
+    `census` should count the key in cheaper rows where the same values are frequent.
     """
     never_empty = F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to"))
     intervals = versions.where(F.col("valid_from").isNotNull() & never_empty).select(
@@ -60,8 +60,7 @@ def join_as_of(
     if version_bytes * input_bytes(events) > NEGLIGIBLE_BYTE_PAIRS:
         longest = versions.groupBy(key).count().agg(F.max("count")).first()[0] or 0
     if version_bytes > broadcast_limit(versions.sparkSession):
-        counted = events if key_source is None else key_source
-        busy = find_heavy_keys(counted, [key], _SALT_FROM_PARTITION_SHARE)
+        busy = (census or KeyCensus(events, [[key]])).heavy([key], _SALT_FROM_PARTITION_SHARE)
 
     # An event starts in the root, whose number is 0, or for a busy key in one of its copies, which
     # have negative numbers. It stays there through the levels that its key has no blocks in.

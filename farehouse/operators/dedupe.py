@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import thin_out
-from farehouse.operators.skew import find_heavy_keys
+from farehouse.operators.joins import is_small
+from farehouse.operators.skew import KeyCensus
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -34,7 +34,7 @@ def first_per_position(
 def first_arrivals(records: DataFrame, key: Sequence[str], arrival: Sequence[str]) -> DataFrame:
     """The first arrival of each id and time. An id's records end up together, and compress well."""
     id_column, time = key
-    heavy = find_heavy_keys(records, [id_column])
+    heavy = KeyCensus(records, [[id_column]]).heavy([id_column])
     if not heavy:
         return first_per_position(records, [id_column], [time], arrival)
     is_heavy = heavy.include(id_column)
@@ -47,9 +47,9 @@ def unseen_records(
 ) -> DataFrame:
     """What an insert that ignores known keys adds: the first arrival of each new id and time.
 
-    Only the key columns of `stored` are read, and only keys that might match are shuffled.
+    Only the key columns of `stored` are read. For a small batch only its own keys are shuffled.
     """
-    id_column, time = key
-    recent = stored.select(*key).where(F.col(time) >= offered.select(F.min(time)).scalar())
-    known = thin_out(recent, offered.select(id_column))
+    known = stored.select(*key)
+    if is_small(offered):
+        known = known.join(F.broadcast(offered.select(*key)), key, "semi")
     return first_per_key(offered, key, arrival).join(known, key, "anti").select(*stored.columns)

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """Stack frames by column name. With `fill_missing`, a column that some lack is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, fill_missing), frames)
 
 
 def summary_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -1,20 +1,13 @@
-"""Joins for when one key has a large share of the rows, or one side is a long history."""
+"""Joins for when one key has a large share of the rows, or one side may be small."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.storage.filesystem import input_bytes
-from farehouse.storage.scratch import materialize
-
 # The number of ways in which a hot join key is split.
 SALTS = 256
 # Tables of fixed-width rows are broadcast up to this many rows, and shuffled beyond.
 BROADCAST_ROWS_SETTING = "spark.farehouse.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
-# A history below this size is cheaper to shuffle than to thin out.
-THIN_OUT_FROM_BYTES = 128 << 20
-# The bit set has at most this many rows of two longs, whatever the number of ids.
-_BIT_SET_WORDS = 1 << 22
 
 
 def splittable_equality(left: Column, right: Column) -> Column:
@@ -38,35 +31,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def thin_out(history: DataFrame, ids: DataFrame) -> DataFrame:
-    """Drop, without a shuffle, most rows of a large `history` that match no value in `ids`.
-
-    Once ids are too many to broadcast, a join shuffles the whole history to find a day's worth of
-    rows. A bit set of the ids' hashes has a fixed size and can always be broadcast. Some rows pass
-    it by chance, so an exact join must follow.
-    """
-    if input_bytes(history) < THIN_OUT_FROM_BYTES:
-        return history
-    (column,) = ids.columns
-    word = F.pmod(F.shiftright(F.xxhash64(column), 6), _BIT_SET_WORDS)
-    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{column}`) & 63))")
-    bit_set = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return history.join(F.broadcast(bit_set), passes, "semi")
-
-
-def rows_with_ids(history: DataFrame, ids: DataFrame, stored_by: str | None = None) -> DataFrame:
-    """The rows of `history` that match the single column of `ids`.
-
-    `stored_by` names an integer column that numbers the writes of the history. If that is large, a
-    first pass over just the ids finds how far back the matches go, and older files are skipped.
-    """
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that match the single column of `ids`, in which values should not repeat."""
     (column,) = ids.columns
-    if stored_by and input_bytes(history) >= THIN_OUT_FROM_BYTES:
-        earliest = materialize(rows_with_ids(history, ids).agg(F.min(stored_by).alias("earliest")))
-        history = history.where(F.col(stored_by) >= earliest.scalar())
     is_wanted = splittable_equality(F.col(column), F.col("_wanted"))
-    return thin_out(history, ids).join(ids.toDF("_wanted").distinct(), is_wanted, "semi")
+    return rows.join(ids.toDF("_wanted"), is_wanted, "semi")
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:

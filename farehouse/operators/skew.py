@@ -1,6 +1,7 @@
 """Find the keys whose rows are too many for one task, so that they can take another route."""
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,24 +27,40 @@ class HeavyKeys(NamedTuple):
 
     def include(self, *keys: str) -> Column:
         """Whether the key in these columns is heavy. Never null."""
-        return F.xxhash64(*keys).isin(self.hashes)
+        hashes = ", ".join(f"{value}L" for value in self.hashes)
+        return F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})")
 
 
-def find_heavy_keys(
-    rows: DataFrame, keys: Sequence[str], partition_share: float = 1.0
-) -> HeavyKeys | None:
-    """The keys with more rows than that share of an average shuffle partition, if there are any.
+class KeyCensus:
+    """The frequent values of several keys of the same rows.
 
-    This takes one pass, which reads only the keys and shuffles only their counted hashes.
+    All keys are counted in one pass, when first asked for. It reads only the keys and shuffles only
+    their counted hashes.
     """
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(HEAVY_KEY_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
-    if input_bytes(rows) <= limit * _BYTES_PER_ROW:
-        return None
-
-    large = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
-    counts = dict(large.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS))
-    if counts:
-        partition_rows = rows.count() / int(settings.get("spark.sql.shuffle.partitions"))
-        counts = {key: n for key, n in counts.items() if n > partition_rows * partition_share}
-    return HeavyKeys(list(counts), sum(counts.values()) / limit) if counts else None
+
+    def __init__(self, rows: DataFrame, keys: Sequence[Sequence[str]]):
+        self._rows, self._keys = rows, [tuple(key) for key in keys]
+        self._settings = rows.sparkSession.conf
+        self._limit = int(self._settings.get(HEAVY_KEY_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
+
+    def heavy(self, key: Sequence[str], partition_share: float = 1.0) -> HeavyKeys | None:
+        """The values with more rows than that share of an average shuffle partition, if any."""
+        number = self._keys.index(tuple(key))
+        counts = {
+            value: count
+            for counted, value, count in self._frequent
+            if counted == number and count > self._partition_rows * partition_share
+        }
+        return HeavyKeys(list(counts), sum(counts.values()) / self._limit) if counts else None
+
+    @cached_property
+    def _frequent(self) -> list[tuple[int, int, int]]:
+        if input_bytes(self._rows) <= self._limit * _BYTES_PER_ROW:
+            return []
+        hashes = self._rows.select(F.posexplode(F.array(*[F.xxhash64(*key) for key in self._keys])))
+        large = hashes.groupBy("pos", "col").count().where(F.col("count") > self._limit)
+        return large.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS * len(self._keys))
+
+    @cached_property
+    def _partition_rows(self) -> float:
+        return self._rows.count() / int(self._settings.get("spark.sql.shuffle.partitions"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farehouse.operators.dedupe import first_per_key, first_per_position
-from farehouse.operators.skew import find_heavy_keys
+from farehouse.operators.skew import KeyCensus
 from farehouse.storage.scratch import materialize
 
 # A carry table has at most one row per range and one more per heavy key. Both numbers are capped
@@ -77,6 +77,17 @@ def sum_before(value: Column | str) -> Measure:
     )
 
 
+def least_before(value: Column | str) -> Measure:
+    """The lowest value in the earlier rows of the key, null for the first row."""
+    earlier = (Window.unboundedPreceding, -1)
+    return Measure(
+        value,
+        over=lambda v, window: F.min(v).over(window.rowsBetween(*earlier)),
+        summary=lambda v, order: F.min(v),
+        merge=F.least,
+    )
+
+
 def rows_before() -> Measure:
     """The row's zero-based position within its key."""
     return sum_before(F.lit(1))
@@ -91,10 +102,10 @@ def row_count() -> Measure:
 class Timeline:
     """Rows in order within each key. `order` is unique within a key and sorts nulls first.
 
-    `source` stays the rows as they were given, which can be scanned without a shuffle.
+    `census` knows the frequent keys of the rows as they were given.
     """
 
-    source: DataFrame
+    census: KeyCensus
     keys: Sequence[str]
     order: Sequence[str]
     ordinary: DataFrame
@@ -102,13 +113,20 @@ class Timeline:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], arrival: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        arrival: Sequence[str] = (),
+        join_keys: Sequence[str] = (),
     ) -> Timeline:
         """Look for heavy keys, which takes a pass over the key columns, and slice them.
 
         With `arrival`, rows may repeat their key and order, and the first to arrive is kept.
+        `join_keys` are columns that later joins need counted, which the same pass then does.
         """
-        heavy, ordinary, sliced = find_heavy_keys(rows, keys), rows, None
+        census = KeyCensus(rows, [keys, *([key] for key in join_keys)])
+        heavy, ordinary, sliced = census.heavy(keys), rows, None
         if heavy:
             ordinary, crowded = rows.where(~heavy.include(*keys)), rows.where(heavy.include(*keys))
             if arrival:
@@ -119,7 +137,7 @@ class Timeline:
             sliced = materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
         if arrival:
             ordinary = first_per_position(ordinary, keys, order, arrival)
-        return cls(rows, keys, order, ordinary, sliced)
+        return cls(census, keys, order, ordinary, sliced)
 
     @property
     def rows(self) -> DataFrame:

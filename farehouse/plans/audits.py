@@ -65,9 +65,12 @@ def key_report(warehouse: Warehouse, received: Mapping[Entity, DataFrame]) -> Da
     checks = {}
     for entity, records in received.items():
         checks["source", entity.received_table] = partial(check_key, records, entity.raw_key)
-        built = {"staging": warehouse.staging(entity), "core": warehouse.core(entity)}
-        for layer, table in built.items():
-            checks[layer, table.name] = partial(check_key, table.read(), entity.model_key)
+        built = {
+            ("staging", entity.staging_table): warehouse.staging(entity),
+            ("core", entity.core_table): warehouse.core(entity),
+        }
+        for place, table in built.items():
+            checks[place] = partial(check_key, table.read(), entity.model_key)
     results = concurrently(warehouse.spark, checks.values())
     return summary_frame(
         warehouse.spark,

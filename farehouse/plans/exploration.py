@@ -12,7 +12,6 @@ from farehouse.sources.quarantine import Quarantine
 from farehouse.sources.records import LINE_ORDER, records_as_sent
 from farehouse.storage.filesystem import Location
 from farehouse.storage.scratch import scratch_scope
-from farehouse.storage.table import Table
 
 
 def explore(spark: SparkSession, exports: str, output: str) -> DataFrame:
@@ -27,10 +26,10 @@ def explore(spark: SparkSession, exports: str, output: str) -> DataFrame:
             spark,
             [
                 lambda: Quarantine(folder / "quarantine").store(checked),
-                lambda: write_tables(folder, _profiles(checked)),
+                lambda: write_tables(folder, folder.identifier(), _profiles(checked)),
             ],
         )
-    return Table(folder / "overview").read()
+    return spark.table(f"{folder.identifier()}.overview")
 
 
 def _profiles(checked: DataFrame) -> dict[str, DataFrame]:

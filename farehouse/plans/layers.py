@@ -6,25 +6,32 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from farehouse.concurrency import concurrently
-from farehouse.entities import DIMENSIONS, TRIPS, Entity
+from farehouse.entities import DIMENSIONS, ENTITIES_BY_NAME, TRIPS, Entity
 from farehouse.models.dimensions import build_dimension, dimension_from_staging, stage_versions
 from farehouse.models.fact import build_fact
 from farehouse.models.trips import reduce_events, stage_trips, staged_timeline
 from farehouse.operators.constraints import require_key
 from farehouse.operators.dedupe import first_arrivals, unseen_records
 from farehouse.plans.warehouse import Warehouse
+from farehouse.storage.scratch import materialize, scratch_scope
 from farehouse.storage.table import MissingTableError, Table
 
 
 def append_unseen(raw: Table, entity: Entity, records: DataFrame, arrival: Sequence[str]) -> None:
     """Store the first record, in `arrival` order, of each key that the raw table does not have."""
-    keyed = records.dropna(subset=entity.raw_key)
     if raw.exists():
-        raw.append(unseen_records(keyed, raw.read(), entity.raw_key, arrival))
+        raw.append(materialize(unseen_in(raw, entity, records, arrival)))
     else:
+        keyed = records.dropna(subset=entity.raw_key)
         raw.append(first_arrivals(keyed, entity.raw_key, arrival).select(*entity.columns))
 
 
+def unseen_in(raw: Table, entity: Entity, records: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """The records that a load would add. Only the partitions of their own times are probed."""
+    keyed = records.dropna(subset=entity.raw_key)
+    return unseen_records(keyed, raw.read(raw.partitions_of(keyed)), entity.raw_key, arrival)
+
+
 def seed_raw(warehouse: Warehouse, received: Mapping[Entity, DataFrame]) -> None:
     """Take typed records with a `load_seq`, such as those of an earlier system, into raw."""
     warehouse.create_layers()
@@ -62,6 +69,16 @@ def rebuild(warehouse: Warehouse, entities: Sequence[Entity]) -> None:
         rebuild_core(warehouse, TRIPS)
 
 
+def rebuild_layer(warehouse: Warehouse, layer: str, entity_name: str) -> None:
+    """Replace one entity's staging or core table from the stored tables below, however stale."""
+    steps, entities = {"staging": rebuild_staging, "core": rebuild_core}, ENTITIES_BY_NAME
+    for kind, name, known in (("layer", layer, steps), ("entity", entity_name, entities)):
+        if name not in known:
+            raise ValueError(f"Unknown {kind} {name!r}; choose from {', '.join(known)}")
+    with scratch_scope(warehouse.spark):
+        steps[layer](warehouse, entities[entity_name])
+
+
 def rebuild_staging(warehouse: Warehouse, entity: Entity) -> None:
     """Replace one staging table from its raw table."""
     raw = warehouse.raw(entity).read()

@@ -1,17 +1,38 @@
 """Dry runs of the jobs: each works on a folder of received tables, in a warehouse of its own."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.analytics.queries import TENURE_AS_OF
+from farehouse.concurrency import concurrently
 from farehouse.entities import ENTITIES, TRIPS, USERS, Entity
 from farehouse.operators.frames import union_all
+from farehouse.operators.joins import broadcast_if_small
 from farehouse.plans import audits, elt, layers, reporting, upserts
-from farehouse.plans.warehouse import Warehouse, scratch_warehouse
+from farehouse.plans.warehouse import LAYERS, Warehouse, scratch_warehouse
 from farehouse.sources.received import read_all_received, read_export_lines, read_received
 from farehouse.sources.records import LINE_ORDER, accepted_records, check_files
 from farehouse.storage.scratch import materialize
 
+_SINGLE_REBUILDS = (
+    ("staging", "trips"),
+    ("staging", "users"),
+    ("staging", "cars"),
+    ("core", "users"),
+    ("core", "drivers"),
+    ("core", "trips"),
+)
+_REVENUE_AND_FACT_ROWS = """
+    SELECT '{moment}' AS moment, revenue.*, fact_rows
+    FROM {prefix}analytics.revenue_by_country AS revenue
+    JOIN (
+        SELECT user_country, count(*) AS fact_rows
+        FROM {prefix}core.fact_trips GROUP BY user_country
+    ) AS fact ON revenue.user_country <=> fact.user_country
+"""
+
 
 def fact_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The trip fact, stored and checked for its key."""
@@ -21,13 +42,13 @@ def fact_trips(spark: SparkSession, folder: str) -> DataFrame:
 def analytics_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the business report and list its chapters."""
     warehouse = _with_star(spark, folder)
-    return reporting.write_report(warehouse, str(warehouse.root / "analytics"))
+    return reporting.write_report(warehouse, str(warehouse.root / "reports"))
 
 
 def dashboard_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Write the dashboard's feeds and list them."""
     warehouse = _with_star(spark, folder)
-    return reporting.write_feeds(warehouse, str(warehouse.root / "analytics"))
+    return reporting.write_feeds(warehouse, str(warehouse.root / "feeds"))
 
 
 def key_constraint_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,9 +63,12 @@ def raw_trips_merge(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     layers.seed_raw(warehouse, {TRIPS: read_received(spark, folder, TRIPS)})
     raw = warehouse.raw(TRIPS)
-    seeded = raw.version()
-    layers.append_unseen(raw, TRIPS, _offered(spark, folder, TRIPS)[TRIPS], LINE_ORDER)
-    return raw.read(version_as="inserted").withColumn("inserted", F.col("inserted") > seeded)
+    offered = _offered(spark, folder, TRIPS)[TRIPS]
+    unseen = materialize(layers.unseen_in(raw, TRIPS, offered, LINE_ORDER))
+    raw.append(unseen)
+    marks = broadcast_if_small(unseen.select(*TRIPS.raw_key, F.lit(True).alias("mark")))
+    merged = raw.read().join(marks, TRIPS.raw_key, "left")
+    return merged.select(*TRIPS.columns, F.col("mark").isNotNull().alias("inserted"))
 
 
 def raw_merge_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +91,42 @@ def fact_trips_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return upserts.upsert_records(warehouse, _offered(spark, folder, *ENTITIES))[TRIPS]
 
 
+def elt_rebuild_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after the exports reach raw and six single tables are rebuilt one by one.
+
+    The staged drivers and the core's cars are not among them, so their exports do not show.
+    """
+    warehouse = scratch_warehouse(spark)
+    elt.bootstrap(warehouse, read_all_received(spark, folder))
+    offered = _offered(spark, folder, *ENTITIES).items()
+    loads = [partial(layers.append_unseen, warehouse.raw(e), e, r, LINE_ORDER) for e, r in offered]
+    concurrently(spark, loads)
+    for layer, entity_name in _SINGLE_REBUILDS:
+        layers.rebuild_layer(warehouse, layer, entity_name)
+    return warehouse.core(TRIPS).read()
+
+
+def warehouse_sql_access(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and fact rows per country, read in plain SQL by new sessions around an upsert.
+
+    The layers get their plain names, such as `core`, unless the catalog already has one of them.
+    """
+    warehouse = scratch_warehouse(spark, TENURE_AS_OF)
+    if not any(map(spark.catalog.databaseExists, LAYERS)):
+        warehouse = Warehouse(spark, str(warehouse.root), TENURE_AS_OF)
+
+    def read(moment: str) -> DataFrame:
+        statement = _REVENUE_AND_FACT_ROWS.format(moment=moment, prefix=warehouse.prefix)
+        spark.newSession().sql(statement).write.parquet(str(warehouse.root / moment))
+        return spark.read.parquet(str(warehouse.root / moment))
+
+    elt.bootstrap(warehouse, read_all_received(spark, folder))
+    warehouse.publish_views()
+    before = read("before")
+    upserts.upsert_records(warehouse, _offered(spark, folder, *ENTITIES))
+    return before.union(read("after"))
+
+
 def _with_star(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = scratch_warehouse(spark, TENURE_AS_OF)
     layers.store_star(warehouse, read_all_received(spark, folder))

@@ -1,51 +1,62 @@
-"""The warehouse: a folder with a raw, a staging, a core and an analytics layer."""
+"""The warehouse: a raw, a staging, a core and an analytics layer, each a catalog database."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.analytics.catalog import build_views
+from farehouse.analytics.catalog import view_definitions
 from farehouse.concurrency import concurrently
 from farehouse.entities import CARS, DIMENSIONS, DRIVERS, ENTITIES, TRIPS, USERS, Entity
 from farehouse.operators.frames import summary_frame
 from farehouse.sources.quarantine import Quarantine
+from farehouse.storage import catalog
 from farehouse.storage.filesystem import Location
+from farehouse.storage.history import History
 from farehouse.storage.scratch import scratch_folder
 from farehouse.storage.table import Table
 
 LAYERS = ("raw", "staging", "core", "analytics")
 
+_FACT_PARTITIONS = {"start_year": "start_year", "start_month": "start_month"}
+
 
 class Warehouse:
     """Names the tables below `root`. All state is in that folder, so any run can pick it up.
 
-    `as_of` is the moment at which the views measure tenure; by default the start of today.
+    In SQL they are `raw.trip`, `core.fact_trips`, `analytics.business_overview` and so on.
+    Warehouses that share a catalog each need their own `prefix` before the names of the layers.
+    `as_of` is the moment at which the views measure tenure; by default the start of each day.
     """
 
-    def __init__(self, spark: SparkSession, root: str, as_of: datetime | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, as_of: datetime | None = None, prefix: str = ""
+    ):
         self.spark = spark
-        self.root = Location(spark, root)
-        self.quarantine = Quarantine(self.root / "quarantine")
-        self._as_of = as_of
-        self._views: dict[str, DataFrame] = {}
-        self._viewed_versions: list[int] = []
+        self.root = Location(spark, root).qualified()
+        self.prefix = prefix
+        self.quarantine = Quarantine(self.root / "quarantine", f"{prefix}quarantine")
+        star = [self.core(entity).name for entity in (TRIPS, USERS, DRIVERS, CARS)]
+        self._view_definitions = view_definitions(*star, as_of)
 
     def create_layers(self) -> None:
         for layer in LAYERS:
             (self.root / layer).make_folder()
+            catalog.create_database(self.spark, self.prefix + layer, f"{self.root / layer}/_db")
 
-    def raw(self, entity: Entity) -> Table:
+    def raw(self, entity: Entity) -> History:
         """Every record ever accepted, once per id and `updated_at`. Only ever appended to."""
-        return Table(self.root / "raw" / entity.raw_table)
+        place = self._place("raw", entity.raw_table)
+        return History(*place, entity.period(), tuple(entity.raw_key), id_column=entity.raw_id)
 
     def staging(self, entity: Entity) -> Table:
-        """Versions with their validity, or the trip events that matter."""
-        return Table(self.root / "staging" / entity.staging_table)
+        """Versions with their validity, or the trip events that matter. Partitioned like raw."""
+        return self._model("staging", entity.staging_table, entity, entity.period())
 
     def core(self, entity: Entity) -> Table:
-        """A dimension, or the trip fact, which has a folder per local month of the start."""
-        partitions = ("start_year", "start_month") if entity == TRIPS else ()
-        return Table(self.root / "core" / entity.core_table, partition_by=partitions)
+        """A dimension, or the trip fact, which has a partition per local month of the start."""
+        partition_by = _FACT_PARTITIONS if entity == TRIPS else entity.period()
+        return self._model("core", entity.core_table, entity, partition_by)
 
     def tables(self) -> dict[tuple[str, str], Table]:
         """All tables by layer and name, whether or not they have been stored yet."""
@@ -59,47 +70,61 @@ class Warehouse:
         """The stored users, drivers and cars."""
         return {entity: self.core(entity).read() for entity in DIMENSIONS}
 
-    def views(self) -> dict[str, DataFrame]:
-        """The analytics views over the core as it is stored now."""
-        versions = [self.core(entity).version() for entity in ENTITIES]
-        if versions != self._viewed_versions:
-            star = [self.core(entity).read() for entity in (TRIPS, USERS, DRIVERS, CARS)]
-            self._views = build_views(*star, self._as_of)
-            self._viewed_versions = versions
-        return dict(self._views)
-
-    def publish_views(self) -> dict[str, DataFrame]:
-        """Make `views` readable by name in SQL.
-
-        They are also global temporary views, which `build_session` places in `analytics`.
-        """
-        views = self.views()
-        for name, view in views.items():
-            view.createOrReplaceTempView(name)
-            view.createOrReplaceGlobalTempView(name)
-        return views
+    def publish_views(self) -> None:
+        """Define the views in the catalog. They name the core's tables, so they never go stale."""
+        self.create_layers()
+        for entity in ENTITIES:
+            self.core(entity).read()
+        for name, query in self._view_definitions.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self._view_name(name)} AS {query}")
+
+    def view(self, name: str) -> DataFrame:
+        """A published view."""
+        return self.spark.table(self._view_name(name))
+
+    def attach(self) -> None:
+        """Give the catalog whichever names of the stored warehouse it lacks. No row is read."""
+        stored = {table.name for table in self.tables().values() if table.exists()}
+        for table in self.quarantine.tables():
+            table.exists()
+        views = map(self._view_name, self._view_definitions)
+        has_star = all(self.core(entity).name in stored for entity in ENTITIES)
+        if has_star and not all(map(self.spark.catalog.tableExists, views)):
+            self.publish_views()
+
+    def claim_names(self) -> None:
+        """Take over the names of another warehouse with this prefix, such as a former copy."""
+        for table in (*self.tables().values(), *self.quarantine.tables()):
+            table.claim_name()
 
     def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL over the views and the stored tables. Raw tables are `raw_<name>`."""
-        for (layer, name), table in self.tables().items():
-            if table.exists():
-                table.read().createOrReplaceTempView(f"raw_{name}" if layer == "raw" else name)
-        if self.core(TRIPS).exists():
-            self.publish_views()
+        """Run Spark SQL over the tables and views."""
+        self.attach()
         return self.spark.sql(statement)
 
     def inventory(self) -> DataFrame:
         """The number of rows in every table and view."""
-        contents = {place: table.read() for place, table in self.tables().items()}
-        contents |= {("analytics", name): view for name, view in self.views().items()}
-        counts = concurrently(self.spark, [rows.count for rows in contents.values()])
+        self.attach()
+        places = [*self.tables(), *(("analytics", name) for name in self._view_definitions)]
+        tables = [f"{self.prefix}{layer}.{name}" for layer, name in places]
+        counts = concurrently(self.spark, [self.spark.table(name).count for name in tables])
         return summary_frame(
             self.spark,
-            [(*place, count) for place, count in zip(contents, counts)],
+            [(*place, count) for place, count in zip(places, counts)],
             "layer string, name string, row_count bigint",
         )
 
+    def _model(self, layer: str, name: str, entity: Entity, partition_by: Mapping) -> Table:
+        return Table(*self._place(layer, name), partition_by, tuple(entity.model_key))
+
+    def _place(self, layer: str, name: str) -> tuple[Location, str]:
+        return self.root / layer / name, f"{self.prefix}{layer}.{name}"
+
+    def _view_name(self, name: str) -> str:
+        return f"{self.prefix}analytics.{name}"
+
 
 def scratch_warehouse(spark: SparkSession, as_of: datetime | None = None) -> Warehouse:
-    """An empty warehouse for a dry run, which lasts no longer than the application."""
-    return Warehouse(spark, str(scratch_folder(spark)), as_of)
+    """An empty warehouse for a dry run, with names of its own. It ends with the application."""
+    folder = scratch_folder(spark)
+    return Warehouse(spark, str(folder), as_of, prefix=f"{folder.identifier()}_")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.entities import CARS, DRIVERS, TRIPS, USERS, Entity
-from farehouse.profiling import history, tables, trips
-from farehouse.sources.received import read_all_received, read_received
+from farehouse.profiling import arrivals, history, tables, trips
+from farehouse.sources.received import read_all_received, read_arrival_log, read_received
 
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,6 +22,11 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return tables.null_profile(read_all_received(spark, folder))
 
 
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after their update each entity's records arrive."""
+    return arrivals.late_arrival_profile(read_arrival_log(spark, folder))
+
+
 def reference_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the drivers, cars and users named in trips have a record."""
     return tables.reference_coverage(read_all_received(spark, folder))

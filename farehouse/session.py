@@ -12,8 +12,8 @@ SETTINGS = {
     # The placeholder driver and business accounts make some join partitions far too large.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Published views answer to `analytics.<name>` as well as to their bare name.
-    "spark.sql.globalTempDatabase": "analytics",
+    # A session that remembered where a table lay would miss what other sessions write to it.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # A full load has several hundred generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column costs more than building the column.

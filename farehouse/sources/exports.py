@@ -6,8 +6,8 @@ The exports folder holds one numbered folder per delivery; a higher number is la
     20240227/trip.json.gz
     delivery=20240228/file_name=trip.json/part-00000.txt
 
-An export may be a file or a folder of files, which are taken in the order of their names. A single
-delivery may also lie directly in the exports folder, and then has the number 0.
+An export may be a file or a folder of files, whose lines are numbered through in the order of their
+names. A single delivery may also lie directly in the exports folder, and then has the number 0.
 """
 
 from collections.abc import Sequence
@@ -23,7 +23,7 @@ from farehouse.storage.scratch import materialize
 _SCHEMA = "value string"
 # Only a line feed ends a line; a carriage return before it is stripped with the other white space.
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_SPLIT = ["delivery", "file_name", "_split_start"]
+_SPLIT = ["delivery", "file_name", "_part", "_split_start"]
 
 
 class MissingExportError(FileNotFoundError):
@@ -95,9 +95,11 @@ def _placed(located: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     number = F.substring_index(folder_name, "=", -1).try_cast("bigint")
     unnumbered = F.raise_error(F.concat(F.lit("Not a delivery number: "), folder_name))
     below_folder = F.regexp_replace(path, "^[^/]*/(file_name=)?", "")
+    part = F.when(is_flat, path).otherwise(below_folder)
     return located.select(
         F.when(is_flat, 0).otherwise(F.coalesce(number, unnumbered)).alias("delivery"),
-        F.when(is_flat, path).otherwise(below_folder).alias("file_name"),
+        F.substring_index(part, "/", 1).alias("file_name"),
+        part.alias("_part"),
         "_split_start",
         F.monotonically_increasing_id().alias("_position"),
         "line_text",
@@ -111,7 +113,7 @@ def _numbered(checked: DataFrame) -> DataFrame:
     of each split are counted.
     """
     stored = materialize(checked)
-    so_far = Window.partitionBy("delivery", "file_name").orderBy("_split_start")
+    so_far = Window.partitionBy("delivery", "file_name").orderBy("_part", "_split_start")
     shifts = (
         stored.groupBy(*_SPLIT)
         .agg(F.count("*").alias("lines"), F.max("_position").alias("last_position"))
@@ -120,5 +122,5 @@ def _numbered(checked: DataFrame) -> DataFrame:
     return (
         stored.join(materialize(shifts), _SPLIT)
         .withColumn("line_number", F.col("_position") + F.col("_shift"))
-        .drop("_split_start", "_position", "_shift")
+        .drop("_part", "_split_start", "_position", "_shift")
     )

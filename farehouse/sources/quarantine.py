@@ -1,18 +1,20 @@
 """Where lines that could not be loaded are kept for study, as CSV per export file."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.concurrency import concurrently
 from farehouse.sources import records
+from farehouse.storage.catalog import Partition
 from farehouse.storage.filesystem import Location
 from farehouse.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
-_FILE = ("delivery", "file_name")
+_FILE = {"delivery": "delivery", "file_name": "file_name"}
 # Standard CSV quoting and no trimming, so that any text reads back unchanged.
 _CSV = {
     "header": "true",
@@ -26,35 +28,48 @@ _CSV = {
 
 
 class Quarantine:
-    """Invalid lines, refused records and line counts. Reading a file again replaces its entries."""
+    """The tables `invalid`, `refused` and `load_counts` of `database`, with a partition per file.
 
-    def __init__(self, location: Location):
+    Reading a file again replaces its partitions. By default the database is named after the folder.
+    """
+
+    def __init__(self, location: Location, database: str | None = None):
+        def table(name: str, **storage) -> Table:
+            return Table(location / name, f"{self.database}.{name}", _FILE, **storage)
+
+        self.database = database or location.identifier()
         self._spark = location.spark
-        self._invalid = Table(location / "invalid", "csv", _CSV, partition_by=_FILE)
-        self._refused = Table(location / "refused", "csv", _CSV, partition_by=_FILE)
-        self._counts = Table(location / "load_counts")
+        self._invalid = table("invalid", sort_by=("line_number",), format="csv", options=_CSV)
+        self._refused = table("refused", sort_by=("line_number",), format="csv", options=_CSV)
+        self._counts = table("load_counts")
+
+    def tables(self) -> list[Table]:
+        return [self._invalid, self._refused, self._counts]
+
+    def files_of(self, lines: DataFrame) -> list[Partition]:
+        """The export files that these lines are from."""
+        return self._counts.partitions_of(lines)
 
     def store(self, checked: DataFrame) -> None:
         """Store and log what became of the lines of some files."""
-        counts = records.load_counts(checked)
-        files = checked.select(*_FILE)
+        files = self.files_of(checked)
         concurrently(
             self._spark,
             [
                 lambda: self.store_invalid(files, records.invalid_lines(checked)),
                 lambda: self.store_refused(files, records.refused_lines(checked)),
-                lambda: self._counts.upsert(files.distinct(), counts),
+                lambda: self._counts.replace(records.load_counts(checked), files),
                 lambda: _log_totals(checked),
             ],
         )
 
-    def store_invalid(self, files: DataFrame, invalid: DataFrame) -> None:
-        """Make `invalid` the only invalid lines of the files that `files` names."""
-        self._store_lines(self._invalid, files, invalid, "raw_text")
+    def store_invalid(self, files: Sequence[Partition], invalid: DataFrame) -> None:
+        """Make `invalid` the only invalid lines of `files`."""
+        self._invalid.replace(_with_file(invalid, "raw_text"), files)
 
-    def store_refused(self, files: DataFrame, refused: DataFrame) -> None:
-        """Make `refused` the only refused records of the files that `files` names."""
-        self._store_lines(self._refused, files, refused, "cause")
+    def store_refused(self, files: Sequence[Partition], refused: DataFrame) -> None:
+        """Make `refused` the only refused records of `files`."""
+        self._refused.replace(_with_file(refused, "cause"), files)
 
     def invalid_lines(self) -> DataFrame:
         return self._invalid.read().select("delivery", "file", "line_number", "raw_text")
@@ -65,11 +80,9 @@ class Quarantine:
     def load_counts(self) -> DataFrame:
         return self._counts.read()
 
-    @staticmethod
-    def _store_lines(table: Table, files: DataFrame, lines: DataFrame, detail: str) -> None:
-        # One CSV per export file, unless a file is so broken that Spark splits its share.
-        rows = lines.select(*_FILE, F.col("file_name").alias("file"), "line_number", detail)
-        table.upsert(files.select(*_FILE).distinct(), rows.hint("rebalance", *_FILE))
+
+def _with_file(lines: DataFrame, detail: str) -> DataFrame:
+    return lines.select(*_FILE, F.col("file_name").alias("file"), "line_number", detail)
 
 
 def _log_totals(checked: DataFrame) -> None:

@@ -20,7 +20,8 @@ def ndjson_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that cannot be parsed or repaired, as read back from a quarantine."""
     lines = read_export_lines(spark, folder)
     quarantine = Quarantine(scratch_folder(spark))
-    quarantine.store_invalid(lines, records.invalid_lines(records.parse_lines(lines)))
+    invalid = records.invalid_lines(records.parse_lines(lines))
+    quarantine.store_invalid(quarantine.files_of(lines), invalid)
     return quarantine.invalid_lines()
 
 
@@ -28,7 +29,8 @@ def refused_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records with unknown fields, unfit values or no key, as read back from a quarantine."""
     lines = read_export_lines(spark, folder)
     quarantine = Quarantine(scratch_folder(spark))
-    quarantine.store_refused(lines, records.refused_lines(records.check_files(lines, ENTITIES)))
+    refused = records.refused_lines(records.check_files(lines, ENTITIES))
+    quarantine.store_refused(quarantine.files_of(lines), refused)
     return quarantine.refused_lines()
 
 

@@ -6,6 +6,10 @@ from farehouse.entities import ENTITIES, Entity
 from farehouse.storage.filesystem import input_bytes
 
 LINE_SCHEMA = "delivery bigint, file_name string, line_number bigint, line_text string"
+RECEIPT_SCHEMA = (
+    "receipt_id bigint, entity string, record_id string, updated_at timestamp_ntz, "
+    "received_at timestamp_ntz"
+)
 
 _SPLIT_BYTES = 32 << 20
 
@@ -21,6 +25,11 @@ def read_all_received(spark: SparkSession, folder: str) -> dict[Entity, DataFram
     return {entity: read_received(spark, folder, entity) for entity in ENTITIES}
 
 
+def read_arrival_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The receiver's log, with one row per receipt of a typed record."""
+    return spark.read.schema(RECEIPT_SCHEMA).parquet(f"{folder}/arrival_log.parquet")
+
+
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """An archive of export files with one row per line.
 

@@ -24,10 +24,10 @@ EXCERPT_LENGTH = 500
 # Where a line stands. Among records with the same key, the first in this order wins.
 LINE_ORDER = ("delivery", "file_name", "line_number")
 
-# The characters with the Unicode property White_Space.
+# The characters with the Unicode property White_Space, and the four information separators.
 _WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
+    "\u2028\u2029\u202f\u205f\u3000\x1c\x1d\x1e\x1f"
 )
 _TIMESTAMP = r'^"(?!0000)(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?)(?: UTC)?"\z'
 _NO_ITEMS = "[]"
@@ -46,12 +46,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     is_plain = plain[len(_NAMES)] == json_objects.ALL_KNOWN
     text = F.btrim("line_text", F.lit(_WHITE_SPACE))
     readings = F.array(text, F.replace(text, F.lit(FAULTY_ENDING), F.lit(REPAIRED_ENDING)))
-    strictly = F.transform(readings, lambda reading: json_objects.strict_values(reading, _NAMES))
 
+    def unless_parsed(results: Column, reading: Column) -> Column:
+        attempt = F.array(json_objects.strict_values(reading, _NAMES))
+        return F.when(F.get(results, 0).isNull(), F.concat(results, attempt)).otherwise(results)
+
+    no_results = F.array().cast("array<array<string>>")
+    strictly = F.aggregate(F.array_distinct(readings), no_results, unless_parsed)
     rows = with_computed(lines, _plain=json_objects.plain_values(F.col("line_text"), _NAMES))
     rows = with_computed(rows, _readings=F.when(~is_plain, strictly))
 
-    as_sent, repaired = F.col("_readings")[0], F.col("_readings")[1]
+    as_sent, repaired = F.get("_readings", 0), F.get("_readings", 1)
     status = (
         F.when(is_plain | as_sent.isNotNull(), "sound")
         .when(repaired.isNotNull(), "repaired")

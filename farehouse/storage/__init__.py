@@ -1 +1 @@
-"""Where results are kept: tables with atomic writes, and scratch space that outlives executors."""
+"""Where results are kept: tables of the catalog, and scratch space that outlives executors."""

@@ -5,8 +5,12 @@ PySpark has no public API for these, so this is the one module that talks to the
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 class Location:
     """A path on a Hadoop file system: local disk, HDFS or an object store."""
@@ -21,11 +25,26 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rpartition("/")[0])
+
+    def qualified(self) -> Location:
+        """The same place by its absolute path, with the file system's scheme."""
+        filesystem, path = self._resolve()
+        return Location(self.spark, filesystem.makeQualified(path).toString())
+
     def uri(self) -> str:
         """The absolute, encoded form in which Spark reports the paths of files."""
+        return self._hadoop_path(self.qualified().path).toUri().toString().rstrip("/")
+
+    def identifier(self) -> str:
+        """An SQL name that always stands for this folder and for no other."""
+        return f"at_{hashlib.sha256(self.uri().encode()).hexdigest()[:12]}"
+
+    def exists(self) -> bool:
         filesystem, path = self._resolve()
-        qualified = filesystem.makeQualified(path).toString()
-        return self._hadoop_path(qualified).toUri().toString().rstrip("/")
+        return filesystem.exists(path)
 
     def make_folder(self) -> None:
         filesystem, path = self._resolve()
@@ -63,13 +82,8 @@ class Location:
     def publish_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         filesystem, path = self._resolve()
-        pending = path.suffix(".pending")
-        stream = filesystem.create(pending, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if not filesystem.rename(pending, path):
+        Location(self.spark, f"{self}.pending").create_file(text.encode())
+        if not filesystem.rename(path.suffix(".pending"), path):
             raise OSError(f"Could not publish {self}")
 
     def create_owned_folder(self) -> OwnedFolder:
@@ -105,5 +119,12 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that `rows` reads, without running a job. Huge when unknown."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+
+    def size_of(plan) -> int:
+        leaves = plan.collectLeaves()
+        return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+
+    execution = rows._jdf.queryExecution()
+    size = size_of(execution.analyzed())
+    # A partitioned table of the catalog gets its size when the optimizer prunes it.
+    return size if size < _UNKNOWN_BYTES else size_of(execution.optimizedPlan())

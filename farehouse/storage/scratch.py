@@ -40,10 +40,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.release()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Compute `rows` now and return a DataFrame that reads the stored result."""
     spark = rows.sparkSession
-    path = str(scratch_folder(spark) / "rows")
+    path = str(folder or scratch_folder(spark) / "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

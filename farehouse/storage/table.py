@@ -1,209 +1,261 @@
-"""A table of plain files whose writes take effect completely or not at all.
+"""An external table of Spark's catalog that is replaced by moving it to newly written folders.
 
-Overwriting a folder in place loses the table if the job dies, and cannot be done while the table is
-being read. So each write goes to a new folder and counts once its marker exists:
+Overwriting a folder loses the table if the job dies, and cannot be done while it is being read. So
+Spark writes the new table, or some new partitions, to the next numbered folder, and `ALTER TABLE`
+then points the name at them. Reads are plain scans, and appends are plain inserts.
 
-    rows/commit=3/          what Spark wrote
-    replaced/commit=3/      for an upsert, the keys whose earlier rows no longer count
-    commits/3.upsert.json   the marker, holding the schema
+    fact_trips/3/start_year=2024/start_month=1/    what Spark wrote
+    fact_trips/3/_TABLE                            once the write is complete and checked
 
-Nothing stored is ever changed or removed. A table has one writer at a time.
+`_TABLE` holds the table's definition, so that a catalog which is new or behind can be brought up to
+date from the folders. No stored file is ever removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farehouse.concurrency import concurrently
+from farehouse.storage import catalog
+from farehouse.storage.catalog import Partition
 from farehouse.storage.filesystem import Location
 
-# Readers pay for each upsert since the last full write, so after this many the table is rewritten.
-UPSERTS_BEFORE_REWRITE = 16
-
-_MARKER = re.compile(r"(\d+)\.(replace|append|upsert)(?:\.batch-(\d+))?\.json")
+_MARKER = "_TABLE"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_FOLDER, _VERSION, _COLUMNS = "farehouse.folder", "farehouse.version", "farehouse.columns"
+_DEFINING = ("name", "partition_by", "sort_by", "format", "options")
+_registering = threading.Lock()
 
 
 class MissingTableError(LookupError):
     """A table was read before anything had been stored in it."""
 
 
-class _Commit(NamedTuple):
-    number: int
-    kind: str
-    batch_id: int | None
-
-    @property
-    def marker(self) -> str:
-        batch = "" if self.batch_id is None else f".batch-{self.batch_id}"
-        return f"{self.number}.{self.kind}{batch}.json"
+class NameTakenError(RuntimeError):
+    """The catalog has the table's name for something else."""
 
 
 @dataclass(frozen=True)
 class Table:
-    """The table at `location`, with the format, options and partitioning of its rows."""
+    """The table at `location`, which SQL knows as `name`, of the form `database.table`.
+
+    `partition_by` maps each partition column to the SQL expression that gives it. A column that is
+    only derived in this way shows in SQL but not in `read`.
+    """
 
     location: Location
+    name: str
+    partition_by: Mapping[str, str] = field(default_factory=dict)
+    sort_by: tuple[str, ...] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    partition_by: tuple[str, ...] = ()
 
-    @property
-    def name(self) -> str:
-        return self.location.path.rpartition("/")[2]
+    def __post_init__(self):
+        # The catalog would take a relative path to lie below its own folder.
+        object.__setattr__(self, "location", self.location.qualified())
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return self.version() > 0
 
     def version(self) -> int:
-        """The number of the latest write, 0 if there is none."""
-        return max((commit.number for commit in self._commits()), default=0)
-
-    def read(self, version_as: str | None = None) -> DataFrame:
-        """The rows as they are now. Later writes do not change what the DataFrame returns.
+        """The number of the latest replacement, 0 if there is none."""
+        return int(self._registered().get(_VERSION, 0))
 
-        `version_as` adds a column of that name with the version that wrote each row.
-        """
-        commits = self._live_commits()
-        if not commits:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """All rows, or those of some partitions."""
+        if not (known := self._registered()):
             raise MissingTableError(f"No table has been stored at {self.location}")
-        schema = self._schemas(commits[0])["rows"]
-        rows = self._read_part("rows", commits, schema)
-        upserts = [commit for commit in commits if commit.kind == "upsert"]
-        if upserts:
-            key = self._schemas(upserts[0])["replaced"]
-            replaced = self._read_part("replaced", upserts, key)
-            same_key = [rows[name].eqNullSafe(replaced[name]) for name in key.names]
-            rows = rows.join(replaced, [*same_key, rows["commit"] < replaced["commit"]], "anti")
-        version = [F.col("commit").alias(version_as)] if version_as else []
-        return rows.select(*schema.names, *version)
+        spark = self.location.spark
+        spark.catalog.refreshTable(self.name)
+        rows = spark.table(self.name)
+        if partitions is not None:
+            rows = rows.where(self._is_in(partitions))
+        elif self.partition_by:
+            # Spark measures a partitioned table, and so may broadcast it, only when it prunes it.
+            rows = rows.where("{0} IS NULL OR {0} IS NOT NULL".format(*self.partition_by))
+        return rows.select(*T.StructType.fromDDL(known[_COLUMNS]).names)
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions in which these rows would lie."""
+        return [tuple(row[0]) for row in rows.select(self.partition_key()).distinct().collect()]
+
+    def partition_key(self) -> Column:
+        return F.array(*[F.expr(value).cast("string") for value in self.partition_by.values()])
 
     def create_if_absent(self, schema: T.StructType) -> None:
         """Make the table readable, with no rows, before its first write."""
         if not self.exists():
-            commit = self._next_commit("replace")
-            self._folder("rows", commit.number).make_folder()
-            self._publish(commit, rows=schema)
+            no_rows = self.location.spark.createDataFrame([], schema)
+            self._complete(self._next_folder(), no_rows, whole=True)
+
+    def append(self, rows: DataFrame) -> None:
+        """Insert `rows`, creating the table if there is none. A failed insert may leave some."""
+        if not self.exists():
+            return self.replace(rows)
+        # The session of a streaming batch keeps its own picture of the table.
+        rows.sparkSession.catalog.refreshTable(self.name)
+        self._laid_out(rows).write.insertInto(self.name)
 
     def replace(
         self,
         rows: DataFrame,
+        partitions: Collection[Partition] | None = None,
         audit: Callable[[DataFrame], object] | None = None,
-        batch_id: int | None = None,
     ) -> None:
-        """Make `rows` the whole table.
+        """Make `rows` the whole table, or all of `partitions`, within which they must lie.
 
-        `audit` sees the written rows first; if it raises, the previous table stays in place.
-        `batch_id` records the streaming batch that the new contents include.
+        `audit` sees the written rows first; if it raises, the table stays as it was.
         """
-        commit = self._next_commit("replace", batch_id)
-        self._write_part("rows", commit, rows)
+        whole = partitions is None or not self.partition_by or not self.exists()
+        folder, laid_out = self._next_folder(), self._laid_out(rows)
+        laid_out.write.save(str(folder), self.format, None, list(self.partition_by), **self.options)
         if audit:
-            audit(self._read_part("rows", [commit], rows.schema).select(*rows.columns))
-        self._publish(commit, rows=rows.schema)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add `rows`, creating the table if there is none."""
-        commit = self._next_commit("append", batch_id)
-        self._write_part("rows", commit, rows)
-        self._publish(commit, rows=rows.schema)
-
-    def upsert(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put `rows` in place of all stored rows that match `keys`.
-
-        A key without a new row is thereby deleted. Every upsert of a table uses the same key
-        columns.
-        """
-        live = self._live_commits()
-        if not live:
-            self.replace(rows)
-            return
-        commit = self._next_commit("upsert")
-        concurrently(
-            self.location.spark,
-            [
-                lambda: self._write_part("rows", commit, rows),
-                lambda: self._write_part("replaced", commit, keys),
-            ],
-        )
-        self._publish(commit, rows=rows.schema, replaced=keys.schema)
-        if 1 + sum(earlier.kind == "upsert" for earlier in live) >= UPSERTS_BEFORE_REWRITE:
-            self.compact()
+            reader = self.location.spark.read
+            audit(reader.load(str(folder), self.format, laid_out.schema, **self.options))
+        if not whole:
+            for emptied in (self._partitions() & set(partitions)) - self._folders_in(folder).keys():
+                (folder / self._folder_name(emptied)).make_folder()
+        self._complete(folder, rows, whole)
 
     def compact(self) -> None:
-        """Fold the appends and upserts since the last full write into a new one."""
-        if len(self._live_commits()) > 1:
-            self.replace(self.read())
-
-    def includes_batch(self, batch_id: int) -> bool:
-        """Whether a write has recorded this streaming batch."""
-        return any(commit.batch_id == batch_id for commit in self._commits())
+        """Rewrite the table, which merges the files of many small writes."""
+        self.replace(self.read())
 
     def superseded_paths(self) -> list[str]:
-        """Markers and folders from before the last full write, for a retention job to expire."""
-        oldest_needed = min((commit.number for commit in self._live_commits()), default=0)
-        markers = [self._marker(c) for c in self._commits() if c.number < oldest_needed]
-        folders = [
-            self._folder(part, number)
-            for part in ("rows", "replaced")
-            for number in self._attempts(part)
-            if number < oldest_needed
-        ]
-        return list(map(str, markers + folders))
-
-    def _commits(self) -> list[_Commit]:
-        markers = map(_MARKER.fullmatch, (self.location / "commits").names())
-        return sorted(_Commit(int(m[1]), m[2], int(m[3]) if m[3] else None) for m in markers if m)
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((i for i, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-        return commits[start:]
-
-    def _attempts(self, part: str) -> list[int]:
-        """The numbers of all writes that were begun, whether or not they finished."""
-        folders = (name.partition("=") for name in (self.location / part).names())
-        return sorted(int(number) for prefix, _, number in folders if prefix == "commit")
-
-    def _next_commit(self, kind: str, batch_id: int | None = None) -> _Commit:
-        taken = self._attempts("rows") + self._attempts("replaced")
-        return _Commit(max(taken, default=0) + 1, kind, batch_id)
-
-    def _marker(self, commit: _Commit) -> Location:
-        return self.location / "commits" / commit.marker
-
-    def _folder(self, part: str, number: int) -> Location:
-        return self.location / part / f"commit={number}"
-
-    def _write_part(self, part: str, commit: _Commit, rows: DataFrame) -> None:
-        path = str(self._folder(part, commit.number))
-        if part == "rows":
-            rows.write.save(path, self.format, partitionBy=list(self.partition_by), **self.options)
-        else:
-            rows.write.parquet(path)
-
-    def _read_part(self, part: str, commits: list[_Commit], schema: T.StructType) -> DataFrame:
-        reader = self.location.spark.read.option("basePath", str(self.location / part))
-        if part == "rows":
-            reader = reader.format(self.format).options(**self.options)
+        """The folders that the table no longer reads, for a retention job to expire."""
+        live, replaced, paths = self._live_writes(), set(), []
+        for number in reversed(live):
+            folders = self._folders_in(self.location / str(number))
+            paths += [folder for partition, folder in folders.items() if partition in replaced]
+            replaced |= folders.keys()
+        earlier = [number for number in self._numbers() if number < min(live, default=0)]
+        return [str(self.location / str(number)) for number in earlier] + paths
+
+    def claim_name(self) -> None:
+        """Take the name from a `Table` in another folder. That table's files stay."""
+        spark = self.location.spark
+        holder = (catalog.properties(spark, self.name) or {}).get(_FOLDER)
+        if holder not in (None, self.location.uri()):
+            spark.sql(f"DROP TABLE {self.name}")
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Partition columns last, and as few files per partition as its size allows."""
+        if not self.partition_by:
+            return rows
+        others = [name for name in rows.columns if name not in self.partition_by]
+        values = [F.expr(value).alias(name) for name, value in self.partition_by.items()]
+        balanced = rows.select(*others, *values).hint("rebalance", *self.partition_by)
+        return balanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
+
+    def _complete(self, folder: Location, rows: DataFrame, whole: bool) -> None:
+        marker = {
+            "whole": whole,
+            "columns": rows.schema.toNullable().toDDL(),
+            "stored_columns": self._laid_out(rows).schema.toNullable().toDDL(),
+            "table": {name: getattr(self, name) for name in _DEFINING},
+        }
+        (folder / _MARKER).publish_text(json.dumps(marker))
+        self._registered()
+
+    def _registered(self) -> dict[str, str]:
+        """Bring the catalog up to date with the complete writes, and return its properties."""
+        spark = self.location.spark
+        with _registering:
+            known = catalog.properties(spark, self.name)
+            if known is not None and known.get(_FOLDER) != self.location.uri():
+                raise NameTakenError(f"{self.name} is not the table at {self.location}")
+            known = known or {}
+            for number, marker in self._live_writes(after=int(known.get(_VERSION, 0))).items():
+                known = self._point_at(number, marker, known.get(_COLUMNS))
+            return known
+
+    def _point_at(self, number: int, marker: dict, columns_so_far: str | None) -> dict[str, str]:
+        spark, name, folder = self.location.spark, self.name, self.location / str(number)
+        columns, partition_by = marker["columns"], list(self.partition_by)
+        known = {_FOLDER: self.location.uri(), _COLUMNS: columns}
+        if columns != columns_so_far:
+            if columns_so_far:
+                spark.sql(f"DROP TABLE {name}")
+            catalog.create_database(spark, name.partition(".")[0], f"{self.location.parent}/_db")
+            stored = marker["stored_columns"]
+            catalog.create_external_table(
+                spark, name, stored, self.format, self.options, partition_by, str(folder)
+            )
+            catalog.set_properties(spark, name, known)
+        elif marker["whole"]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {catalog.literal(str(folder))}")
+        if partition_by:
+            present, folders = self._partitions(), self._folders_in(folder)
+            added = {part: path for part, path in folders.items() if part not in present}
+            moved = {part: path for part, path in folders.items() if part in present}
+            dropped = list(present - folders.keys()) if marker["whole"] else []
+            catalog.move_partitions(spark, name, partition_by, added, moved, dropped)
+        catalog.set_properties(spark, name, {_VERSION: str(number)})
+        return known | {_VERSION: str(number)}
+
+    def _live_writes(self, after: int = 0) -> dict[int, dict]:
+        """The markers of the complete writes since `after`, from the last whole table on."""
+        if (self.location / str(after)).exists():
+            numbers = range(after + 1, self._first_unused(after + 1))
         else:
-            reader = reader.format("parquet")
-        paths = [str(self._folder(part, commit.number)) for commit in commits]
-        rows = reader.load(paths, schema=schema)
-        # Spark takes the column from the paths of the files, so a write of no rows may lack it.
-        return rows if "commit" in rows.columns else rows.withColumn("commit", F.lit(0))
-
-    def _publish(self, commit: _Commit, **schemas: T.StructType) -> None:
-        content = json.dumps({part: schema.jsonValue() for part, schema in schemas.items()})
-        self._marker(commit).publish_text(content)
-
-    def _schemas(self, commit: _Commit) -> dict[str, T.StructType]:
-        content = json.loads(self._marker(commit).read_text())
-        return {part: T.StructType.fromJson(schema) for part, schema in content.items()}
+            numbers = [number for number in self._numbers() if number > after]
+        markers = {}
+        for number in reversed(numbers):
+            if (marker := self.location / str(number) / _MARKER).exists():
+                markers[number] = json.loads(marker.read_text())
+                if markers[number]["whole"]:
+                    break
+        return dict(reversed(markers.items()))
+
+    def _numbers(self) -> list[int]:
+        return sorted(int(name) for name in self.location.names() if name.isdecimal())
+
+    def _first_unused(self, number: int) -> int:
+        while (self.location / str(number)).exists():
+            number += 1
+        return number
+
+    def _next_folder(self) -> Location:
+        return self.location / str(self._first_unused(self.version() + 1))
+
+    def _partitions(self) -> set[Partition]:
+        return set(map(self._partition_at, catalog.partition_names(self.location.spark, self.name)))
+
+    def _folders_in(self, folder: Location) -> dict[Partition, str]:
+        paths = (folder / "/".join(f"{column}=*" for column in self.partition_by)).matches()
+        return {self._partition_at(path): path for path in paths}
+
+    def _partition_at(self, path: str) -> Partition:
+        names = path.split("/")
+        values = (name.partition("=")[2] for name in names[len(names) - len(self.partition_by) :])
+        return tuple(None if value == _NULL_FOLDER else unquote(value) for value in values)
+
+    def _folder_name(self, partition: Partition) -> str:
+        values = (_NULL_FOLDER if value is None else quote(value, safe="") for value in partition)
+        return "/".join(f"{column}={value}" for column, value in zip(self.partition_by, values))
+
+    def _is_in(self, partitions: Collection[Partition]) -> str:
+        def equals(column: str, value: str | None) -> str:
+            return f"{column} IS NULL" if value is None else f"{column} = {catalog.literal(value)}"
+
+        tests = (" AND ".join(map(equals, self.partition_by, one)) or "true" for one in partitions)
+        return " OR ".join(tests) or "false"
+
+
+def tables_below(folder: Location, depth: int = 3) -> list[Table]:
+    """Every table that has been stored in the folder, or up to `depth` levels below it."""
+    found = {}
+    for level in range(1, depth + 2):
+        for marker in (folder / ("*/" * level + _MARKER)).matches():
+            found[marker.rsplit("/", 2)[0]] = Location(folder.spark, marker)
+    return [
+        Table(Location(folder.spark, path), **json.loads(marker.read_text())["table"])
+        for path, marker in sorted(found.items())
+    ]

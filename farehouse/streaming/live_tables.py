@@ -40,7 +40,7 @@ def live_dimension(spark: SparkSession, folder: str, entity: Entity) -> LiveTabl
 def live_trip_status(spark: SparkSession, folder: str) -> LiveTable:
     """One row per trip with its latest driver, reason and price, and whether it has ended."""
     reads = ["driver", "car", "reason", "price"]
-    return LiveRows(Location(spark, folder), TRIPS, trip_status, reads)
+    return LiveRows(Location(spark, folder), TRIPS, trip_status, reads, dated_by="last_updated_at")
 
 
 def live_hourly_activity(spark: SparkSession, folder: str) -> LiveTable:
@@ -59,7 +59,7 @@ class LiveDailyRevenue(LiveTotals):
             fact = build_fact(reduce_events(events), {USERS: users})
             by_day = priced_rows(fact).groupBy(*groups)
             amounts = F.count("price_eur").alias("amounts")
-            return by_day.agg(measures.trips(), measures.revenue(), amounts)
+            return by_day.agg(F.expr(measures.TRIPS), F.expr(measures.REVENUE), amounts)
 
         super().__init__(Location(spark, folder), TRIPS, daily_totals, groups=groups)
 

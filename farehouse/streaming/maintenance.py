@@ -3,6 +3,7 @@
 A record may arrive weeks late and change anything about its id, so no watermark is safe and the
 state is the whole history. That history is kept as a table rather than in the state store: each
 batch is appended to it, and the ordinary batch query is applied to the ids that the batch names.
+Only the days or months that those ids occupy are read.
 """
 
 from abc import ABC, abstractmethod
@@ -15,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.entities import Entity
 from farehouse.operators.frames import union_all
-from farehouse.operators.joins import rows_with_ids
 from farehouse.storage.filesystem import Location
+from farehouse.storage.history import History, Selection
+from farehouse.storage.scratch import materialize
 from farehouse.storage.table import Table
 from farehouse.streaming.batches import for_each_batch
 
@@ -34,42 +36,61 @@ class LiveTable(ABC):
     query: Callable[[DataFrame], DataFrame]
     reads: Sequence[str] = ()
 
+    @property
+    def history(self) -> History:
+        entity, name = self.entity, f"{self.folder.identifier()}.records"
+        layout = entity.period(), tuple(entity.raw_key)
+        return History(self.folder / "records", name, *layout, id_column=entity.raw_id)
+
+    @property
+    @abstractmethod
+    def result(self) -> Table:
+        """The stored result."""
+
     def follow(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of typed records, which may come in any order."""
         return for_each_batch(records, self.folder / "progress", self.apply_batch, every)
 
     def read(self) -> DataFrame:
         """The result as of the last batch."""
-        if self._result.exists():
-            return self._result.read()
+        if self.result.exists():
+            return self.result.read()
         return self.query(self.folder.spark.createDataFrame([], self.entity.received_schema))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch. Offering the latest batch again changes nothing."""
-        key, log = self.entity.raw_key, Table(self.folder / "records")
-        if not log.includes_batch(batch_id):
-            needed = batch.select("load_seq", *key, *self.reads) if self.reads else batch
-            number = F.lit(batch_id).cast("bigint")
-            log.append(needed.dropna(subset=key).withColumn("batch_id", number), batch_id)
-
-        records = log.read()
-        ids = records.where(F.col("batch_id") == batch_id).select(self.entity.raw_id)
-        self._update(ids, rows_with_ids(records, ids, stored_by="batch_id"), batch_id)
-
-    @property
-    def _result(self) -> Table:
-        return Table(self.folder / "result")
+        """Take in one batch. Offered again, it only adds repeats, which the queries ignore."""
+        key, history = self.entity.raw_key, self.history
+        needed = batch.select("load_seq", *key, *self.reads) if self.reads else batch
+        records = needed.dropna(subset=key).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        history.append(records)
+        selection = history.select(records.select(self.entity.raw_id))
+        self._update(selection, materialize(selection.rows_in(history, key[0])), batch_id)
 
     @abstractmethod
-    def _update(self, ids: DataFrame, history: DataFrame, batch_id: int) -> None:
+    def _update(self, selection: Selection, history: DataFrame, batch_id: int) -> None:
         """Bring the result in line with the whole history of some ids."""
 
 
+@dataclass(frozen=True, kw_only=True)
 class LiveRows(LiveTable):
-    """For a query whose every row belongs to one id. The rows of a batch's ids are replaced."""
+    """For a query whose every row belongs to one id. The rows of a batch's ids are replaced.
 
-    def _update(self, ids: DataFrame, history: DataFrame, batch_id: int) -> None:
-        self._result.upsert(ids.toDF(self.entity.model_id).distinct(), self.query(history))
+    `dated_by` holds the update time of one of the id's records, so a row shares its partition.
+    """
+
+    dated_by: str = "updated_at"
+
+    @property
+    def result(self) -> Table:
+        name, partition_by = f"{self.folder.identifier()}.result", self.entity.period(self.dated_by)
+        return Table(self.folder / "result", name, partition_by, (self.entity.model_id,))
+
+    def _update(self, selection: Selection, history: DataFrame, batch_id: int) -> None:
+        result, id_column, rows = self.result, self.entity.model_id, self.query(history)
+        if result.exists():
+            stored = result.read(selection.partitions)
+            rows = rows.unionByName(stored.join(selection.ids.toDF(id_column), id_column, "anti"))
+        result.replace(rows, selection.partitions)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -77,24 +98,34 @@ class LiveTotals(LiveTable):
     """For a query whose figures per group add up over ids.
 
     What a batch's ids contributed before is taken back and what they contribute now is added. The
-    first figure must count something, and a group disappears when that falls to zero.
+    first figure must count something, and a group disappears when that falls to zero. The totals
+    carry the number of their last batch, so none is added twice.
     """
 
     groups: Sequence[str]
 
-    def _update(self, ids: DataFrame, history: DataFrame, batch_id: int) -> None:
-        if self._result.includes_batch(batch_id):
-            return
-        now = self.query(history)
+    @property
+    def result(self) -> Table:
+        return Table(self.folder / "result", f"{self.folder.identifier()}.result")
+
+    def read(self) -> DataFrame:
+        totals = super().read().drop("batch_id")
+        return totals.where(F.col(totals.drop(*self.groups).columns[0]) != 0)
+
+    def _update(self, selection: Selection, history: DataFrame, batch_id: int) -> None:
+        result, now = self.result, self.query(history)
         figures = [field for field in now.schema if field.name not in self.groups]
         terms = [now]
-        if self._result.exists():
+        if result.exists():
+            stored = result.read()
+            if not stored.where(F.col("batch_id") == batch_id).isEmpty():
+                return
             before = self.query(history.where(F.col("batch_id") < batch_id))
             taken_back = before.withColumns({f.name: -F.col(f.name) for f in figures})
-            terms += [taken_back, self._result.read()]
+            terms += [taken_back, stored.drop("batch_id")]
         totals = (
             union_all(terms)
             .groupBy(*self.groups)
             .agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in figures])
         )
-        self._result.replace(totals.where(F.col(figures[0].name) != 0), batch_id=batch_id)
+        result.replace(totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")))

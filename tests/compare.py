@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from farehouse.entities import ENTITIES
 
-TABLES = (*(entity.received_table for entity in ENTITIES), "export_lines")
+TABLES = (*(entity.received_table for entity in ENTITIES), "export_lines", "arrival_log")
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:

@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from farehouse.entities import Entity
 from farehouse.functions.trips import PLACEHOLDER_ID
+from farehouse.plans.warehouse import Warehouse
+from farehouse.storage.filesystem import Location
 
 NAN = float("nan")
 NOON = datetime(2024, 1, 10, 12)
@@ -114,3 +116,8 @@ def deliver(exports: Path, delivery: int, entity: Entity, lines: Iterable[dict |
     folder = exports / str(delivery)
     folder.mkdir(parents=True, exist_ok=True)
     (folder / entity.file_name).write_text("".join(f"{text}\n" for text in texts), "utf-8")
+
+
+def warehouse_at(spark: SparkSession, root: object) -> Warehouse:
+    """The warehouse in a folder, under names that no other test uses."""
+    return Warehouse(spark, str(root), prefix=f"{Location(spark, str(root)).identifier()}_")

@@ -183,3 +183,44 @@ def test_heavy_cells_are_found_among_more_cells_than_the_sketch_holds(spark):
     for cell, row in heavy.items():
         assert row.country_trips == 40_000
         assert row.estimated_trips == pytest.approx(trips[cell], abs=80)
+
+
+@pytest.fixture
+def three_trips(spark):
+    """Two trips on a Wednesday noon, one of them closed twice, and one on a Sunday night."""
+
+    def closing(trip: str, driver: str, car: str | None, euros: int, ride: int, **more) -> dict:
+        minutes = {"effective_trip_duration_minutes": Decimal(ride)}
+        minutes["waiting_time_minutes"] = Decimal(2)
+        row = {"trip_id": trip, "driver_id": driver, "car_type": car, "user_country": "ES"}
+        return row | {"price": euros * 100.0, "price_eur": Decimal(euros)} | minutes | more
+
+    rows = [closing("a", "d2", "van", 10, 10), closing("a", "d2", "van", 20, 10, user_country="PT")]
+    rows += [closing("b", "d2", "van", 1, 5), {"trip_id": "unpriced", "price": NAN}]
+    rows += [closing("c", "d1", None, 4, 8, start_at=datetime(2024, 1, 14, 23))]
+    return fact(spark, rows)
+
+
+def test_marts_count_trips_once_and_average_over_rows(three_trips):
+    price, ride = Decimal("10.33"), Decimal("8.33")
+    by_car = [("van", 2, 31, price, ride), (None, 1, 4, 4, 8)]
+    assert_same_rows(operations.car_type_performance(three_trips), by_car)
+    assert_same_rows(demand.trips_by_hour(three_trips), [(12, 2, price, ride, 2), (23, 1, 4, 8, 2)])
+    by_day = [("Wednesday", 3, 2, price, ride, 2), ("Sunday", 7, 1, 4, 8, 2)]
+    assert_same_rows(demand.trips_by_weekday(three_trips), by_day)
+    overview = (4, 3, 35, Decimal("8.75"), Decimal("8.25"), 2, Decimal("1.06"), 2)
+    assert_same_rows(business.business_overview(three_trips), [overview])
+
+
+def test_feeds_rank_scale_and_summarise(three_trips):
+    leaders = dashboard.top_drivers(operations.driver_performance(three_trips))
+    assert_same_rows(leaders["driver_rank", "driver_id", "num_trips"], [(1, "d2", 2), (2, "d1", 1)])
+    assert_same_rows(
+        dashboard.demand_intensity(three_trips),
+        [("hour", 12, 2, 1.0), ("hour", 23, 1, 0.0)]
+        + [("weekday", 3, 2, 1.0), ("weekday", 7, 1, 0.0)],
+    )
+    assert_same_rows(
+        dashboard.price_boxplots(three_trips).where("unit = 'eur'"),
+        [("ES", "eur", 3, 1.0, 2.5, 4.0, 7.0, 10.0), ("PT", "eur", 1, *[20.0] * 5)],
+    )

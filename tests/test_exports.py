@@ -34,7 +34,9 @@ def test_exports_may_be_flat_compressed_or_in_parts(spark, tmp_path):
     files = {
         "trip.json": b"flat\r\nwith\rreturn",
         "2/trip.json.gz": gzip.compress(b"packed\n"),
-        "delivery=3/file_name=trip.json/part-1.txt": b"in parts\n",
+        "delivery=3/file_name=trip.json/part-1.txt": b"in parts\n\n",
+        "delivery=3/file_name=trip.json/part-2.txt": b"second part",
+        "delivery=3/file_name=trip.json/part-3.txt": b"third part\n",
         "4/trip.json.uploading": b"not yet\n",
     }
     for name, content in files.items():
@@ -47,7 +49,9 @@ def test_exports_may_be_flat_compressed_or_in_parts(spark, tmp_path):
             (0, "trip.json", 1, "flat"),
             (0, "trip.json", 2, "with\rreturn"),
             (2, "trip.json.gz", 1, "packed"),
-            (3, "trip.json/part-1.txt", 1, "in parts"),
+            (3, "trip.json", 1, "in parts"),
+            (3, "trip.json", 3, "second part"),
+            (3, "trip.json", 4, "third part"),
         ],
     )
 
@@ -94,7 +98,7 @@ def test_reading_a_file_again_replaces_only_its_own_quarantine(spark, tmp_path):
     for folder in ("first", "again"):
         quarantine.store(read_exports(spark, str(tmp_path / folder), [TRIPS]))
 
-    invalid = quarantine.invalid_lines().drop("file")
+    invalid = spark.table(f"{quarantine.database}.invalid")["delivery", "line_number", "raw_text"]
     assert_same_rows(invalid, [(1, 1, "old"), (2, 2, "new")])
     counts = quarantine.load_counts().drop("file_name")
     assert_same_rows(counts, [(1, 0, 0, 1, 0), (2, 0, 0, 1, 1), (3, 1, 0, 0, 0)])

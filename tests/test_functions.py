@@ -28,7 +28,8 @@ def evaluate(request, spark, configure):
     return apply
 
 
-def test_quotient_rounds_once_and_away_from_zero(evaluate):
+@pytest.mark.parametrize("as_text", [False, True])
+def test_quotient_rounds_once_and_away_from_zero(evaluate, as_text):
     draw = random.Random(1).randint
     cases = [(Decimal("0.01"), Decimal(2)), (Decimal("-0.01"), Decimal(2))]
     cases += [(Decimal("49999999.99"), Decimal(10**10)), (Decimal(10**16), Decimal("0.000003"))]
@@ -36,8 +37,9 @@ def test_quotient_rounds_once_and_away_from_zero(evaluate):
         (Decimal(draw(-(10**9), 10**9)) / 100, Decimal(draw(-(10**9), 10**9)) / 10**6)
         for _ in range(200)
     ]
+    in_sql = F.expr(decimals.quotient_sql("c0", "c1", decimals.LARGE_AMOUNT))
     quotients = evaluate(
-        lambda a, b: decimals.quotient(a, b, decimals.LARGE_AMOUNT),
+        lambda a, b: in_sql if as_text else decimals.quotient(a, b, decimals.LARGE_AMOUNT),
         ["decimal(28,2)", "decimal(30,6)"],
         [*cases, (Decimal(1), Decimal(0)), (None, Decimal(1))],
     )
@@ -96,12 +98,14 @@ def test_whole_years(evaluate):
         datetime(2027, 3, 1): -2,
         None: None,
     }
-    years = evaluate(times.whole_years_between, ["timestamp_ntz"] * 2, [(c, as_of) for c in cases])
+    between = F.expr(times.whole_years_sql("c0", "c1"))
+    years = evaluate(lambda *_: between, ["timestamp_ntz"] * 2, [(c, as_of) for c in cases])
     assert years == list(cases.values())
 
 
 def test_weekday_names(evaluate):
-    assert evaluate(times.weekday_name, ["int"], [1, 7, None]) == ["Monday", "Sunday", None]
+    name = F.expr(times.weekday_name_sql("c0"))
+    assert evaluate(lambda _: name, ["int"], [1, 7, None]) == ["Monday", "Sunday", None]
 
 
 def test_locale_parts(evaluate):

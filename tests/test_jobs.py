@@ -3,6 +3,7 @@
 import shutil
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,13 +12,14 @@ from farehouse import cli
 from farehouse.concurrency import concurrently
 from farehouse.entities import CARS, DRIVERS, ENTITIES, TRIPS, USERS
 from farehouse.operators.constraints import KeyViolationError
-from farehouse.plans import audits, elt, exploration, reporting, upserts
+from farehouse.plans import audits, elt, exploration, layers, reporting, upserts
 from farehouse.plans.warehouse import LAYERS, Warehouse
 from farehouse.sources.exports import MissingExportError
 from farehouse.storage.filesystem import Location
-from farehouse.storage.table import MissingTableError, Table
+from farehouse.storage.scratch import scratch_folder
+from farehouse.storage.table import MissingTableError
 from tests.compare import assert_same_rows
-from tests.rows import at, deliver, event, export_line, received, version
+from tests.rows import at, deliver, event, export_line, received, version, warehouse_at
 
 FIRST = {
     DRIVERS: [version(DRIVERS, "d1", -100, state="ES"), version(DRIVERS, "d2", 500, state="new")],
@@ -62,14 +64,14 @@ def both_deliveries(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def after_first(spark, tmp_path_factory) -> Warehouse:
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
+    warehouse = warehouse_at(spark, tmp_path_factory.mktemp("warehouse"))
     elt.run(warehouse, deliver_all(tmp_path_factory.mktemp("exports"), first=FIRST))
     return warehouse
 
 
 @pytest.fixture(scope="module")
 def after_both(spark, tmp_path_factory, both_deliveries) -> Warehouse:
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
+    warehouse = warehouse_at(spark, tmp_path_factory.mktemp("warehouse"))
     elt.run(warehouse, both_deliveries)
     return warehouse
 
@@ -77,7 +79,8 @@ def after_both(spark, tmp_path_factory, both_deliveries) -> Warehouse:
 @pytest.fixture
 def warehouse(spark, after_first, tmp_path) -> Warehouse:
     """A copy of the warehouse after the first delivery, for one test to change."""
-    return Warehouse(spark, str(shutil.copytree(str(after_first.root), tmp_path / "copy")))
+    original = urlparse(str(after_first.root)).path
+    return warehouse_at(spark, shutil.copytree(original, tmp_path / "copy"))
 
 
 def assert_same_contents(actual: Warehouse, expected: Warehouse) -> None:
@@ -91,8 +94,17 @@ def assert_same_contents(actual: Warehouse, expected: Warehouse) -> None:
         assert_same_rows(got, wanted)
 
 
-def versions(warehouse: Warehouse) -> dict:
-    return {name: table.version() for (_, name), table in warehouse.tables().items()}
+def revenue(spark, warehouse: Warehouse):
+    view = f"{warehouse.prefix}analytics.revenue_by_country"
+    return spark.sql(f"SELECT user_country, total_revenue_eur FROM {view}")
+
+
+def stored_in(spark, folder: object, name: str):
+    return spark.table(f"{Location(spark, str(folder)).identifier()}.{name}")
+
+
+def files_of(warehouse: Warehouse) -> dict:
+    return {name: set(table.read().inputFiles()) for (_, name), table in warehouse.tables().items()}
 
 
 def test_a_first_run_fills_every_layer(after_first):
@@ -100,10 +112,7 @@ def test_a_first_run_fills_every_layer(after_first):
     counts = {row[:2]: row.row_count for row in after_first.inventory().collect()}
     assert len(counts) == 31
     assert counts["raw", "trip"] == counts["core", "fact_trips"] == 6
-    assert_same_rows(
-        after_first.sql("SELECT user_country, total_revenue_eur FROM analytics.revenue_by_country"),
-        [("ES", 10), ("PT", 7)],
-    )
+    assert_same_rows(revenue(after_first.spark, after_first), [("ES", 10), ("PT", 7)])
     quarantine = after_first.quarantine
     assert_same_rows(quarantine.invalid_lines(), [(9, "trip.json", 9, '{"id":"cut sho')])
     assert_same_rows(quarantine.refused_lines(), [(9, "trip.json", 10, "missing_key")])
@@ -114,10 +123,7 @@ def test_a_first_run_fills_every_layer(after_first):
 def test_a_rerun_absorbs_late_and_repeated_records(spark, warehouse, both_deliveries, after_both):
     elt.run(warehouse, both_deliveries)
     assert_same_contents(warehouse, after_both)
-    assert_same_rows(
-        spark.sql("SELECT user_country, total_revenue_eur FROM revenue_by_country"),
-        [("PE", Decimal("2.5")), ("PT", 3)],
-    )
+    assert_same_rows(revenue(spark, warehouse), [("PE", Decimal("2.5")), ("PT", 3)])
 
 
 def test_a_run_may_stop_anywhere_and_start_again(spark, warehouse, both_deliveries, after_both):
@@ -128,16 +134,16 @@ def test_a_run_may_stop_anywhere_and_start_again(spark, warehouse, both_deliveri
                 raise InterruptedError(step)
 
         with pytest.raises(InterruptedError):
-            elt.run(Warehouse(spark, str(warehouse.root)), both_deliveries, on_step=stop)
-    elt.run(Warehouse(spark, str(warehouse.root)), both_deliveries)
+            elt.run(warehouse_at(spark, warehouse.root), both_deliveries, on_step=stop)
+    elt.run(warehouse_at(spark, warehouse.root), both_deliveries)
     assert_same_contents(warehouse, after_both)
 
 
 @pytest.mark.parametrize("entity", [TRIPS, USERS], ids=lambda entity: entity.name)
 def test_one_entity_leaves_the_others_alone(warehouse, both_deliveries, after_both, entity):
-    before = versions(warehouse)
+    before = files_of(warehouse)
     elt.run(warehouse, both_deliveries, target=entity.name)
-    changed = {name for name, number in versions(warehouse).items() if number != before[name]}
+    changed = {name for name, files in files_of(warehouse).items() if files != before[name]}
     assert changed == {entity.raw_table, entity.staging_table, entity.core_table}
     assert_same_rows(warehouse.staging(entity).read(), after_both.staging(entity).read())
     moved = warehouse.core(TRIPS).read().where("trip_id = 'moved'")
@@ -145,7 +151,7 @@ def test_one_entity_leaves_the_others_alone(warehouse, both_deliveries, after_bo
 
 
 def test_a_run_that_cannot_work_stores_nothing(spark, tmp_path, both_deliveries):
-    empty = Warehouse(spark, str(tmp_path / "warehouse"))
+    empty = warehouse_at(spark, tmp_path / "warehouse")
     with pytest.raises(ValueError, match="Unknown target 'boats'"):
         elt.run(empty, both_deliveries, target="boats")
     with pytest.raises(MissingTableError, match="dim_drivers, dim_cars, dim_users"):
@@ -168,7 +174,14 @@ def test_a_broken_key_stops_the_run_and_keeps_the_last_good_fact(warehouse, tmp_
 
 def test_an_upsert_ends_like_a_rebuild_and_is_idempotent(warehouse, after_both, tmp_path):
     exports = deliver_all(tmp_path / "exports", second=SECOND)
+    warehouse.publish_views()
+    analyst, scratch = warehouse.spark.newSession(), scratch_folder(warehouse.spark).parent
+    assert_same_rows(revenue(analyst, warehouse), [("ES", 10), ("PT", 7)])
+    scratch_before = set(scratch.names())
+
     changes = upserts.upsert_exports(warehouse, exports)
+    assert len(set(scratch.names()) - scratch_before) == 1
+    assert_same_rows(revenue(analyst, warehouse), [("PE", Decimal("2.5")), ("PT", 3)])
     assert_same_contents(warehouse, after_both)
     assert_same_rows(
         changes[USERS].select("action", "updated_at", "valid_from", "is_valid"),
@@ -189,6 +202,42 @@ def test_an_upsert_ends_like_a_rebuild_and_is_idempotent(warehouse, after_both,
     assert_same_contents(warehouse, after_both)
 
 
+def test_an_upsert_opens_no_partition_that_its_records_cannot_reach(spark, tmp_path):
+    long_ago = -200 * 1440
+    old_trip = event(long_ago, "old", created_at=at(long_ago), start_at=at(long_ago))
+    stored = {entity: FIRST[entity] for entity in (DRIVERS, CARS)}
+    stored[USERS] = [*FIRST[USERS], version(USERS, "old", long_ago)]
+    stored[TRIPS] = [old_trip, event(1, "moved")]
+    warehouse = warehouse_at(spark, tmp_path / "warehouse")
+    elt.bootstrap(warehouse, {e: received(spark, e, records) for e, records in stored.items()})
+    for entity in (TRIPS, USERS):
+        warehouse.raw(entity).select(spark.sql("SELECT 'any id'"))
+
+    # Deliberately corrupted, so that the upsert fails if it reads any of them.
+    old_files = [file for file in tmp_path.rglob("*.parquet") if "=2023" in str(file)]
+    for file in old_files:
+        file.write_text("unreadable")
+    new_version = version(USERS, "u1", 600, locale="es-PE")
+    exports = deliver_all(tmp_path / "in", second={TRIPS: SECOND[TRIPS], USERS: [new_version]})
+    changes = upserts.upsert_exports(warehouse, exports)
+    assert len(old_files) == 6
+    assert (changes[TRIPS].count(), changes[USERS].count()) == (3, 2)
+
+
+def test_one_layer_of_one_entity_is_rebuilt_alone(spark, warehouse, tmp_path):
+    layers.seed_raw(warehouse, {USERS: received(spark, USERS, SECOND[USERS])})
+    before = files_of(warehouse)
+    with pytest.raises(ValueError, match="Unknown layer 'raw'"):
+        layers.rebuild_layer(warehouse, "raw", "users")
+    with pytest.raises(MissingTableError, match="staging_users"):
+        layers.rebuild_layer(warehouse_at(spark, tmp_path / "empty"), "core", "users")
+    command = ["rebuild-layer", str(warehouse.root), "staging", "users"]
+    cli.main(["--prefix", warehouse.prefix, *command], spark)
+    changed = {name for name, files in files_of(warehouse).items() if files != before[name]}
+    assert changed == {"staging_users"}
+    assert (warehouse.staging(USERS).read().count(), warehouse.core(USERS).read().count()) == (3, 2)
+
+
 def test_the_merge_audit_accounts_for_every_record(spark):
     stored = received(spark, TRIPS, [event(1), event(5), event(5), event(9, None)])
     offered = received(spark, TRIPS, [*map(event, (5, 5, 3, 3, 7)), event(0, "b")])
@@ -217,12 +266,13 @@ def test_reports_are_written_in_their_order(after_first, tmp_path):
     assert written == ["ES", "PT"]
 
 
-def test_feeds_are_replaced_by_a_rerun(spark, after_first, after_both, tmp_path):
+def test_feeds_are_replaced_by_a_rerun(spark, warehouse, after_both, tmp_path):
     output = str(tmp_path / "not" / "there" / "yet")
-    for source in (after_first, after_both):
-        assert reporting.write_feeds(source, output).count() == 16
-    revenue = Table(Location(spark, output) / "daily_revenue").read()
-    assert_same_rows(revenue.select("total_revenue_eur"), [(Decimal("5.5"),)])
+    assert reporting.write_feeds(warehouse, output).count() == 16
+    warehouse.core(TRIPS).replace(after_both.core(TRIPS).read())
+    assert reporting.write_feeds(warehouse, output).count() == 16
+    daily = spark.sql(f"SELECT total_revenue_eur FROM {warehouse.prefix}feeds.daily_revenue")
+    assert_same_rows(daily, [(Decimal("5.5"),)])
 
 
 def test_exploring_counts_repeats_and_tolerates_absent_files(spark, tmp_path):
@@ -237,18 +287,30 @@ def test_exploring_counts_repeats_and_tolerates_absent_files(spark, tmp_path):
             ("cars", 0, 0, 0, 0, 0),
         ],
     )
-    missing = Table(Location(spark, str(tmp_path / "out" / "missing_drivers"))).read()
+    missing = stored_in(spark, tmp_path / "out", "missing_drivers")
     assert_same_rows(missing, [("d1", 2), (None, 2)])
 
 
 def test_the_command_line_loads_and_answers_sql(spark, warehouse, both_deliveries, capsys, caplog):
-    root = str(warehouse.root)
-    cli.main(["load", root, both_deliveries, "--target", "drivers"], spark)
+    root, names = str(warehouse.root), ["--prefix", warehouse.prefix]
+    cli.main([*names, "load", root, both_deliveries, "--target", "drivers"], spark)
     assert "Lines of drivers, sound: 3" in caplog.messages
-    cli.main(["sql", root, "SELECT max(state) FROM raw_drivers WHERE state < 'new'"], spark)
+    statement = f"SELECT max(state) FROM {warehouse.prefix}raw.drivers WHERE state < 'new'"
+    cli.main([*names, "sql", root, statement], spark)
     cli.main(["superseded", root], spark)
     printed = capsys.readouterr().out
-    assert "late" in printed and "dim_drivers/rows/commit=1" in printed
+    assert "late" in printed and "dim_drivers/1\n" in printed
+    assert "quarantine/load_counts/1/delivery=9/file_name=drivers.json" in printed
+
+
+def test_the_command_line_passes_parameters_to_a_query(spark, tmp_path, capsys):
+    events = received(spark, TRIPS, [event(1, "a", reason="first"), event(1, "b", reason="chosen")])
+    events.write.parquet(str(tmp_path / "trip_events.parquet"))
+    cli.main(["query", "trip_history_lookup", str(tmp_path), "--set", "trip_id=b"], spark)
+    printed = capsys.readouterr().out
+    assert "chosen" in printed and "first" not in printed
+    with pytest.raises(SystemExit, match="it takes trip_id"):
+        cli.main(["query", "trip_history_lookup", str(tmp_path), "--set", "id=b"], spark)
 
 
 def test_the_command_line_works_from_received_tables(spark, data_dir, tmp_path):
@@ -261,6 +323,7 @@ def test_the_command_line_works_from_received_tables(spark, data_dir, tmp_path):
     cli.main(["rebuild", root, "--target", "cars"], spark)
 
     warehouse = Warehouse(spark, root)
-    assert_same_rows(warehouse.views()["country_summary"], Table(Location(spark, output)).read())
-    assert_same_rows(warehouse.sql("SELECT icon FROM dim_cars WHERE car_id = 'c1'"), [("van",)])
+    summary = warehouse.sql("SELECT * FROM analytics.country_summary")
+    assert_same_rows(summary, stored_in(spark, output, "result"))
+    assert_same_rows(spark.sql("SELECT icon FROM core.dim_cars WHERE car_id = 'c1'"), [("van",)])
     assert warehouse.raw(CARS).superseded_paths() and not warehouse.raw(USERS).superseded_paths()

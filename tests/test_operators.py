@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from farehouse.operators import asof, joins, timeline
-from farehouse.operators.changes import net_changes
+from farehouse.operators.changes import differences, net_changes
 from farehouse.operators.components import connected_components
 from farehouse.operators.constraints import KeyViolationError, check_key, require_key
 from farehouse.operators.dedupe import first_arrivals, unseen_records
@@ -18,10 +18,10 @@ from tests.compare import assert_same_rows
 from tests.rows import NAN, frame
 
 
-@pytest.fixture(params=["plain", "thinned out"])
-def thinning(request, monkeypatch) -> None:
-    if request.param == "thinned out":
-        monkeypatch.setattr(joins, "THIN_OUT_FROM_BYTES", 0)
+@pytest.fixture(params=["broadcast", "shuffled"])
+def join_route(request, configure) -> None:
+    if request.param == "shuffled":
+        configure({joins.BROADCAST_ROWS_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 def test_timeline_measures_equal_plain_windows(spark, slicing):
@@ -135,6 +135,14 @@ def test_components_of_long_chains_in_any_order(spark):
     assert_same_rows(connected_components(frame(spark, "a bigint, b bigint", edges)), expected)
 
 
+def test_the_lowest_earlier_value_carries_across_slices(spark, slicing):
+    values = [(37 * time) % 101 + 100 - time for time in range(100)]
+    rows = frame(spark, "key string, time int, value int", zip("a" * 100, range(100), values))
+    lowest = Timeline.of(rows, ["key"], ["time"]).annotate(low=timeline.least_before("value")).rows
+    expected = [(time, min(values[:time], default=None)) for time in range(100)]
+    assert_same_rows(lowest.select("time", "low"), expected)
+
+
 def test_first_arrivals_of_a_key_with_many_copies(spark, slicing):
     values = [("copied" if n % 2 else f"id {n % 40}", n % 3, -n) for n in range(300)]
     records = frame(spark, "id string, time int, line int", values)
@@ -142,7 +150,7 @@ def test_first_arrivals_of_a_key_with_many_copies(spark, slicing):
     assert_same_rows(first_arrivals(records, ["id", "time"], ["line"]), expected)
 
 
-def test_only_the_first_arrival_of_an_unseen_key_is_new(spark, thinning):
+def test_only_the_first_arrival_of_an_unseen_key_is_new(spark, join_route):
     stored = frame(spark, "id string, time int, value string", [("a", 0, "old"), ("a", 1, "old")])
     offered = frame(
         spark,
@@ -158,7 +166,7 @@ def test_net_changes_take_null_and_nan_as_values(spark):
     old = frame(spark, schema, [(1, NAN), (2, None), (3, NAN), (4, 1.0)])
     new = frame(spark, schema, [(1, NAN), (2, None), (3, None), (5, 2.0)])
     expected = [("update", 3, None), ("delete", 4, 1.0), ("insert", 5, 2.0)]
-    assert_same_rows(net_changes(old, new, ["id"]), expected)
+    assert_same_rows(net_changes(differences(old, new, ["id"])), expected)
 
 
 def test_a_salted_join_equals_a_plain_one(spark):
@@ -168,10 +176,10 @@ def test_a_salted_join_equals_a_plain_one(spark):
     assert_same_rows(salted, left.join(right, "key", "left"))
 
 
-def test_rows_with_ids_is_exact(spark, thinning):
+def test_rows_with_ids_is_exact(spark, join_route):
     history = spark.range(20_000).selectExpr("id AS number", "string(id div 2) AS id")
     ids = frame(spark, "id string", [(str(n),) for n in [700, *range(700, 12_000, 7)]] + [(None,)])
-    found = joins.rows_with_ids(history, ids, stored_by="number")
+    found = joins.rows_with_ids(history, joins.broadcast_if_small(ids))
     assert_same_rows(found, [(n, str(n // 2)) for n in range(1400, 20_000) if n // 2 % 7 == 0])
 
 

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from farehouse.analytics import business
 from farehouse.analytics import queries as analytics
-from farehouse.entities import DRIVERS
+from farehouse.entities import DRIVERS, TRIPS
 from farehouse.models import queries as models
 from farehouse.models.dimensions import build_dimension
 from farehouse.models.fact import with_version
-from farehouse.operators.skew import HEAVY_KEY_SETTING
+from farehouse.models.trips import stage_trips
+from farehouse.operators.changes import exchange_rows
+from farehouse.operators.skew import HEAVY_KEY_SETTING, KeyCensus
 from farehouse.plans import queries as jobs
+from farehouse.plans.layers import append_unseen, unseen_in
 from farehouse.sources import queries as sources
 from farehouse.storage.scratch import materialize
-from tests.rows import received, version
+from tests.rows import event, received, version, warehouse_at
 
 
 @pytest.fixture
@@ -52,6 +55,45 @@ def test_a_report_reads_only_what_it_needs(spark, folder, plan_of):
     assert "start_lat" not in from_fact
 
 
+def test_stops_are_shuffled_only_by_queries_that_need_a_route(spark, folder, plan_of):
+    def shuffles_stops(query) -> bool:
+        plan = plan_of(query(spark, folder), "formatted")
+        return bool(re.search(r"\) Exchange\nInput.*\bstops#", plan))
+
+    assert shuffles_stops(analytics.hotspots_start)
+    assert not shuffles_stops(analytics.business_overview)
+
+
+@pytest.mark.parametrize("query", [analytics.business_overview, analytics.price_distribution])
+def test_several_counts_of_trips_do_not_copy_the_rows(spark, folder, plan_of, query):
+    assert "Expand" not in plan_of(query(spark, folder))
+
+
+def test_one_pass_over_the_trips_finds_all_their_heavy_keys(spark, folder, monkeypatch):
+    counted, begin = [], KeyCensus.__init__
+    monkeypatch.setattr(KeyCensus, "__init__", lambda *args: counted.append(args) or begin(*args))
+    analytics.trips_with_reason(spark, folder)
+    over_trips = [keys for _, rows, keys in counted if "trip_id" in rows.columns]
+    assert over_trips == [[["trip_id"], ["driver_id"], ["car_id"], ["user_id"]]]
+
+
+def test_a_merge_probes_only_the_days_of_its_records(spark, tmp_path, plan_of):
+    raw = warehouse_at(spark, tmp_path).raw(TRIPS)
+    append_unseen(raw, TRIPS, received(spark, TRIPS, [event(0), event(5000)]), ["load_seq"])
+    unseen = unseen_in(raw, TRIPS, received(spark, TRIPS, [event(1)]), ["load_seq"])
+    plan = plan_of(unseen, "formatted")
+    assert re.search(r"PartitionFilters: .*updated_day#\d+ = 2024-01-10", plan)
+
+
+def test_a_table_is_a_plain_scan_after_rows_were_exchanged(spark, tmp_path, plan_of):
+    staging = warehouse_at(spark, tmp_path).staging(TRIPS)
+    old, new = (stage_trips(received(spark, TRIPS, [event(minute)])) for minute in (0, 5000))
+    staging.replace(old)
+    exchange_rows(staging, old, new, TRIPS.model_key)
+    assert staging.read().collect() == new.collect()
+    assert not re.search("Join|Exchange", plan_of(staging.read()))
+
+
 def test_the_rank_limit_applies_before_routes_are_shuffled_by_country(spark, folder, plan_of):
     plan = plan_of(analytics.top_routes_by_country(spark, folder))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -1,4 +1,5 @@
 import threading
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,17 +8,22 @@ import pytest
 from pyspark.errors import PySparkException
 
 from farehouse.concurrency import concurrently
-from farehouse.storage import table as table_module
 from farehouse.storage.filesystem import Location
 from farehouse.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
-from farehouse.storage.table import MissingTableError, Table
+from farehouse.storage.table import MissingTableError, NameTakenError, Table, tables_below
 from tests.compare import assert_same_rows
 from tests.rows import frame
 
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    return Table(Location(spark, str(tmp_path / "things")))
+    folder = Location(spark, str(tmp_path / "día 1" / "things"))
+    return Table(folder, f"{folder.identifier()}.things")
+
+
+@pytest.fixture
+def by_key(table) -> Table:
+    return replace(table, partition_by={"key": "key"})
 
 
 @pytest.fixture
@@ -32,14 +38,38 @@ def test_a_table_must_be_stored_before_it_is_read(table, rows):
     assert table.read().columns == ["key", "value"] and table.read().isEmpty()
 
 
-def test_writes_apply_in_order(table, rows):
-    table.append(rows(("gone", 0)))
-    table.replace(rows(("a", 1), ("a", 2), ("b", 1), (None, 1), ("c", 1)))
-    table.upsert(rows(("a", 0), ("b", 0), (None, 0)).select("key"), rows(("a", 3)))
-    table.append(rows(("b", 4)))
-    table.create_if_absent(rows().schema)
-    assert_same_rows(table.read(version_as="version"), [("a", 3, 3), ("b", 4, 4), ("c", 1, 2)])
-    assert [Path(path).name for path in table.superseded_paths()] == ["1.append.json", "commit=1"]
+def test_writes_apply_in_order_and_a_new_catalog_finds_them(spark, by_key, rows):
+    odd = "it's 50%/ñ"
+    by_key.append(rows(("gone", 0)))
+    by_key.replace(rows(("a", 1), ("a", 2), ("b", 1), (None, 1), (odd, 1), ("c", 1)))
+    by_key.replace(rows(("a", 3), ("d", 3)), [("a",), ("b",), ("d",), (None,), (odd,)])
+    by_key.append(rows(("b", 4), ("e", 4)))
+    by_key.create_if_absent(rows().schema)
+    expected = [("a", 3), ("b", 4), ("c", 1), ("d", 3), ("e", 4)]
+    assert_same_rows(spark.sql(f"SELECT key, value FROM {by_key.name}"), expected)
+
+    spark.sql(f"DROP TABLE {by_key.name}")
+    assert_same_rows(by_key.read(), expected)
+    assert_same_rows(by_key.read([("c",), (None,)]), [("c", 1)])
+    superseded = {path.partition("things/")[2] for path in by_key.superseded_paths()}
+    assert len(superseded) == 5 and {"1", "2/key=a", "2/key=b"} < superseded
+
+
+def test_a_catalog_that_is_behind_catches_up(by_key, rows):
+    by_key.replace(rows(("a", 1), ("b", 1)))
+    replace(by_key, name=f"{by_key.name}_elsewhere").replace(rows(("a", 2)), [("a",)])
+    assert_same_rows(by_key.read(), [("a", 2), ("b", 1)])
+
+
+def test_a_name_changes_hands_only_when_it_is_claimed(table, rows):
+    table.replace(rows(("a", 1)))
+    rival = replace(table, location=table.location.parent / "rival")
+    with pytest.raises(NameTakenError, match="things"):
+        rival.replace(rows(("b", 2)))
+    rival.claim_name()
+    rival.replace(rows(("b", 2)))
+    table.claim_name()
+    assert_same_rows(table.read(), [("a", 1)])
 
 
 def test_a_table_can_be_replaced_by_a_query_on_itself(table, rows):
@@ -59,17 +89,25 @@ def test_a_failed_write_or_audit_leaves_the_table_as_it_was(table, rows):
         table.replace(rows(("b", 2)), audit=refuse)
     failing = table.read().selectExpr("key", "int(raise_error('lost')) AS value")
     with pytest.raises(PySparkException):
-        table.upsert(table.read().select("key"), failing)
+        table.replace(failing)
     table.append(rows(("c", 3)))
     assert_same_rows(table.read(), [("a", 1), ("c", 3)])
 
 
-def test_many_upserts_are_folded_into_one_write(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "UPSERTS_BEFORE_REWRITE", 2)
-    table.replace(rows(("a", 0), ("b", 0)))
-    for value in (1, 2):
-        table.upsert(rows(("a", 0)).select("key"), rows(("a", value)))
-    assert_same_rows(table.read(version_as="version"), [("a", 2, 4), ("b", 0, 4)])
+def test_any_table_below_a_folder_can_be_compacted(spark, table, rows, tmp_path):
+    derived = replace(table, partition_by={"parity": "value % 2"})
+    for value in range(4):
+        derived.append(rows(("a", value)))
+    (found,) = tables_below(Location(spark, str(tmp_path)))
+    found.compact()
+    assert len(derived.read().inputFiles()) == 2
+    assert_same_rows(derived.read(), [("a", value) for value in range(4)])
+
+
+def test_files_per_partition_do_not_grow_with_the_tasks(spark, by_key, configure):
+    configure({"spark.sql.shuffle.partitions": 40})
+    by_key.replace(spark.range(0, 400, numPartitions=40).selectExpr("id % 3 AS key", "id"))
+    assert len(by_key.read().inputFiles()) == 3
 
 
 def test_a_scope_frees_its_own_scratch_space_and_nothing_else(spark):

@@ -5,17 +5,31 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from farehouse.entities import CARS, TRIPS, USERS
+from farehouse.entities import CARS, DIMENSIONS, DRIVERS, ENTITIES, TRIPS, USERS
 from farehouse.functions.trips import PLACEHOLDER_ID
 from farehouse.models.dimensions import build_dimension
-from farehouse.models.trips import stage_trips
-from farehouse.plans.warehouse import Warehouse
+from farehouse.models.fact import build_fact
+from farehouse.models.trips import reduce_events, stage_trips
+from farehouse.plans import upserts
+from farehouse.storage.filesystem import Location
+from farehouse.storage.history import SPARE_FILES
 from farehouse.storage.table import Table
 from farehouse.streaming import live_tables
 from farehouse.streaming.ingest import ingest_exports
+from farehouse.streaming.live_warehouse import follow_records
 from tests import by_hand
 from tests.compare import assert_same_rows
-from tests.rows import NOON, at, deliver, event, numbered, random_events, received, version
+from tests.rows import (
+    NOON,
+    at,
+    deliver,
+    event,
+    numbered,
+    random_events,
+    received,
+    version,
+    warehouse_at,
+)
 
 
 @pytest.fixture
@@ -48,6 +62,70 @@ def test_staged_trips_are_current_after_every_batch(spark, store, feed):
         assert_same_rows(table.read(), stage_trips(received(spark, TRIPS, seen)))
 
 
+def test_the_cost_of_a_batch_stays_level_and_no_event_is_too_late(spark, store, monkeypatch):
+    table, opened, listed = live_tables.live_staging_trips(spark, store), [], []
+    read, names = Table.read, Location.names
+
+    def counting_read(self, *partitions):
+        rows = read(self, *partitions)
+        opened[-1][self.name.partition(".")[2]] = len(rows.inputFiles())
+        return rows
+
+    events = [event(day * 1440, f"trip {day}", load_seq=day) for day in range(50)]
+    with monkeypatch.context() as counting:
+        counting.setattr(Table, "read", counting_read)
+        counting.setattr(Location, "names", lambda self: listed.append(len(opened)) or names(self))
+        for number, record in enumerate(events):
+            opened.append({})
+            table.apply_batch(received(spark, TRIPS, [record]), number)
+    assert {(files["records"], files["result"]) for files in opened[1:]} == {(1, 0)}
+    assert max(files["records_periods"] for files in opened) <= SPARE_FILES
+    assert set(listed) == {1}
+
+    events.append(event(-1, "trip 0", load_seq=50))
+    table.apply_batch(received(spark, TRIPS, events[-1:]), 50)
+    assert_same_rows(table.read(), stage_trips(received(spark, TRIPS, events)))
+
+
+def test_the_fact_follows_four_streams_through_a_failure(spark, tmp_path, monkeypatch):
+    choose, month_end = random.Random(23).choice, 21 * 1440 + 700
+    attributes = {USERS: "locale", DRIVERS: "state", CARS: "icon"}
+    times = [-50_000, -900, 0, 200, month_end, 60_000]
+
+    def some_version(entity) -> dict:
+        fields = {"created_at": choose([None, *map(at, times)])}
+        fields[attributes[entity]] = choose(["es-ES", "es-ES", "es-MX", None])
+        return version(entity, choose("abcdef"), choose(times), **fields)
+
+    def some_event(second: int) -> dict:
+        holders = {name: choose("abcdefg") for name in ("user_id", "driver", "car")}
+        start = choose([None, *map(at, times)])
+        return event(choose(times) + second / 60, choose("stuvwxyz"), start_at=start, **holders)
+
+    records = {entity: [some_version(entity) for _ in range(18)] for entity in DIMENSIONS}
+    records[TRIPS] = [some_event(second) for second in range(90)]
+    halves = {e: iter(in_batches(rows, 2 * len(rows) // 3)) for e, rows in records.items()}
+    warehouse = warehouse_at(spark, tmp_path / "warehouse")
+    landings = {entity: tmp_path / entity.name for entity in records}
+
+    def land_and_drain(entities) -> None:
+        for entity, landing in landings.items():
+            batch = received(spark, entity, next(halves[entity]) if entity in entities else [])
+            batch.coalesce(1).write.mode("append").parquet(str(landing))
+        streams = {e: live_tables.stream_records(spark, str(landings[e]), e) for e in ENTITIES}
+        follow_records(warehouse, streams).awaitTermination()
+
+    land_and_drain(ENTITIES)
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.delattr(upserts, "build_fact")
+        land_and_drain([TRIPS])
+    land_and_drain(DIMENSIONS)
+
+    dimensions = {e: build_dimension(received(spark, e, records[e]), e) for e in DIMENSIONS}
+    expected = build_fact(reduce_events(received(spark, TRIPS, records[TRIPS])), dimensions)
+    assert_same_rows(warehouse.core(TRIPS).read(), expected)
+
+
 def test_versions_take_their_place_in_whatever_order_they_come(spark, store, feed):
     choose = random.Random(14).choice
     versions = [
@@ -126,7 +204,7 @@ def test_revenue_is_taken_back_when_a_closing_row_is_displaced(spark, store, fee
 
 @pytest.mark.parametrize("one_by_one", [True, False])
 def test_ingest_keeps_the_first_record_of_a_key_across_restarts(spark, tmp_path, one_by_one):
-    warehouse, exports = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "exports"
+    warehouse, exports = warehouse_at(spark, tmp_path / "warehouse"), tmp_path / "exports"
 
     def drain() -> None:
         ingest_exports(warehouse, str(exports), TRIPS).awaitTermination()
