@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.llm.fingerprints import quartile_digest
 from farehouse.llm.language import fit_language_model
 from farehouse.llm.mixing import Mixture, plan_mix
 from farehouse.llm.near_duplicates import Similarity, near_duplicate_groups
@@ -30,6 +31,12 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quartile digest, which `digest_likeness` compares with others."""
+    fingerprint = quartile_digest("text").alias("fingerprint")
+    return _table(spark, sf_dir, "documents").select("doc_id", fingerprint)
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's predicted language, from a model that never saw the held-out fifth."""
     docs = _table(spark, sf_dir, "documents")

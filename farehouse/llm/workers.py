@@ -1,6 +1,7 @@
 """Run this package's Arrow functions in the Python workers of executors."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable
 from importlib import resources
@@ -20,21 +21,17 @@ DEFAULT_BATCH_BYTES = 8 << 20
 
 _LIBRARY = __name__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors, once, and bound Arrow batches unless the user has."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
-    if spark.sparkContext in _supplied:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        _add_modules(archive, resources.files(_LIBRARY), _LIBRARY)
-    file = scratch_folder(spark, scoped=False) / f"{_LIBRARY}-modules.zip"
-    file.create_file(content.getvalue())
-    spark.sparkContext.addPyFile(str(file))
-    _supplied.add(spark.sparkContext)
+    with _supplying:
+        if spark.sparkContext not in _supplied:
+            _send_library(spark)
+            _supplied.add(spark.sparkContext)
 
 
 def arrow_column(function: Callable[..., pa.Array], returns: str, *inputs: Column | str) -> Column:
@@ -43,6 +40,17 @@ def arrow_column(function: Callable[..., pa.Array], returns: str, *inputs: Colum
     return F.arrow_udf(function, returns)(*inputs)
 
 
+def _send_library(spark: SparkSession) -> None:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        _add_modules(archive, resources.files(_LIBRARY), _LIBRARY)
+    # Executors that join later fetch the file too, so it must last as long as the application.
+    folder = scratch_folder(spark, scoped=False)
+    file = folder / f"{_LIBRARY}-{folder.identifier()}.zip"
+    file.create_file(content.getvalue())
+    spark.sparkContext.addPyFile(str(file))
+
+
 def _add_modules(archive: zipfile.ZipFile, folder: Traversable, name: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():
