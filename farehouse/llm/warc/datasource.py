@@ -66,6 +66,8 @@ def register_warc(spark: SparkSession) -> None:
     prepare_workers(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+    # Spark looks for Python sources in the thread's active session, and a new thread has none.
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
 
 
 def read_warc(
