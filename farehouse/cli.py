@@ -143,6 +143,13 @@ def feeds(spark: SparkSession, args: Namespace) -> DataFrame:
     return reporting.write_feeds(_warehouse(spark, args), args.output)
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Point the catalog's names at a stored warehouse, even if another one has them."""
+    warehouse = _warehouse(spark, args)
+    warehouse.claim_names()
+    warehouse.attach()
+
+
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL over a warehouse's tables and views."""
     return _stored_if_asked(_warehouse(spark, args).sql(args.statement), args.output)
@@ -185,6 +192,7 @@ _COMMANDS = {
     explore: ("exports", "output"),
     report: ("warehouse", "output", "--as-of"),
     feeds: ("warehouse", "output"),
+    publish: ("warehouse",),
     sql: ("warehouse", "statement", "--output"),
     query: ("name", "received", "--set", "--output"),
     inventory: ("warehouse",),

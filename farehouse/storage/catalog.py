@@ -27,12 +27,13 @@ def create_external_table(
     options: Mapping[str, str],
     partition_by: Sequence[str],
     folder: str,
+    properties: Mapping[str, str],
 ) -> None:
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING {format}"
         + (f" OPTIONS ({_pairs(options)})" if options else "")
         + (f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else "")
-        + f" LOCATION {literal(folder)}"
+        + f" LOCATION {literal(folder)} TBLPROPERTIES ({_pairs(properties)})"
     )
 
 

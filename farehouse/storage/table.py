@@ -186,9 +186,8 @@ class Table:
             catalog.create_database(spark, name.partition(".")[0], f"{self.location.parent}/_db")
             stored = marker["stored_columns"]
             catalog.create_external_table(
-                spark, name, stored, self.format, self.options, partition_by, str(folder)
+                spark, name, stored, self.format, self.options, partition_by, str(folder), known
             )
-            catalog.set_properties(spark, name, known)
         elif marker["whole"]:
             spark.sql(f"ALTER TABLE {name} SET LOCATION {catalog.literal(str(folder))}")
         if partition_by:

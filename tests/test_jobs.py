@@ -120,6 +120,15 @@ def test_a_first_run_fills_every_layer(after_first):
     assert_same_rows(trip_counts, [(9, "trip.json", 8, 1, 1, 1)])
 
 
+def test_a_later_job_finds_all_names_without_rebuilding(spark, warehouse):
+    cli.main(["--prefix", warehouse.prefix, "publish", str(warehouse.root)], spark)
+    analyst = spark.newSession()
+    names = [analyst.sql(f"SHOW TABLES IN {warehouse.prefix}{layer}").count() for layer in LAYERS]
+    assert names == [4, 4, 4, 19]
+    assert_same_rows(revenue(analyst, warehouse), [("ES", 10), ("PT", 7)])
+    assert {table.version() for table in warehouse.tables().values()} == {1}
+
+
 def test_a_rerun_absorbs_late_and_repeated_records(spark, warehouse, both_deliveries, after_both):
     elt.run(warehouse, both_deliveries)
     assert_same_contents(warehouse, after_both)
@@ -315,6 +324,7 @@ def test_the_command_line_passes_parameters_to_a_query(spark, tmp_path, capsys):
 
 def test_the_command_line_works_from_received_tables(spark, data_dir, tmp_path):
     folder, root, output = str(data_dir / "sf0.001"), str(tmp_path / "dw"), str(tmp_path / "out")
+    cli.main(["publish", root], spark)
     cli.main(["bootstrap", root, folder], spark)
     cli.main(["query", "country_summary", folder, "--output", output], spark)
     deliver(tmp_path / "exports", 1, CARS, FIRST[CARS])
