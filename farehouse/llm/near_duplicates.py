@@ -7,6 +7,7 @@
 4. Buckets that still hold several components are finished exactly, in tiles of bounded size: first
    by signatures, then by the sets of the members whose signatures matched. A tile emits a spanning
    forest and never its pairs, and members of a bucket's main component are not compared again.
+   Where a common passage crowds a bucket, members with too much text of their own leave it first.
 
 No bucket is capped and no link is taken on the word of a signature.
 """
@@ -221,6 +222,7 @@ def _remaining_links(
     members = materialize(_with_component(candidates, components)).select(
         "node", "component", "n_shingles", "signature", F.inline("buckets")
     )
+    members = _without_loners(members, texts, similarity)
     suspects = materialize(
         _tiles(members, F.lit(1), similarity)
         .groupBy(*_TILE)
@@ -241,14 +243,39 @@ def _remaining_links(
     )
 
 
-def _tiles(members: DataFrame, room: Column, similarity: Similarity) -> DataFrame:
-    """Copy the members of buckets into tiles, so that any two of different components meet.
+def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take out of crowded buckets the members that cannot be linked with any other there.
 
-    Members outside their bucket's main component fill the first blocks, the main one the rest. A
-    tile pairs one of those first blocks with itself or a later block.
+    A shingle that only one of them has is in no overlap, so too many such rule out every link. This
+    is exact and takes one aggregation, where comparing them would be quadratic.
     """
+    crowded = materialize(_blocks(members, F.lit(1), similarity).where(F.col("outer") > 1))
+    if crowded.isEmpty():
+        return members
+    marked = _attach(members, crowded.selectExpr("bucket", "true AS crowd"), "bucket", "left")
+
+    def unpacked(stored: pa.Array) -> pa.Array:
+        data, bounds = utf8(stored)
+        return pa.ListArray.from_arrays(bounds // 8, data.view(np.int64).copy())
+
+    own_shingles = (
+        _sets_of(marked.where("crowd").select("node"), texts, similarity)
+        .select("node", F.explode_outer(arrow_column(unpacked, "array<long>", "shingles")))
+        .groupBy("col")
+        .agg(F.min("node").alias("node"), F.count("*").alias("owners"))
+        .groupBy("node")
+        .agg(F.count_if(F.col("owners") == 1).alias("own"))
+    )
+    at_best = F.col("n_shingles") - F.zeroifnull("own")
+    may_link = F.isnull("crowd") | similarity.is_met(at_best, F.col("n_shingles") + at_best)
+    judged = _attach(marked, materialize(own_shingles), "node", "left")
+    return judged.where(may_link).select(*members.columns)
+
+
+def _blocks(members: DataFrame, room: Column, similarity: Similarity) -> DataFrame:
+    """Per bucket of several components: the `main` one, and its `inner` and `outer` blocks."""
     parts = members.groupBy("bucket", "component").agg(F.sum(F.ceil(room)).alias("room"))
-    buckets = (
+    return (
         parts.groupBy("bucket")
         .agg(F.max(F.struct("room", "component")).alias("main"), F.sum("room").alias("room"))
         .where("room > main.room")
@@ -259,12 +286,20 @@ def _tiles(members: DataFrame, room: Column, similarity: Similarity) -> DataFram
             F.ceil(F.col("main.room") / similarity.block_rows).alias("inner"),
         )
     )
+
+
+def _tiles(members: DataFrame, room: Column, similarity: Similarity) -> DataFrame:
+    """Copy the members of buckets into tiles, so that any two of different components meet.
+
+    Members outside their bucket's main component fill the first blocks, the main one the rest. A
+    tile pairs one of those first blocks with itself or a later block.
+    """
     in_main, draw = F.col("component") == F.col("main"), F.xxhash64("node")
     outer, inner = F.col("outer"), F.col("inner")
     block = F.when(in_main, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(in_main, outer).otherwise(outer + inner) - 1)
     return (
-        _attach(members, buckets, "bucket")
+        _attach(members, _blocks(members, room, similarity), "bucket")
         .select(*members.columns, block.alias("block"), F.explode(partners).alias("partner"))
         .withColumn("left_block", F.least("block", "partner"))
         .withColumn("right_block", F.greatest("block", "partner"))

@@ -4,6 +4,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from farehouse.llm import near_duplicates
 from farehouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from farehouse.llm.shingles import MinHasher, overlaps, shingle_sets
 from tests.compare import assert_same_rows
@@ -51,6 +52,15 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, join_route):
     assert_same_rows(groups, groups_by_hand(texts, 85))
 
 
+def test_a_common_passage_does_not_make_its_documents_be_compared(spark, monkeypatch):
+    tiled, tiles = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *a: tiled.append(a[0]) or tiles(*a))
+    texts = [run_of("common", 0, 80) + run_of(f" own{n}.", 0, 30) for n in range(300)]
+    groups = near_duplicate_groups(documents(spark, texts), Similarity(block_rows=8))
+    assert all(row.kept for row in groups.collect())
+    assert tiled[0].groupBy("bucket").count().where("count > 9").isEmpty()
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = run_of("a", 0, 50)
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (8, None), (9, None), (None, text)]
