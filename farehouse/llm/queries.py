@@ -54,7 +54,7 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages in the shared scratch folder, and list what reading them back finds."""
-    path = scratch_folder(spark).uri()
+    path = str(scratch_folder(spark).qualified())
     archive_pages(_table(spark, sf_dir, "pages"), path, revisit_from_bytes=1000)
     return archived_pages(spark, path)
 

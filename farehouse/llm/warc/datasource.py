@@ -214,7 +214,7 @@ class WarcWriter(api.DataSourceArrowWriter):
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith(("/", "file:")):
         return fs.LocalFileSystem(), "/" + path.removeprefix("file:").strip("/")
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
 def _list_archives(path: str) -> list[fs.FileInfo]:
