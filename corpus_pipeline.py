@@ -13,7 +13,7 @@ from farehouse.llm.mixing import mix_documents
 from farehouse.llm.near_duplicates import Similarity, drop_near_duplicates
 from farehouse.llm.queries import MIXTURE, pack_documents
 from farehouse.llm.secret_scan import SecretScanner
-from farehouse.storage.scratch import materialize
+from farehouse.storage.scratch import materialize, scratch_folder, scratch_scope
 
 # Prose of a learned language scores near 1, an even mix of two near 0.5, other scripts near 0.
 LEAST_LANGUAGE_SCORE = 0.25
@@ -67,6 +67,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents.parquet` in that folder, and return the packed pieces."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    results = scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = materialize(stage(spark, docs, sf_dir), results / name)
     return docs
