@@ -32,6 +32,7 @@ from farehouse.operators.frames import union_all
 from farehouse.storage.scratch import materialize
 
 _PIECE_KEY = ["doc_id", "piece", "ids_crc32"]
+_STRIPS = 1024
 
 
 class Match(NamedTuple):
@@ -49,6 +50,10 @@ class Match(NamedTuple):
     each: int
 
 
+_MATCHES = pa.list_(pa.struct(dict.fromkeys(Match._fields, pa.int64())))
+_OFFER = pa.struct({"room": pa.int64(), "strip": pa.int64(), "matches": _MATCHES})
+
+
 def cut_into_pieces(
     docs: DataFrame,
     tokenizer_file: str,
@@ -188,12 +193,14 @@ def sweep(waiting: np.ndarray, placed: np.ndarray, rooms: np.ndarray) -> list[Ma
 
 def _take_pieces(gaps: DataFrame, matches: list[Match], capacity: int) -> DataFrame:
     """Each gap with the `room` that it has left and `taken`, the runs of pieces that it got."""
-    by_room: dict[int, list[Match]] = {}
+    # Matches are listed by strips of ranks, so that a gap looks at few besides its own.
+    width = sum(match.stop_gap - match.first_gap for match in matches) // _STRIPS + 1
+    listed: dict[tuple[int, int], list[Match]] = {}
     for match in matches:
-        by_room.setdefault(match.room, []).append(match)
-    match_type = pa.struct(dict.fromkeys(Match._fields, pa.int64()))
-    schema = pa.schema({"room": pa.int64(), "matches": pa.list_(match_type)})
-    offers = pa.table([list(by_room), list(by_room.values())], schema=schema)
+        for strip in range(match.first_gap // width, (match.stop_gap - 1) // width + 1):
+            listed.setdefault((match.room, strip), []).append(match)
+    offers = pa.array([(*place, nearby) for place, nearby in listed.items()], _OFFER)
+    offers = F.broadcast(gaps.sparkSession.createDataFrame(pa.Table.from_struct_array(offers)))
     rank = F.col("rank")
 
     def run(match: Column) -> Column:
@@ -209,7 +216,8 @@ def _take_pieces(gaps: DataFrame, matches: list[Match], capacity: int) -> DataFr
     left = F.aggregate("taken", F.col("room"), lambda room, r: room - r["length"] * r["each"])
     return (
         with_rank(gaps, "rank", "room", by=["sequence_id"])
-        .join(F.broadcast(gaps.sparkSession.createDataFrame(offers)), "room", "left")
+        .withColumn("strip", F.expr(f"rank div {width}"))
+        .join(offers, ["room", "strip"], "left")
         .withColumn("taken", F.transform(own, run))
         .select("sequence_id", F.coalesce(left, "room").alias("room"), "taken")
     )

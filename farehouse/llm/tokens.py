@@ -1,12 +1,14 @@
 """Token ids of whole texts, from a `tokenizers` file.
 
-A byte-level BPE tokenizer never merges across the place where a space follows another kind of
-character. So texts are cut there into words, each distinct word is encoded once per worker, and the
-ids are put together with array operations. They equal the ids of the uncut text. Any other kind of
-tokenizer gets the texts uncut.
+A byte-level BPE tokenizer never merges across the place where white space follows another kind of
+character, or punctuation follows a letter. So texts are cut there into words, a worker encodes only
+the words that it has not met lately, and the ids are put together with array operations. They equal
+the ids of the uncut text. Any other kind of tokenizer gets the texts uncut.
 """
 
 import json
+import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -19,12 +21,12 @@ from farehouse.llm.arrays import portions, strings, utf8
 
 ID_TYPE = np.dtype("<u4")
 
-_PORTION_BYTES = 4 << 20
-_WORDS_PER_CALL = 8192
-# A worker remembers this many words, of up to this many bytes, and then starts afresh.
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 500_000, 48
+_PORTION_BYTES = 9 << 20
+_WORDS_PER_CALL = 4096
+# Beyond this many words, a worker forgets the less frequent half.
+_REMEMBERED_WORDS = 800_000
 # The last byte but one of every white space character outside ASCII is one of these.
-_IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
+_IN_WIDE_SPACE = b"\x80\x81\x9a\xc2"
 
 
 class TextEncoder:
@@ -34,74 +36,89 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_words_separately(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        settings = json.loads(definition)
+        self._by_word = _encodes_words_separately(settings)
+        in_added_tokens = set("".join(token["content"] for token in settings["added_tokens"]))
+        self._punctuation = "".join(set(string.punctuation) - in_added_tokens).encode()
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_binary())
+        self._uses = np.empty(0, np.int64)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; none for a null."""
-        for portion in portions(texts, _PORTION_BYTES):
-            if self._by_word:
-                yield from self._encode_by_word(portion)
-            else:
-                yield from (np.frombuffer(ids, ID_TYPE) for ids in self._ids(strings(portion)))
+        for portion in portions(texts, _PORTION_BYTES if self._by_word else 1 << 20):
+            encode = self._encode_by_word if self._by_word else self._encode_whole
+            ids, bounds = encode(portion)
+            yield from np.split(ids.view(ID_TYPE), bounds[1:-1] // ID_TYPE.itemsize)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all ids, and the offsets that delimit those of each text."""
+        encodings = self._tokenizer.encode_batch_fast(strings(texts), add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        bounds = np.cumsum([0, *map(len, ids)]) * ID_TYPE.itemsize
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE).view(np.uint8), bounds
 
-    def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = utf8(texts)
-        cuts = _word_bounds(data, bounds)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, offsets = utf8(pa.array(encoded, pa.large_binary()).take(words.indices))
-        ends = offsets[cuts.searchsorted(bounds[1:-1])] // ID_TYPE.itemsize
-        return np.split(ids.view(ID_TYPE), ends)
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(missing) > _REMEMBERED_WORDS:
-            self._known.clear()
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            fresh = self._ids([words[place].decode(errors="replace") for place in places])
-            for place, ids in zip(places, fresh):
-                encoded[place] = ids
-                if len(words[place]) <= _REMEMBERED_BYTES:
-                    self._known[words[place]] = ids
-        return encoded
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        packed = np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes()
-        bounds = (np.cumsum([0, *map(len, ids)]) * ID_TYPE.itemsize).tolist()
-        return [packed[start:stop] for start, stop in zip(bounds, bounds[1:])]
+        cuts = _word_bounds(data, bounds, self._punctuation)
+        ids, offsets = utf8(self._look_up(_binary(data, cuts)))
+        return ids, offsets[cuts.searchsorted(bounds)]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        if len(self._words) > _REMEMBERED_WORDS:
+            frequent = np.argsort(-self._uses)[: _REMEMBERED_WORDS // 2]
+            self._words, self._ids = self._words.take(frequent), self._ids.take(frequent)
+            self._uses = self._uses[frequent]
+        # Remembered words come first, so they keep their numbers and new ones follow them.
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        numbers, new = coded.indices[len(self._words) :], coded.dictionary[len(self._words) :]
+        fresh = [_binary(*self._encode_whole(w)) for w in portions(new, 1 << 20, _WORDS_PER_CALL)]
+        uses = np.bincount(numbers.to_numpy(), minlength=len(coded.dictionary))
+        uses[: len(self._uses)] += self._uses
+        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *fresh])
+        self._uses = uses
+        return self._ids.take(numbers)
 
 
 @lru_cache(maxsize=1)
 def text_encoder(definition: str) -> TextEncoder:
     """The worker's encoder for this content of a tokenizer file, kept from task to task."""
+    # Spark gives a task one core, so threads of the tokenizer's own would only compete for it.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)
 
 
-def _encodes_words_separately(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def _encodes_words_separately(settings: dict) -> bool:
+    splitter = settings.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and not settings.get("normalizer")
+        and not settings["model"].get("dropout")
         and not any(
-            " " in token["content"] or token["rstrip"] for token in definition["added_tokens"]
+            any(map(str.isspace, token["content"])) or token["rstrip"] or token["single_word"]
+            for token in settings["added_tokens"]
         )
     )
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and the spaces that surely follow something other than white space."""
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray, punctuation: bytes) -> np.ndarray:
+    """The ends of the texts, and the places within them that no token can span."""
+
+    def among(values: np.ndarray, choices: bytes) -> np.ndarray:
+        table = bytes(byte in choices for byte in range(256))
+        return np.frombuffer(values.tobytes().translate(table), bool)
+
+    places = 2 + np.flatnonzero(among(data[2:], b" \t\r\n" + punctuation))
+    before = data[places - 1]
+    after_text = (before > 0x20) & ((before < 0x80) | ~among(data[places - 2], _IN_WIDE_SPACE))
+    after_letter = among(before, string.ascii_letters.encode())
     is_bound = np.zeros(len(data) + 1, bool)
-    maybe_space = np.logical_or.reduce([data[:-2] == byte for byte in _IN_WIDE_SPACE])
-    before = data[1:-1]
-    is_bound[2:-1] = (data[2:] == 0x20) & (before > 0x20) & ((before < 0x80) | ~maybe_space)
+    is_bound[places] = np.where(data[places] <= 0x20, after_text, after_letter)
     is_bound[text_bounds] = True
     return np.flatnonzero(is_bound)

@@ -40,7 +40,7 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_uncut_text(tokenizer_file, name):
     rng, file = random.Random(14), Path(tokenizer_file).with_name(name)
-    parts = [*"    \n\t\r\x1c\x85\xa0\u1680\u2003\u205f\u3000", *"aé1!'🚗\0"]
+    parts = [*"    \n\t\r\x1c\x85\xa0\u1680\u2003\u205f\u3000", *"aé1!.,|'🚗\0"]
     parts += ["'s", "the", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(3000))]
     whole = Tokenizer.from_file(str(file))
