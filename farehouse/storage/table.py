@@ -14,7 +14,9 @@ date from the folders. No stored file is ever removed. A table has one writer at
 from __future__ import annotations
 
 import json
+import re
 import threading
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import quote, unquote
@@ -28,7 +30,10 @@ from farehouse.storage.catalog import Partition
 from farehouse.storage.filesystem import Location
 
 _MARKER = "_TABLE"
+# Spark puts the id of the job that wrote a file into its name.
+_JOB = re.compile(r"\w{8}(-\w{4}){3}-\w{12}|$")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Spark hides properties that hold words such as "url", so folder and columns are hexadecimal.
 _FOLDER, _VERSION, _COLUMNS = "farehouse.folder", "farehouse.version", "farehouse.columns"
 _DEFINING = ("name", "partition_by", "sort_by", "format", "options")
 _registering = threading.Lock()
@@ -80,7 +85,7 @@ class Table:
         elif self.partition_by:
             # Spark measures a partitioned table, and so may broadcast it, only when it prunes it.
             rows = rows.where("{0} IS NULL OR {0} IS NOT NULL".format(*self.partition_by))
-        return rows.select(*T.StructType.fromDDL(known[_COLUMNS]).names)
+        return rows.select(*(f"`{name}`" for name in _column_names(known[_COLUMNS])))
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions in which these rows would lie."""
@@ -125,8 +130,12 @@ class Table:
         self._complete(folder, rows, whole)
 
     def compact(self) -> None:
-        """Rewrite the table, which merges the files of many small writes."""
-        self.replace(self.read())
+        """Rewrite the partitions that hold the files of more than one insert."""
+        files = (unquote(path).rpartition("/") for path in self.read().inputFiles())
+        inserts = {(self._partition_at(folder), _JOB.search(name)[0]) for folder, _, name in files}
+        counts = Counter(partition for partition, _ in inserts)
+        if scattered := [partition for partition, count in counts.items() if count > 1]:
+            self.replace(self.read(scattered).hint("rebalance"), scattered)
 
     def superseded_paths(self) -> list[str]:
         """The folders that the table no longer reads, for a retention job to expire."""
@@ -142,7 +151,7 @@ class Table:
         """Take the name from a `Table` in another folder. That table's files stay."""
         spark = self.location.spark
         holder = (catalog.properties(spark, self.name) or {}).get(_FOLDER)
-        if holder not in (None, self.location.uri()):
+        if holder not in (None, self.location.identifier()):
             spark.sql(f"DROP TABLE {self.name}")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
@@ -169,7 +178,7 @@ class Table:
         spark = self.location.spark
         with _registering:
             known = catalog.properties(spark, self.name)
-            if known is not None and known.get(_FOLDER) != self.location.uri():
+            if known is not None and known.get(_FOLDER) != self.location.identifier():
                 raise NameTakenError(f"{self.name} is not the table at {self.location}")
             known = known or {}
             for number, marker in self._live_writes(after=int(known.get(_VERSION, 0))).items():
@@ -178,8 +187,8 @@ class Table:
 
     def _point_at(self, number: int, marker: dict, columns_so_far: str | None) -> dict[str, str]:
         spark, name, folder = self.location.spark, self.name, self.location / str(number)
-        columns, partition_by = marker["columns"], list(self.partition_by)
-        known = {_FOLDER: self.location.uri(), _COLUMNS: columns}
+        columns, partition_by = marker["columns"].encode().hex(), list(self.partition_by)
+        known = {_FOLDER: self.location.identifier(), _COLUMNS: columns}
         if columns != columns_so_far:
             if columns_so_far:
                 spark.sql(f"DROP TABLE {name}")
@@ -258,3 +267,7 @@ def tables_below(folder: Location, depth: int = 3) -> list[Table]:
         Table(Location(folder.spark, path), **json.loads(marker.read_text())["table"])
         for path, marker in sorted(found.items())
     ]
+
+
+def _column_names(encoded: str) -> list[str]:
+    return T.StructType.fromDDL(bytes.fromhex(encoded).decode()).names
