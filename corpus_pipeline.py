@@ -16,11 +16,11 @@ from farehouse.llm.secret_scan import SecretScanner
 from farehouse.storage.scratch import materialize, scratch_folder, scratch_scope
 
 # Prose of a learned language scores near 1, an even mix of two near 0.5, other scripts near 0.
-LEAST_LANGUAGE_SCORE = 0.25
+LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts that are in none of them.
+    """Learn the languages from the labelled documents, and drop texts not clearly in one of them.
 
     Null texts and texts without letters always go. Without any label, only those go.
     """
