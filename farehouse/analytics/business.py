@@ -129,9 +129,9 @@ def revenue_over_time(fact: str) -> str:
 def price_distribution(fact: str) -> str:
     """Per country, how many trips are priced or free, and the spread of the positive fares.
 
-    Trips are counted from one row of flags each. The median is found among a country's distinct
-    amounts, by their counts. The deviation is first rounded to nine places, because floating-point
-    noise could tip an exact half the wrong way.
+    Trips are counted from one row of flags each. For the median, amounts are counted and binned by
+    magnitude, and only the middle bins are sorted. The deviation is first rounded to nine places,
+    because floating-point noise could tip an exact half the wrong way.
     """
     return f"""
         WITH trips AS (
@@ -157,18 +157,29 @@ def price_distribution(fact: str) -> str:
             FROM fares GROUP BY user_country
         ),
         amounts AS (
-            SELECT
-                user_country, fare,
-                sum(count(*)) OVER (PARTITION BY user_country ORDER BY fare) AS so_far,
-                sum(count(*)) OVER (PARTITION BY user_country) AS in_all
+            SELECT user_country, floor(1024 * log2(fare)) AS bin, fare, count(*) AS times
             FROM fares GROUP BY user_country, fare
         ),
+        bins AS (
+            SELECT
+                user_country AS country, bin AS middle_bin, sum(times) AS inside,
+                sum(sum(times)) OVER (PARTITION BY user_country ORDER BY bin) - sum(times) AS lower,
+                sum(sum(times)) OVER (PARTITION BY user_country) AS in_all
+            FROM amounts GROUP BY user_country, bin
+        ),
+        ranked AS (
+            SELECT
+                user_country, fare, in_all,
+                lower + sum(times) OVER (PARTITION BY user_country, bin ORDER BY fare) AS so_far
+            FROM amounts JOIN bins ON user_country <=> country AND bin = middle_bin
+            WHERE in_all BETWEEN 2 * lower AND 2 * (lower + inside)
+        ),
         middles AS (
             SELECT
                 user_country,
                 min(fare) FILTER (WHERE 2 * so_far >= in_all) AS below,
                 min(fare) FILTER (WHERE 2 * so_far > in_all) AS above
-            FROM amounts GROUP BY user_country
+            FROM ranked GROUP BY user_country
         )
         SELECT
             counts.*, avg_price_eur, min_price_eur, max_price_eur,

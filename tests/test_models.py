@@ -230,3 +230,24 @@ def test_a_blank_reason_carries_durations_but_no_price(spark):
             ("unknown fare", "stop", 3, NAN, None),
         ],
     )
+
+
+def test_every_received_trip_is_accounted_for(spark):
+    paid = {"reason": "drop_off", "price": 1.0}
+    events = [event(1, "once"), event(1, "once"), event(2, "once"), event(3, "once", **paid)]
+    events += [event(1, "twice", **paid), event(2, "twice", car="c2", **paid)]
+    events += [event(1, None), event(1, "timeless", updated_at=None), event(1, "open", reason=" ")]
+    events += [event(1, "free", reason="stop", price=float("nan")), event(2, "free", price=1.0)]
+    events += [event(1, "lost", stops="[]", **paid)]
+    assert_same_rows(
+        trips.reconciliation(received(spark, TRIPS, events)),
+        [
+            ("once", 4, 3, 2, 2, 1, "counted"),
+            ("twice", 2, 2, 2, 2, 2, "counted_repeatedly"),
+            (None, 1, 0, 0, 0, 0, "missing_key"),
+            ("timeless", 1, 0, 0, 0, 0, "missing_key"),
+            ("open", 1, 1, 1, 1, 0, "never_ended"),
+            ("free", 2, 2, 1, 1, 0, "never_priced"),
+            ("lost", 1, 1, 1, 0, 0, "bad_stops"),
+        ],
+    )

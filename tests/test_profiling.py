@@ -3,9 +3,10 @@ from decimal import Decimal
 import pytest
 
 from farehouse.entities import DRIVERS, ENTITIES, TRIPS, USERS
-from farehouse.profiling import history, tables, trips
+from farehouse.profiling import arrivals, history, tables, trips
+from farehouse.sources.received import RECEIPT_SCHEMA
 from tests.compare import assert_same_rows
-from tests.rows import NAN, at, event, random_events, received, version
+from tests.rows import NAN, at, event, frame, random_events, received, version
 
 
 @pytest.fixture
@@ -102,3 +103,16 @@ def test_there_is_no_most_varied_id_without_ids(spark):
     events = received(spark, TRIPS, [event(1, None)])
     assert history.most_varied_id(events, TRIPS, "driver") is None
     assert history.history_of(events, TRIPS, None).isEmpty()
+
+
+def test_a_record_arrives_with_its_first_receipt(spark):
+    receipts = [("a", 0, 120), ("a", 0, 500), ("a", 1, 2), ("a", 3, 2), (None, 0, 0)]
+    rows = [(0, None, key, at(updated), at(taken_in)) for key, updated, taken_in in receipts]
+    log = frame(spark, RECEIPT_SCHEMA, [*rows, (0, "cars", "b", at(0), None)])
+    assert_same_rows(
+        arrivals.late_arrival_profile(log),
+        [
+            (None, 5, 1, 3, 60.0, 6486.0, 7057.2, 7200.0, 1, 1, 0, 0, 1),
+            ("cars", 1, 1, 0, None, None, None, None, 0, 0, 0, 0, 0),
+        ],
+    )

@@ -74,6 +74,7 @@ ODD_LINES = [
     ),
     *["", " \t", "\u3000\xa0", "null", "{}", "12", '"text"', f"[{TRIP}]", f"\u2003{TRIP}\x85"],
     *[TRIP + tail for tail in (TRIP, f",{TRIP}", " junk", "]}", ',{"end":"end"}]}', '],"x":[1')],
+    *["\x1c\x1d", f"\x1e{TRIP}\x1f"],
     TRIP.replace('"', "'"),
 ]
 
