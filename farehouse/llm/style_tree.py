@@ -35,6 +35,7 @@ from farehouse.storage.scratch import materialize
 # The share of a node's importance that comes from its text and children, not from its layout.
 ATTENUATION = 0.9
 
+_PARAGRAPH_CHARS = 120
 _HOST = re.compile(r"\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)")
 _NODE = pa.struct(
     {
@@ -62,8 +63,9 @@ def extract_main_text(
     """One row per row of `pages`: `page_id`, `url` and `text`, read from the whole html.
 
     Branches below `least_importance` are removed, except for the running text of a declared
-    article. The remaining blocks are joined by line feeds, with references decoded and white space
-    collapsed. Without `markup_hints`, entropy and links alone decide.
+    article. Where none is declared, only the branch around the title stays. The remaining blocks
+    are joined by line feeds, with references decoded and white space collapsed. Without
+    `markup_hints`, no tag or class name counts as declaring furniture or an article.
 
     Null html, or html without main text, gives the empty text. Pages without a host form one site.
     Pages of a host that say the same count once in its tree, so copies and repeated rows do not
@@ -174,16 +176,23 @@ class _Page:
         return described[node]
 
     def _titled(self, blocks: list[Block]) -> list[Block]:
-        """The blocks of the smallest branch that has the title and most of the other text."""
+        """The blocks of the smallest branch that has the title and a body of text.
+
+        A body is most of the page's text, or several blocks of some length: comments may be longer.
+        """
         layout = self.layout
-        title = next((b for b in blocks if layout.elements[b.element].style.tag == "h1"), None)
-        if title is None:
+        tags = [layout.elements[block.element].style.tag for block in blocks]
+        if "h1" not in tags and tags[:1] != ["h2"]:
             return blocks
+        title = tags.index("h1") if "h1" in tags else 0
         lineages = [layout.lineage(block.element) for block in blocks]
-        chars = Counter()
-        for block, lineage in zip(blocks, lineages):
-            chars.update(dict.fromkeys(lineage, 0 if block is title else len(block.text)))
-        root = next((e for e in layout.lineage(title.element) if 2 * chars[e] > chars[0]), 0)
+        chars, paragraphs = Counter(), Counter()
+        for place, (block, lineage) in enumerate(zip(blocks, lineages)):
+            if place != title:
+                chars.update(dict.fromkeys(lineage, len(block.text)))
+                paragraphs.update(lineage if len(block.text) >= _PARAGRAPH_CHARS else ())
+        has_body = (e for e in lineages[title] if 2 * chars[e] > chars[0] or paragraphs[e] > 1)
+        root = next(has_body, 0)
         return [
             block
             for block, lineage in zip(blocks, lineages)

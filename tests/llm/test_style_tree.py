@@ -73,6 +73,9 @@ def test_markup_decides_where_a_site_has_one_page(spark):
         f"<form><div class=with-sidebar><h1>Title</h1><p>{story}</div><div>Rest</div></form>": (
             f"Title\n{story}"
         ),
+        f"<div class=a><h2>Title</h2>{f'<p>{story * 2}' * 2}</div><div class=b>{story * 9}</div>": (
+            f"Title\n{story * 2}\n{story * 2}"
+        ),
         f"<ul><li><a href=/>Home</a><li><a href=/a>More</a></ul><div><p>{story}</div>": story,
     }
     urls = [None, *(f"http://site{n}.example/" for n in range(1, len(cases)))]
