@@ -7,13 +7,14 @@ that far retrieves every such code (Norouzi, Punjani and Fleet, 2012). These are
 floats.
 
 The index is spread over shards by id, so copies of one vector cannot crowd a task, and every block
-of queries visits every shard.
+of queries visits every shard: first with a few probes, to learn how near its neighbours are in the
+whole index, and then with the radius that this calls for. So the radius shrinks as the index grows.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -97,15 +98,16 @@ class HashIndex:
         """
         bits = self.projection.shape[1]
 
-        def probe(block: _Vectors, shard: _Vectors) -> Iterator[_Best]:
-            tables = SubstringTables(shard.codes)
-            for query in range(len(block.ids)):
-                best = _Best(k, block, query, shard)
-                for rows in tables.within(block.codes[query], lambda: best.radius(bits, margin)):
-                    best.consider(rows)
-                yield best
+        def probe(scouting: bool, best: _Best, shard: _Vectors) -> None:
+            widest = 2 * shard.tables.count - 1 if scouting else bits
+            for rows in shard.tables.within(best.code, lambda: min(widest, best.radius(margin))):
+                best.consider(rows)
 
-        return self._visit_shards(queries, k, probe, id_column, vector_column)
+        coded = _store_coded(_usable(queries, id_column, vector_column), self.projection)
+        scouted = materialize(_nearest(self._visit_shards(coded, k, partial(probe, True)), k))
+        to_beat = scouted.where(F.col("rank") == k).selectExpr("query_id vec_id", "score to_beat")
+        probed = self._visit_shards(coded.join(to_beat, "vec_id", "left"), k, partial(probe, False))
+        return _nearest(probed.unionByName(scouted.drop("rank")).distinct(), k)
 
     def search_exactly(
         self,
@@ -116,19 +118,14 @@ class HashIndex:
     ) -> DataFrame:
         """What `search` approximates, by scoring every row: the yardstick for `recall`."""
 
-        def scan(block: _Vectors, shard: _Vectors) -> Iterator[_Best]:
-            for query in range(len(block.ids)):
-                best = _Best(k, block, query, shard)
-                best.consider(np.arange(len(shard.ids)))
-                yield best
-
-        return self._visit_shards(queries, k, scan, id_column, vector_column)
+        def scan(best: _Best, shard: _Vectors) -> None:
+            best.consider(np.arange(len(shard.ids)))
 
-    def _visit_shards(
-        self, queries: DataFrame, k: int, visit: Callable, id_column: str, vector_column: str
-    ) -> DataFrame:
         coded = _store_coded(_usable(queries, id_column, vector_column), self.projection)
-        cores = queries.sparkSession.sparkContext.defaultParallelism
+        return _nearest(self._visit_shards(coded, k, scan), k)
+
+    def _visit_shards(self, coded: DataFrame, k: int, visit: Callable) -> DataFrame:
+        cores = coded.sparkSession.sparkContext.defaultParallelism
         indexed, asked = self.rows.count(), coded.count()
         shards = max(math.ceil(indexed / self.shard_rows), min(8, math.ceil(indexed / 256)), 1)
         # Smaller blocks copy the index more often, so they are used only to occupy idle cores.
@@ -142,20 +139,19 @@ class HashIndex:
 
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
             found = {"query_id": [], "vec_id": [], "score": []}
-            for best in visit(_Vectors(block), _Vectors(shard)) if block and shard else ():
+            sides = (_Vectors(block), _Vectors(shard)) if block and shard else None
+            for query in range(len(block) if sides else 0):
+                visit(best := _Best(k, query, *sides), sides[1])
                 found["query_id"] += [best.query_id] * len(best.ids)
                 found["vec_id"] += best.ids.tolist()
                 found["score"] += best.scores.tolist()
             return pa.table(found, pa.schema(zip(found, [pa.int64(), pa.int64(), pa.float64()])))
 
-        nearest = (
+        return (
             dealt(coded, "block", blocks, "shard", shards)
             .cogroup(dealt(self.rows, "shard", shards, "block", blocks))
             .applyInArrow(search_shard, "query_id long, vec_id long, score double")
         )
-        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        rank = F.row_number().over(order).alias("rank")
-        return nearest.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def build_index(
@@ -218,14 +214,22 @@ class _Vectors:
         self.matrix = _matrix(table["vector"], len(table["vector"][0]))
         self.norms = np.sqrt((self.matrix * self.matrix).sum(axis=1))
         self.codes = utf8(table["code"].combine_chunks())[0].reshape(len(table), -1).copy()
+        self.to_beat = np.full(len(table), -np.inf)
+        if "to_beat" in table.column_names:
+            self.to_beat = table["to_beat"].fill_null(-np.inf).to_numpy()
+
+    @cached_property
+    def tables(self) -> SubstringTables:
+        return SubstringTables(self.codes)
 
 
 class _Best:
     """The nearest rows of a shard that one query has met so far."""
 
-    def __init__(self, k: int, block: _Vectors, query: int, shard: _Vectors):
+    def __init__(self, k: int, query: int, block: _Vectors, shard: _Vectors):
         self.k, self.shard, self.query_id = k, shard, int(block.ids[query])
         self.vector, self.norm = block.matrix[query], block.norms[query]
+        self.code, self.to_beat = block.codes[query], block.to_beat[query]
         self.ids, self.scores = np.empty(0, np.int64), np.empty(0)
 
     def consider(self, rows: np.ndarray) -> None:
@@ -235,23 +239,26 @@ class _Best:
         scores = np.append(self.scores, products / (self.shard.norms[rows] * self.norm))
         ids = np.append(self.ids, self.shard.ids[rows])
         nearest = np.lexsort((ids, -scores))[: self.k]
+        nearest = nearest[scores[nearest] >= self.to_beat]
         self.ids, self.scores = ids[nearest], scores[nearest]
 
-    def radius(self, bits: int, margin: float) -> int:
-        if len(self.ids) < self.k:
-            return bits
-        flip = math.acos(max(-1.0, min(1.0, self.scores[-1]))) / math.pi
+    def radius(self, margin: float) -> int:
+        bits, cosine = 8 * len(self.code), max([self.to_beat, *self.scores[self.k - 1 :]])
+        flip = math.acos(max(-1.0, min(1.0, cosine))) / math.pi
         return min(bits, math.ceil(bits * flip + margin * math.sqrt(bits * flip * (1 - flip))))
 
 
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(order).alias("rank")
+    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     def is_finite(value: Column) -> Column:
         return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
 
-    typed = rows.select(
-        F.col(id_column).cast("long").alias("vec_id"),
-        F.col(vector_column).cast("array<double>").alias("vector"),
-    )
+    typed = rows.select(F.col(id_column).cast("long"), vector_column).toDF("vec_id", "vector")
     has_direction = F.forall("vector", is_finite) & F.exists("vector", lambda value: value != 0)
     return typed.where(F.col("vec_id").isNotNull() & has_direction)
 
@@ -270,7 +277,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
     """The vectors as rows, scaled by powers of two: no cosine changes, and no square overflows."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    matrix = vectors.flatten().to_numpy().reshape(-1, length)
+    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(-1, length)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from farehouse.llm.neighbours import SubstringTables, build_index, learn_projection, recall
+from farehouse.storage.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.llm.corpus import with_clashes
 from tests.rows import NAN, frame
@@ -38,9 +39,9 @@ def test_recall_against_brute_force(spark, length, spread):
     ]
 
     index, queries = build_index(vectors, sample_rows=500), vectors.where("vec_id % 50 = 0")
-    found, exact = index.search(queries, 5), index.search_exactly(queries, 5)
+    found, exact = map(materialize, [index.search(queries, 5), index.search_exactly(queries, 5)])
     assert_same_rows(exact, expected)
-    assert recall(found, exact) >= 0.95
+    assert recall(found, exact) >= 0.95 and found.count() == len(expected)
     assert all(r.score == pytest.approx(cosines[r.query_id, r.vec_id]) for r in found.collect())
 
 
