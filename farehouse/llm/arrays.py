@@ -1,6 +1,6 @@
 """Views of Arrow text columns for numpy code. A null text is an empty one throughout."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,21 @@ def portions(texts: pa.Array, max_bytes: int, max_rows: int = 1 << 16) -> Iterat
         start = stop
 
 
+def runs(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of each run of rows with equal values in `key`, which holds no nulls."""
+    unfinished: dict[str, np.ndarray] = {}
+    for batch in filter(len, batches):
+        columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+        columns |= {name: np.append(start, columns[name]) for name, start in unfinished.items()}
+        changes = np.any([columns[name][1:] != columns[name][:-1] for name in key], axis=0)
+        starts = [0, *np.flatnonzero(changes) + 1]
+        for start, stop in zip(starts, starts[1:]):
+            yield {name: values[start:stop] for name, values in columns.items()}
+        unfinished = {name: values[starts[-1] :] for name, values in columns.items()}
+    if unfinished:
+        yield unfinished
+
+
 def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all ranges, one range after another."""
     ends = np.cumsum(lengths)

@@ -13,6 +13,7 @@ No bucket is capped and no link is taken on the word of a signature.
 """
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -24,14 +25,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import utf8
+from farehouse.llm.arrays import runs, utf8
 from farehouse.llm.shingles import MinHasher, overlaps, shingle_sets
 from farehouse.llm.workers import arrow_column
 from farehouse.operators.components import connected_components
 from farehouse.operators.joins import broadcast_if_small, splittable_equality
 from farehouse.storage.scratch import materialize
 
+Tile = dict[str, np.ndarray]
+
 _TILE = ("bucket", "left_block", "right_block")
+_SUSPECT = ("bucket", "node", "component", "n_shingles")
 # A set of this many shingles takes the room of one more row in a tile.
 _SHINGLES_PER_ROW = 1024
 
@@ -191,7 +195,7 @@ def _links_to_centres(candidates: DataFrame, texts: DataFrame, similarity: Simil
     def is_linked(ours: pa.Array, theirs: pa.Array) -> pa.Array:
         verdicts = [
             similarity.is_met(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b))
-            for a, b in zip(_sets(ours), _sets(theirs))
+            for a, b in zip(_sets(ours.to_pylist()), _sets(theirs.to_pylist()))
         ]
         return pa.array(verdicts, pa.bool_())
 
@@ -223,24 +227,13 @@ def _remaining_links(
         "node", "component", "n_shingles", "signature", F.inline("buckets")
     )
     members = _without_loners(members, texts, similarity)
-    suspects = materialize(
-        _tiles(members, F.lit(1), similarity)
-        .groupBy(*_TILE)
-        .applyInArrow(
-            lambda tile: _verify_signatures(tile, similarity),
-            "bucket long, node long, component long, n_shingles long",
-        )
-        .distinct()
-    )
+    tiles = _tiles(members, F.lit(1), similarity)
+    suspects = materialize(_for_each_tile(tiles, _verify_signatures, _SUSPECT, similarity))
     if suspects.isEmpty():
         return components.limit(0)
     tiles = _tiles(suspects, 1 + F.col("n_shingles") / _SHINGLES_PER_ROW, similarity)
-    return (
-        _attach(tiles, _sets_of(suspects.select("node"), texts, similarity), "node")
-        .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _confirm_links(tile, similarity), "node long, component long")
-        .distinct()
-    )
+    tiles = _attach(tiles, _sets_of(suspects.select("node"), texts, similarity), "node")
+    return _for_each_tile(tiles, _confirm_links, ("node", "component"), similarity)
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -307,19 +300,31 @@ def _tiles(members: DataFrame, room: Column, similarity: Similarity) -> DataFram
     )
 
 
-def _sides(tile: pa.Table) -> list[np.ndarray]:
-    block = tile["block"].to_numpy()
-    return [np.flatnonzero(block == tile[side][0].as_py()) for side in _TILE[1:]]
+def _for_each_tile(
+    tiles: DataFrame, compare: Callable, columns: tuple[str, ...], similarity: Similarity
+) -> DataFrame:
+    """The distinct rows of integers that `compare` returns for the tiles.
+
+    Most tiles have a few rows, so they reach Python in sorted batches and not group by group.
+    """
+
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in runs(batches, _TILE):
+            sides = [np.flatnonzero(tile["block"] == tile[side][0]) for side in _TILE[1:]]
+            if all(map(len, sides)) and len(found := compare(tile, *sides, similarity)):
+                yield pa.record_batch(list(np.array(found, np.int64).T), names=columns)
+
+    partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = tiles.repartition(partitions, *_TILE).sortWithinPartitions(*_TILE)
+    return together.mapInArrow(compare_all, ", ".join(f"{c} long" for c in columns)).distinct()
 
 
-def _verify_signatures(tile: pa.Table, similarity: Similarity) -> pa.Table:
+def _verify_signatures(tile: Tile, left: np.ndarray, right: np.ndarray, similarity: Similarity):
     """The members whose signature matches one of another component, first in this band."""
-    left, right = _sides(tile)
-    signatures = _signatures(tile["signature"].combine_chunks(), similarity)
-    component = tile["component"].to_numpy()
-    band, width = tile["band"][0].as_py(), similarity.banding[1]
+    signatures = np.frombuffer(b"".join(tile["signature"]), np.uint8).reshape(-1, similarity.hashes)
+    component, band, width = tile["component"], tile["band"][0], similarity.banding[1]
     theirs = np.ascontiguousarray(signatures[right].T)
-    suspect = np.zeros(len(tile), bool)
+    suspect = np.zeros(len(component), bool)
     for row in left:
         equal = theirs == signatures[row][:, None]
         matches = equal.sum(axis=0, dtype=np.uint16) >= similarity.least_agreement
@@ -329,24 +334,20 @@ def _verify_signatures(tile: pa.Table, similarity: Similarity) -> pa.Table:
             partners = right[matches & ~met_earlier]
             suspect[partners] = True
             suspect[row] |= len(partners) > 0
-    return tile.select(["bucket", "node", "component", "n_shingles"]).filter(suspect)
+    return np.column_stack([tile[name][suspect] for name in _SUSPECT])
 
 
-def _confirm_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
+def _confirm_links(tile: Tile, left: np.ndarray, right: np.ndarray, similarity: Similarity):
     """A spanning forest over the components that full sets link in this tile."""
-    left, right = _sides(tile)
+    sizes, component = tile["n_shingles"], tile["component"].copy()
+    shared = overlaps(_sets(tile["shingles"][left]), _sets(tile["shingles"][right]))
     links = []
-    if len(left) and len(right):
-        sets, sizes = _sets(tile["shingles"].combine_chunks()), tile["n_shingles"].to_numpy()
-        shared = overlaps([sets[row] for row in left], [sets[row] for row in right])
-        linked = similarity.is_met(shared, sizes[left, None] + sizes[right])
-        component = tile["component"].to_numpy().copy()
-        for row, partners in zip(left, linked):
-            own, reached = component[row], component[right[partners]]
-            if len(others := np.unique(reached[reached != own])):
-                links += [(other, own) for other in others]
-                component[np.isin(component, others)] = own
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "component"])
+    for row, partners in zip(left, similarity.is_met(shared, sizes[left, None] + sizes[right])):
+        own, reached = component[row], component[right[partners]]
+        if len(others := np.unique(reached[reached != own])):
+            links += [(other, own) for other in others]
+            component[np.isin(component, others)] = own
+    return links
 
 
 def _sets_of(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -362,8 +363,8 @@ def _sets_of(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return materialize(once.select("node", shingles.alias("shingles")))
 
 
-def _sets(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(shingles, np.uint64) for shingles in column.to_pylist()]
+def _sets(stored: Iterable[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(shingles, np.uint64) for shingles in stored]
 
 
 def _signatures(column: pa.Array, similarity: Similarity) -> np.ndarray:
