@@ -36,19 +36,25 @@ DURATION_COLUMNS = (
 )
 
 
-def reduce_events(records: DataFrame) -> Timeline:
+def reduce_events(records: DataFrame, needs_stops: bool = False) -> Timeline:
     """Keep the updates that open a trip, change its driver or car, or close it.
 
     The update after one without a driver is kept too. The closing update is the earliest with a
     reason and a price or, if the trip never gets one, the earliest with a reason. Updates that do
     not have exactly two stops take part in all this and are only dropped at the end.
+
+    Stops are counted before the shuffle, so that a query without routes does not carry them. With
+    `needs_stops` they cross it anyway, and only those of kept rows are counted.
     """
-    return _in_context(records).where(_matters() & F.col("_two_stops"))
+    if needs_stops:
+        return _in_context(records).where(_matters() & _has_two_stops())
+    counted = records.withColumn("_two_stops", _has_two_stops())
+    return _in_context(counted).where(_matters() & F.col("_two_stops"))
 
 
 def stage_trips(records: DataFrame) -> DataFrame:
     """The staging table: the updates that `reduce_events` keeps, unchanged."""
-    return reduce_events(records).rows.select(*STAGED_COLUMNS)
+    return reduce_events(records, needs_stops=True).rows.select(*STAGED_COLUMNS)
 
 
 def staged_timeline(staged: DataFrame) -> Timeline:
@@ -132,7 +138,8 @@ def reconciliation(received: DataFrame) -> DataFrame:
         "billed_rows": billed,
     }
     counts = [F.count_if(passes).alias(name) for name, passes in steps.items()]
-    stored = _in_context(received).rows.groupBy("trip_id").agg(*counts)
+    counted = received.withColumn("_two_stops", _has_two_stops())
+    stored = _in_context(counted).rows.groupBy("trip_id").agg(*counts)
     outcome = (
         F.when(F.col("revenue_rows") > 1, "counted_repeatedly")
         .when(F.col("revenue_rows") == 1, "counted")
@@ -152,19 +159,19 @@ def reconciliation(received: DataFrame) -> DataFrame:
 
 
 def _in_context(records: DataFrame) -> Timeline:
-    """Each update with what `_matters` needs to know about the rest of its trip.
-
-    The stops are counted before the shuffle, so a query that needs no route does not carry them.
-    """
+    """Each update with what `_matters` needs to know about the rest of its trip."""
     updated_at = F.col("updated_at")
-    counted = records.withColumn("_two_stops", stop_count(F.col("stops")) == 2)
-    return record_timeline(counted, TRIPS).annotate(
+    return record_timeline(records, TRIPS).annotate(
         _assigned_before=previous(F.struct("driver_id", "car_id")),
         _ended_at=total(F.min, F.when(has_reason(), updated_at)),
         _billed_at=total(F.min, F.when(has_reason() & has_price(), updated_at)),
     )
 
 
+def _has_two_stops() -> Column:
+    return stop_count(F.col("stops")) == 2
+
+
 def _matters() -> Column:
     before = F.col("_assigned_before")
     reassigns = before["driver_id"].isNull() | ~before.eqNullSafe(F.struct("driver_id", "car_id"))

@@ -103,7 +103,7 @@ def store_star(warehouse: Warehouse, received: Mapping[Entity, DataFrame]) -> No
         _replace_checked(warehouse.core(entity), build_dimension(received[entity], entity), entity)
 
     concurrently(warehouse.spark, [partial(store_dimension, entity) for entity in DIMENSIONS])
-    fact = build_fact(reduce_events(received[TRIPS]), warehouse.dimensions())
+    fact = build_fact(reduce_events(received[TRIPS], needs_stops=True), warehouse.dimensions())
     _replace_checked(warehouse.core(TRIPS), fact, TRIPS)
 
 
