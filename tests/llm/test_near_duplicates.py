@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from farehouse.llm import near_duplicates
+from farehouse.llm.arrays import runs
 from farehouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from farehouse.llm.shingles import MinHasher, overlaps, shingle_sets
 from tests.compare import assert_same_rows
@@ -73,6 +74,11 @@ def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
 
+def test_a_tile_may_span_several_batches():
+    batches = [pa.record_batch({"key": pa.array(k, "int8")}) for k in ([1, 2], [], [2], [2, 3])]
+    assert [run["key"].tolist() for run in runs(batches, ["key"])] == [[1], [2, 2, 2], [3]]
+
+
 def test_signatures_agree_as_often_as_sets_overlap():
     ours, theirs = shingle_sets(pa.array([run_of("a", 0, 9004), run_of("a", 3000, 12_004)]), 5)
     assert overlaps([ours], [ours, theirs]).tolist() == [[9000, 6000]]

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from farehouse.llm import tokens
 from farehouse.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, sweep
 from farehouse.llm.tokens import TextEncoder
 from tests.compare import assert_same_rows
@@ -38,7 +39,8 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_ids_equal_those_of_the_uncut_text(tokenizer_file, name):
+def test_ids_equal_those_of_the_uncut_text(tokenizer_file, name, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 100)
     rng, file = random.Random(14), Path(tokenizer_file).with_name(name)
     parts = [*"    \n\t\r\x1c\x85\xa0\u1680\u2003\u205f\u3000", *"aé1!.,|'🚗\0"]
     parts += ["'s", "the", "<|endoftext|>"]
