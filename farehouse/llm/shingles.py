@@ -9,7 +9,7 @@ import xxhash
 
 from farehouse.llm.arrays import portions
 
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 5 << 20
 _BLOCK = 1024
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 

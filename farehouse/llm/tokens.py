@@ -21,10 +21,10 @@ from farehouse.llm.arrays import portions, strings, utf8
 
 ID_TYPE = np.dtype("<u4")
 
-_PORTION_BYTES = 9 << 20
+_PORTION_BYTES = 5 << 20
 _WORDS_PER_CALL = 4096
 # Beyond this many words, a worker forgets the less frequent half.
-_REMEMBERED_WORDS = 800_000
+_REMEMBERED_WORDS = 500_000
 # The last byte but one of every white space character outside ASCII is one of these.
 _IN_WIDE_SPACE = b"\x80\x81\x9a\xc2"
 

@@ -17,7 +17,7 @@ from farehouse.storage.scratch import scratch_folder
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Workers hold several arrays per byte of text, so Spark's default of 64 MB is too much.
-DEFAULT_BATCH_BYTES = 8 << 20
+DEFAULT_BATCH_BYTES = 4 << 20
 
 _LIBRARY = __name__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -36,8 +36,17 @@ def prepare_workers(spark: SparkSession) -> None:
 
 def arrow_column(function: Callable[..., pa.Array], returns: str, *inputs: Column | str) -> Column:
     """The column that `function` computes from one Arrow array per input, batch by batch."""
+
+    def run_and_release(*arrays: pa.Array) -> pa.Array:
+        # A worker outlives its tasks. With an allocator each, Arrow and numpy both keep their peak.
+        pa.set_memory_pool(pa.system_memory_pool())
+        result = function(*arrays)
+        pa.system_memory_pool().release_unused()
+        return result
+
+    run_and_release.__name__ = function.__name__
     prepare_workers(SparkSession.active())
-    return F.arrow_udf(function, returns)(*inputs)
+    return F.arrow_udf(run_and_release, returns)(*inputs)
 
 
 def _send_library(spark: SparkSession) -> None:
