@@ -29,6 +29,7 @@ MAX_LANGUAGES = 256
 
 _BATCH_BYTES, _BATCH_ROWS, _BLOCK_COLUMNS = 1 << 17, 64, 1 << 13
 _TRAINING_TASKS = 8
+_DRAWS = 1 << 52
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
 
@@ -78,30 +79,29 @@ def fit_language_model(
     landmarks: int = 512,
     ridge: float = 0.01,
     seed: int = 0,
-    id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "lang",
 ) -> LanguageModel:
     """Learn from the rows that have a label and a text with a letter.
 
-    The examples are whole texts, drawn by a hash of the id. Each language may expect an equal share
-    of `max_examples`, and has an equal share of the `landmarks`. Repeated examples count once. With
-    no usable row the model knows no language.
+    The examples are whole texts, drawn by their hash. Each language may expect an equal share of
+    `max_examples`, is sure of one example, and has an equal share of the `landmarks`. Repeated
+    examples count once. With no usable row the model knows no language.
     """
     labelled = docs.select(
-        F.xxhash64(F.lit(seed), id_column).alias("draw"),
+        F.pmod(F.xxhash64(F.lit(seed), text_column), _DRAWS).alias("draw"),
         F.col(text_column).cast("string").alias("text"),
         F.col(label_column).cast("string").alias("label"),
     ).where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = dict(labelled.groupBy("label").count().take(MAX_LANGUAGES + 1))
-    if len(counts) > MAX_LANGUAGES:
+    last_draws = _last_draws(labelled, max_examples)
+    if len(last_draws) > MAX_LANGUAGES:
         raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} values")
-    if not counts:
+    if not last_draws:
         return LanguageModel([], np.empty(0, np.int32), np.empty((0, 0)))
 
-    languages = sorted(counts)
+    languages = sorted(last_draws)
     with scratch_scope(docs.sparkSession):
-        examples = materialize(_sample(labelled, counts, max_examples))
+        examples = materialize(_sample(labelled, last_draws))
         basis = _choose_landmarks(examples, max(landmarks // len(languages), 1), seed)
         products = _sum_products(examples, basis, languages)
     gram, targets = products[:, : basis.count], products[:, basis.count :]
@@ -206,11 +206,18 @@ def _ngram_slots(letters: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarra
         yield slots
 
 
-def _sample(labelled: DataFrame, counts: dict[str, int], max_examples: int) -> DataFrame:
-    rates = [max_examples / len(counts) / count for count in counts.values()]
-    rate = F.map_from_arrays(F.lit(list(counts)), F.lit(rates))[F.col("label")]
-    drawn = labelled.where(F.pmod("draw", 1 << 52) < rate * (1 << 52))
-    return drawn.select("text", "label").distinct()
+def _last_draws(labelled: DataFrame, max_examples: int) -> dict[str, int]:
+    """Per language, the highest draw that makes a text an example."""
+    by_label = labelled.groupBy("label").agg(F.count("*"), F.min("draw")).take(MAX_LANGUAGES + 1)
+    return {
+        label: max(lowest, min(_DRAWS * max_examples // (len(by_label) * count), _DRAWS))
+        for label, count, lowest in by_label
+    }
+
+
+def _sample(labelled: DataFrame, last_draws: dict[str, int]) -> DataFrame:
+    last = F.map_from_arrays(F.lit(list(last_draws)), F.lit(list(last_draws.values())))
+    return labelled.where(F.col("draw") <= last[F.col("label")]).select("text", "label").distinct()
 
 
 def _choose_landmarks(examples: DataFrame, per_language: int, seed: int) -> _Landmarks:

@@ -70,3 +70,12 @@ def test_nothing_to_learn_from_and_a_single_example(spark):
     single = fit_language_model(documents(spark, [{"text": "k", "lang": "aa"}]))
     assert [guess.lang for guess in predict(spark, single, ["zzz", None])] == ["aa", "und"]
     assert predict(spark, single, []) == []
+
+
+def test_every_language_is_learned_whatever_the_ids_and_repeats(spark):
+    rng = random.Random(23)
+    without_ids = [{"doc_id": None, "text": prose(rng, 40, "aa"), "lang": "aa"} for _ in range(600)]
+    repeated = [{"doc_id": 1, "text": prose(rng, 40, "bb"), "lang": "bb"}] * 600
+    model = fit_language_model(documents(spark, without_ids + repeated), max_examples=10)
+    guesses = predict(spark, model, [prose(rng, 40, "aa"), prose(rng, 40, "bb")])
+    assert [guess.lang for guess in guesses] == ["aa", "bb"]
