@@ -15,6 +15,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property, partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,51 +26,61 @@ from farehouse.llm.arrays import expand_ranges, utf8
 from farehouse.llm.workers import arrow_column
 from farehouse.storage.scratch import materialize
 
+# What the vectors and the tables of one shard take in a worker, unless a number of rows is given.
+SHARD_BYTES = 64 << 20
+
 _ROTATION_STEPS = 20
 _QUERY_BLOCK = 256
+_ROWS_PER_VALUE, _PAGE_ROWS = 16, 8
+_SCOUTING_FLIPS = 1
 
 
 class SubstringTables:
     """One table per substring of the codes, from its value to the rows that have it.
 
-    Substrings are about log2(rows) bits wide, which leaves about one row per value.
+    Substrings are as wide as it takes to leave about `_ROWS_PER_VALUE` rows per value. These lie in
+    pages of equal size, filled up with a number that is no row, so a probe copies them as a whole.
     """
 
     def __init__(self, codes: np.ndarray):
-        self.width = int(np.clip(math.ceil(math.log2(len(codes))), 4, 16))
+        self.width = int(np.clip(math.ceil(math.log2(len(codes) / _ROWS_PER_VALUE)), 4, 16))
         self.count = -(-8 * codes.shape[1] // self.width)
         self.words = np.ascontiguousarray(codes.view(np.uint64).T)
         cells = self._cells(codes).ravel()
-        self.rows = np.argsort(cells, kind="stable") // self.count
-        self.sizes = np.bincount(cells, minlength=self.count << self.width)
+        rows_per_cell = np.bincount(cells, minlength=self.count << self.width)
+        self.sizes = -(-rows_per_cell // _PAGE_ROWS)
         self.starts = np.cumsum(self.sizes) - self.sizes
+        self.pages = np.full((self.sizes.sum(), _PAGE_ROWS), len(codes))
+        places = expand_ranges(_PAGE_ROWS * self.starts, rows_per_cell)
+        self.pages.put(places, np.argsort(cells) // self.count)
 
     def within(self, code: np.ndarray, radius: Callable[[], int]) -> Iterator[np.ndarray]:
         """Every row whose code is within the radius of `code`, once, in groups.
 
-        The tables are probed with ever more flipped bits, and the radius may shrink meanwhile.
+        Each group comes from probes with one more flipped bit, and the radius may shrink meanwhile.
         """
-        cells, seen = self._cells(code[None])[0], np.zeros(self.words.shape[1], bool)
+        cells, words = self._cells(code[None])[0], code.view(np.uint64)[:, None]
+        seen = np.zeros(self.words.shape[1] + 1, bool)
+        seen[-1] = True
         for flips in range(self.width + 1):
             # A code not yet seen by table t differs in over `count * flips + t - 1` bits.
-            tables = radius() - self.count * flips + 1
+            tables = (reach := radius()) - self.count * flips + 1
             if tables <= 0:
                 return
             probes = (cells[:tables, None] ^ _flip_masks(self.width, flips)).ravel()
-            hit = np.zeros_like(seen)
-            hit[self.rows[expand_ranges(self.starts[probes], self.sizes[probes])]] = True
-            rows = np.flatnonzero(hit & ~seen)
-            seen |= hit
-            differing = np.bitwise_count(self.words[:, rows] ^ code.view(np.uint64)[:, None])
-            yield rows[differing.sum(axis=0) <= radius()]
+            pages = expand_ranges(self.starts.take(probes), self.sizes.take(probes))
+            before = seen.copy()
+            seen[self.pages.take(pages, axis=0).ravel()] = True
+            rows = np.flatnonzero(seen != before)
+            differing = np.bitwise_count(self.words.take(rows, axis=1) ^ words)
+            yield rows[differing.sum(axis=0, dtype=np.uint32) <= reach]
 
     def _cells(self, codes: np.ndarray) -> np.ndarray:
         """Per code and table, the table's number followed by the substring: every count-th bit."""
         bits = np.unpackbits(codes, axis=1, count=self.count * self.width)
-        cells = np.tile(np.arange(self.count), (len(codes), 1))
-        for plane in np.split(bits, self.width, axis=1):
-            cells = cells << 1 | plane
-        return cells
+        planes = bits.reshape(len(codes), self.width, self.count)
+        substrings = np.einsum("cpt,p->ct", planes, 1 << np.arange(self.width))
+        return np.arange(self.count) << self.width | substrings
 
 
 @dataclass(frozen=True)
@@ -96,11 +107,10 @@ class HashIndex:
         smaller id. A query never finds its own id, and gets fewer rows only if there are no more.
         Queries that could not be indexed get none.
         """
-        bits = self.projection.shape[1]
 
         def probe(scouting: bool, best: _Best, shard: _Vectors) -> None:
-            widest = 2 * shard.tables.count - 1 if scouting else bits
-            for rows in shard.tables.within(best.code, lambda: min(widest, best.radius(margin))):
+            groups = shard.tables.within(best.code, partial(best.radius, margin))
+            for rows in islice(groups, _SCOUTING_FLIPS + 1 if scouting else None):
                 best.consider(rows)
 
         coded = _store_coded(_usable(queries, id_column, vector_column), self.projection)
@@ -131,11 +141,14 @@ class HashIndex:
         # Smaller blocks copy the index more often, so they are used only to occupy idle cores.
         to_fill_cores = min(cores // shards, asked // _QUERY_BLOCK)
         blocks = max(math.ceil(asked / self.shard_rows), to_fill_cores, 1)
+        # Few bytes make much work here, so Spark must not merge the tasks by their size.
+        partitions = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(2 * blocks * shards, partitions)
 
         def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
             placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
             copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-            return copied.groupBy("block", "shard")
+            return copied.repartition(tasks, "block", "shard").groupBy("block", "shard")
 
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
             found = {"query_id": [], "vec_id": [], "score": []}
@@ -158,7 +171,7 @@ def build_index(
     vectors: DataFrame,
     bits: int = 256,
     sample_rows: int = 8192,
-    shard_rows: int = 16_384,
+    shard_rows: int | None = None,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -168,7 +181,7 @@ def build_index(
     Rows take no part if their id or vector is null, or if the vector is zero, holds a null or a
     non-finite number, or has another length than most. Of rows with one id, the greatest vector
     counts. An empty table gives an index in which nothing is found. A task holds about
-    `shard_rows` indexed vectors and at most as many queries.
+    `shard_rows` indexed vectors, by default `SHARD_BYTES` of them, and at most as many queries.
     """
     if bits < 64 or bits % 64:
         raise ValueError("Codes must have a multiple of 64 bits")
@@ -180,6 +193,7 @@ def build_index(
     drawn = fitting.where(F.pmod(draw, 1 << 52) < rate * (1 << 52))
     sample = drawn.orderBy(draw, "vector").limit(sample_rows).toArrow()
     projection = learn_projection(_matrix(sample["vector"], length), bits, seed)
+    shard_rows = shard_rows or max(SHARD_BYTES // (8 * length + 2 * bits), 1)
     return HashIndex(_store_coded(usable, projection), projection, shard_rows)
 
 
@@ -233,7 +247,8 @@ class _Best:
         self.ids, self.scores = np.empty(0, np.int64), np.empty(0)
 
     def consider(self, rows: np.ndarray) -> None:
-        rows = rows[self.shard.ids[rows] != self.query_id]
+        if not len(rows := rows[self.shard.ids[rows] != self.query_id]):
+            return
         # Summing row by row gives equal vectors equal scores, which a matrix product need not.
         products = (self.shard.matrix[rows] * self.vector).sum(axis=1)
         scores = np.append(self.scores, products / (self.shard.norms[rows] * self.norm))

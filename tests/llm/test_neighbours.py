@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from farehouse.llm import neighbours
 from farehouse.llm.neighbours import SubstringTables, build_index, learn_projection, recall
 from farehouse.storage.scratch import materialize
 from tests.compare import assert_same_rows
@@ -45,6 +46,21 @@ def test_recall_against_brute_force(spark, length, spread):
     assert all(r.score == pytest.approx(cosines[r.query_id, r.vec_id]) for r in found.collect())
 
 
+def test_scouting_spares_most_shards_an_answer(spark, monkeypatch):
+    answers, nearest = [], neighbours._nearest
+    monkeypatch.setattr(neighbours, "_nearest", lambda *a: answers.append(a[0]) or nearest(*a))
+    matrix = np.random.default_rng(24).normal(size=(2048, 64))
+    vectors = vectors_of(spark, enumerate(matrix.tolist()))
+    found = build_index(vectors).search(vectors.where("vec_id < 20"), 5)
+    scouted, everything = (rows.count() for rows in answers)
+    assert found.count() == 100 and everything - scouted <= 100
+
+
+def test_longer_vectors_make_smaller_shards(spark):
+    short, long = (build_index(vectors_of(spark, [(0, [1.0] * n)]), bits=64) for n in (8, 2048))
+    assert 8 * 2048 * long.shard_rows <= neighbours.SHARD_BYTES < 8 * 2048 * short.shard_rows
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [NAN, 1.0], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
     rows = [(9, [1.0, 0.0]), (8, [1e300, 0.0]), (7, [1e-300, 0.0]), (10, [-2.0, 0.0])]
