@@ -29,7 +29,7 @@ from farehouse.llm.arrays import runs, utf8
 from farehouse.llm.shingles import MinHasher, overlaps, shingle_sets
 from farehouse.llm.workers import arrow_column
 from farehouse.operators.components import connected_components
-from farehouse.operators.joins import broadcast_if_small, splittable_equality
+from farehouse.operators.joins import broadcast_if_small, is_small, splittable_equality
 from farehouse.storage.scratch import materialize
 
 Tile = dict[str, np.ndarray]
@@ -101,6 +101,7 @@ def near_duplicate_groups(
         F.col(text_column).cast("string").alias("text"),
     )
     sketches = materialize(_sketch(texts, similarity))
+    documents = sketches.count()
     takes_part = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     sketches = sketches.withColumn("set_digest", F.when(takes_part, F.col("set_digest")))
     copies = materialize(
@@ -115,6 +116,9 @@ def near_duplicate_groups(
 
     distinct = sketches.where(takes_part & (F.col("node") == F.col("doc_id")))
     candidates = materialize(_in_shared_buckets(distinct, similarity))
+    if not is_small(candidates) and 2 * candidates.count() < documents:
+        # Sets are looked up as often as three times, which would shuffle all texts each time.
+        texts = materialize(_texts_of(candidates.select("node"), texts))
     components = connected_components(_links_to_centres(candidates, texts, similarity))
     remaining = materialize(_remaining_links(candidates, components, texts, similarity))
     if not remaining.isEmpty():
@@ -357,12 +361,16 @@ def _sets_of(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         sets = shingle_sets(batch, similarity.shingle_words)
         return pa.array([shingles.tobytes() for shingles in sets], pa.binary())
 
-    wanted = texts.join(broadcast_if_small(nodes.toDF("doc_id").distinct()), "doc_id", "semi")
+    wanted = _texts_of(nodes, texts)
     once = wanted.groupBy(F.col("doc_id").alias("node")).agg(F.max("text").alias("text"))
     shingles = arrow_column(full_sets, "binary", "text")
     return materialize(once.select("node", shingles.alias("shingles")))
 
 
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(broadcast_if_small(nodes.toDF("doc_id").distinct()), "doc_id", "semi")
+
+
 def _sets(stored: Iterable[bytes]) -> list[np.ndarray]:
     return [np.frombuffer(shingles, np.uint64) for shingles in stored]
 

@@ -8,6 +8,7 @@ from farehouse.llm import near_duplicates
 from farehouse.llm.arrays import runs
 from farehouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from farehouse.llm.shingles import MinHasher, overlaps, shingle_sets
+from farehouse.operators.joins import BROADCAST_ROWS_SETTING
 from tests.compare import assert_same_rows
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, with_clashes
 
@@ -62,6 +63,15 @@ def test_a_common_passage_does_not_make_its_documents_be_compared(spark, monkeyp
     assert tiled[0].groupBy("bucket").count().where("count > 9").isEmpty()
 
 
+def test_without_broadcasts_sets_are_looked_up_among_the_candidates(spark, configure, monkeypatch):
+    configure({BROADCAST_ROWS_SETTING: -1})
+    among, sets_of = [], near_duplicates._sets_of
+    monkeypatch.setattr(near_duplicates, "_sets_of", lambda *a: among.append(a[1]) or sets_of(*a))
+    texts = [run_of("a", 0, 100), run_of("a", 0, 104), *(run_of(f"{n}.", 0, 30) for n in range(20))]
+    assert_same_rows(near_duplicate_groups(documents(spark, texts)), groups_by_hand(texts, 80))
+    assert {searched.count() for searched in among} == {2}
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = run_of("a", 0, 50)
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (8, None), (9, None), (None, text)]
