@@ -4,6 +4,10 @@ The mix is a house of blocks whose seats go to the sources by highest quotients.
 seats in the order in which they were won, so each has whole-numbered quotas close to the overall
 proportions. A source fills its seats with blocks cut from its documents in a seeded random order,
 and starts that order again only when all its documents have been used.
+
+Sources that are too many for one process, such as the hosts of a crawl, are apportioned on the
+executors: every quotient that reaches a common divisor wins a seat. These are the highest quotients
+too, but the size of the house follows from the divisor instead of being fixed beforehand.
 """
 
 import heapq
@@ -18,12 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import utf8
-from farehouse.llm.ordering import with_running_total
+from farehouse.llm.ordering import with_running_total, with_sorted_rank
 from farehouse.llm.workers import arrow_column
+from farehouse.operators.joins import broadcast_if_small
 from farehouse.storage.scratch import materialize
 
-# The quotas, one per source and shard, are worked out in one place and broadcast.
-MAX_QUOTAS = 2_000_000
+# Up to this many quotas, one per source and shard, are worked out in one place and broadcast.
+BROADCAST_QUOTAS = 250_000
 
 _QUOTA_SCHEMA = pa.schema(
     {
@@ -71,6 +76,9 @@ class Mixture:
             return [self.weights.get(source, 0) for source in sources]
         return list(islice(cycle(self.weights), len(sources)))
 
+    def block_for(self, smallest_target: float) -> int:
+        return int(np.clip(smallest_target * self.tolerance, 1, self.block_words))
+
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
@@ -142,11 +150,12 @@ def plan_mix(
             word_count(F.col(text_column).cast("string")).alias("size"),
         )
     )
-    most = MAX_QUOTAS // mixture.shards
-    totals = dict(sizes.groupBy("source").sum("size").orderBy("source").take(most + 1))
-    if len(totals) > most:
-        raise ValueError(f"{mixture.shards} shards allow at most {most} sources")
-    quotas = F.broadcast(_apportion(docs.sparkSession, totals, mixture))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    most = BROADCAST_QUOTAS // mixture.shards
+    if len(totals := dict(sources.orderBy("source").take(most + 1))) <= most:
+        quotas = F.broadcast(_apportion(docs.sparkSession, totals, mixture))
+    else:
+        quotas = materialize(_apportion_by_divisor(sources, mixture))
 
     size, position = F.col("size"), F.col("position")
     lined_up = with_running_total(
@@ -189,7 +198,7 @@ def mix_documents(
     taken. Rows of one source and id come equally often. Texts without words go.
 
     The plan comes down to the place in each source's seeded order where an epoch ends. Only those
-    places are sent to the texts, which therefore are never shuffled.
+    places are sent to the texts, which are shuffled only if the places are too many to broadcast.
     """
     plan = plan_mix(docs, mixture, id_column, text_column, source_column).where("size > 0")
     copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
@@ -198,7 +207,7 @@ def mix_documents(
         .groupBy("source", "pos")
         .agg(F.max(_draw("doc_id", mixture)).alias("last_draw"))
     )
-    ends = F.broadcast(materialize(ends))
+    ends = broadcast_if_small(materialize(ends))
     worded = docs.where(F.col(text_column).rlike(r"[^\x20\x09-\x0D]"))
     same_source = worded[source_column].cast("string").eqNullSafe(ends["source"])
     reached = _draw(worded[id_column], mixture) <= ends["last_draw"]
@@ -216,8 +225,7 @@ def _apportion(spark: SparkSession, sizes: dict[str | None, int], mixture: Mixtu
     total = Fraction(mixture.volume) * sum(sizes.values())
     targets = np.array(capped_shares(total, mixture.weights_of(sources), caps), np.float64)
 
-    smallest = min(targets[targets > 0], default=0)
-    block = int(np.clip(smallest * mixture.tolerance, 1, mixture.block_words))
+    block = mixture.block_for(min(targets[targets > 0], default=0))
     seats, limits = round(targets.sum() / block), np.array(caps, np.int64) // block
     # A larger house never costs a party a seat, so the differences of these are the quotas.
     houses = [seats * shard // mixture.shards for shard in range(mixture.shards + 1)]
@@ -228,3 +236,54 @@ def _apportion(spark: SparkSession, sizes: dict[str | None, int], mixture: Mixtu
     ]
     columns = [sources, [sizes[source] for source in sources], targets, quotas]
     return spark.createDataFrame(pa.table(columns, schema=_QUOTA_SCHEMA))
+
+
+def _apportion_by_divisor(sources: DataFrame, mixture: Mixture) -> DataFrame:
+    """The table of `_apportion`, for any number of sources."""
+    weighted = materialize(_with_weights(sources, mixture))
+    cap = mixture.max_epochs * F.col("source_size")
+    target = F.least(cap, _words_per_weight(weighted, cap, mixture.volume) * F.col("weight"))
+    block = mixture.block_for(weighted.where(target > 0).agg(F.min(target)).first()[0] or 0)
+
+    def won_before(shard: Column) -> Column:
+        quotient = target * shard / (mixture.shards * block)
+        return F.least(F.floor(quotient + 0.5), F.floor(cap / block))
+
+    def quota(shard: Column) -> Column:
+        before, after = won_before(shard), won_before(shard + 1)
+        return F.struct(
+            shard.alias("shard"),
+            (after - before).alias("blocks"),
+            (before * block).alias("start"),
+            (after * block).alias("stop"),
+        )
+
+    quotas = F.transform(F.sequence(F.lit(0), F.lit(mixture.shards - 1)), quota)
+    return weighted.select("source", "source_size", target, quotas).toDF(*_QUOTA_SCHEMA.names)
+
+
+def _with_weights(sources: DataFrame, mixture: Mixture) -> DataFrame:
+    if isinstance(mixture.weights, Mapping):
+        pairs = [(source, float(weight)) for source, weight in mixture.weights.items()]
+        named = sources.sparkSession.createDataFrame(pairs, "named string, weight double")
+        joined = sources.join(named, F.col("source").eqNullSafe(F.col("named")), "left")
+        return joined.select(*sources.columns, F.zeroifnull("weight").alias("weight"))
+    pattern = F.lit([float(weight) for weight in mixture.weights])
+    weight = pattern[(F.col("rank") % len(mixture.weights)).cast("int")]
+    ranked = with_sorted_rank(sources, "rank", F.asc_nulls_last("source"))
+    return ranked.select(*sources.columns, weight.alias("weight"))
+
+
+def _words_per_weight(weighted: DataFrame, cap: Column, volume: float) -> float:
+    """What a weight of 1 gets, raised until it takes up all that the capped sources cannot give."""
+    level, capped_before = 0.0, None
+    while True:
+        is_capped = cap <= level * F.col("weight")
+        capped, left, claimed = weighted.agg(
+            F.count_if(is_capped),
+            volume * F.sum("source_size") - F.sum(F.when(is_capped, cap).otherwise(0)),
+            F.sum(F.when(~is_capped, F.col("weight"))),
+        ).first()
+        if capped == capped_before or not claimed:
+            return level
+        level, capped_before = max(level, left / claimed), capped

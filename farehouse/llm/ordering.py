@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.storage.scratch import materialize
+
+# Spark's increasing ids hold the place within a partition in this many low bits.
+_PLACE_BITS = 33
+
 
 def with_running_total(
     rows: DataFrame,
@@ -43,6 +48,16 @@ def with_rank(rows: DataFrame, name: str, group: str, by: Sequence[str]) -> Data
     return with_running_total(rows, name, group, F.xxhash64(*by), F.lit(1), by)
 
 
+def with_sorted_rank(rows: DataFrame, name: str, order: Column) -> DataFrame:
+    """Number all rows from 0 in an order without ties. Only the sizes of ranges meet in a task."""
+    numbered = materialize(rows.orderBy(order).withColumn("_id", F.monotonically_increasing_id()))
+    ranged = numbered.withColumn("_range", F.shiftright("_id", _PLACE_BITS))
+    sizes = ranged.groupBy("_range").agg(F.count("*").alias("_amount"))
+    starts = sizes.select("_range", _amount_before(Window.orderBy("_range")).alias("_start"))
+    rank = F.col("_start") + F.col("_id") % (1 << _PLACE_BITS)
+    return ranged.join(starts, "_range").select(*rows.columns, rank.alias(name))
+
+
 def _amount_before(window) -> Column:
     running = F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, 0))
     return running - F.col("_amount")

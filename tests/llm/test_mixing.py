@@ -6,6 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from farehouse.llm import mixing
 from farehouse.llm.mixing import Mixture, capped_shares, mix_documents, plan_mix, sainte_lague
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -87,3 +88,25 @@ def test_nothing_to_mix(spark, texts):
     plan = plan_mix(documents(spark, texts), MIXTURE)
     assert_same_rows(plan.select("target", "taken"), [(0.0, 0)] * len(texts))
     assert mix_documents(documents(spark, texts), MIXTURE).collect() == []
+
+
+@pytest.mark.parametrize("weights", [(3, 1, 2), {"s0": 1, "s1": 5, "🚗": 2, None: 1, "absent": 9}])
+def test_sources_too_many_to_broadcast_get_the_same_targets(spark, configure, monkeypatch, weights):
+    rng = random.Random(25)
+    names = [None, "", "\uffee", "🚗", *["s0"] * 15, *(f"s{number}" for number in range(25))]
+    rows = [{"text": "w " * rng.randint(0, 300), "source": rng.choice(names)} for _ in range(600)]
+    docs = documents(spark, [*rows, {"text": None, "source": "wordless"}])
+    mixture = Mixture(weights, volume=1.5, max_epochs=2, shards=4, block_words=8, tolerance=1)
+
+    def by_source() -> list[tuple]:
+        plan = plan_mix(docs, mixture).groupBy("source", "source_size", "target").sum("taken")
+        return list(zip(*plan.orderBy("source").collect()))
+
+    expected = by_source()
+    monkeypatch.setattr(mixing, "BROADCAST_QUOTAS", 0)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sources, sizes, targets, taken = by_source()
+    assert [sources, sizes] == expected[:2] and targets == pytest.approx(expected[2])
+    highest = sainte_lague(np.array(targets), sum(taken) // 8, 2 * np.array(sizes) // 8)
+    assert list(taken) == (8 * highest).tolist()
+    assert taken == pytest.approx(targets, abs=8)
