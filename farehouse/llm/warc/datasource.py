@@ -11,6 +11,7 @@ import posixpath
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import chain
 
@@ -59,6 +60,8 @@ _COMPARISONS: dict[type, Callable] = {
 }
 _SUPPORTED = (*_COMPARISONS, api.In, api.EqualNullSafe, api.IsNull, api.IsNotNull)
 _BATCH_BYTES, _BATCH_ROWS, _BUFFER_BYTES = 4 << 20, 4096, 1 << 20
+# An object store renames by copying, so one file after another would outlast the job.
+_RENAMES_AT_ONCE = 32
 
 
 def register_warc(spark: SparkSession) -> None:
@@ -198,8 +201,9 @@ class WarcWriter(api.DataSourceArrowWriter):
     def commit(self, messages: list[Files | None]) -> None:
         filesystem, folder = _resolve(self.path)
         filesystem.create_dir(folder)
-        for path in chain.from_iterable(message.paths for message in messages if message):
-            filesystem.move(path, path.removesuffix(".open"))
+        paths = [path for message in messages if message for path in message.paths]
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(filesystem.move, paths, [path.removesuffix(".open") for path in paths]))
 
     def _encode(self, row: dict) -> bytes:
         fields = [(field, row.get(column)) for column, field in FIELDS.items()]
