@@ -89,7 +89,7 @@ class LiveRows(LiveTable):
         result, id_column, rows = self.result, self.entity.model_id, self.query(history)
         if result.exists():
             stored = result.read(selection.partitions)
-            rows = rows.unionByName(stored.join(selection.ids.toDF(id_column), id_column, "anti"))
+            rows = rows.unionByName(selection.ids.others(stored, id_column))
         result.replace(rows, selection.partitions)
 
 

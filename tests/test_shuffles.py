@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.entities import TRIPS
+from farehouse.operators import joins
 from farehouse.operators.changes import differences
 from farehouse.operators.dedupe import unseen_records
 from farehouse.operators.skew import HEAVY_KEY_SETTING
 from farehouse.storage.scratch import materialize
-from tests.rows import event, received
+from tests.compare import assert_same_rows
+from tests.rows import event, frame, received
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +54,16 @@ def test_the_changes_of_a_heavy_id_are_spread(events, uncoalesced, configure):
     one_trip = events.where("id = 't0'")
     changed = differences(one_trip.where("load_seq = 0"), one_trip, TRIPS.raw_key)
     assert changed.count() == 9 and len(places_of_ids(changed)) > 1
+
+
+@pytest.mark.parametrize("words", [1, joins.SIEVE_WORDS])
+def test_many_keys_divide_a_table_exactly_through_a_sieve(spark, configure, monkeypatch, words):
+    configure({joins.BROADCAST_ROWS_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    values = [(f"t{number // 2}", number) for number in range(400)] + [(None, 0)]
+    rows = frame(spark, "id string, time int", values)
+    ids = joins.KeySet.of(rows.where("time < 40").select("id").distinct())
+    assert_same_rows(ids.matching(rows, "id"), values[:40])
+    assert (ids.candidates(rows.dropna(), "id").count() == 40) == (words > 1)
+    keys = joins.KeySet.of(rows.where("time < 41"))
+    assert_same_rows(keys.others(rows, "id", "time"), values[41:])
