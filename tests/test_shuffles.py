@@ -67,3 +67,10 @@ def test_many_keys_divide_a_table_exactly_through_a_sieve(spark, configure, monk
     assert (ids.candidates(rows.dropna(), "id").count() == 40) == (words > 1)
     keys = joins.KeySet.of(rows.where("time < 41"))
     assert_same_rows(keys.others(rows, "id", "time"), values[41:])
+
+
+def test_a_large_reload_sifts_the_stored_keys_and_adds_nothing(events, configure, plan_of):
+    configure({joins.BROADCAST_ROWS_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    unseen = unseen_records(events.where("id < 't2'"), events, TRIPS.raw_key, ["load_seq"])
+    assert re.search(r"Exchange hash.*BroadcastHashJoin.*LeftSemi", plan_of(unseen), re.S)
+    assert unseen.isEmpty()
