@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from farehouse.entities import TRIPS
 from farehouse.operators import joins
 from farehouse.operators.changes import differences
-from farehouse.operators.dedupe import unseen_records
+from farehouse.operators.dedupe import first_arrivals, first_arrivals_by_period, unseen_records
 from farehouse.operators.skew import HEAVY_KEY_SETTING
+from farehouse.plans.queries import raw_trips_merge
+from farehouse.sources.received import LINE_SCHEMA
 from farehouse.storage.scratch import materialize
 from tests.compare import assert_same_rows
-from tests.rows import event, frame, received
+from tests.rows import at, event, export_line, frame, random_events, received
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +76,21 @@ def test_a_large_reload_sifts_the_stored_keys_and_adds_nothing(events, configure
     unseen = unseen_records(events.where("id < 't2'"), events, TRIPS.raw_key, ["load_seq"])
     assert re.search(r"Exchange hash.*BroadcastHashJoin.*LeftSemi", plan_of(unseen), re.S)
     assert unseen.isEmpty()
+
+
+def test_a_first_load_is_deduplicated_and_laid_out_by_one_shuffle(spark, slicing, plan_of):
+    records = materialize(received(spark, TRIPS, random_events(seed=31)))
+    firsts = first_arrivals_by_period(records, TRIPS.raw_key, ["load_seq"], F.hour("updated_at"))
+    assert plan_of(firsts).count("Exchange") == {"whole": 1, "sliced": 2}[slicing]
+    assert_same_rows(firsts, first_arrivals(records, TRIPS.raw_key, ["load_seq"]))
+
+
+@pytest.mark.parametrize("minutes", [[1], [1, 2, 2, 5000]])
+def test_a_merged_table_is_marked_without_a_join(spark, tmp_path, plan_of, minutes):
+    lines = [(1, "trip.json", n, export_line(TRIPS, event(m))) for n, m in enumerate(minutes)]
+    frame(spark, LINE_SCHEMA, lines).write.parquet(f"{tmp_path}/export_lines.parquet")
+    received(spark, TRIPS, [event(0), event(1)]).write.parquet(f"{tmp_path}/trip_events.parquet")
+    merged = raw_trips_merge(spark, str(tmp_path))
+    assert not re.search("Join|Exchange", plan_of(merged))
+    expected = [(at(minute), minute > 1) for minute in {0, *minutes}]
+    assert_same_rows(merged.select("updated_at", "inserted"), expected)
