@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.entities import TRIPS
+from farehouse.models.trips import stage_trips
 from farehouse.operators import joins
 from farehouse.operators.changes import differences
 from farehouse.operators.dedupe import first_arrivals, first_arrivals_by_period, unseen_records
+from farehouse.operators.shuffles import TASK_BYTES_SETTING
 from farehouse.operators.skew import HEAVY_KEY_SETTING
 from farehouse.plans.queries import raw_trips_merge
 from farehouse.sources.received import LINE_SCHEMA
+from farehouse.storage.filesystem import input_bytes
 from farehouse.storage.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.rows import at, event, export_line, frame, random_events, received
@@ -94,3 +97,18 @@ def test_a_merged_table_is_marked_without_a_join(spark, tmp_path, plan_of, minut
     assert not re.search("Join|Exchange", plan_of(merged))
     expected = [(at(minute), minute > 1) for minute in {0, *minutes}]
     assert_same_rows(merged.select("updated_at", "inserted"), expected)
+
+
+def test_more_records_are_sorted_by_more_tasks(spark, events, configure):
+    expected, tasks = stage_trips(events).collect(), 2 * spark.sparkContext.defaultParallelism
+    configure({TASK_BYTES_SETTING: input_bytes(events) // tasks + 1})
+    for records, share in ((events, 1), (events.union(events), 2)):
+        assert stage_trips(records).rdd.getNumPartitions() == share * tasks
+        assert_same_rows(stage_trips(records), expected)
+
+
+def test_the_records_of_many_ids_are_picked_without_sorting_them(events, configure, plan_of):
+    configure({joins.BROADCAST_ROWS_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    ids = joins.KeySet.of(events.where("load_seq < 3").select("id"))
+    picked = ids.matching(events, "id")
+    assert "Sort" not in plan_of(picked) and picked.count() == 30
