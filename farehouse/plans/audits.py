@@ -70,7 +70,7 @@ def key_report(warehouse: Warehouse, received: Mapping[Entity, DataFrame]) -> Da
             ("core", entity.core_table): warehouse.core(entity),
         }
         for place, table in built.items():
-            checks[place] = partial(check_key, table.read(), entity.model_key)
+            checks[place] = partial(check_key, table.read(), entity.model_key, likely_unique=True)
     results = concurrently(warehouse.spark, checks.values())
     return summary_frame(
         warehouse.spark,

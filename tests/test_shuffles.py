@@ -10,6 +10,7 @@ from farehouse.entities import TRIPS
 from farehouse.models.trips import stage_trips
 from farehouse.operators import joins
 from farehouse.operators.changes import differences
+from farehouse.operators.constraints import require_key
 from farehouse.operators.dedupe import first_arrivals, first_arrivals_by_period, unseen_records
 from farehouse.operators.shuffles import TASK_BYTES_SETTING
 from farehouse.operators.skew import HEAVY_KEY_SETTING
@@ -112,3 +113,10 @@ def test_the_records_of_many_ids_are_picked_without_sorting_them(events, configu
     ids = joins.KeySet.of(events.where("load_seq < 3").select("id"))
     picked = ids.matching(events, "id")
     assert "Sort" not in plan_of(picked) and picked.count() == 30
+
+
+def test_a_key_is_checked_by_its_hashes_and_a_collision_is_no_violation(events, monkeypatch):
+    hashed = []
+    monkeypatch.setattr(F, "xxhash64", lambda *key: hashed.append(key) or F.length(key[0]))
+    assert require_key(events, TRIPS.raw_key, "events") == (400, 0, 0, 0)
+    assert hashed == [tuple(TRIPS.raw_key)]
