@@ -19,7 +19,7 @@ from farehouse.sources.received import LINE_SCHEMA
 from farehouse.storage.filesystem import input_bytes
 from farehouse.storage.scratch import materialize
 from tests.compare import assert_same_rows
-from tests.rows import at, event, export_line, frame, random_events, received
+from tests.rows import at, event, export_line, frame, random_events, received, warehouse_at
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +120,11 @@ def test_a_key_is_checked_by_its_hashes_and_a_collision_is_no_violation(events,
     monkeypatch.setattr(F, "xxhash64", lambda *key: hashed.append(key) or F.length(key[0]))
     assert require_key(events, TRIPS.raw_key, "events") == (400, 0, 0, 0)
     assert hashed == [tuple(TRIPS.raw_key)]
+
+
+def test_tables_appends_and_scratch_files_are_packed_with_zstandard(spark, events, tmp_path):
+    raw = warehouse_at(spark, tmp_path).raw(TRIPS)
+    raw.append(events.where("load_seq < 80"))
+    raw.append(events.where("load_seq >= 80"))
+    assert all(name.endswith(".zstd.parquet") for name in (*raw.file_names(), *events.inputFiles()))
+    assert_same_rows(raw.read(), events)
