@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.entities import Entity
 from farehouse.operators.frames import union_all
+from farehouse.operators.shuffles import presorted
 from farehouse.storage.filesystem import Location
 from farehouse.storage.history import History, Selection
 from farehouse.storage.scratch import materialize
@@ -62,7 +63,7 @@ class LiveTable(ABC):
         key, history = self.entity.raw_key, self.history
         needed = batch.select("load_seq", *key, *self.reads) if self.reads else batch
         records = needed.dropna(subset=key).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        history.append(records)
+        history.append(presorted(records, key))
         selection = history.select(records.select(self.entity.raw_id))
         self._update(selection, materialize(selection.rows_in(history, key[0])), batch_id)
 

@@ -18,6 +18,8 @@ from farehouse.plans.queries import raw_trips_merge
 from farehouse.sources.received import LINE_SCHEMA
 from farehouse.storage.filesystem import input_bytes
 from farehouse.storage.scratch import materialize
+from farehouse.storage.table import Table
+from farehouse.streaming.live_tables import live_hourly_activity
 from tests.compare import assert_same_rows
 from tests.rows import at, event, export_line, frame, random_events, received, warehouse_at
 
@@ -128,3 +130,16 @@ def test_tables_appends_and_scratch_files_are_packed_with_zstandard(spark, event
     raw.append(events.where("load_seq >= 80"))
     assert all(name.endswith(".zstd.parquet") for name in (*raw.file_names(), *events.inputFiles()))
     assert_same_rows(raw.read(), events)
+
+
+def test_a_batch_is_sorted_by_id_before_it_is_shuffled_to_its_days(
+    spark, events, tmp_path, monkeypatch, plan_of
+):
+    plans, append = [], Table.append
+    monkeypatch.setattr(
+        Table, "append", lambda table, rows: plans.append(plan_of(rows)) or append(table, rows)
+    )
+    activity = live_hourly_activity(spark, str(tmp_path))
+    activity.apply_batch(events, 0)
+    assert "Sort [id" in plans[0]
+    assert_same_rows(activity.read(), [(at(0), 400, 40, 0)])
