@@ -3,19 +3,20 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from farehouse.entities import TRIPS
 from farehouse.models.trips import stage_trips
 from farehouse.operators import joins
-from farehouse.operators.changes import differences
+from farehouse.operators.changes import differences, exchange_rows
 from farehouse.operators.constraints import require_key
 from farehouse.operators.dedupe import first_arrivals, first_arrivals_by_period, unseen_records
 from farehouse.operators.shuffles import TASK_BYTES_SETTING
 from farehouse.operators.skew import HEAVY_KEY_SETTING
 from farehouse.plans.queries import raw_trips_merge
-from farehouse.sources.received import LINE_SCHEMA
+from farehouse.sources.received import LINE_SCHEMA, read_export_lines
+from farehouse.storage import table as tables
 from farehouse.storage.filesystem import input_bytes
 from farehouse.storage.scratch import materialize
 from farehouse.storage.table import Table
@@ -45,6 +46,19 @@ def uncoalesced(configure) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """The rows of each table that is replaced during the test, as they are handed to the writer."""
+    frames, save = [], DataFrameWriter.save
+
+    def noting(writer, *arguments, **options) -> None:
+        frames.append(writer._df)
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noting)
+    return frames
+
+
 def places_of_ids(rows: DataFrame) -> set[tuple[str, int]]:
     return set(map(tuple, rows.select("id", F.spark_partition_id()).collect()))
 
@@ -143,3 +157,38 @@ def test_a_batch_is_sorted_by_id_before_it_is_shuffled_to_its_days(
     activity.apply_batch(events, 0)
     assert "Sort [id" in plans[0]
     assert_same_rows(activity.read(), [(at(0), 400, 40, 0)])
+
+
+@pytest.mark.parametrize("broadcast_rows", [-1, joins.DEFAULT_BROADCAST_ROWS])
+def test_an_upsert_does_not_shuffle_the_rows_that_it_leaves_alone(
+    spark, events, tmp_path, configure, written, plan_of, broadcast_rows
+):
+    configure({TASK_BYTES_SETTING: 1000, joins.BROADCAST_ROWS_SETTING: broadcast_rows})
+    table = warehouse_at(spark, tmp_path).raw(TRIPS)
+    table.replace(events)
+    new = materialize(received(spark, TRIPS, [event(1, "t0"), event(5000, "t0")]))
+    exchange_rows(table, events.where("id = 't0'"), new, TRIPS.raw_key)
+    assert_same_rows(table.read(), events.where("id != 't0'").union(new))
+    above_union, _, below_union = plan_of(written[-1]).partition("Union")
+    assert "Exchange" not in above_union
+    assert re.search(r":.*REBALANCE", below_union) and below_union.count("REBALANCE") == 1
+
+
+def test_an_upsert_gathers_the_files_of_a_fragmented_partition(spark, events, tmp_path, configure):
+    configure({TASK_BYTES_SETTING: 1000})
+    table = warehouse_at(spark, tmp_path).raw(TRIPS)
+    table.replace(events.repartition(tables.SPARE_FILES_PER_PARTITION + 1), rebalance=False)
+    trip = events.where("id = 't0'")
+    exchange_rows(table, trip, trip.where("load_seq > 0"), TRIPS.raw_key)
+    assert len(table.file_names()) == 1 and table.read().count() == 399
+
+
+def test_an_archive_with_a_file_per_core_is_parsed_where_it_is_read(spark, tmp_path, plan_of):
+    cores = spark.sparkContext.defaultParallelism
+    lines = spark.range(cores, numPartitions=cores).selectExpr(
+        "1L AS delivery", "'trip.json' AS file_name", "id AS line_number", "'{}' AS line_text"
+    )
+    lines.write.parquet(f"{tmp_path}/export_lines.parquet")
+    read = read_export_lines(spark, str(tmp_path))
+    assert "Exchange" not in plan_of(read)
+    assert_same_rows(read, lines)
