@@ -6,15 +6,18 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from farehouse.entities import TRIPS
-from farehouse.models.trips import stage_trips
+from farehouse.entities import CARS, DRIVERS, TRIPS, USERS
+from farehouse.models.fact import build_fact
+from farehouse.models.trips import stage_trips, staged_timeline
 from farehouse.operators import joins
 from farehouse.operators.changes import differences, exchange_rows
 from farehouse.operators.constraints import require_key
 from farehouse.operators.dedupe import first_arrivals, first_arrivals_by_period, unseen_records
 from farehouse.operators.shuffles import TASK_BYTES_SETTING
 from farehouse.operators.skew import HEAVY_KEY_SETTING
+from farehouse.plans import elt, layers
 from farehouse.plans.queries import raw_trips_merge
+from farehouse.plans.warehouse import Warehouse
 from farehouse.sources.received import LINE_SCHEMA, read_export_lines
 from farehouse.storage import table as tables
 from farehouse.storage.filesystem import input_bytes
@@ -22,7 +25,7 @@ from farehouse.storage.scratch import materialize
 from farehouse.storage.table import Table
 from farehouse.streaming.live_tables import live_hourly_activity
 from tests.compare import assert_same_rows
-from tests.rows import at, event, export_line, frame, random_events, received, warehouse_at
+from tests.rows import at, event, export_line, frame, random_events, received, version, warehouse_at
 
 
 @pytest.fixture(scope="module")
@@ -32,10 +35,26 @@ def events(spark) -> DataFrame:
     return materialize(received(spark, TRIPS, records))
 
 
+@pytest.fixture(scope="module")
+def warehouse(spark, tmp_path_factory) -> Warehouse:
+    """Trips whose start moves, so that their events meet different versions, or none."""
+    starts = [at(-100), at(100), at(500), None, at(100)]
+    trips = [row | {"start_at": starts[n % 5]} for n, row in enumerate(random_events(seed=7))]
+    records = {
+        TRIPS: trips,
+        USERS: [version(USERS, "u1", 0, locale="es-ES"), version(USERS, "u1", 9, locale="es-MX")],
+        DRIVERS: [version(DRIVERS, "d1", 0, state="new"), version(DRIVERS, "d1", 9, state="old")],
+        CARS: [version(CARS, "c1", -50, icon="taxi"), version(CARS, "c1", 9, icon="van")],
+    }
+    built = warehouse_at(spark, tmp_path_factory.mktemp("warehouse"))
+    elt.bootstrap(built, {e: received(spark, e, rows) for e, rows in records.items()})
+    return built
+
+
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows: DataFrame) -> str:
-        rows.explain()
+    def explain(rows: DataFrame, mode: str = "simple") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -192,3 +211,16 @@ def test_an_archive_with_a_file_per_core_is_parsed_where_it_is_read(spark, tmp_p
     read = read_export_lines(spark, str(tmp_path))
     assert "Exchange" not in plan_of(read)
     assert_same_rows(read, lines)
+
+
+def test_whole_events_do_not_go_through_the_joins_of_a_rebuilt_fact(
+    warehouse, slicing, configure, written, plan_of
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    layers.rebuild_core(warehouse, TRIPS)
+    plan = plan_of(written[-1], "formatted")
+    joined = re.findall(r"Exchange\nInput (.*)\n.*hashpartitioning\((?:user|driver|car)_id#", plan)
+    assert len(joined) >= 3 and not re.search("stops|start_lat|price", "".join(joined))
+    expected = build_fact(staged_timeline(warehouse.staging(TRIPS).read()), warehouse.dimensions())
+    assert warehouse.core(TRIPS).read().columns == expected.columns
+    assert_same_rows(warehouse.core(TRIPS).read(), expected)
