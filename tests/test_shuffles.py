@@ -224,3 +224,17 @@ def test_whole_events_do_not_go_through_the_joins_of_a_rebuilt_fact(
     expected = build_fact(staged_timeline(warehouse.staging(TRIPS).read()), warehouse.dimensions())
     assert warehouse.core(TRIPS).read().columns == expected.columns
     assert_same_rows(warehouse.core(TRIPS).read(), expected)
+
+
+@pytest.mark.parametrize(
+    "entity, months, shuffled", [(USERS, 2, False), (TRIPS, 2, False), (TRIPS, 1, True)]
+)
+def test_a_large_core_table_is_shuffled_to_its_months_only_if_they_are_many(
+    warehouse, configure, written, plan_of, monkeypatch, entity, months, shuffled
+):
+    before = materialize(warehouse.core(entity).read())
+    configure({TASK_BYTES_SETTING: 1000})
+    monkeypatch.setattr(layers, "MONTHS_PER_TASK", months)
+    layers.rebuild_core(warehouse, entity)
+    assert ("REBALANCE" in plan_of(written[-1])) == shuffled
+    assert_same_rows(warehouse.core(entity).read(), before)
