@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farehouse.entities import CARS, DRIVERS, TRIPS, USERS
 from farehouse.models.fact import build_fact
 from farehouse.models.trips import stage_trips, staged_timeline
-from farehouse.operators import joins
+from farehouse.operators import asof, joins
 from farehouse.operators.changes import differences, exchange_rows
 from farehouse.operators.constraints import require_key
 from farehouse.operators.dedupe import first_arrivals, first_arrivals_by_period, unseen_records
@@ -238,3 +238,26 @@ def test_a_large_core_table_is_shuffled_to_its_months_only_if_they_are_many(
     layers.rebuild_core(warehouse, entity)
     assert ("REBALANCE" in plan_of(written[-1])) == shuffled
     assert_same_rows(warehouse.core(entity).read(), before)
+
+
+@pytest.mark.parametrize("broadcast_rows", [3, 4])
+def test_versions_that_change_nothing_cost_the_events_no_join(
+    spark, slicing, configure, monkeypatch, plan_of, broadcast_rows
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1})
+    configure({joins.BROADCAST_ROWS_SETTING: broadcast_rows})
+    monkeypatch.setattr(asof, "NEGLIGIBLE_BYTE_PAIRS", 0)
+    icons = ["taxi"] * 200 + ["van"] + ["taxi"] * 99 + [None] * 20
+    known = {time: icon for time, icon in enumerate(icons) if time != 100}
+    versions = [("c1", time, time + 1, icon) for time, icon in known.items()]
+    joined = asof.join_as_of(
+        frame(spark, "key string, time int", [("c1", time) for time in range(-1, 322)]),
+        frame(spark, "key string, valid_from int, valid_to int, icon string", versions),
+        key="key",
+        at="time",
+        take={"found": "icon"},
+        spread_by=["time"],
+    )
+    strategy = {3: "SortMergeJoin", 4: "BroadcastHashJoin"}[broadcast_rows]
+    assert re.findall(r"\w+Join\b", plan_of(joined)) == [strategy]
+    assert_same_rows(joined, [("c1", time, known.get(time)) for time in range(-1, 322)])
